@@ -1,0 +1,173 @@
+"""The seven exam reports, each computed from the answer detail."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
+from chalkhouse.functions.labels import score_band
+from chalkhouse.functions.numbers import rounded_ratio, share
+from chalkhouse.operators.joins import Lookup
+from chalkhouse.operators.ranking import top_ranks
+from chalkhouse.operators.text_lists import sorted_id_list
+from chalkhouse.plans.exams import ANSWER_DETAIL, answer_detail
+from chalkhouse.session import cached, for_each
+from chalkhouse.sources.records import RecordSource
+from chalkhouse.tables.warehouse import Warehouse
+
+PASS_MARK = 60
+RANKS = 3
+
+PAPER = ("paperviewid", "paperviewname")
+RANKED_COLUMNS = (
+    "userid",
+    *PAPER,
+    *"chaptername pointname sitecoursename coursename majorname shortname papername score".split(),
+)
+
+
+def paper_figures(detail: DataFrame) -> DataFrame:
+    """The sums, counts and extremes per paper from which three of the reports are derived."""
+    score = F.col("score")
+    return detail.groupBy(*PAPER, *DAY_AND_TENANT).agg(
+        F.count("*").alias("answers"),
+        F.sum(F.col("spendtime").cast("decimal(19,0)")).alias("time_sum"),
+        F.count(score).alias("scores"),
+        F.sum(score).alias("score_sum"),
+        F.max(score).alias("highest"),
+        F.min(score).alias("lowest"),
+        F.count_if(score.between(0, PASS_MARK)).alias("unpasscount"),
+        F.count_if(score > PASS_MARK).alias("passcount"),
+    )
+
+
+def averages(detail: DataFrame) -> DataFrame:
+    """Each paper's mean score and mean answering time."""
+    return paper_figures(detail).select(
+        *PAPER,
+        rounded_ratio(F.col("score_sum"), F.col("scores"), 4, 1).alias("avgscore"),
+        rounded_ratio(F.col("time_sum"), F.col("answers"), 10, 1).alias("avgspendtime"),
+        *DAY_AND_TENANT,
+    )
+
+
+def extremes(detail: DataFrame) -> DataFrame:
+    """Each paper's highest and lowest score."""
+    return paper_figures(detail).select(
+        *PAPER,
+        F.col("highest").try_cast("decimal(4,1)").alias("maxscore"),
+        F.col("lowest").try_cast("decimal(4,1)").alias("minscore"),
+        *DAY_AND_TENANT,
+    )
+
+
+def _with_rate(counts: DataFrame, part: str, rest: str, one_sided: bool) -> DataFrame:
+    total = F.col(part) + F.col(rest)
+    is_listed = (total if one_sided else F.least(part, rest)) > 0
+    return counts.where(is_listed).withColumn("rate", share(F.col(part), total))
+
+
+def pass_rates(detail: DataFrame, one_sided: bool = False) -> DataFrame:
+    """Passes, failures and pass rate per paper. ``one_sided`` also lists papers with only one kind."""
+    rated = _with_rate(paper_figures(detail), "passcount", "unpasscount", one_sided)
+    return rated.select(*PAPER, "unpasscount", "passcount", "rate", *DAY_AND_TENANT)
+
+
+def error_rates(detail: DataFrame, one_sided: bool = False) -> DataFrame:
+    """Wrong and right answers and error rate per question. ``one_sided`` as in ``pass_rates``."""
+    verdict = F.col("user_question_answer")
+    counts = detail.groupBy("questionid", *DAY_AND_TENANT).agg(
+        F.count_if(verdict == 0).alias("errcount"), F.count_if(verdict == 1).alias("rightcount")
+    )
+    rated = _with_rate(counts, "errcount", "rightcount", one_sided)
+    return rated.select("questionid", "errcount", "rightcount", "rate", *DAY_AND_TENANT)
+
+
+def _with_leading_scores(detail: DataFrame, order: Column) -> DataFrame:
+    """Only the distinct scores are ranked, so a paper's many tied rows never meet in one task."""
+    keys = ["paperviewid", "dt", "score"]
+    scores = detail.where(F.col("score").isNotNull()).select(*keys).distinct()
+    leading = Lookup(top_ranks(scores, ["paperviewid", "dt"], order, RANKS, "rk"), keys)
+    return leading.attach_to(detail.select(*RANKED_COLUMNS, *DAY_AND_TENANT), "inner").select(
+        *RANKED_COLUMNS, "rk", *DAY_AND_TENANT
+    )
+
+
+def highest_scores(detail: DataFrame) -> DataFrame:
+    """Every row with one of a paper's three highest scores of the day, across tenants."""
+    return _with_leading_scores(detail, F.desc("score"))
+
+
+def lowest_scores(detail: DataFrame) -> DataFrame:
+    """Every row with one of a paper's three lowest scores of the day, across tenants."""
+    return _with_leading_scores(detail, F.asc("score"))
+
+
+def band_users(detail: DataFrame) -> DataFrame:
+    """The users in each score band of each paper, as a comma-separated list."""
+    banded = detail.withColumn("score_segment", score_band(F.col("score")))
+    lists = sorted_id_list(banded, [*PAPER, "score_segment", *DAY_AND_TENANT], "userid", "userids")
+    return lists.select(*PAPER, "score_segment", "userids", *DAY_AND_TENANT)
+
+
+@dataclass(frozen=True)
+class Report:
+    """A report table, the detail columns that it ``reads``, and the order in which it is listed."""
+
+    table: str
+    compute: Callable[[DataFrame], DataFrame]
+    reads: tuple[str, ...]
+    order: tuple[str, ...] = ()
+    ascending: bool = True
+
+    def read(self, warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+        rows = warehouse.read(self.table, days)
+        return rows.orderBy(*self.order, ascending=self.ascending) if self.order else rows
+
+
+_FIGURE_COLUMNS = (*PAPER, "score", "spendtime")
+AVERAGES = Report("reports/paper_averages", averages, _FIGURE_COLUMNS, ("avgscore", "avgspendtime"), ascending=False)
+EXTREMES = Report("reports/paper_extremes", extremes, _FIGURE_COLUMNS)
+PASS_RATES = Report("reports/paper_pass_rates", pass_rates, _FIGURE_COLUMNS)
+HIGHEST_SCORES = Report("reports/paper_highest_scores", highest_scores, RANKED_COLUMNS)
+LOWEST_SCORES = Report("reports/paper_lowest_scores", lowest_scores, RANKED_COLUMNS)
+BAND_USERS = Report(
+    "reports/paper_band_users", band_users, (*PAPER, "score", "userid"), ("paperviewid", "score_segment")
+)
+ERROR_RATES = Report(
+    "reports/question_error_rates", error_rates, ("questionid", "user_question_answer"), ("errcount",), ascending=False
+)
+EXAM_REPORTS = (HIGHEST_SCORES, LOWEST_SCORES, BAND_USERS, AVERAGES, EXTREMES, PASS_RATES, ERROR_RATES)
+
+
+def write_exam_reports(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
+    """Write all seven reports for ``days`` from the answer detail table."""
+    detail = warehouse.read(ANSWER_DETAIL, days)
+
+    def write(report: Report) -> None:
+        warehouse.replace_days(report.table, report.compute(detail), days)
+
+    with cached(paper_figures(detail)):
+        for_each(warehouse.spark, write, EXAM_REPORTS)
+
+
+def write_exam_report(source: RecordSource, warehouse: Warehouse, report: Report, days: Days = ALL_DAYS) -> None:
+    """Write one report for ``days`` straight from records, without storing the wide detail table."""
+    detail = answer_detail(source, days, (*report.reads, *DAY_AND_TENANT))
+    warehouse.replace_days(report.table, report.compute(detail), days)
+
+
+def paper_scorecards(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+    """The stored averages, extremes and pass rate of each paper in one row."""
+    stacked = reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        (warehouse.read(report.table, days) for report in (AVERAGES, EXTREMES, PASS_RATES)),
+    )
+    figures = [name for name in stacked.columns if name not in (*PAPER, *DAY_AND_TENANT)]
+    merged = stacked.groupBy(*PAPER, *DAY_AND_TENANT).agg(*(F.max(name).alias(name) for name in figures))
+    return merged.select(*PAPER, *figures, *DAY_AND_TENANT)

@@ -1,0 +1,217 @@
+"""The five exam dimensions, and the answer detail table that joins each answer to all of them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
+from chalkhouse.operators.joins import Lookup
+from chalkhouse.session import for_each
+from chalkhouse.sources import feeds
+from chalkhouse.sources.feeds import Feed
+from chalkhouse.sources.records import RecordSource
+from chalkhouse.tables.warehouse import Warehouse
+
+ANSWER_DETAIL = "wide/exam_answer_detail"
+
+
+@dataclass(frozen=True)
+class Link:
+    """A feed that a dimension takes in, matched on ``key`` within the day and tenant."""
+
+    feed: Feed
+    key: str
+    how: str = "inner"
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A feed joined along its links. Repeated keys multiply rows.
+
+    Each of ``columns`` is the field of that name in the first feed that has one, unless ``renamed``
+    gives the field's name. ``answer_keys`` tie an answer to the dimension. ``in_detail`` lists what
+    the detail table takes over, as ``column`` or as ``name_in_detail=column``.
+    """
+
+    name: str
+    root: Feed
+    links: tuple[Link, ...]
+    columns: str
+    answer_keys: tuple[str, ...]
+    in_detail: str
+    renamed: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+    @property
+    def table(self) -> str:
+        return f"wide/exam_{self.name}"
+
+    @property
+    def detail_columns(self) -> dict[str, str]:
+        """This dimension's column for each of its columns in the detail table."""
+        entries = (entry.partition("=") for entry in self.in_detail.split())
+        return {name: column or name for name, _, column in entries}
+
+    def build(self, source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
+        rows = source.records(self.root, days)
+        taken = set(self.root.columns)
+        for link in self.links:
+            keys = [link.key, *DAY_AND_TENANT]
+            added = [name for name in link.feed.columns if name not in taken]
+            rows = rows.join(source.records(link.feed, days).selectExpr(*keys, *added), keys, link.how)
+            taken.update(added)
+        columns = (f"{self.renamed.get(name, name)} AS {name}" for name in self.columns.split())
+        return rows.selectExpr(*columns, *DAY_AND_TENANT)
+
+
+COURSE = Dimension(
+    name="course",
+    root=feeds.SITE_COURSE,
+    links=(Link(feeds.COURSE, "courseid"), Link(feeds.COURSE_SUBJECT, "courseid")),
+    columns="""sitecourseid siteid courseid sitecoursename coursechapter sequence status sitecourse_creator
+        sitecourse_createtime helppaperstatus servertype boardid showstatus majorid coursename isadvc
+        chapterlistid pointlistid courseeduid edusubjectid""",
+    renamed={"sitecourse_creator": "creator", "sitecourse_createtime": "createtime"},
+    answer_keys=("sitecourseid",),
+    in_detail="""siteid courseid sitecoursename coursechapter course_sequence=sequence course_status=status
+        course_creator=sitecourse_creator course_createtime=sitecourse_createtime helppaperstatus servertype
+        boardid showstatus coursename isadvc courseeduid edusubjectid""",
+)
+CHAPTER = Dimension(
+    name="chapter",
+    root=feeds.CHAPTER,
+    links=(
+        Link(feeds.CHAPTER_LIST, "chapterlistid"),
+        Link(feeds.POINT, "chapterid"),
+        Link(feeds.POINT_QUESTION, "pointid"),
+    ),
+    columns="""chapterid chapterlistid chaptername sequence showstatus status chapter_creator
+        chapter_createtime chapter_courseid chapternum chapterallnum outchapterid chapterlistname pointid
+        questionid questype pointname pointyear chapter excisenum pointlistid pointdescribe pointlevel
+        typelist point_score thought remid pointnamelist typelistids pointlist""",
+    renamed={
+        "chapter_creator": "creator",
+        "chapter_createtime": "createtime",
+        "chapter_courseid": "courseid",
+        "point_score": "score",
+    },
+    answer_keys=("chapterid", "questionid"),
+    in_detail="""chapterlistid chaptername chapternum chapterallnum outchapterid chapterlistname pointid
+        questype pointname pointyear chapter excisenum pointlistid pointdescribe pointlevel typelist
+        point_score thought remid pointnamelist typelistids pointlist""",
+)
+MAJOR = Dimension(
+    name="major",
+    root=feeds.MAJOR,
+    links=(Link(feeds.EXAM_SITE, "siteid"), Link(feeds.BUSINESS, "businessid")),
+    columns="""majorid businessid siteid majorname shortname status sequence major_creator major_createtime
+        businessname sitename domain multicastserver templateserver multicastgateway multicastport""",
+    renamed={"major_creator": "creator", "major_createtime": "createtime"},
+    answer_keys=("majorid",),
+    in_detail="""businessid majorname shortname major_status=status major_sequence=sequence major_creator
+        major_createtime businessname sitename domain multicastserver templateserver multicastgateway
+        multicastport""",
+)
+PAPER = Dimension(
+    name="paper",
+    root=feeds.PAPER_VIEW,
+    links=(
+        Link(feeds.CENTER_PAPER, "paperviewid", "left"),
+        Link(feeds.CENTER, "centerid", "left"),
+        Link(feeds.PAPER, "paperid"),
+    ),
+    columns="""paperviewid paperid paperviewname paperparam openstatus explainurl iscontest contesttime
+        conteststarttime contestendtime contesttimelimit dayiid status paper_view_creator
+        paper_view_createtime paperviewcatid modifystatus description paperuse paperdifficult testreport
+        paperuseshow centerid sequence centername centeryear centertype provideuser centerviewtype stage
+        papercatid courseid paperyear suitnum papername totalscore chapterid chapterlistid""",
+    renamed={"paper_view_creator": "creator", "paper_view_createtime": "createtime"},
+    answer_keys=("paperviewid",),
+    in_detail="""paperid paperviewname paperparam openstatus explainurl iscontest contesttime conteststarttime
+        contestendtime contesttimelimit dayiid paper_status=status paper_view_creator paper_view_createtime
+        paperviewcatid modifystatus description paperuse testreport centerid paper_sequence=sequence
+        centername centeryear centertype provideuser centerviewtype paper_stage=stage papercatid paperyear
+        suitnum papername totalscore""",
+)
+QUESTION = Dimension(
+    name="question",
+    root=feeds.QUESTION,
+    links=(Link(feeds.QUESTION_TYPE, "questypeid"),),
+    columns="""questionid parentid questypeid quesviewtype content answer analysis limitminute score splitscore
+        status optnum lecture creator createtime modifystatus attanswer questag vanalysisaddr difficulty
+        quesskill vdeoaddr viewtypename description papertypename remark splitscoretype""",
+    answer_keys=("questionid",),
+    in_detail="""question_parentid=parentid questypeid quesviewtype question_content=content
+        question_answer=answer question_analysis=analysis question_limitminute=limitminute splitscore lecture
+        question_creator=creator question_createtime=createtime question_modifystatus=modifystatus
+        question_attanswer=attanswer question_questag=questag question_vanalysisaddr=vanalysisaddr
+        question_difficulty=difficulty quesskill vdeoaddr question_description=description
+        question_splitscoretype=splitscoretype""",
+)
+DIMENSIONS = (COURSE, CHAPTER, MAJOR, PAPER, QUESTION)
+
+ANSWER_COLUMNS = """userid paperviewid chapterid sitecourseid questionid majorid useranswer istrue lasttime
+    opertype spendtime score user_question_answer""".split()
+DETAIL_COLUMNS = (
+    *ANSWER_COLUMNS,
+    *(name for dimension in DIMENSIONS for name in dimension.detail_columns),
+    *DAY_AND_TENANT,
+)
+
+
+def _join_answers(
+    answers: DataFrame, rows_of: Callable[[Dimension], DataFrame], columns: Sequence[str], whole_chapter: bool
+) -> DataFrame:
+    """Each dimension is cut down to ``columns`` and measured, so that small ones cost no shuffle of answers."""
+
+    def lookup(dimension: Dimension) -> Lookup:
+        ids = ("chapterid",) if whole_chapter and dimension is CHAPTER else dimension.answer_keys
+        keys = [*ids, *DAY_AND_TENANT]
+        wanted = (f"{column} AS {name}" for name, column in dimension.detail_columns.items() if name in columns)
+        return Lookup(rows_of(dimension).selectExpr(*keys, *wanted), keys)
+
+    lookups = for_each(answers.sparkSession, lookup, DIMENSIONS)
+    own_columns = answers.withColumnRenamed("question_answer", "user_question_answer").selectExpr(
+        *ANSWER_COLUMNS, *DAY_AND_TENANT
+    )
+    # Joins that shuffle come first, while the rows are still narrow.
+    in_order = sorted(lookups, key=lambda lookup: lookup.fits_broadcast)
+    return reduce(lambda rows, lookup: lookup.attach_to(rows, "inner"), in_order, own_columns).selectExpr(*columns)
+
+
+def answer_detail(
+    source: RecordSource, days: Days = ALL_DAYS, columns: Sequence[str] = DETAIL_COLUMNS, whole_chapter: bool = False
+) -> DataFrame:
+    """One row per answer and combination of its matches. An answer that lacks a dimension drops out.
+
+    An answer meets only the knowledge points of its own question. With ``whole_chapter`` it meets
+    every point and question of its chapter instead, the legacy form that inflates all counts.
+    """
+    answers = source.records(feeds.ANSWER, days)
+    return _join_answers(answers, lambda dimension: dimension.build(source, days), columns, whole_chapter)
+
+
+def write_dimensions(
+    source: RecordSource, warehouse: Warehouse, days: Days = ALL_DAYS, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> None:
+    """Write the dimension tables for ``days``."""
+
+    def write(dimension: Dimension) -> None:
+        warehouse.replace_days(dimension.table, dimension.build(source, days), days)
+
+    for_each(source.spark, write, dimensions)
+
+
+def write_answer_detail(warehouse: Warehouse, days: Days = ALL_DAYS, whole_chapter: bool = False) -> None:
+    """Write the answer detail table for ``days`` from the loaded answers and the dimension tables.
+
+    The answers are already stored by day and tenant, so the wide rows are written where they are made.
+    """
+    answers = warehouse.records(feeds.ANSWER, days)
+    detail = _join_answers(
+        answers, lambda dimension: warehouse.read(dimension.table, days), DETAIL_COLUMNS, whole_chapter
+    )
+    warehouse.replace_days(ANSWER_DETAIL, detail, days, regroup=False)

@@ -1,0 +1,75 @@
+"""The seven member reports: registrations by six attributes, and the top payers."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkhouse.days import ALL_DAYS, Days
+from chalkhouse.operators.ranking import top_rows
+from chalkhouse.plans.members import MEMBER_WIDE
+from chalkhouse.session import for_each, together
+from chalkhouse.tables.scratch import materialize
+from chalkhouse.tables.warehouse import Warehouse
+
+COUNTED_BY = ("appregurl", "sitename", "regsourcename", "adname", "memberlevel", "vip_level")
+
+TOP_PAYERS = "reports/member_top_payers"
+PAYER_COLUMNS = "uid memberlevel register appregurl regsourcename adname sitename vip_level paymoney".split()
+
+
+def count_table(attribute: str) -> str:
+    return f"reports/members_by_{attribute}"
+
+
+def member_counts(members: DataFrame) -> DataFrame:
+    """Members per ``report``, ``dim_value``, day and tenant: all six counts in one pass."""
+    values = members.unpivot(["dt", "dn"], list(COUNTED_BY), "report", "dim_value")
+    return values.groupBy("report", "dim_value", "dt", "dn").agg(F.count("*").alias("num"))
+
+
+def top_payers(members: DataFrame, places: int = 3) -> DataFrame:
+    """The members who paid most, per member level, day and tenant. Ties go to the lower uid."""
+    order = [F.desc_nulls_last("paymoney"), F.asc("uid")]
+    ranked = top_rows(members, ["dt", "dn", "memberlevel"], order, places, "rownum")
+    return ranked.select(*PAYER_COLUMNS, "rownum", "dt", "dn")
+
+
+def write_top_payers(warehouse: Warehouse, members: DataFrame, days: Days = ALL_DAYS) -> None:
+    warehouse.replace_days(TOP_PAYERS, top_payers(members), days)
+
+
+def write_member_counts(warehouse: Warehouse, members: DataFrame, days: Days = ALL_DAYS) -> None:
+    counts = materialize(member_counts(members))
+
+    def write(attribute: str) -> None:
+        rows = counts.where(F.col("report") == attribute).withColumnRenamed("dim_value", attribute)
+        warehouse.replace_days(count_table(attribute), rows.select(attribute, "num", "dt", "dn"), days)
+
+    for_each(warehouse.spark, write, COUNTED_BY)
+
+
+def write_member_reports(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
+    """Write all seven report tables for ``days`` from the wide member table."""
+    members = warehouse.read(MEMBER_WIDE, days)
+    together(
+        warehouse.spark,
+        partial(write_member_counts, warehouse, members, days),
+        partial(write_top_payers, warehouse, members, days),
+    )
+
+
+def read_top_payers(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+    return warehouse.read(TOP_PAYERS, days).orderBy("memberlevel", "rownum")
+
+
+def read_member_counts(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+    """The six stored count tables as one list."""
+
+    def read(attribute: str) -> DataFrame:
+        rows = warehouse.read(count_table(attribute), days)
+        return rows.selectExpr(f"'{attribute}' AS report", f"{attribute} AS dim_value", "num", "dt", "dn")
+
+    return reduce(DataFrame.unionByName, for_each(warehouse.spark, read, COUNTED_BY))

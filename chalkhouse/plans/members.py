@@ -1,0 +1,130 @@
+"""The wide member table: profile, registration, advert, website, payments and VIP level in one row."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkhouse.days import ALL_DAYS, Days
+from chalkhouse.functions.numbers import money_sum, or_zero
+from chalkhouse.operators.joins import Lookup
+from chalkhouse.operators.ranking import earliest
+from chalkhouse.session import together
+from chalkhouse.sources.feeds import AD, MEMBER, MEMBER_PAY, REGTYPE, VIP_LEVEL, WEBSITE
+from chalkhouse.sources.records import RecordSource
+from chalkhouse.tables.warehouse import Warehouse
+
+MEMBER_WIDE = "wide/member"
+
+PROFILE_COLUMNS = """ad_id fullname iconurl lastlogin mailaddr memberlevel password phone qq register
+    regupdatetime unitname userip zipcode""".split()
+REGISTRATION_COLUMNS = "appkey appregurl bdp_uuid reg_createtime isranreg regsource regsourcename".split()
+
+# The fields of the three lookup feeds, with their names in the wide table. The key comes first.
+AD_NAMES = {"adid": "ad_id", "adname": "adname"}
+SITE_NAMES = {
+    "siteid": "siteid",
+    "sitename": "sitename",
+    "siteurl": "siteurl",
+    "delete": "site_delete",
+    "createtime": "site_createtime",
+    "creator": "site_creator",
+}
+LEVEL_NAMES = {"vip_id": "vip_id", "vip_level": "vip_level"} | {
+    field: f"vip_{field}" for field in "start_time end_time last_modify_time max_free min_free next_level operator".split()
+}
+
+WIDE_COLUMNS = (
+    "uid",
+    *PROFILE_COLUMNS[: PROFILE_COLUMNS.index("phone")],
+    "paymoney",
+    *PROFILE_COLUMNS[PROFILE_COLUMNS.index("phone") :],
+    *REGISTRATION_COLUMNS,
+    "adname",
+    *SITE_NAMES.values(),
+    *LEVEL_NAMES.values(),
+    "dt",
+    "dn",
+)
+
+
+def _first_entries(records: DataFrame, names: Mapping[str, str], marker: str) -> Lookup:
+    """The first record of each key and tenant, with a ``marker`` column that shows a match."""
+    key, *values = names.values()
+    entries = earliest(records.withColumnsRenamed(dict(names)), [key, "dn"], values)
+    return Lookup(entries.withColumn(marker, F.lit(True)), [key, "dn"])
+
+
+def adverts(source: RecordSource) -> Lookup:
+    return _first_entries(source.records(AD), AD_NAMES, "ad_is_known")
+
+
+def websites(source: RecordSource) -> Lookup:
+    return _first_entries(source.records(WEBSITE), SITE_NAMES, "site_is_known")
+
+
+def vip_levels(source: RecordSource) -> Lookup:
+    return _first_entries(source.records(VIP_LEVEL), LEVEL_NAMES, "level_is_known")
+
+
+def _payment_totals(payments: DataFrame, levels: Lookup) -> DataFrame:
+    """One row per payer. Payments are summed per level first, so only those sums meet the levels' texts."""
+    per_level = payments.groupBy("uid", "dn", "vip_id").agg(
+        F.sum("paymoney").alias("paymoney"), F.min("line_id").alias("line_id")
+    )
+    greatest = ("vip_level", "vip_end_time", "vip_last_modify_time", "vip_next_level")
+    of_first_payment = ("vip_id", "level_is_known", "vip_max_free", "vip_min_free", "vip_operator")
+    return (
+        levels.attach_to(per_level)
+        .groupBy("uid", "dn")
+        .agg(
+            money_sum("paymoney").alias("paymoney"),
+            F.min("vip_start_time").alias("vip_start_time"),
+            *(F.max(name).alias(name) for name in greatest),
+            *(F.min_by(name, "line_id").alias(name) for name in of_first_payment),
+            F.min_by("vip_next_level", "line_id").alias("first_next_level"),
+        )
+    )
+
+
+def member_wide(
+    source: RecordSource, days: Days = ALL_DAYS, columns: Sequence[str] = WIDE_COLUMNS, source_keys: bool = False
+) -> DataFrame:
+    """One row per member, tenant and day. Registrations and payments of any day count.
+
+    Wherever a key repeats, its first line is used. Every input is reduced to one row per key before
+    it is joined, so nothing multiplies and a busy shared account doesn't overload a task.
+
+    Site and VIP ids that the lookups don't know are null. With ``source_keys`` they are kept as
+    delivered, a member without payments has paid 0, and the next level is the first payment's.
+    """
+    ads, sites, levels = together(
+        source.spark, lambda: adverts(source), lambda: websites(source), lambda: vip_levels(source)
+    )
+    profiles = earliest(
+        source.records(MEMBER, days),
+        ["uid", "dn", "dt"],
+        [name for name in PROFILE_COLUMNS if name in (*columns, "ad_id")],
+    )
+    registrations = earliest(
+        source.records(REGTYPE).withColumnsRenamed({"createtime": "reg_createtime", "websiteid": "siteid"}),
+        ["uid", "dn"],
+        ["siteid", *(name for name in REGISTRATION_COLUMNS if name in columns)],
+    )
+    payments = _payment_totals(source.records(MEMBER_PAY), levels)
+    members = profiles.join(registrations, ["uid", "dn"], "left").join(payments, ["uid", "dn"], "left")
+    if source_keys:
+        adjusted = {"paymoney": or_zero("paymoney"), "vip_next_level": F.col("first_next_level")}
+    else:
+        adjusted = {
+            "siteid": F.when(F.col("site_is_known"), F.col("siteid")),
+            "vip_id": F.when(F.col("level_is_known"), F.col("vip_id")),
+        }
+    return sites.attach_to(ads.attach_to(members)).withColumns(adjusted).select(*columns)
+
+
+def write_member_wide(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
+    """Build the wide member table for ``days`` from the six loaded member tables."""
+    warehouse.replace_days(MEMBER_WIDE, member_wide(warehouse, days), days)

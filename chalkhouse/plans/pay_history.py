@@ -1,0 +1,112 @@
+"""The members' payment history: one period per member and payment day, with the running total.
+
+A period lasts until the member's next payment day. The last one is open and ends on ``OPEN_END``.
+Every window here runs over one member's payment days, so it is bounded by the calendar.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chalkhouse.days import ALL_DAYS, Days, parse_day
+from chalkhouse.functions.fields import iso_day
+from chalkhouse.functions.numbers import TOTAL_MONEY, money_sum_or_zero, or_zero
+from chalkhouse.plans.members import vip_levels
+from chalkhouse.sources.feeds import MEMBER_PAY
+from chalkhouse.sources.records import RecordSource
+from chalkhouse.tables.scratch import materialize_and_measure
+from chalkhouse.tables.versioned import VersionedTable
+from chalkhouse.tables.warehouse import Warehouse
+
+PAY_HISTORY = "wide/member_pay_history"
+OPEN_END = "9999-12-31"
+HISTORY_SCHEMA = f"""uid bigint, paymoney {TOTAL_MONEY}, vip_level string, start_time string, end_time string,
+    dn string, day_paymoney {TOTAL_MONEY}"""
+
+
+def history_table(warehouse: Warehouse) -> VersionedTable:
+    return VersionedTable(warehouse.spark, warehouse.path(PAY_HISTORY), HISTORY_SCHEMA)
+
+
+def payment_days(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
+    """Per member and day (``start_time``): the sum paid for known VIP levels, and the greatest level."""
+    payments = vip_levels(source).attach_to(source.records(MEMBER_PAY, days), "inner")
+    return (
+        payments.groupBy("uid", "dn", "dt")
+        .agg(money_sum_or_zero("paymoney").alias("day_paymoney"), F.max("vip_level").alias("vip_level"))
+        .selectExpr("uid", "dn", f"{iso_day('dt')} AS start_time", "day_paymoney", "vip_level")
+    )
+
+
+def _as_periods(days_paid: DataFrame, added: str) -> DataFrame:
+    """Chain each member's days into periods whose total is the running sum of the column ``added``."""
+    in_order = Window.partitionBy("uid", "dn").orderBy("start_time")
+    return days_paid.select(
+        "uid",
+        F.sum(added).over(in_order).cast(TOTAL_MONEY).alias("paymoney"),
+        "vip_level",
+        "start_time",
+        F.lead("start_time", default=OPEN_END).over(in_order).alias("end_time"),
+        "dn",
+        "day_paymoney",
+    )
+
+
+def rebuilt(days_paid: DataFrame) -> DataFrame:
+    """The history of all ``payment_days`` at once."""
+    return _as_periods(days_paid, "day_paymoney")
+
+
+def merged(history: DataFrame, days_paid: DataFrame, day: str) -> DataFrame:
+    """The history with the payments of ``day`` in place of whatever it held for that day.
+
+    Periods that ended before the day pass through without a shuffle. The others are chained anew:
+    the period in force on the eve brings its running total, and each later day its own sum. So a
+    day can be merged twice, or after later days, and the result equals a rebuild.
+    """
+    start = parse_day(day).isoformat()
+    starts, ends = F.col("start_time"), F.col("end_time")
+    affected = history.where((ends >= start) & (starts != start)).unionByName(
+        days_paid.where(starts == start), allowMissingColumns=True
+    )
+    added = F.when(starts < start, F.col("paymoney")).otherwise(F.col("day_paymoney"))
+    return history.where(ends < start).unionByName(_as_periods(affected.withColumn("added", added), "added"))
+
+
+def changes_on(history: DataFrame, day: str) -> DataFrame:
+    """The periods that a day ``closed``, ``continued`` or opened as a member's ``first``."""
+    start = parse_day(day).isoformat()
+    is_closed = F.col("end_time") == start
+    has_history = F.bool_or(is_closed).over(Window.partitionBy("uid", "dn"))
+    kind = F.when(is_closed, "closed").when(has_history, "continued").otherwise("first")
+    return history.where(is_closed | (F.col("start_time") == start)).withColumn("change_kind", kind)
+
+
+def rolled_back(history: DataFrame, day: str) -> DataFrame:
+    """The history as of the eve of ``day``, with ``reopened`` on the periods that are open again."""
+    start = parse_day(day).isoformat()
+    reopened = (F.col("end_time") >= start) & (F.col("end_time") != OPEN_END)
+    return history.where(F.col("start_time") < start).withColumns(
+        {"reopened": reopened, "end_time": F.when(reopened, OPEN_END).otherwise(F.col("end_time"))}
+    )
+
+
+def merge_history(source: RecordSource, history: VersionedTable, days: Days = ALL_DAYS) -> None:
+    """Merge ``days`` into the stored history in ascending order, storing the history after each."""
+    days_paid, found = materialize_and_measure(payment_days(source, days), starts=F.collect_set("start_time"))
+    paid_on = sorted(start.replace("-", "") for start in found["starts"])
+    for day in [days.only_day] if days.only_day else paid_on:
+        history.replace(merged(history.read(), days_paid, day))
+
+
+def rebuild_history(source: RecordSource, history: VersionedTable, days: Days = ALL_DAYS) -> None:
+    """Replace the stored history with that of the payments of ``days``. The old one isn't read."""
+    history.replace(rebuilt(payment_days(source, days)))
+
+
+def roll_back_history(history: VersionedTable, day: str) -> DataFrame:
+    """Take the stored history back to the eve of ``day``, and return its rows as ``rolled_back`` does."""
+    remaining = rolled_back(history.read(), day)
+    history.replace(remaining)
+    return remaining

@@ -1,0 +1,63 @@
+"""Profiles that show whether the feeds carry what their declarations expect."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkhouse.functions.json_lines import with_json_entries
+from chalkhouse.session import for_each
+from chalkhouse.sources.feeds import Feed
+from chalkhouse.sources.records import RecordSource
+from chalkhouse.tables.scratch import materialize
+
+
+def key_profile(lines: DataFrame) -> DataFrame:
+    """Per ``feed`` and top-level JSON key, how many objects have it, have it as null, and lack it.
+
+    It exposes missing, misspelled and new keys, which a load would silently turn into defaults.
+    """
+    # Each object also yields one entry without a key, so the same pass counts the objects.
+    with_marker = F.expr("array_append(entries, NULL)")
+    entries = with_json_entries(lines.select("feed", "line"), "line").select(
+        "feed", F.explode(with_marker).alias("entry")
+    )
+    counts = materialize(
+        entries.groupBy("feed", F.col("entry.key").alias("json_key")).agg(
+            F.count("*").alias("lines_with_key"), F.count_if(F.col("entry.value").isNull()).alias("null_values")
+        )
+    )
+    objects = counts.where(F.col("json_key").isNull()).select("feed", F.col("lines_with_key").alias("objects"))
+    return (
+        counts.where(F.col("json_key").isNotNull())
+        .join(objects, "feed")
+        .withColumn("lines_without_key", F.col("objects") - F.col("lines_with_key"))
+        .drop("objects")
+    )
+
+
+def field_profile(source: RecordSource, feeds: Sequence[Feed]) -> DataFrame:
+    """Per ``feed`` and ``field``: filled and distinct values, the range of texts, the sum of numbers."""
+
+    def cells(feed: Feed) -> DataFrame:
+        triples = ", ".join(
+            f"'{name}', `{name}`, NULL" if kind == "text" else f"'{name}', NULL, CAST(`{name}` AS decimal(20,1))"
+            for name, kind in feed.columns.items()
+        )
+        return source.records(feed).selectExpr(
+            f"'{feed.name}' AS feed", f"stack({len(feed.columns)}, {triples}) AS (field, text, number)"
+        )
+
+    all_cells = reduce(DataFrame.unionByName, for_each(source.spark, cells, feeds))
+    values = all_cells.groupBy("feed", "field", "text", "number").agg(F.count("*").alias("records"))
+    is_filled = F.col("text").isNotNull() | F.col("number").isNotNull()
+    return values.groupBy("feed", "field").agg(
+        F.sum(F.when(is_filled, F.col("records")).otherwise(0)).alias("filled"),
+        F.count_if(is_filled).alias("distinct_values"),
+        F.min("text").alias("min_text"),
+        F.max("text").alias("max_text"),
+        F.sum(F.col("number") * F.col("records")).cast("decimal(38,1)").alias("total"),
+    )

@@ -1,0 +1,111 @@
+"""Reports on carts and order payments."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
+from chalkhouse.functions.numbers import money_sum_or_zero, or_zero, share
+from chalkhouse.operators.joins import key_counts
+from chalkhouse.operators.ranking import earliest, top_ranks
+from chalkhouse.plans.sales import COURSE_KEYS, ORDER_KEYS
+from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE
+from chalkhouse.sources.records import RecordSource
+
+
+def _course_sales(source: RecordSource, days: Days) -> DataFrame:
+    """Carts and their list value per course, day and tenant: all of them, and those paid on the day.
+
+    Both sides are reduced per order before they meet, so repeats neither multiply nor crowd a task.
+    """
+    carts = (
+        source.records(CART, days)
+        .groupBy("courseid", *ORDER_KEYS)
+        .agg(F.count("*").alias("carts"), F.sum("sellmoney").alias("sellmoney"))
+    )
+    paid_orders = source.records(COURSE_PAY, days).select(*ORDER_KEYS).distinct().withColumn("is_paid", F.lit(True))
+    is_paid = F.col("is_paid")
+    return (
+        carts.join(paid_orders, ORDER_KEYS, "left")
+        .groupBy(*COURSE_KEYS)
+        .agg(
+            F.sum("carts").alias("carts"),
+            or_zero(F.sum(F.when(is_paid, F.col("carts")))).alias("paid_carts"),
+            money_sum_or_zero("sellmoney").alias("cart_money"),
+            money_sum_or_zero(F.when(is_paid, F.col("sellmoney"))).alias("paid_money"),
+        )
+    )
+
+
+def conversion(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
+    """Per course and day: how many carts were filled and paid, their value, and the share paid."""
+    names = earliest(source.records(SALE_COURSE, days), COURSE_KEYS, ["coursename"])
+    return (
+        _course_sales(source, days)
+        .join(names, COURSE_KEYS, "left")
+        .withColumn("rate", share(F.col("paid_carts"), F.col("carts")))
+        .select("courseid", "coursename", "carts", "paid_carts", "cart_money", "paid_money", "rate", *DAY_AND_TENANT)
+    )
+
+
+def top_courses_by_teacher(source: RecordSource, days: Days = ALL_DAYS, ranks: int = 3) -> DataFrame:
+    """Each teacher's courses with the greatest list value of paid carts. Ties all stay."""
+    teachers = earliest(source.records(SALE_COURSE, days), COURSE_KEYS, ["teacherid"]).dropna(subset="teacherid")
+    totals = (
+        _course_sales(source, days)
+        .where(F.col("paid_carts") > 0)
+        .join(teachers, COURSE_KEYS)
+        .groupBy("dn", "teacherid", "courseid")
+        .agg(F.sum("paid_carts").alias("paid_carts"), money_sum_or_zero("paid_money").alias("paid_money"))
+    )
+    return top_ranks(totals, ["dn", "teacherid"], F.desc("paid_money"), ranks, "rk")
+
+
+def reconciliation(source: RecordSource) -> DataFrame:
+    """Each order's amount due against its payments, over all days.
+
+    Carts and payments are stacked and summed, not joined, so an order's rows are never paired.
+    """
+    carts = source.records(CART).select(
+        *ORDER_KEYS, F.lit(True).alias("is_cart"), (or_zero("sellmoney") - or_zero("discount")).alias("due")
+    )
+    payments = source.records(COURSE_PAY).selectExpr(*ORDER_KEYS, "false AS is_cart", "paymoney AS paid")
+    per_day = (
+        carts.unionByName(payments, allowMissingColumns=True)
+        .dropna(subset="orderid")
+        .groupBy(*ORDER_KEYS)
+        .agg(
+            F.count_if("is_cart").alias("cart_rows"),
+            F.count_if(~F.col("is_cart")).alias("pay_rows"),
+            F.sum("due").alias("due"),
+            F.sum("paid").alias("paid"),
+        )
+    )
+    cart_rows, pay_rows, due, paid = map(F.col, ("cart_rows", "pay_rows", "due", "paid"))
+    orders = per_day.groupBy("orderid", "dn").agg(
+        F.sum(cart_rows).alias("cart_rows"),
+        F.sum(pay_rows).alias("pay_rows"),
+        money_sum_or_zero(due).alias("due"),
+        money_sum_or_zero(paid).alias("paid"),
+        F.sum(F.when(cart_rows == 0, pay_rows).otherwise(0)).alias("off_day_payments"),
+    )
+    status = (
+        F.when(cart_rows == 0, "no_cart")
+        .when(pay_rows == 0, "unpaid")
+        .when(paid == due, "settled")
+        .when(paid < due, "underpaid")
+        .otherwise("overpaid")
+    )
+    return orders.select("orderid", "dn", cart_rows, pay_rows, due, paid, status.alias("status"), "off_day_payments")
+
+
+def hot_courses(source: RecordSource, days: Days = ALL_DAYS, min_share: float = 0.02) -> DataFrame:
+    """The courses that hold at least ``min_share`` of all carts, per tenant.
+
+    Courses are few next to carts, so counting them in each task costs no more than a sketch would,
+    and the shares are exact.
+    """
+    counts = key_counts(source.records(CART, days), ["courseid", "dn"])
+    shares = counts.select("courseid", "dn", (F.col("key_rows") / F.col("all_rows")).alias("share"))
+    return shares.where(F.col("share") >= min_share)

@@ -1,0 +1,166 @@
+"""The course sale detail: every cart entry with its course and its payments of the same day.
+
+A few courses hold much of all carts. There are four ways to join, and all give the same rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
+from chalkhouse.functions.numbers import money_sum
+from chalkhouse.operators.joins import Lookup, salted_join
+from chalkhouse.plans.loads import load_feed
+from chalkhouse.session import for_each, session_setting
+from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE, Feed
+from chalkhouse.sources.landing import Landing
+from chalkhouse.sources.records import RecordSource
+from chalkhouse.tables.bucketed import BucketedTable
+from chalkhouse.tables.warehouse import Warehouse
+
+SALE_DETAIL = "wide/sale_detail"
+ORDER_BUCKETS = 10
+ORDER_FEEDS = (CART, COURSE_PAY)
+SALE_AMOUNTS = {SALE_COURSE: "money", CART: "sellmoney", COURSE_PAY: "paymoney"}
+
+COURSE_KEYS = ["courseid", *DAY_AND_TENANT]
+ORDER_KEYS = ["orderid", *DAY_AND_TENANT]
+COURSE_COLUMNS = [name for name in SALE_COURSE.columns if name not in DAY_AND_TENANT]
+DETAIL_COLUMNS = [
+    *COURSE_COLUMNS,
+    *"orderid cart_discount sellmoney cart_createtime pay_discount paymoney pay_createtime".split(),
+    *DAY_AND_TENANT,
+]
+
+CourseJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def adaptive(carts: DataFrame, courses: DataFrame) -> DataFrame:
+    """Leave the course join to Spark, which broadcasts a small catalog and else splits skewed partitions."""
+    return carts.join(courses, COURSE_KEYS, "left")
+
+
+def broadcast(carts: DataFrame, courses: DataFrame) -> DataFrame:
+    """Send the catalog to the carts, which stay where they are. A catalog that proves too large is salted."""
+    return Lookup(courses, COURSE_KEYS).attach_to(carts)
+
+
+def salted(carts: DataFrame, courses: DataFrame) -> DataFrame:
+    """Share each hot course's carts among many tasks. No task holds the whole catalog."""
+    return salted_join(carts, courses, COURSE_KEYS)
+
+
+COURSE_JOINS: dict[str, CourseJoin] = {"adaptive": adaptive, "broadcast": broadcast, "salted": salted}
+
+
+def _cart_side(carts: DataFrame) -> DataFrame:
+    return carts.selectExpr(
+        "courseid", *ORDER_KEYS, "discount AS cart_discount", "sellmoney", "createtime AS cart_createtime"
+    )
+
+
+def _payment_side(payments: DataFrame) -> DataFrame:
+    return payments.selectExpr(*ORDER_KEYS, "discount AS pay_discount", "paymoney", "createtime AS pay_createtime")
+
+
+def _course_side(courses: DataFrame) -> DataFrame:
+    return courses.select(*SALE_COURSE.columns)
+
+
+def sale_detail(source: RecordSource, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive) -> DataFrame:
+    """One row per cart entry, matching course and matching payment; nulls where a side has no match.
+
+    Hot and missing order ids are salted, whichever way the courses are joined.
+    """
+    carts = _cart_side(source.records(CART, days))
+    with_courses = join_courses(carts, _course_side(source.records(SALE_COURSE, days)))
+    payments = _payment_side(source.records(COURSE_PAY, days))
+    return salted_join(with_courses, payments, ORDER_KEYS, count_left_on=carts).select(*DETAIL_COLUMNS)
+
+
+def write_sale_detail(
+    source: RecordSource, warehouse: Warehouse, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive
+) -> None:
+    warehouse.replace_days(SALE_DETAIL, sale_detail(source, days, join_courses), days)
+
+
+def order_table(warehouse: Warehouse, feed: Feed, buckets: int = ORDER_BUCKETS) -> BucketedTable:
+    """The table that holds the carts or the payments in sorted buckets of order ids."""
+    return BucketedTable(warehouse, feed.name, "orderid", buckets)
+
+
+def load_order_tables(
+    landing: Landing, warehouse: Warehouse, days: Days = ALL_DAYS, buckets: int = ORDER_BUCKETS
+) -> None:
+    """Load carts and payments into bucketed tables. A day's join runs in as many tasks as ``buckets``."""
+
+    def load(feed: Feed) -> None:
+        load_feed(landing, warehouse, feed, days, into=order_table(warehouse, feed, buckets))
+
+    for_each(landing.spark, load, ORDER_FEEDS)
+
+
+def order_table_figures(warehouse: Warehouse, buckets: int = ORDER_BUCKETS) -> DataFrame:
+    """Rows, orders, money and time span of the bucketed tables, per feed, day and tenant."""
+
+    def orders(feed: Feed) -> DataFrame:
+        return (
+            order_table(warehouse, feed, buckets)
+            .read()
+            .groupBy(*ORDER_KEYS)
+            .agg(
+                F.lit(feed.name).alias("feed"),
+                F.count("*").alias("row_count"),
+                F.sum(SALE_AMOUNTS[feed]).alias("amount"),
+                F.min("createtime").alias("first_createtime"),
+                F.max("createtime").alias("last_createtime"),
+            )
+        )
+
+    return (
+        reduce(DataFrame.unionByName, map(orders, ORDER_FEEDS))
+        .groupBy("feed", *DAY_AND_TENANT)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("orderid").alias("order_count"),
+            money_sum("amount").alias("amount"),
+            F.min("first_createtime").alias("first_createtime"),
+            F.max("last_createtime").alias("last_createtime"),
+        )
+    )
+
+
+def bucketed_sale_detail(carts: DataFrame, payments: DataFrame, courses: Lookup) -> DataFrame:
+    """The sale detail of bucketed carts and payments, which meet bucket by bucket."""
+    with_payments = _cart_side(carts).join(_payment_side(payments).hint("merge"), ORDER_KEYS, "left")
+    return courses.attach_to(with_payments).select(*DETAIL_COLUMNS)
+
+
+def joining_by_bucket(warehouse: Warehouse) -> AbstractContextManager[None]:
+    """Let Spark use buckets of order ids for a join that also matches day and tenant."""
+    return session_setting(warehouse.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
+def write_bucketed_sale_detail(
+    source: RecordSource, warehouse: Warehouse, days: Days = ALL_DAYS, buckets: int = ORDER_BUCKETS
+) -> None:
+    """Write the sale detail from the bucketed tables and the courses of ``source``, without a shuffle.
+
+    A bucket is one task, so each day is a job of its own and a backfill gets more tasks with more days.
+    """
+    cart_table = order_table(warehouse, CART, buckets)
+    carts, payments = cart_table.read(), order_table(warehouse, COURSE_PAY, buckets).read()
+    courses = Lookup(_course_side(source.records(SALE_COURSE, days)), COURSE_KEYS)
+
+    def write(day: Days) -> None:
+        detail = bucketed_sale_detail(day.restrict(carts), day.restrict(payments), courses)
+        warehouse.replace_days(SALE_DETAIL, detail, day, regroup=False)
+
+    with joining_by_bucket(warehouse):
+        each_day = [Days.one(day) for day in cart_table.stored_days() if day in days]
+        for_each(warehouse.spark, write, each_day or [days])
