@@ -27,6 +27,15 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def clamped(number: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
+def never_certain(chance: Column) -> Column:
+    """A predicted probability to six decimals, kept strictly between 0 and 1."""
+    return clamped(F.round(chance, 6), 1e-6, 1 - 1e-6)
+
+
 def rounded_ratio(numerator: Column, count: Column, precision: int, scale: int) -> Column:
     """``numerator / count`` as a decimal, halves away from zero; null if too large or ``count`` is 0.
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+POSITION_BLOCK_BITS = 12
+
 
 def earliest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "line_id") -> DataFrame:
     """One row per key, with ``columns`` of the row that comes first by ``order``."""
@@ -38,3 +40,16 @@ def leaders(rows: DataFrame, name: str, figure: str, count: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct((-F.col(figure)).alias("negated"), name, figure)))
     placed = best.agg(in_order.alias("best")).select(F.posexplode("best").alias("index", "row"))
     return placed.select((F.col("index") + 1).alias("place"), f"row.{name}", f"row.{figure}")
+
+
+def with_position(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, by a whole ``number`` that is unique in the group.
+
+    Rows are numbered within blocks of numbers, and only the blocks' sizes are summed per group.
+    """
+    block = [*keys, "block"]
+    blocked = rows.withColumn("block", F.shiftright(number, POSITION_BLOCK_BITS))
+    up_to_block = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))
+    starts = blocked.groupBy(*block).count().select(*block, (up_to_block - F.col("count")).alias("start"))
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(number)) - 1
+    return blocked.join(starts, block).select(*rows.columns, (F.col("start") + in_block).alias("position"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.functions.numbers import or_zero
 from chalkhouse.operators.joins import Lookup
-from chalkhouse.plans.exams import CHAPTER, DIMENSIONS, Dimension
+from chalkhouse.plans.exams.detail import CHAPTER, DIMENSIONS, Dimension
 from chalkhouse.session import for_each, together
 from chalkhouse.sources.feeds import ANSWER
 from chalkhouse.sources.records import RecordSource

@@ -205,12 +205,14 @@ def write_dimensions(
     for_each(source.spark, write, dimensions)
 
 
-def write_answer_detail(warehouse: Warehouse, days: Days = ALL_DAYS, whole_chapter: bool = False) -> None:
-    """Write the answer detail table for ``days`` from the loaded answers and the dimension tables.
+def write_answer_detail(
+    source: RecordSource, warehouse: Warehouse, days: Days = ALL_DAYS, whole_chapter: bool = False
+) -> None:
+    """Write the answer detail table for ``days`` from the answers of ``source`` and the dimension tables.
 
-    The answers are already stored by day and tenant, so the wide rows are written where they are made.
+    Answers arrive day by day, so the wide rows are written where they are made, without a shuffle.
     """
-    answers = warehouse.records(feeds.ANSWER, days)
+    answers = source.records(feeds.ANSWER, days)
     detail = _join_answers(
         answers, lambda dimension: warehouse.read(dimension.table, days), DETAIL_COLUMNS, whole_chapter
     )

@@ -15,7 +15,7 @@ from chalkhouse.functions.numbers import rounded_ratio, share
 from chalkhouse.operators.joins import Lookup
 from chalkhouse.operators.ranking import top_ranks
 from chalkhouse.operators.text_lists import sorted_id_list
-from chalkhouse.plans.exams import ANSWER_DETAIL, answer_detail
+from chalkhouse.plans.exams.detail import ANSWER_DETAIL, answer_detail
 from chalkhouse.session import cached, for_each
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.warehouse import Warehouse

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chalkhouse.days import ALL_DAYS, Days, parse_day
 from chalkhouse.functions.fields import iso_day
 from chalkhouse.functions.numbers import TOTAL_MONEY, money_sum_or_zero, or_zero
-from chalkhouse.plans.members import vip_levels
+from chalkhouse.plans.members.wide import vip_levels
 from chalkhouse.sources.feeds import MEMBER_PAY
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.scratch import materialize_and_measure
@@ -30,12 +30,12 @@ def history_table(warehouse: Warehouse) -> VersionedTable:
 
 
 def payment_days(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
-    """Per member and day (``start_time``): the sum paid for known VIP levels, and the greatest level."""
+    """Per member and day: the sum paid for known VIP levels, and the greatest level."""
     payments = vip_levels(source).attach_to(source.records(MEMBER_PAY, days), "inner")
     return (
         payments.groupBy("uid", "dn", "dt")
         .agg(money_sum_or_zero("paymoney").alias("day_paymoney"), F.max("vip_level").alias("vip_level"))
-        .selectExpr("uid", "dn", f"{iso_day('dt')} AS start_time", "day_paymoney", "vip_level")
+        .withColumn("start_time", F.expr(iso_day("dt")))
     )
 
 
@@ -92,12 +92,22 @@ def rolled_back(history: DataFrame, day: str) -> DataFrame:
     )
 
 
+def stored_payment_days(source: RecordSource, days: Days = ALL_DAYS) -> tuple[DataFrame, list[str]]:
+    """``payment_days``, computed once for several merges, and the days that occur in them in order."""
+    days_paid, found = materialize_and_measure(payment_days(source, days), days=F.collect_set("dt"))
+    return days_paid, sorted(found["days"])
+
+
+def merge_day(history: VersionedTable, days_paid: DataFrame, day: str) -> None:
+    """Replace the stored history with one that has the payments of ``day`` merged in."""
+    history.replace(merged(history.read(), days_paid, day))
+
+
 def merge_history(source: RecordSource, history: VersionedTable, days: Days = ALL_DAYS) -> None:
     """Merge ``days`` into the stored history in ascending order, storing the history after each."""
-    days_paid, found = materialize_and_measure(payment_days(source, days), starts=F.collect_set("start_time"))
-    paid_on = sorted(start.replace("-", "") for start in found["starts"])
+    days_paid, paid_on = stored_payment_days(source, days)
     for day in [days.only_day] if days.only_day else paid_on:
-        history.replace(merged(history.read(), days_paid, day))
+        merge_day(history, days_paid, day)
 
 
 def rebuild_history(source: RecordSource, history: VersionedTable, days: Days = ALL_DAYS) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
 from chalkhouse.operators.ranking import top_rows
-from chalkhouse.plans.members import MEMBER_WIDE
+from chalkhouse.plans.members.wide import MEMBER_WIDE
 from chalkhouse.session import for_each, together
 from chalkhouse.tables.scratch import materialize
 from chalkhouse.tables.warehouse import Warehouse

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.functions.numbers import money_sum
 from chalkhouse.operators.joins import Lookup, salted_join
-from chalkhouse.plans.loads import load_feed
+from chalkhouse.plans.loads.clean import load_feed
 from chalkhouse.session import for_each, session_setting
-from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE, Feed
+from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_AMOUNTS, SALE_COURSE, Feed
 from chalkhouse.sources.landing import Landing
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.bucketed import BucketedTable
@@ -26,7 +26,6 @@ from chalkhouse.tables.warehouse import Warehouse
 SALE_DETAIL = "wide/sale_detail"
 ORDER_BUCKETS = 10
 ORDER_FEEDS = (CART, COURSE_PAY)
-SALE_AMOUNTS = {SALE_COURSE: "money", CART: "sellmoney", COURSE_PAY: "paymoney"}
 
 COURSE_KEYS = ["courseid", *DAY_AND_TENANT]
 ORDER_KEYS = ["orderid", *DAY_AND_TENANT]
@@ -83,10 +82,9 @@ def sale_detail(source: RecordSource, days: Days = ALL_DAYS, join_courses: Cours
     return salted_join(with_courses, payments, ORDER_KEYS, count_left_on=carts).select(*DETAIL_COLUMNS)
 
 
-def write_sale_detail(
-    source: RecordSource, warehouse: Warehouse, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive
-) -> None:
-    warehouse.replace_days(SALE_DETAIL, sale_detail(source, days, join_courses), days)
+def write_sale_detail(warehouse: Warehouse, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive) -> None:
+    """Build the sale detail table for ``days`` from the loaded courses, carts and payments."""
+    warehouse.replace_days(SALE_DETAIL, sale_detail(warehouse, days, join_courses), days)
 
 
 def order_table(warehouse: Warehouse, feed: Feed, buckets: int = ORDER_BUCKETS) -> BucketedTable:

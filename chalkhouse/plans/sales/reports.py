@@ -9,7 +9,7 @@ from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.functions.numbers import money_sum_or_zero, or_zero, share
 from chalkhouse.operators.joins import key_counts
 from chalkhouse.operators.ranking import earliest, top_ranks
-from chalkhouse.plans.sales import COURSE_KEYS, ORDER_KEYS
+from chalkhouse.plans.sales.detail import COURSE_KEYS, ORDER_KEYS
 from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE
 from chalkhouse.sources.records import RecordSource
 

@@ -227,5 +227,9 @@ EXAM_CATALOG_FEEDS = (
     QUESTION_TYPE,
 )
 EXAM_FEEDS = (ANSWER, *EXAM_CATALOG_FEEDS)
-ALL_FEEDS = (*MEMBER_FEEDS, *EXAM_FEEDS, *SALE_FEEDS, COURSE_LEARN)
+WAREHOUSE_FEEDS = (*MEMBER_FEEDS, *EXAM_FEEDS, *SALE_FEEDS)
+ALL_FEEDS = (*WAREHOUSE_FEEDS, COURSE_LEARN)
 LINE_FEEDS = tuple(feed for feed in ALL_FEEDS if feed not in (ANSWER, CART))
+
+# The column by which a load accounts for each sale feed's money.
+SALE_AMOUNTS = {SALE_COURSE: "money", CART: "sellmoney", COURSE_PAY: "paymoney"}

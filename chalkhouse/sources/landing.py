@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chalkhouse.days import ALL_DAYS, Days
 from chalkhouse.sources.feeds import CATALOG_LOG, LINE_FEEDS, Feed
 from chalkhouse.sources.records import accepted, check
+from chalkhouse.sources.topics import FolderTopic
 from chalkhouse.tables.files import Location
 
 IP_RANGES_SCHEMA = "start_ip bigint, end_ip bigint, region_text string"
@@ -50,6 +51,10 @@ class Landing:
         """The feed's records, parsed as they are read."""
         return days.restrict(accepted(feed, check(feed, self.raw(feed))))
 
+    def topic(self, name: str) -> FolderTopic:
+        """The stored messages of a live topic."""
+        return FolderTopic(self.spark, name, self.path(name))
+
     def ip_ranges(self) -> DataFrame:
         return self._read("ip_ranges", IP_RANGES_SCHEMA)
 

@@ -1,0 +1,46 @@
+"""Working off a backlog at a limited pace, so that it doesn't swamp the result tables."""
+
+from __future__ import annotations
+
+import re
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import functions as F
+
+from chalkhouse.operators.ranking import with_position
+from chalkhouse.sources.topics import FolderTopic, Topic
+from chalkhouse.streaming.consumer import BATCH_SECONDS, Flow, running
+from chalkhouse.tables.files import Location
+
+# The most that a job takes from one partition of a topic.
+MESSAGES_PER_SECOND = 100
+
+
+def paced(backlog: Topic, folder: str, per_partition: int = MESSAGES_PER_SECOND * BATCH_SECONDS) -> FolderTopic:
+    """The backlog as a topic of which a batch holds at most ``per_partition`` messages of each partition.
+
+    A file stream can be limited only in files. So the backlog is copied to ``folder`` as one file per
+    batch, in the order of its offsets. A finished copy is used again when a catch-up resumes.
+    """
+    spark = backlog.spark
+    topic = FolderTopic(spark, backlog.name, folder, files_per_batch=1)
+    finished = Location(spark, f"{folder}/_paced")
+    if not finished.exists():
+        placed = with_position(backlog.read(), ["msg_partition"], "msg_offset")
+        batches = placed.withColumn("batch", F.expr(f"position DIV {per_partition}")).drop("position")
+        writer = batches.repartition("batch").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, mode="overwrite", partitionBy="batch")
+        # A file stream takes the oldest file first.
+        now = int(time.time())
+        for file in topic.read().inputFiles():
+            Location(spark, file).set_modified(1000 * (now + int(re.findall(r"/batch=(\d+)/", file)[-1])))
+        finished.write_text("")
+    return topic
+
+
+def catch_up(flows: Sequence[Flow], batch_seconds: float = BATCH_SECONDS) -> None:
+    """Run at most one batch every ``batch_seconds`` until the flows have reached the end of their topics."""
+    with running(flows, batch_seconds) as queries:
+        for query in queries:
+            query.processAllAvailable()

@@ -10,10 +10,12 @@ import atexit
 import tempfile
 import threading
 import uuid
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from chalkhouse.session import is_local
 from chalkhouse.tables.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,33 +25,34 @@ _run_folders_lock = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return _folder_for_local_sessions()
+
+
+@cache
+def _folder_for_local_sessions() -> str:
     temporary = tempfile.TemporaryDirectory(prefix="chalkhouse-", ignore_cleanup_errors=True)
     atexit.register(temporary.cleanup)
     return temporary.name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nobody has used yet, inside this application's own part of the shared folder."""
-    application = spark.sparkContext.applicationId
+    """A path that nobody has used yet, inside this run's own part of the shared folder."""
     with _run_folders_lock:
-        if application not in _run_folders:
-            path = f"{_shared_folder(spark)}/chalkhouse-{uuid.uuid4().hex}"
-            _run_folders[application] = OwnFolder(spark, path)
-        return f"{_run_folders[application].path}/{label}-{uuid.uuid4().hex[:12]}"
+        shared = _shared_folder(spark)
+        if shared not in _run_folders:
+            _run_folders[shared] = OwnFolder(spark, f"{shared}/chalkhouse-{uuid.uuid4().hex}")
+        return f"{_run_folders[shared].path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove this application's intermediate tables. Call it when no result is needed any more."""
+def clear_scratch() -> None:
+    """Remove the intermediate tables that this run made. Call it when no result is needed any more."""
     with _run_folders_lock:
-        folder = _run_folders.pop(spark.sparkContext.applicationId, None)
-    if folder:
-        folder.remove()
+        while _run_folders:
+            _run_folders.popitem()[1].remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

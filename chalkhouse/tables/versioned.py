@@ -60,19 +60,26 @@ class VersionedTable:
         """Make ``rows`` the whole table, as the given version or else the next one."""
         self._commit(rows, _Part(0, self.next_version() if version is None else version))
 
-    def add(self, rows: DataFrame, version: int) -> None:
-        """Add rows. In a table with keys they have one row per key, and replace that key's old row."""
+    def append(self, rows: DataFrame, version: int) -> None:
         self._commit(rows, _Part(version, version))
         self._merge_small_parts()
 
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Put ``rows``, one per key, in place of the stored rows with their keys."""
+        if not self.keys:
+            raise ValueError(f"the table {self.path} has no keys")
+        self.append(rows, version)
+
     def accumulate(
         self, rows: DataFrame, version: int, combine: Mapping[str, Callable[[str], Column]]
     ) -> None:
         """Upsert rows after combining each value with the stored one, as in ``{"total": F.sum}``."""
-        stored = self.read().join(rows.select(*self.keys), self.keys, "left_semi")
-        both = rows.unionByName(stored) if self._parts() else rows
-        values = (aggregate(name).alias(name) for name, aggregate in combine.items())
-        self.add(both.groupBy(*self.keys).agg(*values), version)
+        if self._parts():
+            # This lets a table whose first key is a time skip its older files.
+            recent = self.read().where(F.col(self.keys[0]) >= rows.agg(F.min(self.keys[0])).scalar())
+            both = recent.join(rows, self.keys, "left_semi").unionByName(rows)
+            rows = both.groupBy(*self.keys).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
+        self.upsert(rows, version)
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{part.name}"
