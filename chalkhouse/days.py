@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_AND_TENANT = ("dt", "dn")
@@ -34,6 +34,12 @@ class Days:
     def one(cls, day: str) -> Days:
         return cls(day, day)
 
+    @classmethod
+    def parse(cls, text: str) -> Days:
+        """``DAY`` or ``FIRST-LAST``, where either end may be left out."""
+        first, dash, last = text.partition("-")
+        return cls(first or None, last or None) if dash else cls.one(text)
+
     @property
     def only_day(self) -> str | None:
         """The day, if the range is a single day."""
@@ -45,11 +51,16 @@ class Days:
     def __str__(self) -> str:
         return f"{self.first or 'start'}-{self.last or 'end'}"
 
+    @property
+    def condition(self) -> Column:
+        """Whether a row's ``dt`` lies in the range."""
+        return F.col("dt").between(self.first or "00000000", self.last or "99999999")
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``dt`` lies in the range. Undated rows belong to every day."""
         if self == ALL_DAYS or "dt" not in rows.columns:
             return rows
-        return rows.where(F.col("dt").between(self.first or "00000000", self.last or "99999999"))
+        return rows.where(self.condition)
 
 
 ALL_DAYS = Days()

@@ -10,9 +10,24 @@ from collections.abc import Callable, Sequence
 
 NUMERAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 WHOLE_NUMBER = r"^[0-9]{1,18}\z"
-DAY = r"^(?!0000)[0-9]{8}\z"
 MOMENT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+_MONTH_AND_DAY = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9][0-9]{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+DAY = rf"^(?!0000)(?:[0-9]{{4}}(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})0229)\z"
+
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to ``limit``, with or without leading zeros."""
+    digits = str(limit)
+    same_length = (
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(same_length)}|{digits})"
+
 
 def _cut_toward_zero(text: str) -> str:
     return f"try_cast(substring_index({text}, '.', 1) AS bigint)"
@@ -69,15 +84,10 @@ FIELD_TYPES: dict[str, Callable[[str], str]] = {
 
 
 def are_ints(texts: Sequence[str]) -> str:
-    """True if each text is null, empty or a numeral within 64 bits.
-
-    Nearly all rows hold short runs of digits only. One match over all fields settles those, and
-    only the others are examined field by field.
-    """
-    lengths = ", ".join(f"octet_length({text})" for text in texts)
-    short_digits = rf"concat_ws('', {', '.join(texts)}) RLIKE r'^[0-9]*\z' AND greatest(0, {lengths}) <= 18"
-    one_by_one = " AND ".join(f"IF({text} <> '', {as_id(text)} IS NOT NULL, true)" for text in texts)
-    return f"IF({short_digits}, true, {one_by_one})"
+    """True if each text is null, empty or a numeral within 64 bits. One match covers all of them."""
+    within_64_bits = rf"(?:{_digits_up_to(2**63 - 1)}|-{_digits_up_to(2**63)})(?:\.[0-9]+)?"
+    each_with_comma = ", ".join(f"{text}, ','" for text in texts)
+    return rf"concat_ws('', {each_with_comma}) RLIKE r'^(?:[0-9]{{0,18}}+,|{within_64_bits},){{{len(texts)}}}+\z'"
 
 
 def iso_day(text: str) -> str:
@@ -87,4 +97,4 @@ def iso_day(text: str) -> str:
 
 def is_day(text: str) -> str:
     """True for a real day written ``yyyyMMdd``; false otherwise, also for null."""
-    return f"IF({text} RLIKE r'{DAY}', try_cast({iso_day(text)} AS date) IS NOT NULL, false)"
+    return f"({text} RLIKE r'{DAY}') <=> true"

@@ -5,8 +5,8 @@
 * It stops at the first closing brace, so a line with junk behind the object passes. Here the line
   is parsed inside an envelope, and counts only if the parser arrives at the envelope's end mark.
 * It hands fractions over through a double (``0.00005`` becomes ``5.0E-5``) and reformats nested
-  values. Here such values are put in quotes first, so that they arrive as written. Lines without
-  them, the usual case, are parsed as they are.
+  values. Here such values are put in quotes first, so that they arrive as written. The usual line
+  has none, or only short fractions that survive a double, and is parsed as it is.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ _STRICT = (
 )
 
 _NESTED_START = r"[\[{]"
-_FRACTION_START = r"-0|-?\d++[.eE]"
+_SHORT_FRACTION = r"\d{1,4}\.\d[1-9]?[,}]"
+_FRACTION_START = rf"-0|(?=-?\d++[.eE])(?!{_SHORT_FRACTION})"
 _FRACTION = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
 _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 

@@ -31,6 +31,10 @@ def clamped(number: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(number, F.lit(low)), F.lit(high))
 
 
+def logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def never_certain(chance: Column) -> Column:
     """A predicted probability to six decimals, kept strictly between 0 and 1."""
     return clamped(F.round(chance, 6), 1e-6, 1 - 1e-6)

@@ -8,33 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+from chalkhouse.operators.hot_keys import hot_keys
+from chalkhouse.operators.unions import stacked
 from chalkhouse.tables.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.chalkhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-MIN_SLICES = 1000
-MIN_ROWS_PER_SLICE = 64
 STREAM_SALTS = 16
 
 
-def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key with its ``key_rows`` and the ``all_rows`` of the input. Null is a value."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    return counts.withColumn("all_rows", counts.agg(F.sum("key_rows")).scalar())
-
-
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str], salts: str) -> DataFrame:
-    """The keys that fill more than one slice of the input, each with the number of slices it fills.
-
-    There are always fewer such keys than slices, whatever the size of the input.
-    """
-    slices = max(MIN_SLICES, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows_per_slice = F.greatest(F.col("all_rows") / slices, F.lit(MIN_ROWS_PER_SLICE))
-    needed = F.ceil(F.col("key_rows") / rows_per_slice).cast("int")
-    return key_counts(rows, keys).where(needed > 1).select(F.struct(*keys).alias("hot_key"), needed.alias(salts))
-
-
 def _salt(rows: DataFrame, salts: Column) -> Column:
     """A number below ``salts`` that a retried task finds again.
 
@@ -44,9 +27,9 @@ def _salt(rows: DataFrame, salts: Column) -> Column:
     return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
 
 
-def _spread(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, side: str, other_side: str) -> DataFrame:
+def _spread(rows: DataFrame, keys: Sequence[str], salts: DataFrame, side: str, other_side: str) -> DataFrame:
     """Give each row one of its own side's salts, and copy it to all salts of the other side."""
-    marked = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("hot_key"), "left")
+    marked = rows.join(F.broadcast(salts), F.struct(*keys) == F.col("hot_key"), "left")
     marked = marked.fillna(1, ["left_salts", "right_salts"])
     salted = marked.withColumn(f"{side}_salt", _salt(rows, F.col(f"{side}_salts")))
     all_other_salts = F.sequence(F.lit(0), F.col(f"{other_side}_salts") - 1)
@@ -54,7 +37,7 @@ def _spread(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, side: str
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", count_left_on: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", count_on: DataFrame | None = None
 ) -> DataFrame:
     """An inner or left join that broadcasts neither side and shares hot keys among many tasks.
 
@@ -62,25 +45,26 @@ def salted_join(
     each in proportion to its rows, and only their partners are copied. The rows are exactly those
     of ``left.join(right, keys, how)``.
 
-    If ``left`` is costly to compute, ``count_left_on`` can name a cheaper table with the same keys.
+    If ``left`` is costly to compute, ``count_on`` can name a cheaper table with the same hot keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     keys = list(keys)
     right = right.dropna(subset=keys)
     plain = left.join(right.hint("merge"), keys, how)
-    hot_on_either_side = (
-        _salts_of_hot_keys(count_left_on or left, keys, "left_salts")
-        .unionByName(_salts_of_hot_keys(right, keys, "right_salts"), allowMissingColumns=True)
-        .groupBy("hot_key")
-        .agg(F.max("left_salts").alias("left_salts"), F.max("right_salts").alias("right_salts"))
+    hot_on_either_side = stacked(
+        hot_keys(left if count_on is None else count_on, keys).withColumnRenamed("slices", "left_salts"),
+        hot_keys(right, keys).withColumnRenamed("slices", "right_salts"),
+    ).groupBy("hot_key")
+    salts, found = materialize_and_measure(
+        hot_on_either_side.agg(F.max("left_salts").alias("left_salts"), F.max("right_salts").alias("right_salts")),
+        keys=F.count("*"),
     )
-    hot_keys, found = materialize_and_measure(hot_on_either_side, keys=F.count("*"))
     if not found["keys"]:
         return plain
 
-    partners = _spread(right, keys, hot_keys, "right", "left").drop("left_salts", "right_salts")
-    joined = _spread(left, keys, hot_keys, "left", "right").join(
+    partners = _spread(right, keys, salts, "right", "left").drop("left_salts", "right_salts")
+    joined = _spread(left, keys, salts, "left", "right").join(
         partners.withColumn("has_partner", F.lit(True)).hint("merge"), [*keys, "left_salt", "right_salt"], how
     )
     # A key that is hot on the right has partners, so a copy of a left row that met none is spare.
@@ -111,13 +95,25 @@ class Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.fits_broadcast = (measured["size"] or 0) <= limit
 
-    def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
+    def attach_to(self, facts: DataFrame, how: str = "left", count_on: DataFrame | None = None) -> DataFrame:
         """The inner or left join of ``facts``, a table or a stream, with these rows."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if not facts.isStreaming:
-            return salted_join(facts, self.rows, self.keys, how)
+            return salted_join(facts, self.rows, self.keys, how, count_on)
         # A stream's hot keys can't be counted in advance, so all keys are salted alike.
         copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
         salted = facts.withColumn("salt", _salt(facts, F.lit(STREAM_SALTS)))
         return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
+
+
+def attach_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
+    """Join ``facts`` with several lookups, all of whose keys are columns of ``facts``.
+
+    Joins that shuffle come first, while the rows are still narrow. Their hot keys are counted on the
+    bare facts, so no join runs more than once.
+    """
+    joined = facts
+    for lookup in sorted(lookups, key=lambda lookup: lookup.fits_broadcast):
+        joined = lookup.attach_to(joined, how, count_on=facts)
+    return joined

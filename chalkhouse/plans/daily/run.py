@@ -7,7 +7,6 @@ starts when the one before it has finished, and leaves a mark when it has finish
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,28 +28,26 @@ from chalkhouse.tables.warehouse import Warehouse
 
 _ALL_DONE = "complete"
 
-Stages = dict[str, Callable[[], None]]
-
-
-def domain_stages(landing: Landing, warehouse: Warehouse, days: Days) -> list[Stages]:
-    """The stages of each domain by name, in the order in which they depend on each other."""
-    exams = {
-        "load_exams": partial(load_feeds, landing, warehouse, EXAM_FEEDS, days),
-        "exam_dimensions": partial(write_dimensions, warehouse, warehouse, days),
-        "answer_detail": partial(write_answer_detail, warehouse, warehouse, days),
-        "exam_reports": partial(write_exam_reports, warehouse, days),
-    }
-    members = {
-        "load_members": partial(load_feeds, landing, warehouse, MEMBER_FEEDS, days),
-        "member_wide": partial(write_member_wide, warehouse, days),
-        "member_reports": partial(write_member_reports, warehouse, days),
-        "pay_history": partial(merge_history, warehouse, history_table(warehouse), days),
-    }
-    sales = {
-        "load_sales": partial(load_feeds, landing, warehouse, SALE_FEEDS, days),
-        "sale_detail": partial(write_sale_detail, warehouse, days, broadcast),
-    }
-    return [exams, members, sales]
+Stages = dict[str, Callable[[Landing, Warehouse, Days], None]]
+
+# The stages of each domain, in the order in which they depend on each other.
+EXAM_STAGES: Stages = {
+    "load_exams": lambda landing, warehouse, days: load_feeds(landing, warehouse, EXAM_FEEDS, days),
+    "exam_dimensions": lambda _, warehouse, days: write_dimensions(warehouse, warehouse, days),
+    "answer_detail": lambda _, warehouse, days: write_answer_detail(warehouse, warehouse, days),
+    "exam_reports": lambda _, warehouse, days: write_exam_reports(warehouse, days),
+}
+MEMBER_STAGES: Stages = {
+    "load_members": lambda landing, warehouse, days: load_feeds(landing, warehouse, MEMBER_FEEDS, days),
+    "member_wide": lambda _, warehouse, days: write_member_wide(warehouse, days),
+    "member_reports": lambda _, warehouse, days: write_member_reports(warehouse, days),
+    "pay_history": lambda _, warehouse, days: merge_history(warehouse, history_table(warehouse), days),
+}
+SALE_STAGES: Stages = {
+    "load_sales": lambda landing, warehouse, days: load_feeds(landing, warehouse, SALE_FEEDS, days),
+    "sale_detail": lambda _, warehouse, days: write_sale_detail(warehouse, days, broadcast),
+}
+STAGES = EXAM_STAGES | MEMBER_STAGES | SALE_STAGES
 
 
 def run_warehouse(landing: Landing, warehouse: Warehouse, days: Days = ALL_DAYS) -> list[str]:
@@ -65,11 +62,11 @@ def run_warehouse(landing: Landing, warehouse: Warehouse, days: Days = ALL_DAYS)
     def run_domain(stages: Stages) -> list[str]:
         open_stages = [name for name in stages if name not in finished]
         for name in open_stages:
-            stages[name]()
+            stages[name](landing, warehouse, days)
             Location(warehouse.spark, f"{marks}/{name}").write_text("")
         return open_stages
 
-    ran = for_each(warehouse.spark, run_domain, domain_stages(landing, warehouse, days))
+    ran = for_each(warehouse.spark, run_domain, [EXAM_STAGES, MEMBER_STAGES, SALE_STAGES])
     Location(warehouse.spark, f"{marks}/{_ALL_DONE}").write_text("")
     return [name for names in ran for name in names]
 

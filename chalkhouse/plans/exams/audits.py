@@ -6,7 +6,7 @@ Both count the matches of each dimension and multiply the counts, without making
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from math import prod
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.functions.numbers import or_zero
-from chalkhouse.operators.joins import Lookup
+from chalkhouse.operators.joins import Lookup, attach_all
 from chalkhouse.plans.exams.detail import CHAPTER, DIMENSIONS, Dimension
 from chalkhouse.session import for_each, together
 from chalkhouse.sources.feeds import ANSWER
@@ -31,7 +31,7 @@ def _match_counts(source: RecordSource, days: Days, dimension: Dimension, per: S
 def link_audit(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     """Per day and tenant: answers without a match in each dimension, dropped and multiplied answers."""
     lookups = for_each(source.spark, partial(_match_counts, source, days), DIMENSIONS)
-    answers = reduce(lambda rows, lookup: lookup.attach_to(rows), lookups, source.records(ANSWER, days))
+    answers = attach_all(source.records(ANSWER, days), lookups)
     names = [dimension.name for dimension in DIMENSIONS]
     copies = or_zero(prod(map(F.col, names)))
     return answers.groupBy(*DAY_AND_TENANT).agg(
@@ -51,7 +51,7 @@ def chapter_fanout(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
         partial(_match_counts, source, days, CHAPTER, ["pointid"]),
         *(partial(_match_counts, source, days, dimension) for dimension in others),
     )
-    answers = reduce(lambda rows, lookup: lookup.attach_to(rows, "inner"), lookups, source.records(ANSWER, days))
+    answers = attach_all(source.records(ANSWER, days), lookups, "inner")
     copies = prod(F.col(dimension.name) for dimension in others)
     chapter = ["chapterid", *DAY_AND_TENANT]
     per_question = answers.groupBy("paperviewid", "questionid", *chapter).agg(

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
-from chalkhouse.operators.joins import Lookup
+from chalkhouse.operators.joins import Lookup, attach_all
 from chalkhouse.session import for_each
 from chalkhouse.sources import feeds
 from chalkhouse.sources.feeds import Feed
@@ -177,9 +176,7 @@ def _join_answers(
     own_columns = answers.withColumnRenamed("question_answer", "user_question_answer").selectExpr(
         *ANSWER_COLUMNS, *DAY_AND_TENANT
     )
-    # Joins that shuffle come first, while the rows are still narrow.
-    in_order = sorted(lookups, key=lambda lookup: lookup.fits_broadcast)
-    return reduce(lambda rows, lookup: lookup.attach_to(rows, "inner"), in_order, own_columns).selectExpr(*columns)
+    return attach_all(own_columns, lookups, "inner").selectExpr(*columns)
 
 
 def answer_detail(

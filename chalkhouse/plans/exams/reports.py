@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from chalkhouse.functions.numbers import rounded_ratio, share
 from chalkhouse.operators.joins import Lookup
 from chalkhouse.operators.ranking import top_ranks
 from chalkhouse.operators.text_lists import sorted_id_list
+from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.exams.detail import ANSWER_DETAIL, answer_detail
 from chalkhouse.session import cached, for_each
 from chalkhouse.sources.records import RecordSource
@@ -164,10 +164,7 @@ def write_exam_report(source: RecordSource, warehouse: Warehouse, report: Report
 
 def paper_scorecards(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
     """The stored averages, extremes and pass rate of each paper in one row."""
-    stacked = reduce(
-        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
-        (warehouse.read(report.table, days) for report in (AVERAGES, EXTREMES, PASS_RATES)),
-    )
-    figures = [name for name in stacked.columns if name not in (*PAPER, *DAY_AND_TENANT)]
-    merged = stacked.groupBy(*PAPER, *DAY_AND_TENANT).agg(*(F.max(name).alias(name) for name in figures))
+    rows = stacked(*(warehouse.read(report.table, days) for report in (AVERAGES, EXTREMES, PASS_RATES)))
+    figures = [name for name in rows.columns if name not in (*PAPER, *DAY_AND_TENANT)]
+    merged = rows.groupBy(*PAPER, *DAY_AND_TENANT).agg(*(F.max(name).alias(name) for name in figures))
     return merged.select(*PAPER, *figures, *DAY_AND_TENANT)

@@ -13,7 +13,7 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkhouse.functions.numbers import clamped, never_certain, or_zero
+from chalkhouse.functions.numbers import clamped, logistic, never_certain, or_zero
 from chalkhouse.operators.joins import Lookup
 from chalkhouse.sources.feeds import ANSWER
 from chalkhouse.sources.records import RecordSource
@@ -52,8 +52,11 @@ def answer_chances(source: RecordSource, first_scored_day: str, sweeps: int = 3)
 
 def _with_chance(pairs: DataFrame, level: float, effects: Mapping[str, Lookup]) -> DataFrame:
     for name in EFFECT_KEYS:
-        pairs = effects[name].attach_to(pairs).fillna(0.0, name) if name in effects else pairs.withColumn(name, F.lit(0.0))
-    return pairs.withColumn("chance", 1 / (1 + F.exp(-(level + F.col("ease") + F.col("ability")))))
+        if name in effects:
+            pairs = effects[name].attach_to(pairs).fillna(0.0, name)
+        else:
+            pairs = pairs.withColumn(name, F.lit(0.0))
+    return pairs.withColumn("chance", logistic(level + F.col("ease") + F.col("ability")))
 
 
 def _improved(pairs: DataFrame, name: str) -> Lookup:

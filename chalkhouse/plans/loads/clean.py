@@ -3,40 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
 from chalkhouse.functions.numbers import money_sum
-from chalkhouse.session import cached, for_each
+from chalkhouse.operators.unions import stacked
+from chalkhouse.session import for_each
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.landing import Landing
-from chalkhouse.sources.records import accepted, arrives_as_lines, check, rejected
-from chalkhouse.tables.bucketed import BucketedTable
-from chalkhouse.tables.warehouse import Warehouse, clean_table
+from chalkhouse.sources.records import parse, rejected
+from chalkhouse.tables.warehouse import Warehouse
 
 
-def load_feed(
-    landing: Landing, warehouse: Warehouse, feed: Feed, days: Days = ALL_DAYS, into: BucketedTable | None = None
-) -> None:
-    """Store a feed's records of ``days`` in its clean table, or ``into`` a bucketed one.
+def load_feed(landing: Landing, warehouse: Warehouse, feed: Feed, days: Days = ALL_DAYS) -> None:
+    """Store a feed's records of ``days`` in its clean table and its rejects in quarantine, in one pass.
 
     A delivery replaces each day and tenant that it holds; of an undated feed, each tenant. Rejects
-    have no trustworthy day, so all of the delivery's go to the quarantine table. JSON lines are
-    parsed once for both outputs. Feeds in columns are cheaper to scan again than to keep.
+    have no trustworthy day, so all of the delivery's are stored.
     """
-    raw = landing.raw(feed)
-    keep = cached if arrives_as_lines(raw) else nullcontext
-    with keep(check(feed, raw)) as checked:
-        records = days.restrict(accepted(feed, checked))
-        if into:
-            into.replace_partitions(records)
-        else:
-            warehouse.replace_partitions(clean_table(feed), records, feed.partitions)
-        warehouse.replace_rejects(landing.delivery, feed, rejected(checked))
+    parsed = parse(feed, landing.raw(feed))
+    if days != ALL_DAYS and "dt" in feed.columns:
+        parsed = parsed.where(days.condition | F.col("reason").isNotNull())
+    warehouse.store_delivery(feed, landing.delivery, parsed)
 
 
 def load_feeds(landing: Landing, warehouse: Warehouse, feeds: Sequence[Feed], days: Days = ALL_DAYS) -> None:
@@ -48,7 +38,7 @@ def quarantine_feeds(landing: Landing, warehouse: Warehouse, feeds: Sequence[Fee
     """Check a delivery and store its rejects, without loading anything."""
 
     def quarantine(feed: Feed) -> None:
-        warehouse.replace_rejects(landing.delivery, feed, rejected(check(feed, landing.raw(feed))))
+        warehouse.store_delivery(feed, landing.delivery, rejected(parse(feed, landing.raw(feed))))
 
     for_each(landing.spark, quarantine, feeds)
 
@@ -69,10 +59,9 @@ def load_account(
         )
 
     rejects = warehouse.rejects().where(F.col("feed").isin([feed.name for feed in feeds]))
-    rows = reduce(
-        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
-        for_each(warehouse.spark, loaded, feeds),
+    rows = stacked(
         rejects.selectExpr("feed", "reason AS status", "string(NULL) AS dt", "string(NULL) AS dn"),
+        *for_each(warehouse.spark, loaded, feeds),
     )
     amount = [money_sum("amount").alias("amount")] if amounts else []
     return rows.groupBy("feed", "status", "dt", "dn").agg(F.count("*").alias("row_count"), *amount)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
 from chalkhouse.functions.numbers import money_sum, or_zero
-from chalkhouse.operators.joins import Lookup
+from chalkhouse.operators.joins import Lookup, attach_all
 from chalkhouse.operators.ranking import earliest
 from chalkhouse.session import together
 from chalkhouse.sources.feeds import AD, MEMBER, MEMBER_PAY, REGTYPE, VIP_LEVEL, WEBSITE
@@ -122,7 +122,7 @@ def member_wide(
             "siteid": F.when(F.col("site_is_known"), F.col("siteid")),
             "vip_id": F.when(F.col("level_is_known"), F.col("vip_id")),
         }
-    return sites.attach_to(ads.attach_to(members)).withColumns(adjusted).select(*columns)
+    return attach_all(members, [ads, sites]).withColumns(adjusted).select(*columns)
 
 
 def write_member_wide(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:

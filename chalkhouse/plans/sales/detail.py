@@ -5,18 +5,20 @@ A few courses hold much of all carts. There are four ways to join, and all give
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.functions.numbers import money_sum
+from chalkhouse.operators.hot_keys import hot_keys
 from chalkhouse.operators.joins import Lookup, salted_join
-from chalkhouse.plans.loads.clean import load_feed
-from chalkhouse.session import for_each, session_setting
+from chalkhouse.operators.unions import stacked
+from chalkhouse.plans.loads.clean import quarantine_feeds
+from chalkhouse.session import for_each, session_setting, together
 from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_AMOUNTS, SALE_COURSE, Feed
 from chalkhouse.sources.landing import Landing
 from chalkhouse.sources.records import RecordSource
@@ -79,7 +81,7 @@ def sale_detail(source: RecordSource, days: Days = ALL_DAYS, join_courses: Cours
     carts = _cart_side(source.records(CART, days))
     with_courses = join_courses(carts, _course_side(source.records(SALE_COURSE, days)))
     payments = _payment_side(source.records(COURSE_PAY, days))
-    return salted_join(with_courses, payments, ORDER_KEYS, count_left_on=carts).select(*DETAIL_COLUMNS)
+    return salted_join(with_courses, payments, ORDER_KEYS, count_on=carts).select(*DETAIL_COLUMNS)
 
 
 def write_sale_detail(warehouse: Warehouse, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive) -> None:
@@ -98,9 +100,13 @@ def load_order_tables(
     """Load carts and payments into bucketed tables. A day's join runs in as many tasks as ``buckets``."""
 
     def load(feed: Feed) -> None:
-        load_feed(landing, warehouse, feed, days, into=order_table(warehouse, feed, buckets))
+        order_table(warehouse, feed, buckets).replace_partitions(landing.records(feed, days))
 
-    for_each(landing.spark, load, ORDER_FEEDS)
+    together(
+        landing.spark,
+        *(partial(load, feed) for feed in ORDER_FEEDS),
+        partial(quarantine_feeds, landing, warehouse, ORDER_FEEDS),
+    )
 
 
 def order_table_figures(warehouse: Warehouse, buckets: int = ORDER_BUCKETS) -> DataFrame:
@@ -121,7 +127,7 @@ def order_table_figures(warehouse: Warehouse, buckets: int = ORDER_BUCKETS) -> D
         )
 
     return (
-        reduce(DataFrame.unionByName, map(orders, ORDER_FEEDS))
+        stacked(*map(orders, ORDER_FEEDS))
         .groupBy("feed", *DAY_AND_TENANT)
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -133,10 +139,27 @@ def order_table_figures(warehouse: Warehouse, buckets: int = ORDER_BUCKETS) -> D
     )
 
 
-def bucketed_sale_detail(carts: DataFrame, payments: DataFrame, courses: Lookup) -> DataFrame:
-    """The sale detail of bucketed carts and payments, which meet bucket by bucket."""
-    with_payments = _cart_side(carts).join(_payment_side(payments).hint("merge"), ORDER_KEYS, "left")
-    return courses.attach_to(with_payments).select(*DETAIL_COLUMNS)
+def oversized_orders(carts: DataFrame, payments: DataFrame, buckets: int) -> list[str | None]:
+    """The order ids, fewer than ``buckets``, that have more rows than an average bucket. Null may be one."""
+    order_ids = carts.select("orderid").union(payments.select("orderid"))
+    return [row.hot_key.orderid for row in hot_keys(order_ids, ["orderid"], buckets).collect()]
+
+
+def bucketed_sale_detail(
+    carts: DataFrame, payments: DataFrame, courses: Lookup, oversized: Sequence[str | None] = ()
+) -> DataFrame:
+    """The sale detail of bucketed carts and payments, which meet bucket by bucket.
+
+    A bucket can't be split among tasks, so the ``oversized`` orders are left out of it and salted.
+    """
+    carts, payments = _cart_side(carts), _payment_side(payments)
+    is_oversized = F.coalesce(F.col("orderid").isin(list(set(oversized) - {None})), F.lit(False))
+    is_oversized |= F.col("orderid").isNull() & F.lit(None in oversized)
+    with_payments = carts.where(~is_oversized).join(payments.where(~is_oversized).hint("merge"), ORDER_KEYS, "left")
+    if oversized:
+        spread = salted_join(carts.where(is_oversized), payments.where(is_oversized), ORDER_KEYS)
+        with_payments = with_payments.unionByName(spread)
+    return courses.attach_to(with_payments, count_on=carts).select(*DETAIL_COLUMNS)
 
 
 def joining_by_bucket(warehouse: Warehouse) -> AbstractContextManager[None]:
@@ -152,11 +175,15 @@ def write_bucketed_sale_detail(
     A bucket is one task, so each day is a job of its own and a backfill gets more tasks with more days.
     """
     cart_table = order_table(warehouse, CART, buckets)
-    carts, payments = cart_table.read(), order_table(warehouse, COURSE_PAY, buckets).read()
-    courses = Lookup(_course_side(source.records(SALE_COURSE, days)), COURSE_KEYS)
+    carts, payments = cart_table.read(days), order_table(warehouse, COURSE_PAY, buckets).read(days)
+    courses, oversized = together(
+        warehouse.spark,
+        partial(Lookup, _course_side(source.records(SALE_COURSE, days)), COURSE_KEYS),
+        partial(oversized_orders, carts, payments, buckets),
+    )
 
     def write(day: Days) -> None:
-        detail = bucketed_sale_detail(day.restrict(carts), day.restrict(payments), courses)
+        detail = bucketed_sale_detail(day.restrict(carts), day.restrict(payments), courses, oversized)
         warehouse.replace_days(SALE_DETAIL, detail, day, regroup=False)
 
     with joining_by_bucket(warehouse):

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkhouse.functions.numbers import clamped, never_certain, or_zero
+from chalkhouse.functions.numbers import clamped, logistic, never_certain, or_zero
 from chalkhouse.operators.unions import stacked
 from chalkhouse.sources.feeds import CART, COURSE_PAY
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.scratch import materialize_and_measure
 
-FEATURES = ("log_price", "discount_share", "log_carts", "has_price", "dn")
-
-# Tenants are hashed into a fixed number of weights, so the model's size doesn't depend on the data.
-WEIGHTS = 1024
+FEATURES = ("log_price", "discount_share", "log_carts", "has_price")
 
 
 def _orders(source: RecordSource) -> DataFrame:
@@ -38,12 +33,22 @@ def _orders(source: RecordSource) -> DataFrame:
             F.log1p(F.greatest(price, F.lit(0.0))).alias("log_price"),
             clamped(or_zero(discount_share), 0.0, 1.0).alias("discount_share"),
             F.log1p(F.count("dt")).alias("log_carts"),
-            price.isNotNull().alias("has_price"),
+            price.isNotNull().cast("double").alias("has_price"),
         )
         .dropna(subset="day")
     )
 
 
+def _learned_chance(orders: DataFrame, count: int) -> Column:
+    """Fit the regression on ``count`` orders. The result is a plain expression over the ``FEATURES``."""
+    examples = orders.select(
+        array_to_vector(F.array(*FEATURES)).alias("features"), F.col("is_paid").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=1 / count).fit(examples)
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray()))
+    return logistic(sum(terms, F.lit(model.intercept)))
+
+
 def payment_chances(source: RecordSource, first_scored_day: str) -> DataFrame:
     """``p_paid`` of every order from ``first_scored_day`` on, learned from all earlier orders.
 
@@ -53,12 +58,8 @@ def payment_chances(source: RecordSource, first_scored_day: str) -> DataFrame:
     orders, earlier = materialize_and_measure(
         _orders(source), orders=F.count_if(is_earlier), paid=F.count_if(is_earlier & F.col("is_paid"))
     )
-    scored = orders.where(~is_earlier).drop("is_paid")
-    chance = F.lit((earlier["paid"] + 1) / (earlier["orders"] + 2))
     if 0 < earlier["paid"] < earlier["orders"]:
-        features = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=WEIGHTS)
-        regression = LogisticRegression(regParam=1 / earlier["orders"], tol=1e-4)
-        examples = orders.where(is_earlier).withColumn("label", F.col("is_paid").cast("double"))
-        scored = Pipeline(stages=[features, regression]).fit(examples).transform(scored)
-        chance = vector_to_array(F.col("probability"))[1]
-    return scored.select("orderid", "dn", never_certain(chance).alias("p_paid"))
+        chance = _learned_chance(orders.where(is_earlier), earlier["orders"])
+    else:
+        chance = F.lit((earlier["paid"] + 1) / (earlier["orders"] + 2))
+    return orders.where(~is_earlier).select("orderid", "dn", never_certain(chance).alias("p_paid"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.functions.numbers import money_sum_or_zero, or_zero, share
-from chalkhouse.operators.joins import key_counts
+from chalkhouse.operators.hot_keys import key_counts
 from chalkhouse.operators.ranking import earliest, top_ranks
+from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.sales.detail import COURSE_KEYS, ORDER_KEYS
 from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE
 from chalkhouse.sources.records import RecordSource
@@ -72,7 +73,7 @@ def reconciliation(source: RecordSource) -> DataFrame:
     )
     payments = source.records(COURSE_PAY).selectExpr(*ORDER_KEYS, "false AS is_cart", "paymoney AS paid")
     per_day = (
-        carts.unionByName(payments, allowMissingColumns=True)
+        stacked(carts, payments)
         .dropna(subset="orderid")
         .groupBy(*ORDER_KEYS)
         .agg(

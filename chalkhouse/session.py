@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -15,25 +15,34 @@ Result = TypeVar("Result")
 
 JOBS_AT_ONCE = 8
 
-# These help speed only. Results are the same in any session, whatever its time zone or ANSI mode.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+# Settings that can't be changed once the session runs.
+STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# No result depends on these: the jobs give the same rows whatever a session's time zone or ANSI mode.
+PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(
     app_name: str = "chalkhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """A session with the preferred settings, unless ``settings`` or the cluster's own say otherwise."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in PREFERRED_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,12 +53,15 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 @contextmanager

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +9,15 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
 from chalkhouse.sources.feeds import CATALOG_LOG, LINE_FEEDS, Feed
-from chalkhouse.sources.records import accepted, check
+from chalkhouse.sources.records import accepted, parse
 from chalkhouse.sources.topics import FolderTopic
 from chalkhouse.tables.files import Location
 
 IP_RANGES_SCHEMA = "start_ip bigint, end_ip bigint, region_text string"
 
+# A log of this size is only a few splits but takes seconds to parse, so it is first spread over all cores.
+SPREAD_BYTES = range(200_000, 16_000_000)
+
 
 class Landing:
     """A folder of raw Parquet tables, each a file or folder named ``<table>.parquet``.
@@ -31,7 +33,7 @@ class Landing:
     @cached_property
     def delivery(self) -> str:
         """A short name for this folder, under which its rejects and its progress are filed."""
-        return hashlib.sha256(Location(self.spark, self.folder).uri.encode()).hexdigest()[:12]
+        return Location(self.spark, self.folder).short_name
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -39,7 +41,11 @@ class Landing:
     def log(self, feed: Feed) -> DataFrame:
         """``feed``, ``line_id`` and ``line`` of the whole log in which a feed arrives."""
         lines = self._read(feed.raw_table, "feed string, line_id bigint, line string")
-        return lines if feed.raw_table == CATALOG_LOG else lines.withColumn("feed", F.lit(feed.name))
+        if feed.raw_table == CATALOG_LOG:
+            return lines
+        if Location(self.spark, self.path(feed.raw_table)).size() in SPREAD_BYTES:
+            lines = lines.repartition(self.spark.sparkContext.defaultParallelism, "line_id")
+        return lines.withColumn("feed", F.lit(feed.name))
 
     def raw(self, feed: Feed) -> DataFrame:
         """The feed as it was delivered."""
@@ -49,7 +55,7 @@ class Landing:
 
     def records(self, feed: Feed, days: Days = ALL_DAYS) -> DataFrame:
         """The feed's records, parsed as they are read."""
-        return days.restrict(accepted(feed, check(feed, self.raw(feed))))
+        return days.restrict(accepted(parse(feed, self.raw(feed))))
 
     def topic(self, name: str) -> FolderTopic:
         """The stored messages of a live topic."""

@@ -21,11 +21,6 @@ class RecordSource(Protocol):
         """The feed's typed and masked records, with their ``line_id`` if the feed arrives as lines."""
 
 
-def arrives_as_lines(raw: DataFrame) -> bool:
-    """A delivery holds either JSON lines or one text column per field."""
-    return "line" in raw.columns
-
-
 def field_fault(feed: Feed) -> str:
     """SQL for the reason why a row of field texts is no record of the feed; null if it is one."""
     fault = "NULL"
@@ -37,33 +32,33 @@ def field_fault(feed: Feed) -> str:
     return fault
 
 
-def check(feed: Feed, raw: DataFrame) -> DataFrame:
-    """Each raw row's field texts, and for a reject its ``reason`` and its untouched ``line``."""
-    if arrives_as_lines(raw):
-        texts = with_json_fields(raw, "line", feed.fields)
-        reason = f"IF(is_object, {field_fault(feed)}, 'not_json')"
-        line, kept = "line", "* EXCEPT (line, is_object)"
+def parse(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Each raw row with the feed's typed and masked columns.
+
+    ``raw`` holds either ``line_id`` and a JSON ``line``, or one text column per field. A row that is
+    no record also has its ``reason`` and its untouched ``line``; one that came in columns as JSON.
+    """
+    if "line" in raw.columns:
+        texts, line_id = with_json_fields(raw, "line", feed.fields), ["line_id"]
+        reason, line = f"IF(is_object, {field_fault(feed)}, 'not_json')", "line"
     else:
-        texts = raw.select(*feed.fields)
-        reason = field_fault(feed)
-        line, kept = f"to_json(struct({', '.join(f'`{name}`' for name in feed.fields)}))", "*"
-    return texts.selectExpr("*", f"{reason} AS reason").selectExpr(
-        kept, f"IF(reason IS NULL, NULL, {line}) AS line"
+        texts, line_id = raw, []
+        reason, line = field_fault(feed), f"to_json(struct({', '.join(f'`{name}`' for name in feed.fields)}))"
+    typed = (
+        f"{'NULL' if kind == DERIVED else FIELD_TYPES[kind](f'`{name}`')} AS `{name}`"
+        for name, kind in feed.columns.items()
+    )
+    rows = texts.selectExpr("*", f"{reason} AS reason").selectExpr(
+        *line_id, *typed, "reason", f"IF(reason IS NULL, NULL, {line}) AS line"
     )
+    return rows.withColumns(feed.derive()) if feed.derive else rows
 
 
-def accepted(feed: Feed, checked: DataFrame) -> DataFrame:
-    """The records among checked rows: typed, masked and in the feed's column order."""
-    line_id = ["line_id"] if "line_id" in checked.columns else []
-    typed = [
-        f"{'NULL' if kind == DERIVED else FIELD_TYPES[kind](f'`{name}`')} AS `{name}`"
-        for name, kind in feed.columns.items()
-    ]
-    records = checked.where("reason IS NULL").selectExpr(*line_id, *typed)
-    return records.withColumns(feed.derive()) if feed.derive else records
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The records among parsed rows."""
+    return parsed.where("reason IS NULL").drop("reason", "line")
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """The rejects among checked rows. A row that came in columns has no id and is shown as JSON."""
-    line_id = "line_id" if "line_id" in checked.columns else "CAST(NULL AS bigint) AS line_id"
-    return checked.where("reason IS NOT NULL").selectExpr(line_id, "reason", "line")
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that are no records."""
+    return parsed.where("reason IS NOT NULL")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
+from chalkhouse.tables.catalog import enter_in_catalog
 from chalkhouse.tables.files import Location
 from chalkhouse.tables.warehouse import Warehouse
 
@@ -26,8 +25,7 @@ class BucketedTable:
         self.key = key
         self.buckets = buckets
         self.table = f"bucketed/{name}_by_{key}_{buckets}"
-        self._location = Location(self.spark, warehouse.path(self.table))
-        self.catalog_name = f"{name}_by_{key}_{hashlib.sha256(self._location.uri.encode()).hexdigest()[:12]}"
+        self.catalog_name = f"{name}_by_{key}_{Location(self.spark, warehouse.path(self.table)).short_name}"
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``. A bucket is one file unless it is very large."""
@@ -38,21 +36,9 @@ class BucketedTable:
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         if not self.spark.catalog.tableExists(self.catalog_name):
-            self._enter_in_catalog()
+            buckets = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS"
+            enter_in_catalog(self.warehouse, self.table, self.catalog_name, buckets)
         return days.restrict(self.spark.table(self.catalog_name))
 
     def stored_days(self) -> list[str]:
         return self.warehouse.stored_days(self.table)
-
-    def _enter_in_catalog(self) -> None:
-        location = self._location.uri.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.catalog_name} ({self.warehouse.schema(self.table).toDDL()})
-            USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic', compression '{self.warehouse.compression}')
-            PARTITIONED BY (dt, dn)
-            CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS
-            LOCATION '{location}'"""
-        )
-        if self.stored_days():
-            self.spark.catalog.recoverPartitions(self.catalog_name)

@@ -62,11 +62,17 @@ class Database:
         return [f"{quote}{name}{quote}" for name in names]
 
 
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database that the session's settings name, if any."""
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    return Database(spark, url) if url else None
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the session names. A local session without one gets a Derby database in memory."""
-    if url := spark.conf.get(DATABASE_URL_SETTING, None):
-        yield Database(spark, url)
+    if database := configured_database(spark):
+        yield database
         return
     if not is_local(spark):
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,11 @@ class Location:
         """The absolute form of the path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def short_name(self) -> str:
+        """A few letters and digits that stand for this location."""
+        return hashlib.sha256(self.uri.encode()).hexdigest()[:12]
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -30,13 +37,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below a folder that match a ``pattern`` such as ``*/part-*``."""
+        found = self._files.globStatus(self._path_class(self._path, pattern))
+        return [entry.getPath().toString() for entry in found or []]
+
     def size(self) -> int:
         """The bytes of a file, or of everything below a folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

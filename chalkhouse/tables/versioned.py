@@ -52,6 +52,10 @@ class VersionedTable:
         parts = self._parts()
         return parts[-1].last + 1 if parts else 0
 
+    def folders(self) -> list[str]:
+        """Where the current rows lie. After ``replace`` that is a single folder."""
+        return [Location(self.spark, self._folder(part)).uri for part in self._parts()]
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         return self._rows_of(self._parts())

@@ -7,18 +7,22 @@ import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.sources.feeds import Feed
+from chalkhouse.sources.records import accepted
 from chalkhouse.tables.files import Location
 
-QUARANTINE = "quarantine"
-_QUARANTINE_SCHEMA = "line_id bigint, reason string, line string, delivery string, feed string"
+LAYERS = ("clean", "wide", "reports")
+
+_SCHEMA_FILE = "_schema.json"
+_RECORDS, _REJECTS = "records", "rejects"
 
 
 def clean_table(feed: Feed) -> str:
-    return f"clean/{feed.name}"
+    return f"clean/{feed.name}/lot={_RECORDS}"
 
 
 class Warehouse:
@@ -37,6 +41,12 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def tables(self) -> list[str]:
+        """The tables that have been written."""
+        folders = [f"{layer}/{name}" for layer in LAYERS for name in Location(self.spark, self.path(layer)).names()]
+        candidates = (table for folder in folders for table in (folder, f"{folder}/lot={_RECORDS}"))
+        return [table for table in candidates if self._schema_file(table).exists()]
+
     def schema(self, table: str) -> StructType:
         schema_file = self._schema_file(table)
         if not schema_file.exists():
@@ -89,16 +99,37 @@ class Warehouse:
             self._write(rows.drop("dt"), f"{self.path(table)}/dt={days.only_day}", ["dn"], "static", regroup)
             self.keep_schema(table, rows.schema)
 
-    def replace_rejects(self, delivery: str, feed: Feed, rejects: DataFrame) -> None:
-        """Store one delivery's rejects of a feed in the quarantine table."""
-        folder = f"{self.path(QUARANTINE)}/delivery={delivery}/feed={feed.name}"
-        self._write(rejects, folder, [], "static", regroup=True)
+    def store_delivery(self, feed: Feed, delivery: str, parsed: DataFrame) -> None:
+        """Store the records among ``parsed`` rows in the feed's clean table, and the others in quarantine.
 
-    def rejects(self, delivery: str | None = None) -> DataFrame:
-        """The quarantine table. Its lines are unmasked, so it needs the same protection as the input."""
-        path = self.path(QUARANTINE)
-        reader = self.spark.read.schema(_QUARANTINE_SCHEMA).option("basePath", path)
-        return reader.parquet(f"{path}/delivery={delivery}" if delivery else path)
+        The two are neighbouring folders, told apart by ``lot``. So one write fills both, and the feed
+        is neither read twice nor kept in between. The records replace the partitions in which they
+        fall, and the rejects replace the earlier ones of the same delivery.
+        """
+        folder, rejects = self.path(f"clean/{feed.name}"), f"{_REJECTS}-{delivery}"
+        if Location(self.spark, f"{folder}/lot={rejects}").exists():
+            self._write(parsed.limit(0), f"{folder}/lot={rejects}", [], "static", regroup=False)
+        is_record = F.col("reason").isNull()
+        placement = {
+            "lot": F.when(is_record, _RECORDS).otherwise(rejects),
+            **{name: F.when(is_record, F.col(name)) for name in feed.partitions},
+        }
+        self._write(parsed.withColumns(placement), folder, list(placement), "dynamic", regroup=True)
+        self.keep_schema(clean_table(feed), accepted(parsed).schema)
+
+    def rejects(self) -> DataFrame:
+        """The quarantine table: ``feed``, ``delivery``, ``line_id``, ``reason`` and ``line`` of all rejects.
+
+        Its lines are unmasked, so its folders need the same protection as the landing folder.
+        """
+        folders = Location(self.spark, self.path("clean")).matches(f"*/lot={_REJECTS}-*")
+        reader = self.spark.read.schema("line_id bigint, reason string, line string")
+        origin = f".*/clean/([^/]+)/lot={_REJECTS}-([^/]+)/"
+        return reader.parquet(*folders, recursiveFileLookup=True).select(
+            F.regexp_extract("_metadata.file_path", origin, 1).alias("feed"),
+            F.regexp_extract("_metadata.file_path", origin, 2).alias("delivery"),
+            "*",
+        )
 
     def _write(self, rows: DataFrame, path: str, partitions: Sequence[str], mode: str, regroup: bool) -> None:
         arranged = rows.hint("rebalance", *partitions) if regroup else rows
@@ -106,4 +137,4 @@ class Warehouse:
         writer.parquet(path, partitionBy=list(partitions) or None, compression=self.compression)
 
     def _schema_file(self, table: str) -> Location:
-        return Location(self.spark, f"{self.path(table)}/_schema.json")
+        return Location(self.spark, f"{self.path(table)}/{_SCHEMA_FILE}")
