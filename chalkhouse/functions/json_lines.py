@@ -4,6 +4,7 @@
 
 * It stops at the first closing brace, so a line with junk behind the object passes. Here the line
   is parsed inside an envelope, and counts only if the parser arrives at the envelope's end mark.
+  The mark holds the line's hash, so that a line can't bring its own.
 * It hands fractions over through a double (``0.00005`` becomes ``5.0E-5``) and reformats nested
   values. Here such values are put in quotes first, so that they arrive as written. The usual line
   has none, or only short fractions that survive a double, and is parsed as it is.
@@ -61,11 +62,12 @@ def _parsed(rows: DataFrame, line: str, object_type: str) -> DataFrame:
     flat = f"IF({line} RLIKE r'{_no_colon_before(_NESTED_START)}', {line}, {_nested_values_quoted(line)})"
     is_plain = f"{line} RLIKE r'{_no_colon_before(f'{_NESTED_START}|{_FRACTION_START}')}'"
     lossless = f"IF({is_plain}, {line}, {_fractions_quoted(flat)})"
-    envelope = f"""concat('{{"{_ENVELOPE}":[', {lossless}, ',{{"{_END_MARK}":""}}]}}')"""
+    mark = f"string(xxhash64({line}))"
+    envelope = f"""concat('{{"{_ENVELOPE}":[', {lossless}, ',{{"{_END_MARK}":"', {mark}, '"}}]}}')"""
     schema = f"`{_ENVELOPE}` array<{object_type}>, `{_BROKEN}` string"
     is_whole = (
         f"`{_BROKEN}` IS NULL AND array_size(`{_ENVELOPE}`) = 2"
-        f" AND get(`{_ENVELOPE}`, 1)['{_END_MARK}'] IS NOT NULL"
+        f" AND get(`{_ENVELOPE}`, 1)['{_END_MARK}'] = {mark}"
     )
     # Filters can't be pushed through a generator, so ``inline`` keeps it at one parse per line.
     opened = rows.selectExpr("*", f"inline(array(from_json({envelope}, '{schema}', {_STRICT})))")

@@ -33,7 +33,7 @@ def paced(backlog: Topic, folder: str, per_partition: int = MESSAGES_PER_SECOND
         writer.parquet(folder, mode="overwrite", partitionBy="batch")
         # A file stream takes the oldest file first.
         now = int(time.time())
-        for file in topic.read().inputFiles():
+        for file in Location(spark, folder).matches("batch=*/*.parquet"):
             Location(spark, file).set_modified(1000 * (now + int(re.findall(r"/batch=(\d+)/", file)[-1])))
         finished.write_text("")
     return topic

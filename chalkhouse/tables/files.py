@@ -42,6 +42,15 @@ class Location:
         found = self._files.globStatus(self._path_class(self._path, pattern))
         return [entry.getPath().toString() for entry in found or []]
 
+    def any_data_file(self) -> str | None:
+        """The path of one of the Parquet files below a folder, however many there are."""
+        if self.exists():
+            files = self._files.listFiles(self._path, True)
+            while files.hasNext():
+                if (path := files.next().getPath().toString()).endswith(".parquet"):
+                    return path
+        return None
+
     def size(self) -> int:
         """The bytes of a file, or of everything below a folder."""
         return self._files.getContentSummary(self._path).getLength()

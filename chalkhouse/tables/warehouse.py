@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.sources.feeds import Feed
-from chalkhouse.sources.records import accepted
+from chalkhouse.sources.records import accepted, rejected
 from chalkhouse.tables.files import Location
 
 LAYERS = ("clean", "wide", "reports")
@@ -89,15 +89,16 @@ class Warehouse:
     def replace_days(self, table: str, rows: DataFrame, days: Days, regroup: bool = True) -> None:
         """Store what a job computed for ``days``.
 
-        A single day is replaced as a whole, so a tenant that has no rows any more leaves that day.
-        A run over several days replaces the partitions for which it has rows.
+        The days of a closed range are replaced as a whole, so a tenant that has no rows any more leaves
+        them. A run with an open end replaces only the partitions for which it has rows.
         """
-        rows = days.restrict(rows)
-        if days.only_day is None:
-            self.replace_partitions(table, rows, regroup=regroup)
-        else:
-            self._write(rows.drop("dt"), f"{self.path(table)}/dt={days.only_day}", ["dn"], "static", regroup)
-            self.keep_schema(table, rows.schema)
+        rows, path = days.restrict(rows), self.path(table)
+        own_days = [day for day in self.stored_days(table) if day in days] if days.first and days.last else []
+        earlier = {day: self._samples(Location(self.spark, f"{path}/dt={day}").matches("dn=*")) for day in own_days}
+        self.replace_partitions(table, rows, regroup=regroup)
+        for day, files in earlier.items():
+            if any(file.exists() for file in files):
+                self._write(Days.one(day).restrict(rows).drop("dt"), f"{path}/dt={day}", ["dn"], "static", regroup)
 
     def store_delivery(self, feed: Feed, delivery: str, parsed: DataFrame) -> None:
         """Store the records among ``parsed`` rows in the feed's clean table, and the others in quarantine.
@@ -107,14 +108,15 @@ class Warehouse:
         fall, and the rejects replace the earlier ones of the same delivery.
         """
         folder, rejects = self.path(f"clean/{feed.name}"), f"{_REJECTS}-{delivery}"
-        if Location(self.spark, f"{folder}/lot={rejects}").exists():
-            self._write(parsed.limit(0), f"{folder}/lot={rejects}", [], "static", regroup=False)
+        earlier_rejects = self._samples([f"{folder}/lot={rejects}"])
         is_record = F.col("reason").isNull()
         placement = {
             "lot": F.when(is_record, _RECORDS).otherwise(rejects),
             **{name: F.when(is_record, F.col(name)) for name in feed.partitions},
         }
         self._write(parsed.withColumns(placement), folder, list(placement), "dynamic", regroup=True)
+        if any(file.exists() for file in earlier_rejects):
+            self._write(rejected(parsed), f"{folder}/lot={rejects}", [], "static", regroup=True)
         self.keep_schema(clean_table(feed), accepted(parsed).schema)
 
     def rejects(self) -> DataFrame:
@@ -131,6 +133,11 @@ class Warehouse:
             "*",
         )
 
+    def _samples(self, partitions: Sequence[str]) -> list[Location]:
+        """One file of each partition. If it outlasts a write, that write had no rows for the partition."""
+        files = (Location(self.spark, partition).any_data_file() for partition in partitions)
+        return [Location(self.spark, file) for file in files if file]
+
     def _write(self, rows: DataFrame, path: str, partitions: Sequence[str], mode: str, regroup: bool) -> None:
         arranged = rows.hint("rebalance", *partitions) if regroup else rows
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", mode)
