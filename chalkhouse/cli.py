@@ -56,7 +56,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
-    return (TextLanding if args.text else Landing)(spark, args.landing)
+    return (TextLanding if args.text else Landing)(spark, args.landing, args.increment)
 
 
 def _topic(spark: SparkSession, args: Namespace, messages_per_batch: int | None = None) -> Topic:
@@ -153,6 +153,7 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="the folder of the warehouse")
     landing.add_argument("--landing", required=True, help="the folder of the raw feeds")
     landing.add_argument("--text", action="store_true", help="the feeds are text files named <feed>.log")
+    landing.add_argument("--increment", action="store_true", help="the feeds add to the days already loaded")
     days.add_argument("--days", type=Days.parse, default=ALL_DAYS, help="yyyyMMdd or FIRST-LAST; default: all")
     topic.add_argument("--topic", required=True, help="the topic's folder, or its name in Kafka")
     topic.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")

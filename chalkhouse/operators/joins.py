@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from chalkhouse.operators.hot_keys import hot_keys
 from chalkhouse.operators.unions import stacked
@@ -71,15 +71,19 @@ def salted_join(
     return joined.where(F.col("has_partner").isNotNull() | (F.col("right_salts") == 1)).select(*plain.columns)
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about what a value takes in a broadcast hash table, erring on the large side."""
+    if isinstance(kind, StructType):
+        return " + ".join(["32L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 32L, (size, item) -> size + {_bytes_of('item', kind.elementType)}), 16)"
+    if isinstance(kind, MapType):
+        value = f"to_json({value})"
+    return f"16 + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType | MapType) else "16"
+
+
 def _row_bytes(rows: DataFrame) -> Column:
-    """About what a row takes in a broadcast hash table, erring on the large side."""
-    sizes = [f"{32 + 16 * len(rows.columns)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return F.expr(" + ".join(sizes))
+    return F.expr(" + ".join(["32L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)]))
 
 
 class Lookup:

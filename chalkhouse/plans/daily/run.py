@@ -34,7 +34,7 @@ Stages = dict[str, Callable[[Landing, Warehouse, Days], None]]
 EXAM_STAGES: Stages = {
     "load_exams": lambda landing, warehouse, days: load_feeds(landing, warehouse, EXAM_FEEDS, days),
     "exam_dimensions": lambda _, warehouse, days: write_dimensions(warehouse, warehouse, days),
-    "answer_detail": lambda _, warehouse, days: write_answer_detail(warehouse, warehouse, days),
+    "answer_detail": lambda _, warehouse, days: write_answer_detail(warehouse, days),
     "exam_reports": lambda _, warehouse, days: write_exam_reports(warehouse, days),
 }
 MEMBER_STAGES: Stages = {

@@ -164,19 +164,25 @@ DETAIL_COLUMNS = (
 def _join_answers(
     answers: DataFrame, rows_of: Callable[[Dimension], DataFrame], columns: Sequence[str], whole_chapter: bool
 ) -> DataFrame:
-    """Each dimension is cut down to ``columns`` and measured, so that small ones cost no shuffle of answers."""
+    """Each dimension is cut down to ``columns`` and measured, so that small ones cost no shuffle of answers.
+
+    Its columns travel through the joins as one struct. Rows of over a hundred columns would be
+    copied field by field at each join, and would switch off Spark's code generation.
+    """
+
+    def wanted(dimension: Dimension) -> str:
+        return ", ".join(f"{column} AS {name}" for name, column in dimension.detail_columns.items() if name in columns)
 
     def lookup(dimension: Dimension) -> Lookup:
         ids = ("chapterid",) if whole_chapter and dimension is CHAPTER else dimension.answer_keys
         keys = [*ids, *DAY_AND_TENANT]
-        wanted = (f"{column} AS {name}" for name, column in dimension.detail_columns.items() if name in columns)
-        return Lookup(rows_of(dimension).selectExpr(*keys, *wanted), keys)
+        packed = [f"struct({wanted(dimension)}) AS of_{dimension.name}"] if wanted(dimension) else []
+        return Lookup(rows_of(dimension).selectExpr(*keys, *packed), keys)
 
-    lookups = for_each(answers.sparkSession, lookup, DIMENSIONS)
-    own_columns = answers.withColumnRenamed("question_answer", "user_question_answer").selectExpr(
-        *ANSWER_COLUMNS, *DAY_AND_TENANT
-    )
-    return attach_all(own_columns, lookups, "inner").selectExpr(*columns)
+    own = answers.withColumnRenamed("question_answer", "user_question_answer").select(*ANSWER_COLUMNS, *DAY_AND_TENANT)
+    joined = attach_all(own, for_each(answers.sparkSession, lookup, DIMENSIONS), "inner")
+    unpacked = (f"of_{dimension.name}.*" for dimension in DIMENSIONS if wanted(dimension))
+    return joined.selectExpr(*own.columns, *unpacked).selectExpr(*columns)
 
 
 def answer_detail(
@@ -203,14 +209,12 @@ def write_dimensions(
 
 
 def write_answer_detail(
-    source: RecordSource, warehouse: Warehouse, days: Days = ALL_DAYS, whole_chapter: bool = False
+    warehouse: Warehouse, days: Days = ALL_DAYS, columns: Sequence[str] = DETAIL_COLUMNS, whole_chapter: bool = False
 ) -> None:
-    """Write the answer detail table for ``days`` from the answers of ``source`` and the dimension tables.
+    """Write the answer detail table for ``days`` from the loaded answers and the dimension tables.
 
-    Answers arrive day by day, so the wide rows are written where they are made, without a shuffle.
+    The answers are already stored by day and tenant, so the wide rows are written where they are made.
     """
-    answers = source.records(feeds.ANSWER, days)
-    detail = _join_answers(
-        answers, lambda dimension: warehouse.read(dimension.table, days), DETAIL_COLUMNS, whole_chapter
-    )
+    answers = warehouse.records(feeds.ANSWER, days)
+    detail = _join_answers(answers, lambda dimension: warehouse.read(dimension.table, days), columns, whole_chapter)
     warehouse.replace_days(ANSWER_DETAIL, detail, days, regroup=False)

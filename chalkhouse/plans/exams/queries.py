@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkhouse.plans.exams import detail, reports
 from chalkhouse.plans.exams.audits import chapter_fanout, link_audit
+from chalkhouse.plans.loads.clean import load_feed
 from chalkhouse.plans.runs import new_run
+from chalkhouse.session import together
+from chalkhouse.sources.feeds import ANSWER
 from chalkhouse.sources.landing import Landing
 from chalkhouse.tables.warehouse import Warehouse
 
@@ -42,21 +47,21 @@ def exam_question_wide(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension(spark, folder, detail.QUESTION)
 
 
-def _with_answer_detail(spark: SparkSession, folder: str) -> Warehouse:
+def _with_answer_detail(spark: SparkSession, folder: str, columns: Sequence[str]) -> Warehouse:
     landing, warehouse = new_run(spark, folder)
-    detail.write_dimensions(landing, warehouse)
-    detail.write_answer_detail(landing, warehouse)
+    together(spark, lambda: load_feed(landing, warehouse, ANSWER), lambda: detail.write_dimensions(landing, warehouse))
+    detail.write_answer_detail(warehouse, columns=columns)
     return warehouse
 
 
 def exam_answer_detail_job(spark: SparkSession, folder: str) -> DataFrame:
     """The answer detail table: every answer with its course, chapter, major, paper and question."""
-    return _with_answer_detail(spark, folder).read(detail.ANSWER_DETAIL)
+    return _with_answer_detail(spark, folder, detail.DETAIL_COLUMNS).read(detail.ANSWER_DETAIL)
 
 
 def exam_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the answer detail table and its seven reports, and return each paper's scorecard."""
-    warehouse = _with_answer_detail(spark, folder)
+    """Write the seven reports from a detail table of the columns that they read; return each paper's scorecard."""
+    warehouse = _with_answer_detail(spark, folder, reports.REPORTED_COLUMNS)
     reports.write_exam_reports(warehouse)
     return reports.paper_scorecards(warehouse)
 

@@ -143,6 +143,7 @@ ERROR_RATES = Report(
     "reports/question_error_rates", error_rates, ("questionid", "user_question_answer"), ("errcount",), ascending=False
 )
 EXAM_REPORTS = (HIGHEST_SCORES, LOWEST_SCORES, BAND_USERS, AVERAGES, EXTREMES, PASS_RATES, ERROR_RATES)
+REPORTED_COLUMNS = (*dict.fromkeys(name for report in EXAM_REPORTS for name in report.reads), *DAY_AND_TENANT)
 
 
 def write_exam_reports(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:

@@ -13,7 +13,7 @@ from chalkhouse.operators.unions import stacked
 from chalkhouse.session import for_each
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.landing import Landing
-from chalkhouse.sources.records import parse, rejected
+from chalkhouse.sources.records import parse
 from chalkhouse.tables.warehouse import Warehouse
 
 
@@ -22,9 +22,14 @@ def load_feed(landing: Landing, warehouse: Warehouse, feed: Feed, days: Days = A
 
     A delivery replaces each day and tenant that it holds; of an undated feed, each tenant. Rejects
     have no trustworthy day, so all of the delivery's are stored.
+
+    An increment of a dated feed is loaded whole, whatever ``days`` are, and adds to the stored days.
+    It gets a partition of its own within each, so loading it again adds nothing.
     """
     parsed = parse(feed, landing.raw(feed))
-    if days != ALL_DAYS and "dt" in feed.columns:
+    if "dt" in feed.columns and landing.is_increment:
+        parsed = parsed.withColumn("increment", F.lit(landing.delivery))
+    elif "dt" in feed.columns and days != ALL_DAYS:
         parsed = parsed.where(days.condition | F.col("reason").isNotNull())
     warehouse.store_delivery(feed, landing.delivery, parsed)
 
@@ -38,7 +43,7 @@ def quarantine_feeds(landing: Landing, warehouse: Warehouse, feeds: Sequence[Fee
     """Check a delivery and store its rejects, without loading anything."""
 
     def quarantine(feed: Feed) -> None:
-        warehouse.store_delivery(feed, landing.delivery, rejected(parse(feed, landing.raw(feed))))
+        warehouse.store_rejects(feed, landing.delivery, parse(feed, landing.raw(feed)))
 
     for_each(landing.spark, quarantine, feeds)
 

@@ -31,6 +31,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On a cluster, streaming state may outgrow the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     app_name: str = "chalkhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,7 +47,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
-    for key, value in PREFERRED_SETTINGS.items():
+    for key, value in (PREFERRED_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS)).items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -24,11 +24,15 @@ class Landing:
 
     A table holds numbered JSON lines or, for answers and carts, one text column per field. The
     small feeds share the catalog log, which names each line's feed.
+
+    The folder holds all lines of the days that occur in it, unless it ``is_increment``: then it holds
+    only what came since the last delivery, which may include late lines of days already loaded.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, is_increment: bool = False) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.is_increment = is_increment
 
     @cached_property
     def delivery(self) -> str:

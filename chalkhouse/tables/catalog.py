@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from chalkhouse.days import DAY_AND_TENANT
 from chalkhouse.tables.files import Location
-from chalkhouse.tables.warehouse import Warehouse
+from chalkhouse.tables.warehouse import Warehouse, partitions_of
 
 
 def enter_in_catalog(warehouse: Warehouse, table: str, name: str, clauses: str = "") -> None:
@@ -19,7 +18,7 @@ def enter_in_catalog(warehouse: Warehouse, table: str, name: str, clauses: str =
         f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})
         USING parquet
         OPTIONS (partitionOverwriteMode 'dynamic', compression '{warehouse.compression}')
-        PARTITIONED BY ({", ".join(column for column in DAY_AND_TENANT if column in schema.names)})
+        PARTITIONED BY ({", ".join(partitions_of(schema))})
         {clauses}
         LOCATION '{location}'"""
     )

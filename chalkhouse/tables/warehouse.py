@@ -17,6 +17,9 @@ from chalkhouse.tables.files import Location
 
 LAYERS = ("clean", "wide", "reports")
 
+# A table is partitioned by those of these columns that it has.
+PARTITION_COLUMNS = (*DAY_AND_TENANT, "increment")
+
 _SCHEMA_FILE = "_schema.json"
 _RECORDS, _REJECTS = "records", "rejects"
 
@@ -25,6 +28,10 @@ def clean_table(feed: Feed) -> str:
     return f"clean/{feed.name}/lot={_RECORDS}"
 
 
+def partitions_of(schema: StructType) -> list[str]:
+    return [name for name in PARTITION_COLUMNS if name in schema.names]
+
+
 class Warehouse:
     """Tables named ``layer/name``, in the layers ``clean``, ``wide`` and ``reports``.
 
@@ -41,17 +48,18 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def has(self, table: str) -> bool:
+        return self._schema_file(table).exists()
+
     def tables(self) -> list[str]:
         """The tables that have been written."""
         folders = [f"{layer}/{name}" for layer in LAYERS for name in Location(self.spark, self.path(layer)).names()]
-        candidates = (table for folder in folders for table in (folder, f"{folder}/lot={_RECORDS}"))
-        return [table for table in candidates if self._schema_file(table).exists()]
+        return [table for folder in folders for table in (folder, f"{folder}/lot={_RECORDS}") if self.has(table)]
 
     def schema(self, table: str) -> StructType:
-        schema_file = self._schema_file(table)
-        if not schema_file.exists():
+        if not self.has(table):
             raise FileNotFoundError(f"the table {table} has not been written to {self.folder}")
-        return StructType.fromJson(json.loads(schema_file.read_text()))
+        return StructType.fromJson(json.loads(self._schema_file(table).read_text()))
 
     def keep_schema(self, table: str, schema: StructType) -> None:
         schema_file, text = self._schema_file(table), schema.toNullable().json()
@@ -59,31 +67,44 @@ class Warehouse:
             if not schema_file.exists() or schema_file.read_text() != text:
                 schema_file.write_text(text)
 
+    def stored_days(self, table: str) -> list[str]:
+        names = Location(self.spark, self.path(table)).names()
+        return [name.removeprefix("dt=") for name in names if name.startswith("dt=")]
+
     def read(self, table: str, days: Days = ALL_DAYS) -> DataFrame:
         """A table's rows of some days. The files of other days aren't even listed."""
         schema, path = self.schema(table), self.path(table)
         folders = [path]
         if days != ALL_DAYS and "dt" in schema.names:
             folders = [f"{path}/dt={day}" for day in self.stored_days(table) if day in days]
-        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def records(self, feed: Feed, days: Days = ALL_DAYS) -> DataFrame:
         """The loaded records of a feed."""
-        return self.read(clean_table(feed), days)
+        return self.read(clean_table(feed), days).drop("increment")
 
-    def stored_days(self, table: str) -> list[str]:
-        names = Location(self.spark, self.path(table)).names()
-        return [name.removeprefix("dt=") for name in names if name.startswith("dt=")]
+    def rejects(self) -> DataFrame:
+        """The quarantine table: ``feed``, ``delivery``, ``line_id``, ``reason`` and ``line`` of all rejects.
+
+        Its lines are unmasked, so its folders need the same protection as the landing folder.
+        """
+        folders = Location(self.spark, self.path("clean")).matches(f"*/lot={_REJECTS}-*")
+        reader = self.spark.read.schema("line_id bigint, reason string, line string")
+        origin = f".*/clean/([^/]+)/lot={_REJECTS}-([^/]+)/"
+        return reader.parquet(*folders, recursiveFileLookup=True).select(
+            F.regexp_extract("_metadata.file_path", origin, 1).alias("feed"),
+            F.regexp_extract("_metadata.file_path", origin, 2).alias("delivery"),
+            "*",
+        )
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partitions: Sequence[str] = DAY_AND_TENANT, regroup: bool = True
-    ) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others untouched.
 
         ``regroup`` gathers each partition into few files, and splits a large one over many tasks.
         Turn it off for rows that already arrive partition by partition.
         """
-        self._write(rows, self.path(table), partitions, "dynamic", regroup)
+        self._write(rows, self.path(table), partitions_of(rows.schema), "dynamic", regroup)
         self.keep_schema(table, rows.schema)
 
     def replace_days(self, table: str, rows: DataFrame, days: Days, regroup: bool = True) -> None:
@@ -95,7 +116,7 @@ class Warehouse:
         rows, path = days.restrict(rows), self.path(table)
         own_days = [day for day in self.stored_days(table) if day in days] if days.first and days.last else []
         earlier = {day: self._samples(Location(self.spark, f"{path}/dt={day}").matches("dn=*")) for day in own_days}
-        self.replace_partitions(table, rows, regroup=regroup)
+        self.replace_partitions(table, rows, regroup)
         for day, files in earlier.items():
             if any(file.exists() for file in files):
                 self._write(Days.one(day).restrict(rows).drop("dt"), f"{path}/dt={day}", ["dn"], "static", regroup)
@@ -107,31 +128,27 @@ class Warehouse:
         is neither read twice nor kept in between. The records replace the partitions in which they
         fall, and the rejects replace the earlier ones of the same delivery.
         """
+        table, schema = clean_table(feed), accepted(parsed).schema
+        if self.has(table) and partitions_of(self.schema(table)) != partitions_of(schema):
+            raise ValueError(f"the feed {feed.name} must be loaded always or never in increments")
+        self._write_lots(feed, delivery, parsed)
+        self.keep_schema(table, schema)
+
+    def store_rejects(self, feed: Feed, delivery: str, parsed: DataFrame) -> None:
+        """Like ``store_delivery``, but leave the clean table alone."""
+        self._write_lots(feed, delivery, rejected(parsed))
+
+    def _write_lots(self, feed: Feed, delivery: str, parsed: DataFrame) -> None:
         folder, rejects = self.path(f"clean/{feed.name}"), f"{_REJECTS}-{delivery}"
         earlier_rejects = self._samples([f"{folder}/lot={rejects}"])
         is_record = F.col("reason").isNull()
         placement = {
             "lot": F.when(is_record, _RECORDS).otherwise(rejects),
-            **{name: F.when(is_record, F.col(name)) for name in feed.partitions},
+            **{name: F.when(is_record, F.col(name)) for name in partitions_of(parsed.schema)},
         }
         self._write(parsed.withColumns(placement), folder, list(placement), "dynamic", regroup=True)
         if any(file.exists() for file in earlier_rejects):
             self._write(rejected(parsed), f"{folder}/lot={rejects}", [], "static", regroup=True)
-        self.keep_schema(clean_table(feed), accepted(parsed).schema)
-
-    def rejects(self) -> DataFrame:
-        """The quarantine table: ``feed``, ``delivery``, ``line_id``, ``reason`` and ``line`` of all rejects.
-
-        Its lines are unmasked, so its folders need the same protection as the landing folder.
-        """
-        folders = Location(self.spark, self.path("clean")).matches(f"*/lot={_REJECTS}-*")
-        reader = self.spark.read.schema("line_id bigint, reason string, line string")
-        origin = f".*/clean/([^/]+)/lot={_REJECTS}-([^/]+)/"
-        return reader.parquet(*folders, recursiveFileLookup=True).select(
-            F.regexp_extract("_metadata.file_path", origin, 1).alias("feed"),
-            F.regexp_extract("_metadata.file_path", origin, 2).alias("delivery"),
-            "*",
-        )
 
     def _samples(self, partitions: Sequence[str]) -> list[Location]:
         """One file of each partition. If it outlasts a write, that write had no rows for the partition."""

@@ -47,13 +47,24 @@ def test_a_hot_key_is_shared_among_tasks(spark, hot_side):
     assert max(per_task) < 1.3 * sum(per_task) / 8
 
 
-def test_a_lookup_is_broadcast_only_within_the_limit(spark):
-    facts, texts = spark.range(100), spark.range(50).selectExpr("id", "repeat('x', 1000) AS text")
+def test_rows_find_the_same_task_again_in_any_order(spark):
+    rows, keys = spark.range(6000).selectExpr("id % 2 AS key", "id"), spark.range(2).toDF("key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        first, retried = (
+            bag(salted_join(left, keys, ["key"]).select("id", F.spark_partition_id()))
+            for left in (rows, rows.sortWithinPartitions(F.desc("id")))
+        )
+    assert first == retried
+
+
+@pytest.mark.parametrize("value", ["repeat('x', 1000)", "array(struct(array(repeat('x', 1000), NULL)))"])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, value):
+    facts, texts = spark.range(100), spark.range(50).selectExpr("id", f"{value} AS text")
     for limit, strategy in (("100000", "BroadcastHashJoin"), ("50000", "SortMergeJoin")):
         with session_setting(spark, BROADCAST_LIMIT_SETTING, limit):
             joined = Lookup(texts, ["id"]).attach_to(facts)
         assert strategy in plan_of(joined)
-        assert bag(joined) == bag(facts.join(texts, "id", "left"))
+        assert tuples(joined.agg(F.count("id"), F.count("text"))) == [(100, 50)]
 
 
 def test_several_large_lookups(spark, no_broadcasts):

@@ -5,9 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from chalkhouse import Days, Landing, TextLanding
+from chalkhouse.plans.daily.catalog import publish_catalog
 from chalkhouse.plans.loads.clean import load_account, load_feed, load_feeds
 from chalkhouse.session import session_setting
 from chalkhouse.sources.feeds import AD, CART, MEMBER, MEMBER_FEEDS, MEMBER_PAY, POINT
@@ -71,6 +73,19 @@ def test_loading_one_day_leaves_the_others(deliver, warehouse):
     assert warehouse.rejects().count() == 1
 
 
+def test_increments_add_their_late_lines_once(spark, deliver, warehouse):
+    first = deliver(member_pay_log=[line(uid=1), line(uid=2)])
+    second = deliver(member_pay_log=[line(uid=3), line(uid=4, dt=NEXT_DAY), "junk"])
+    for landing, day in ((first, DAY), (second, NEXT_DAY), (second, NEXT_DAY)):
+        load_feed(Landing(spark, landing.folder, is_increment=True), warehouse, MEMBER_PAY, Days.one(day))
+    assert sorted(column(warehouse.records(MEMBER_PAY, Days.one(DAY)), "uid")) == [1, 2, 3]
+    assert warehouse.records(MEMBER_PAY).columns == first.records(MEMBER_PAY).columns
+    assert warehouse.rejects().count() == 1
+    assert [spark.table(name).count() for name in publish_catalog(warehouse, "increments_")] == [4]
+    with pytest.raises(ValueError, match="increments"):
+        load_feed(second, warehouse, MEMBER_PAY)
+
+
 def test_an_empty_feed_gives_an_empty_table(deliver, warehouse):
     load_feed(deliver(), warehouse, MEMBER)
     assert warehouse.records(MEMBER).columns == ["line_id", *MEMBER.columns]
