@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import inspect
-import signal
-import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -29,7 +27,7 @@ from chalkhouse.sources.topics import TOPIC_PARTITIONS, FolderTopic, KafkaTopic,
 from chalkhouse.streaming import pages, quiz, registrations
 from chalkhouse.streaming import queries as stream_queries
 from chalkhouse.streaming.catch_up import MESSAGES_PER_SECOND, catch_up, paced
-from chalkhouse.streaming.consumer import BATCH_SECONDS, Consumer, Flow, drain, running
+from chalkhouse.streaming.consumer import BATCH_SECONDS, Consumer, Flow, ask_to_stop, drain, run_until_stopped
 from chalkhouse.streaming.replay import replay
 from chalkhouse.tables.database import configured_database
 from chalkhouse.tables.scratch import clear_scratch
@@ -117,21 +115,23 @@ def _flows(consumer: Consumer, args: Namespace) -> list[Flow]:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job. On SIGTERM it finishes its running batch, and later resumes from there."""
+    """Run a streaming job, from where it last stopped or else from the earliest message."""
     per_partition = args.rate * BATCH_SECONDS if args.rate else None
     topic = _topic(spark, args, per_partition and per_partition * args.partitions)
     is_backlog = per_partition and not args.kafka
     if is_backlog:
         topic = paced(topic, f"{args.folder}/_backlog", per_partition)
-    flows = _flows(Consumer(topic, args.folder, configured_database(spark)), args)
+    consumer = Consumer(topic, args.folder, configured_database(spark))
+    flows = _flows(consumer, args)
     if args.until_caught_up or is_backlog:
         (catch_up if per_partition else drain)(flows)
-        return
-    stop_asked = threading.Event()
-    signal.signal(signal.SIGTERM, lambda *_: stop_asked.set())
-    with running(flows) as queries:
-        while all(query.isActive for query in queries) and not stop_asked.wait(1):
-            pass
+    else:
+        run_until_stopped(consumer, flows)
+
+
+def _stop(spark: SparkSession, args: Namespace) -> None:
+    """Ask a streaming job to finish its running batch and stop."""
+    ask_to_stop(spark, args.folder)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -190,6 +190,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="of the Kafka topic, for --rate")
     stream.add_argument("--ip-ranges", help="the Parquet table of address ranges")
     stream.add_argument("--questions-per-point", type=int, default=quiz.QUESTIONS_PER_POINT)
+    command("stop", _stop).add_argument("--folder", required=True, help="the folder of the streaming job")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

@@ -60,7 +60,8 @@ def _feed_views(feed: Feed) -> dict[str, str]:
     texts, line_id, faults = feed.raw_table, "", []
     if feed in LINE_FEEDS:
         own_lines = f"{CATALOG_LOG} WHERE feed = '{feed.name}'" if texts == CATALOG_LOG else texts
-        texts = f"(SELECT line_id, line, is_object, {_json_fields(feed.fields)} FROM ({_json_lines(own_lines, 'line')}))"
+        lines = _json_lines(own_lines, "line")
+        texts = f"(SELECT line_id, line, is_object, {_json_fields(feed.fields)} FROM ({lines}))"
         line_id, faults = "line_id, ", ["WHEN NOT is_object THEN 'not_json'"]
     faults += [f"WHEN ({_typed(feed, name)}) IS NULL THEN 'bad_int'" for name in feed.int_fields]
     conditions = {"dt": _IS_DAY, "dn": "dn <> ''"}

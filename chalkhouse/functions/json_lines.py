@@ -30,16 +30,18 @@ _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 
 
 def _no_colon_before(start: str) -> str:
-    """Hopping from colon to colon is much faster than an unanchored search."""
+    """A pattern for lines in which ``start`` follows no colon. It hops from colon to colon, which is fast."""
     return rf'^(?:(?>[^:]*):(?:"|(?!\s*+(?:{start}))))*+[^:]*\z'
 
 
 def _fractions_quoted(line: str) -> str:
+    """SQL that turns ``{"a":1.50}`` into ``{"a":"1.50"}``, stepping over the content of strings."""
     up_to_next_fraction = rf'\G((?:(?>[^":]+)|{_STRING}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
     return f"""regexp_replace({line}, r'{up_to_next_fraction}', '$1"$2"')"""
 
 
 def _nested_values_quoted(line: str) -> str:
+    """SQL that turns ``{"a":[1, 2]}`` into ``{"a":"[1, 2]"}``; null if the line is malformed."""
     tokens = rf"""regexp_extract_all({line}, r'{_STRING}|[^"\[\]{{}}]+|.', 0)"""
     opens, closes = "token IN ('{', '[')", "token IN ('}', ']')"
     rewritten = rf"""aggregate(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.operators.joins import Lookup, attach_all
@@ -13,7 +13,7 @@ from chalkhouse.session import for_each
 from chalkhouse.sources import feeds
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.records import RecordSource
-from chalkhouse.tables.warehouse import Warehouse
+from chalkhouse.tables.warehouse import Warehouse, clean_table
 
 ANSWER_DETAIL = "wide/exam_answer_detail"
 
@@ -161,28 +161,30 @@ DETAIL_COLUMNS = (
 )
 
 
-def _join_answers(
-    answers: DataFrame, rows_of: Callable[[Dimension], DataFrame], columns: Sequence[str], whole_chapter: bool
-) -> DataFrame:
-    """Each dimension is cut down to ``columns`` and measured, so that small ones cost no shuffle of answers.
+def _lookups(
+    spark: SparkSession, rows_of: Callable[[Dimension], DataFrame], columns: Sequence[str], whole_chapter: bool
+) -> list[Lookup]:
+    """Each dimension cut down to ``columns`` and measured, so that small ones cost no shuffle of answers.
 
     Its columns travel through the joins as one struct. Rows of over a hundred columns would be
     copied field by field at each join, and would switch off Spark's code generation.
     """
 
-    def wanted(dimension: Dimension) -> str:
-        return ", ".join(f"{column} AS {name}" for name, column in dimension.detail_columns.items() if name in columns)
-
     def lookup(dimension: Dimension) -> Lookup:
         ids = ("chapterid",) if whole_chapter and dimension is CHAPTER else dimension.answer_keys
         keys = [*ids, *DAY_AND_TENANT]
-        packed = [f"struct({wanted(dimension)}) AS of_{dimension.name}"] if wanted(dimension) else []
+        wanted = [f"{column} AS {name}" for name, column in dimension.detail_columns.items() if name in columns]
+        packed = [f"struct({', '.join(wanted)}) AS of_{dimension.name}"] if wanted else []
         return Lookup(rows_of(dimension).selectExpr(*keys, *packed), keys)
 
+    return for_each(spark, lookup, DIMENSIONS)
+
+
+def _joined(answers: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str]) -> DataFrame:
     own = answers.withColumnRenamed("question_answer", "user_question_answer").select(*ANSWER_COLUMNS, *DAY_AND_TENANT)
-    joined = attach_all(own, for_each(answers.sparkSession, lookup, DIMENSIONS), "inner")
-    unpacked = (f"of_{dimension.name}.*" for dimension in DIMENSIONS if wanted(dimension))
-    return joined.selectExpr(*own.columns, *unpacked).selectExpr(*columns)
+    joined = attach_all(own, lookups, "inner")
+    unpacked = (name if name in own.columns else f"{name}.*" for name in joined.columns)
+    return joined.selectExpr(*unpacked).selectExpr(*columns)
 
 
 def answer_detail(
@@ -193,8 +195,8 @@ def answer_detail(
     An answer meets only the knowledge points of its own question. With ``whole_chapter`` it meets
     every point and question of its chapter instead, the legacy form that inflates all counts.
     """
-    answers = source.records(feeds.ANSWER, days)
-    return _join_answers(answers, lambda dimension: dimension.build(source, days), columns, whole_chapter)
+    lookups = _lookups(source.spark, lambda dimension: dimension.build(source, days), columns, whole_chapter)
+    return _joined(source.records(feeds.ANSWER, days), lookups, columns)
 
 
 def write_dimensions(
@@ -213,8 +215,15 @@ def write_answer_detail(
 ) -> None:
     """Write the answer detail table for ``days`` from the loaded answers and the dimension tables.
 
-    The answers are already stored by day and tenant, so the wide rows are written where they are made.
+    The answers are stored by day and tenant. With dimensions that can be broadcast, the wide rows are
+    therefore written where they are made. If those of all days together are too large for that, each
+    day is a job of its own.
     """
-    answers = warehouse.records(feeds.ANSWER, days)
-    detail = _join_answers(answers, lambda dimension: warehouse.read(dimension.table, days), columns, whole_chapter)
-    warehouse.replace_days(ANSWER_DETAIL, detail, days, regroup=False)
+    lookups = _lookups(warehouse.spark, lambda dimension: warehouse.read(dimension.table, days), columns, whole_chapter)
+    needs_shuffle = not all(lookup.fits_broadcast for lookup in lookups)
+    each_day = [Days.one(day) for day in warehouse.stored_days(clean_table(feeds.ANSWER), days)]
+    if needs_shuffle and len(each_day) > 1:
+        for_each(warehouse.spark, lambda day: write_answer_detail(warehouse, day, columns, whole_chapter), each_day)
+    else:
+        detail = _joined(warehouse.records(feeds.ANSWER, days), lookups, columns)
+        warehouse.replace_days(ANSWER_DETAIL, detail, days, regroup=needs_shuffle)

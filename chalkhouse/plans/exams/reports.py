@@ -88,11 +88,14 @@ def error_rates(detail: DataFrame, one_sided: bool = False) -> DataFrame:
     return rated.select("questionid", "errcount", "rightcount", "rate", *DAY_AND_TENANT)
 
 
+def _distinct_scores(detail: DataFrame) -> DataFrame:
+    return detail.select("paperviewid", "dt", "score").dropna(subset="score").distinct()
+
+
 def _with_leading_scores(detail: DataFrame, order: Column) -> DataFrame:
     """Only the distinct scores are ranked, so a paper's many tied rows never meet in one task."""
-    keys = ["paperviewid", "dt", "score"]
-    scores = detail.where(F.col("score").isNotNull()).select(*keys).distinct()
-    leading = Lookup(top_ranks(scores, ["paperviewid", "dt"], order, RANKS, "rk"), keys)
+    scores = _distinct_scores(detail)
+    leading = Lookup(top_ranks(scores, ["paperviewid", "dt"], order, RANKS, "rk"), scores.columns)
     return leading.attach_to(detail.select(*RANKED_COLUMNS, *DAY_AND_TENANT), "inner").select(
         *RANKED_COLUMNS, "rk", *DAY_AND_TENANT
     )
@@ -153,7 +156,8 @@ def write_exam_reports(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
     def write(report: Report) -> None:
         warehouse.replace_days(report.table, report.compute(detail), days)
 
-    with cached(paper_figures(detail)):
+    # Spark finds these two again in the plans of the five reports that build on them.
+    with cached(paper_figures(detail)), cached(_distinct_scores(detail)):
         for_each(warehouse.spark, write, EXAM_REPORTS)
 
 

@@ -30,10 +30,17 @@ def answer_time_percentiles(source: RecordSource, days: Days = ALL_DAYS) -> Data
         source.records(ANSWER, days)
         .where(F.col("spendtime") > 0)
         .groupBy("paperviewid", *DAY_AND_TENANT)
-        .agg(F.count("*").alias("answers"), F.percentile_approx("spendtime", fractions, PERCENTILE_ACCURACY).alias("p"))
+        .agg(
+            F.count("*").alias("answers"),
+            F.percentile_approx("spendtime", fractions, PERCENTILE_ACCURACY).alias("estimates"),
+            F.max("spendtime").alias("longest"),
+        )
     )
-    estimates = {f"p{percent}": F.col("p")[place] for place, percent in enumerate(PERCENTILES)}
-    return summaries.withColumns(estimates).drop("p")
+    # The summary holds doubles, which would turn an absurdly long time into one that never occurred.
+    longest = F.col("longest")
+    exact = F.transform("estimates", lambda time: F.when(time.cast("double") == longest, longest).otherwise(time))
+    percentiles = {f"p{percent}": exact[place] for place, percent in enumerate(PERCENTILES)}
+    return summaries.withColumns(percentiles).drop("estimates", "longest")
 
 
 def family_errors(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:

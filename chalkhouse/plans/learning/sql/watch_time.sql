@@ -1,4 +1,6 @@
-WITH plays AS (SELECT "userId" AS userid, "videoId" AS videoid, ps, pe FROM course_learn_records WHERE 0 <= ps AND ps < pe),
+WITH plays AS (
+    SELECT "userId" AS userid, "videoId" AS videoid, ps, pe FROM course_learn_records WHERE 0 <= ps AND ps < pe
+),
 borders AS (
     SELECT userid, videoid, second, sum(step) AS step
     FROM (SELECT userid, videoid, unnest([ps, pe]) AS second, unnest([1, -1]) AS step FROM plays)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.functions.json_lines import with_json_entries
+from chalkhouse.operators.unions import stacked
 from chalkhouse.session import for_each
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.records import RecordSource
@@ -51,7 +51,7 @@ def field_profile(source: RecordSource, feeds: Sequence[Feed]) -> DataFrame:
             f"'{feed.name}' AS feed", f"stack({len(feed.columns)}, {triples}) AS (field, text, number)"
         )
 
-    all_cells = reduce(DataFrame.unionByName, for_each(source.spark, cells, feeds))
+    all_cells = stacked(*for_each(source.spark, cells, feeds))
     values = all_cells.groupBy("feed", "field", "text", "number").agg(F.count("*").alias("records"))
     is_filled = F.col("text").isNotNull() | F.col("number").isNotNull()
     return values.groupBy("feed", "field").agg(

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.loads.clean import load_account, load_feed, load_feeds, quarantine_feeds
 from chalkhouse.plans.loads.profiles import field_profile, key_profile
 from chalkhouse.plans.runs import new_run
@@ -97,7 +96,7 @@ def feed_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Which JSON keys the warehouse's feeds really carry, and how often."""
     landing = Landing(spark, folder)
     one_feed_per_log = {feed.raw_table: feed for feed in feeds.LINE_FEEDS if feed in feeds.WAREHOUSE_FEEDS}
-    return key_profile(reduce(DataFrame.unionByName, map(landing.log, one_feed_per_log.values())))
+    return key_profile(stacked(*map(landing.log, one_feed_per_log.values())))
 
 
 def exam_catalog_field_profile(spark: SparkSession, folder: str) -> DataFrame:

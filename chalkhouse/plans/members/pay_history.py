@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days, parse_day
 from chalkhouse.functions.fields import iso_day
-from chalkhouse.functions.numbers import TOTAL_MONEY, money_sum_or_zero, or_zero
+from chalkhouse.functions.numbers import TOTAL_MONEY, money_sum_or_zero
 from chalkhouse.plans.members.wide import vip_levels
 from chalkhouse.sources.feeds import MEMBER_PAY
 from chalkhouse.sources.records import RecordSource

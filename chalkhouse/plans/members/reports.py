@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
 from chalkhouse.operators.ranking import top_rows
+from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.members.wide import MEMBER_WIDE
 from chalkhouse.session import for_each, together
 from chalkhouse.tables.scratch import materialize
@@ -72,4 +73,4 @@ def read_member_counts(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame
         rows = warehouse.read(count_table(attribute), days)
         return rows.selectExpr(f"'{attribute}' AS report", f"{attribute} AS dim_value", "num", "dt", "dn")
 
-    return reduce(DataFrame.unionByName, for_each(warehouse.spark, read, COUNTED_BY))
+    return stacked(*for_each(warehouse.spark, read, COUNTED_BY))

@@ -18,8 +18,9 @@ from chalkhouse.tables.warehouse import Warehouse
 
 MEMBER_WIDE = "wide/member"
 
-PROFILE_COLUMNS = """ad_id fullname iconurl lastlogin mailaddr memberlevel password phone qq register
-    regupdatetime unitname userip zipcode""".split()
+_ACCOUNT_COLUMNS = "ad_id fullname iconurl lastlogin mailaddr memberlevel password".split()
+_CONTACT_COLUMNS = "phone qq register regupdatetime unitname userip zipcode".split()
+PROFILE_COLUMNS = [*_ACCOUNT_COLUMNS, *_CONTACT_COLUMNS]
 REGISTRATION_COLUMNS = "appkey appregurl bdp_uuid reg_createtime isranreg regsource regsourcename".split()
 
 # The fields of the three lookup feeds, with their names in the wide table. The key comes first.
@@ -33,14 +34,15 @@ SITE_NAMES = {
     "creator": "site_creator",
 }
 LEVEL_NAMES = {"vip_id": "vip_id", "vip_level": "vip_level"} | {
-    field: f"vip_{field}" for field in "start_time end_time last_modify_time max_free min_free next_level operator".split()
+    field: f"vip_{field}"
+    for field in "start_time end_time last_modify_time max_free min_free next_level operator".split()
 }
 
 WIDE_COLUMNS = (
     "uid",
-    *PROFILE_COLUMNS[: PROFILE_COLUMNS.index("phone")],
+    *_ACCOUNT_COLUMNS,
     "paymoney",
-    *PROFILE_COLUMNS[PROFILE_COLUMNS.index("phone") :],
+    *_CONTACT_COLUMNS,
     *REGISTRATION_COLUMNS,
     "adname",
     *SITE_NAMES.values(),
@@ -89,6 +91,15 @@ def _payment_totals(payments: DataFrame, levels: Lookup) -> DataFrame:
     )
 
 
+def _registrations_and_payments(source: RecordSource, days: Days) -> list[DataFrame]:
+    """Both tables span all days. If the members of ``days`` are few, only their rows go on to be shuffled."""
+    tables = [source.records(REGTYPE), source.records(MEMBER_PAY)]
+    if days == ALL_DAYS:
+        return tables
+    members = Lookup(source.records(MEMBER, days).select("uid", "dn").distinct(), ["uid", "dn"])
+    return [members.attach_to(table, "inner") for table in tables] if members.fits_broadcast else tables
+
+
 def member_wide(
     source: RecordSource, days: Days = ALL_DAYS, columns: Sequence[str] = WIDE_COLUMNS, source_keys: bool = False
 ) -> DataFrame:
@@ -108,12 +119,13 @@ def member_wide(
         ["uid", "dn", "dt"],
         [name for name in PROFILE_COLUMNS if name in (*columns, "ad_id")],
     )
+    regtypes, all_payments = _registrations_and_payments(source, days)
     registrations = earliest(
-        source.records(REGTYPE).withColumnsRenamed({"createtime": "reg_createtime", "websiteid": "siteid"}),
+        regtypes.withColumnsRenamed({"createtime": "reg_createtime", "websiteid": "siteid"}),
         ["uid", "dn"],
         ["siteid", *(name for name in REGISTRATION_COLUMNS if name in columns)],
     )
-    payments = _payment_totals(source.records(MEMBER_PAY), levels)
+    payments = _payment_totals(all_payments, levels)
     members = profiles.join(registrations, ["uid", "dn"], "left").join(payments, ["uid", "dn"], "left")
     if source_keys:
         adjusted = {"paymoney": or_zero("paymoney"), "vip_next_level": F.col("first_next_level")}

@@ -38,22 +38,23 @@ DETAIL_COLUMNS = [
     *DAY_AND_TENANT,
 ]
 
-CourseJoin = Callable[[DataFrame, DataFrame], DataFrame]
+# Joins ``rows`` with ``courses``. The bare ``carts`` behind the rows are cheaper to count hot courses on.
+CourseJoin = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
-def adaptive(carts: DataFrame, courses: DataFrame) -> DataFrame:
+def adaptive(rows: DataFrame, courses: DataFrame, carts: DataFrame) -> DataFrame:
     """Leave the course join to Spark, which broadcasts a small catalog and else splits skewed partitions."""
-    return carts.join(courses, COURSE_KEYS, "left")
+    return rows.join(courses, COURSE_KEYS, "left")
 
 
-def broadcast(carts: DataFrame, courses: DataFrame) -> DataFrame:
+def broadcast(rows: DataFrame, courses: DataFrame, carts: DataFrame) -> DataFrame:
     """Send the catalog to the carts, which stay where they are. A catalog that proves too large is salted."""
-    return Lookup(courses, COURSE_KEYS).attach_to(carts)
+    return Lookup(courses, COURSE_KEYS).attach_to(rows, count_on=carts)
 
 
-def salted(carts: DataFrame, courses: DataFrame) -> DataFrame:
+def salted(rows: DataFrame, courses: DataFrame, carts: DataFrame) -> DataFrame:
     """Share each hot course's carts among many tasks. No task holds the whole catalog."""
-    return salted_join(carts, courses, COURSE_KEYS)
+    return salted_join(rows, courses, COURSE_KEYS, count_on=carts)
 
 
 COURSE_JOINS: dict[str, CourseJoin] = {"adaptive": adaptive, "broadcast": broadcast, "salted": salted}
@@ -76,12 +77,12 @@ def _course_side(courses: DataFrame) -> DataFrame:
 def sale_detail(source: RecordSource, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive) -> DataFrame:
     """One row per cart entry, matching course and matching payment; nulls where a side has no match.
 
-    Hot and missing order ids are salted, whichever way the courses are joined.
+    The payments are joined first, so that their shuffle moves narrow rows. Hot and missing order ids
+    are salted, whichever way the courses are joined.
     """
     carts = _cart_side(source.records(CART, days))
-    with_courses = join_courses(carts, _course_side(source.records(SALE_COURSE, days)))
-    payments = _payment_side(source.records(COURSE_PAY, days))
-    return salted_join(with_courses, payments, ORDER_KEYS, count_on=carts).select(*DETAIL_COLUMNS)
+    with_payments = salted_join(carts, _payment_side(source.records(COURSE_PAY, days)), ORDER_KEYS)
+    return join_courses(with_payments, _course_side(source.records(SALE_COURSE, days)), carts).select(*DETAIL_COLUMNS)
 
 
 def write_sale_detail(warehouse: Warehouse, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive) -> None:
@@ -187,5 +188,5 @@ def write_bucketed_sale_detail(
         warehouse.replace_days(SALE_DETAIL, detail, day, regroup=False)
 
     with joining_by_bucket(warehouse):
-        each_day = [Days.one(day) for day in cart_table.stored_days() if day in days]
+        each_day = [Days.one(day) for day in warehouse.stored_days(cart_table.table, days)]
         for_each(warehouse.spark, write, each_day or [days])

@@ -6,21 +6,25 @@ A job is a list of flows. A flow is one streaming query, ready to start, with a
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chalkhouse.session import cached
 from chalkhouse.sources.topics import Topic
 from chalkhouse.tables.database import Database, DatabaseTable
+from chalkhouse.tables.files import Location
 from chalkhouse.tables.versioned import VersionedTable
 
 BATCH_SECONDS = 3
 ROWS_PER_TASK = 250_000
 
+_STOP_REQUESTS = "_stop_requests"
+
 Flow = DataStreamWriter
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -90,6 +94,20 @@ def running(flows: Sequence[Flow], batch_seconds: float = BATCH_SECONDS) -> Iter
         yield queries
 
 
+def run_until_stopped(consumer: Consumer, flows: Sequence[Flow]) -> None:
+    """Run the flows until one of them fails, or until ``ask_to_stop`` is called for the consumer's folder."""
+    requests = Location(consumer.spark, f"{consumer.folder}/{_STOP_REQUESTS}")
+    earlier_requests = requests.names()
+    with running(flows) as queries:
+        while all(query.isActive for query in queries) and requests.names() == earlier_requests:
+            time.sleep(1)
+
+
+def ask_to_stop(spark: SparkSession, folder: str) -> None:
+    """Ask the job that runs in ``folder``, on whatever machine, to finish its running batch and stop."""
+    Location(spark, f"{folder}/{_STOP_REQUESTS}/{uuid.uuid4().hex}").write_text("")
+
+
 @contextmanager
 def _started(flows: Sequence[Flow]) -> Iterator[list[StreamingQuery]]:
     with ExitStack() as stops:

@@ -18,7 +18,7 @@ LEDGER = LiveTable(
     "msg_partition int, from_offset bigint, until_offset bigint, messages bigint, batches bigint, largest_batch bigint",
     ("msg_partition",),
 )
-_LEDGER_TOTALS = {"from_offset": F.min, "until_offset": F.max, "messages": F.sum, "batches": F.sum, "largest_batch": F.max}
+_LEDGER_TOTALS = dict(from_offset=F.min, until_offset=F.max, messages=F.sum, batches=F.sum, largest_batch=F.max)
 
 PARSERS = {
     messages.REGISTER_TOPIC: messages.registrations,
@@ -66,5 +66,8 @@ def audit_job(consumers: Sequence[Consumer]) -> list[Flow]:
 def read_all(consumers: Sequence[Consumer], table: LiveTable) -> DataFrame:
     """The ``REJECTS`` or the ``LEDGER`` of several consumers, with each one's topic as ``source_table``."""
     return stacked(
-        *(consumer.table(table).read().select(F.lit(consumer.topic.name).alias("source_table"), "*") for consumer in consumers)
+        *(
+            consumer.table(table).read().select(F.lit(consumer.topic.name).alias("source_table"), "*")
+            for consumer in consumers
+        )
     )

@@ -76,20 +76,18 @@ def stream_page_event_archive(spark: SparkSession, folder: str) -> DataFrame:
     return pages.read_archive(consumer).drop("dt")
 
 
-def _after_province_job(spark: SparkSession, folder: str) -> Consumer:
-    consumer = _consumer(spark, folder, PAGE_TOPIC)
-    drain(provinces.province_job(consumer, _regions(spark, folder)))
-    return consumer
-
-
 def stream_province_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per province, found from each visitor's address."""
-    return _after_province_job(spark, folder).results(provinces.PROVINCE_TOTALS).read()
+    consumer = _consumer(spark, folder, PAGE_TOPIC)
+    drain(provinces.province_job(consumer, _regions(spark, folder)))
+    return consumer.results(provinces.PROVINCE_TOTALS).read()
 
 
 def stream_top_provinces(spark: SparkSession, folder: str) -> DataFrame:
     """The three provinces with the most visits so far."""
-    return _after_province_job(spark, folder).results(provinces.TOP_PROVINCES).read()
+    consumer = _consumer(spark, folder, PAGE_TOPIC)
+    drain([provinces.totals_flow(consumer, _regions(spark, folder))])
+    return consumer.results(provinces.TOP_PROVINCES).read()
 
 
 def quiz_mastery_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +134,11 @@ def stream_database_upserts(spark: SparkSession, folder: str) -> DataFrame:
     with session_database(spark) as database:
         page_consumer, quiz_consumer = (_consumer(spark, folder, topic, database) for topic in (PAGE_TOPIC, QUIZ_TOPIC))
         drain([*pages.page_job(page_consumer, _regions(spark, folder)), *quiz.quiz_job(quiz_consumer)])
-        delivered = {pages.PAGE_COUNTS: page_consumer, provinces.PROVINCE_TOTALS: page_consumer, quiz.MASTERY: quiz_consumer}
+        delivered = {
+            pages.PAGE_COUNTS: page_consumer,
+            provinces.PROVINCE_TOTALS: page_consumer,
+            quiz.MASTERY: quiz_consumer,
+        }
         tables = (
             consumer.results(table).read().select(F.lit(table.name).alias("result_table"), "*")
             for table, consumer in delivered.items()

@@ -39,6 +39,3 @@ class BucketedTable:
             buckets = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS"
             enter_in_catalog(self.warehouse, self.table, self.catalog_name, buckets)
         return days.restrict(self.spark.table(self.catalog_name))
-
-    def stored_days(self) -> list[str]:
-        return self.warehouse.stored_days(self.table)

@@ -15,7 +15,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from chalkhouse.session import is_local
 from chalkhouse.tables.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,7 +26,7 @@ _run_folders_lock = threading.Lock()
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
-    if not is_local(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _folder_for_local_sessions()
 

@@ -67,16 +67,18 @@ class Warehouse:
             if not schema_file.exists() or schema_file.read_text() != text:
                 schema_file.write_text(text)
 
-    def stored_days(self, table: str) -> list[str]:
+    def stored_days(self, table: str, days: Days = ALL_DAYS) -> list[str]:
+        """Those of ``days`` for which the table has a folder."""
         names = Location(self.spark, self.path(table)).names()
-        return [name.removeprefix("dt=") for name in names if name.startswith("dt=")]
+        stored = (name.removeprefix("dt=") for name in names if name.startswith("dt="))
+        return [day for day in stored if day in days]
 
     def read(self, table: str, days: Days = ALL_DAYS) -> DataFrame:
         """A table's rows of some days. The files of other days aren't even listed."""
         schema, path = self.schema(table), self.path(table)
         folders = [path]
         if days != ALL_DAYS and "dt" in schema.names:
-            folders = [f"{path}/dt={day}" for day in self.stored_days(table) if day in days]
+            folders = [f"{path}/dt={day}" for day in self.stored_days(table, days)]
         rows = self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
@@ -114,7 +116,7 @@ class Warehouse:
         them. A run with an open end replaces only the partitions for which it has rows.
         """
         rows, path = days.restrict(rows), self.path(table)
-        own_days = [day for day in self.stored_days(table) if day in days] if days.first and days.last else []
+        own_days = self.stored_days(table, days) if days.first and days.last else []
         earlier = {day: self._samples(Location(self.spark, f"{path}/dt={day}").matches("dn=*")) for day in own_days}
         self.replace_partitions(table, rows, regroup)
         for day, files in earlier.items():

@@ -25,7 +25,7 @@ NOON = datetime(2019, 7, 21, 12, tzinfo=UTC)
 
 _LINES = pa.schema({"line_id": pa.int64(), "line": pa.string()})
 _MESSAGES = pa.schema(
-    {"msg_offset": pa.int64(), "msg_partition": pa.int32(), "arrived_at": pa.timestamp("us", "UTC"), "payload": pa.string()}
+    dict(msg_offset=pa.int64(), msg_partition=pa.int32(), arrived_at=pa.timestamp("us", "UTC"), payload=pa.string())
 )
 RAW_SCHEMAS = {
     **dict.fromkeys(["member_log", "regtype_log", "member_pay_log", "course_pay_log", "course_learn_log"], _LINES),

@@ -22,9 +22,14 @@ ODD_NUMBERS = [
 ]
 AMOUNTS = ["0", "20", "20.04", "20.05", "60", "60.05", "99.95", "100", "100.05", "-0.05", "0.00005", "999.95", "35.5"]
 ODD_AMOUNTS = ["999999.99994", "999999.99995", "999999999.95", "0." + "0" * 50 + "1", "1,299.00", *ODD_NUMBERS]
-TEXTS = [None, "", " ", "a", "A", "a ", "a_b", "null", "1", "2", "9", "10", "ß", "😀x", "￮", 'q"\\\t\n:1.50,{', "13812345678"]
+TEXTS = [
+    *[None, "", " ", "a", "A", "a ", "a_b", "null", "1", "2", "9", "10"],
+    *["ß", "😀x", "\uffee", 'q"\\\t\n:1.50,{', "13812345678"],
+]
 TIMES = ["2019-07-21 12:00:03", "2019-03-31 02:30:00", "1500-01-01 00:00:00", "2019-02-29 00:00:00", "2019-07-21", None]
-ROWS = dict(answer=300, cart=600, course_pay=60, sale_course=40, member=120, regtype=30, member_pay=150, course_learn=200)
+ROWS = dict(
+    answer=300, cart=600, course_pay=60, sale_course=40, member=120, regtype=30, member_pay=150, course_learn=200
+)
 
 
 def _value(chance: Random, name: str, kind: str) -> str | None:
@@ -80,18 +85,20 @@ def _rows(chance: Random, feed: Feed) -> list:
 
 def _topics(chance: Random) -> dict[str, list]:
     def some_id():
-        return chance.choice([0, 1, 1, 1, 2, 2, 3, 4, "01", "2", "3"] * 3 + ["", "x", -1, 1.5, None, "9" * 18, "9" * 19])
+        odd_ids = ["", "x", -1, 1.5, None, "9" * 18, "9" * 19]
+        return chance.choice([0, 1, 1, 1, 2, 2, 3, 4, "01", "2", "3"] * 3 + odd_ids)
 
     def tab_line(*fields) -> str | None:
         text = tabbed(*fields)
         return chance.choice([text] * 12 + [f"{text}\t\t", f"{text}\tmore", tabbed(*fields[:-1], ""), "", None])
 
     own_times = ["2019-07-21 11:50:00", "2019-07-21 11:50:30", "2019-07-21 12:00:06", "2031-01-01 00:00:00", "soon"]
-    addresses = ["10.0.0.1"] * 4 + ["010.0.0.9", "10.0.0.200", "10.0.1.0", "10.9.0.0", "9.0.0.0", "10.0.0.256", "1.2.3", None]
+    addresses = ["10.0.0.1"] * 4 + ["010.0.0.9", "10.0.0.200", "10.0.1.0", "10.9.0.0"]
+    addresses += ["9.0.0.0", "10.0.0.256", "1.2.3", None]
     makers = {
         "register_topic": lambda: tab_line(7, chance.choice("1112234"), chance.choice(own_times)),
         "quiz_topic": lambda: tab_line(
-            some_id(), chance.choice([1, 2]), some_id(), chance.choice(TEXTS[1:14]), chance.choice("110x"), chance.choice(TIMES)
+            some_id(), chance.choice([1, 2]), some_id(), *map(chance.choice, [TEXTS[1:14], "110x", TIMES])
         ),
         "page_topic": lambda: _damaged(
             chance, page_view(some_id(), some_id(), some_id(), chance.choice(addresses), device_id=chance.choice(TEXTS))

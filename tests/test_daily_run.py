@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chalkhouse import Days, Landing, Warehouse
@@ -10,8 +13,11 @@ from chalkhouse.cross_check import sql_of
 from chalkhouse.plans.daily import run
 from chalkhouse.plans.members.pay_history import history_table
 from chalkhouse.plans.sales.detail import SALE_DETAIL
+from chalkhouse.sources.messages import QUIZ_TOPIC
 from chalkhouse.sources.topics import FolderTopic
 from chalkhouse.streaming.consumer import Consumer
+from chalkhouse.streaming.intake import LEDGER
+from chalkhouse.streaming.quiz import MASTERY
 from chalkhouse.streaming.registrations import APP_TOTALS
 from tests.helpers import assert_matches_sql, bag, column, data_files, sql_result, tuples
 
@@ -65,7 +71,8 @@ def test_every_way_to_redo_a_day_leaves_the_other_days_files(landing, resumed):
     warehouse, _ = resumed
     rows, other_day = bag(warehouse.read(SALE_DETAIL)), data_files(f"{warehouse.path(SALE_DETAIL)}/dt=20190716")
     source = ["--landing", landing.folder]
-    for command in (["stage", "sale_detail", *source], ["sale-detail", "salted"], ["bucketed-sales", "--buckets", "3", *source]):
+    ways = ["stage", "sale_detail", *source], ["sale-detail", "salted"], ["bucketed-sales", "--buckets", "3", *source]
+    for command in ways:
         before = data_files(warehouse.path(SALE_DETAIL))
         main([*command, "--warehouse", warehouse.folder, "--days", "20190717"])
         assert before & data_files(warehouse.path(SALE_DETAIL)) == other_day
@@ -90,6 +97,21 @@ def test_a_text_log_is_replayed_and_streamed(spark, tmp_path):
     assert dict(tuples(totals.read())) == {"pc": 2, "other": 1}
 
 
+def test_a_live_job_runs_until_it_is_asked_to_stop(spark, landing, tmp_path):
+    consumer = Consumer(landing.topic(QUIZ_TOPIC), tmp_path)
+    folder = ["--folder", consumer.folder]
+    main(["stop", *folder])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(main, ["stream", "quiz", "--topic", consumer.topic.path, *folder])
+        while not (job.done() or consumer.table(LEDGER).folders()):
+            time.sleep(0.2)
+        assert not job.done()
+        main(["stop", *folder])
+        job.result(timeout=120)
+    assert not spark.streams.active
+    assert_matches_sql(consumer.results(MASTERY).read(), landing.folder, "quiz_mastery")
+
+
 def test_a_query_result_is_stored(spark, landing, tmp_path):
     main(["query", "cart_hot_courses_approx", "--landing", landing.folder, "--out", str(tmp_path / "out")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), landing.folder, "hot_courses")

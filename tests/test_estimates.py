@@ -22,8 +22,9 @@ from tests.helpers import DAY, NEXT_DAY, bag, column, entry, line, page_view, sq
 
 def test_percentiles_keep_their_rank_error(spark, deliver):
     chance = Random(1)
-    times = {1: [int(chance.lognormvariate(8, 2)) for _ in range(20_000)], 2: [7], 3: [5, 5, 0, -1, 2**40], 4: [0]}
-    landing = deliver(exam_answers=[entry(paperviewid=paper, spendtime=time) for paper in times for time in times[paper]])
+    times = {1: [int(chance.lognormvariate(8, 2)) for _ in range(20_000)], 2: [7], 3: [5, 5, 0, -1, 2**53 + 1], 4: [0]}
+    answers = [entry(paperviewid=paper, spendtime=time) for paper in times for time in times[paper]]
+    landing = deliver(exam_answers=answers)
     result = tuples(answer_time_percentiles_approx(spark, landing.folder), "paperviewid answers p50 p90 p99")
     assert sorted(paper for paper, *_ in result) == [1, 2, 3]
     for paper, count, *estimates in result:
@@ -36,7 +37,8 @@ def test_percentiles_keep_their_rank_error(spark, deliver):
 
 
 def test_device_estimates_stay_within_five_percent(spark, deliver):
-    devices = {1: [f"d{number % 30_000}" for number in range(40_000)], 2: ["a", "A", "a ", "a", "", None], 3: ["", None]}
+    many = [f"d{number % 30_000}" for number in range(40_000)]
+    devices = {1: many, 2: ["a", "A", "a ", "a", "", None], 3: ["", None]}
     views = [page_view(page=page, device_id=device) for page in devices for device in devices[page]]
     landing = deliver(page_topic=[*views, (page_view(page=2, device_id="a"), 12 * 3600), "junk", page_view(page="x")])
     result = {row[:2]: row[2:] for row in tuples(stream_page_visitors_approx(spark, landing.folder))}
@@ -77,7 +79,7 @@ def test_the_answer_model_beats_each_questions_own_rate(spark, sample_tables):
 
 
 def test_the_answer_model_never_sees_the_outcomes_that_it_predicts(deliver):
-    earlier = [entry(userid=user, questionid=question, question_answer=user) for user in (0, 1, 2) for question in range(9)]
+    earlier = [entry(userid=user, questionid=number, question_answer=user) for user in (0, 1, 2) for number in range(9)]
 
     def predictions(outcome: int) -> dict:
         scored = [entry(userid=user, questionid=99, question_answer=outcome, dt=NEXT_DAY) for user in (0, 1, 1, 2)]
@@ -99,7 +101,8 @@ def test_paid_orders_outscore_unpaid_ones(spark, sample_tables):
 def test_the_payment_model_never_sees_the_payments_that_it_predicts(deliver):
     carts = [entry(orderid=number, sellmoney=10 * number + 10, discount=number % 3) for number in range(40)]
     carts += [entry(orderid=0, dt=NEXT_DAY), entry(orderid=None, dt=NEXT_DAY)]
-    carts += [entry(orderid=f"new {price}", sellmoney=price, discount=5, dt=NEXT_DAY) for price in (None, -5, 0, 50, 999_999)]
+    odd_prices = (None, -5, 0, 50, 999_999)
+    carts += [entry(orderid=f"new {price}", sellmoney=price, discount=5, dt=NEXT_DAY) for price in odd_prices]
     payments = [line(orderid=str(number), dt=NEXT_DAY) for number in range(15)]
     chances = payment_chances(deliver(cart_entries=carts, course_pay_log=payments), NEXT_DAY)
     with_outcome = deliver(cart_entries=carts, course_pay_log=[*payments, line(orderid="new 999999")])

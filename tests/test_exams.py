@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from chalkhouse import Days, Landing
+from chalkhouse.cross_check import sql_of
 from chalkhouse.plans.exams import reports
 from chalkhouse.plans.exams.audits import chapter_fanout
-from chalkhouse.plans.exams.detail import DETAIL_COLUMNS, answer_detail
-from chalkhouse.plans.exams.queries import paper_highest_scores
-from tests.helpers import DAY, assert_matches_sql, frame, plan_of, tuples
+from chalkhouse.plans.exams.detail import (
+    ANSWER_DETAIL,
+    DETAIL_COLUMNS,
+    answer_detail,
+    write_answer_detail,
+    write_dimensions,
+)
+from chalkhouse.plans.loads.clean import load_feed
+from chalkhouse.sources.feeds import ANSWER
+from tests.helpers import DAY, NEXT_DAY, bag, data_files, frame, plan_of, sql_result, tuples
 
 
 def detail(spark, scores: dict[int, list]):
     """Detail rows with the given scores of each paper. A score may come as ``(score, tenant)``."""
-    pairs = ((paper, score if isinstance(score, tuple) else (score, "north")) for paper in scores for score in scores[paper])
-    rows = [(number, paper, score and Decimal(score), tenant) for number, (paper, (score, tenant)) in enumerate(pairs, 8)]
+    rows = []
+    for paper in scores:
+        for item in scores[paper]:
+            score, tenant = item if isinstance(item, tuple) else (item, "north")
+            rows.append((8 + len(rows), paper, score and Decimal(score), tenant))
     given = frame(spark, "userid bigint, paperviewid bigint, score decimal(10,1), dn string", rows)
     names = {name: F.lit(None).cast("string") for name in reports.RANKED_COLUMNS if name not in given.columns}
     return given.withColumns({**names, "dt": F.lit(DAY), "spendtime": F.col("userid")})
@@ -37,7 +49,8 @@ def test_figures_that_do_not_fit_are_null(spark):
         (2, None, Decimal("11.5")),
         (3, None, 13),
     ]
-    assert sorted(tuples(reports.extremes(rows), "paperviewid maxscore minscore"))[1:] == [(2, None, -3), (3, None, None)]
+    extremes = sorted(tuples(reports.extremes(rows), "paperviewid maxscore minscore"))
+    assert extremes[1:] == [(2, None, -3), (3, None, None)]
 
 
 def test_scores_are_ranked_across_tenants_with_all_ties(spark):
@@ -48,7 +61,8 @@ def test_scores_are_ranked_across_tenants_with_all_ties(spark):
 
 def test_band_lists_keep_scores_outside_all_bands(spark):
     rows = detail(spark, {1: ["0", "20", "5", "20.1", "101", None]})
-    assert dict(tuples(reports.band_users(rows), "score_segment userids")) == {"0-20": "10,8,9", "20-40": "11", None: "12,13"}
+    lists = dict(tuples(reports.band_users(rows), "score_segment userids"))
+    assert lists == {"0-20": "10,8,9", "20-40": "11", None: "12,13"}
 
 
 def test_answers_meet_a_small_catalog_without_a_shuffle(spark, sample_tables):
@@ -57,9 +71,14 @@ def test_answers_meet_a_small_catalog_without_a_shuffle(spark, sample_tables):
     assert "hashpartitioning" not in plan_of(rows)
 
 
-def test_a_catalog_too_large_to_broadcast_gives_the_same_report(spark, sample_tables, no_broadcasts):
-    folder = str(sample_tables / "sf0.001")
-    assert assert_matches_sql(paper_highest_scores(spark, folder), folder, "highest_scores") > 0
+def test_a_catalog_too_large_to_broadcast_gives_the_same_detail(spark, sample_tables, warehouse, no_broadcasts):
+    landing, days = Landing(spark, sample_tables / "sf0.001"), Days(DAY, NEXT_DAY)
+    load_feed(landing, warehouse, ANSWER)
+    write_dimensions(landing, warehouse, days)
+    write_answer_detail(warehouse, days)
+    expected = [row for row in tuples(sql_result(landing.folder, sql_of("answer_detail"))) if row[-2] in days]
+    assert bag(warehouse.read(ANSWER_DETAIL)) == Counter(expected)
+    assert len(data_files(warehouse.path(ANSWER_DETAIL))) == len({row[-2:] for row in expected}) > 1
 
 
 def test_the_fanout_audit_counts_the_rows_of_both_real_joins(spark, sample_tables):

@@ -23,7 +23,7 @@ from chalkhouse.session import session_setting
 from tests.helpers import column, frame, tuples
 from tests.odd_school import AMOUNTS, ODD_AMOUNTS
 
-near_limits = st.builds(lambda sign, step: str(sign * (2**63 + step)), st.sampled_from([1, -1]), st.integers(-(10**17), 10**17))
+near_limits = st.builds("{}{}".format, st.sampled_from(["", "-"]), st.integers(2**63 - 10**17, 2**63 + 10**17))
 numerals = st.from_regex(r"-?0{0,25}[0-9]{1,21}(\.[0-9]{1,45})?", fullmatch=True)
 field_texts = st.none() | numerals | near_limits | st.text("-+.,e019 \n", max_size=5)
 
@@ -53,14 +53,20 @@ def mapped(spark, kind: str, values, expression) -> dict:
 def test_numbers_are_typed_by_the_rules(spark, texts):
     rules = [fields.as_id("x"), fields.as_money("x"), fields.as_score("x"), fields.are_ints(["'7'", "x", "x"])]
     assert tuples(frame(spark, "x string", texts).selectExpr(*rules).toDF(*"abcd")) == [
-        (expected_id(text), expected_decimal(text, 4), expected_decimal(text, 1), not text or expected_id(text) is not None)
+        (
+            expected_id(text),
+            expected_decimal(text, 4),
+            expected_decimal(text, 1),
+            not text or expected_id(text) is not None,
+        )
         for text in texts
     ]
 
 
 def test_missing_ints_and_question_scores_are_zero(spark):
     rows = frame(spark, "x string", [None, "", "12.96", "-0.04"])
-    assert tuples(rows.selectExpr(fields.as_int("x"), fields.as_score_or_zero("x"))) == [(0, 0), (0, 0), (12, 13), (0, 0)]
+    typed = rows.selectExpr(fields.as_int("x"), fields.as_score_or_zero("x"))
+    assert tuples(typed) == [(0, 0), (0, 0), (12, 13), (0, 0)]
 
 
 def test_a_comma_cannot_pass_for_a_missing_field(spark):
@@ -75,14 +81,17 @@ def test_days_follow_the_calendar(spark):
         except ValueError:
             return False
 
-    texts = [f"{year:04}0229" for year in range(10_000)] + [f"{year}{rest:04}" for year in ("0000", "2019") for rest in range(1400)]
-    expected = {text: is_real(text) for text in texts} | dict.fromkeys([None, "", "2019072", "20190721\n", "2019-7-1"], False)
+    texts = [f"{year:04}0229" for year in range(10_000)]
+    texts += [f"{year}{rest:04}" for year in ("0000", "2019") for rest in range(1400)]
+    malformed = [None, "", "2019072", "20190721\n", "2019-7-1"]
+    expected = {text: is_real(text) for text in texts} | dict.fromkeys(malformed, False)
     assert mapped(spark, "string", expected, lambda _: F.expr(fields.is_day("x"))) == expected
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_times_are_utc_in_any_session(spark, zone):
-    unreadable = [None, "2019-02-29 00:00:00", "2019-07-21 24:00:00", "2019-07-21 10:00:60", "2019-7-21 10:00:00", "2019-07-21"]
+    unreal = ["2019-02-29 00:00:00", "2019-07-21 24:00:00", "2019-07-21 10:00:60"]
+    unreadable = [*unreal, None, "2019-7-21 10:00:00", "2019-07-21"]
     expected = {"2019-03-31 02:30:00": datetime(2019, 3, 31, 2, 30, tzinfo=UTC)} | dict.fromkeys(unreadable)
     with session_setting(spark, "spark.sql.session.timeZone", zone):
         assert mapped(spark, "string", expected, lambda _: F.expr(fields.as_time("x"))) == expected
@@ -96,7 +105,8 @@ def test_times_are_utc_in_any_session(spark, zone):
         (mask_phone, {"13800001111": "138*****1111", "+8613800001111": "+86*****0001", "1380000111": None, None: None}),
         (registration_source, {"1": "PC", "2": "Mobile", "3": "App", "4": "WeChat", "01": "other", None: "other"}),
         (app_name, {"1": "pc", "2": "APP", "3": "other", "4": None, " 1": None}),
-        (ip_number, {"0.0.1.002": 258, "255.255.255.255": 2**32 - 1, "1.2.3.256": None, "1.2.3": None, "1.2.3.4\n": None}),
+        (ip_number, {"0.0.1.002": 258, "255.255.255.255": 2**32 - 1}),
+        (ip_number, dict.fromkeys(["1.2.3.256", "1.2.3", "1.2.3.4\n"])),
         (lambda text: region_field(text, "province"), {"a|b|c|d": "c", "a|b|0": "0", "a|b||d": None, "a|b": None}),
     ],
 )
@@ -119,11 +129,13 @@ def test_ratios_are_rounded_once(spark):
 def test_percentages_take_halves_to_even(spark):
     pairs = [(part, 200) for part in range(30)] + [(25, 2), (5 * 10**11 + 1, 10**14), (3, 0), (3, None)]
     texts = frame(spark, "a bigint, b bigint", pairs).select(percent_text(F.col("a"), F.col("b")).alias("r"))
-    assert column(texts, "r") == [f"{round(Fraction(100 * part, whole)):,}%" if whole else "0%" for part, whole in pairs]
+    expected = [f"{round(Fraction(100 * part, whole)):,}%" if whole else "0%" for part, whole in pairs]
+    assert column(texts, "r") == expected
 
 
 def test_trailing_empty_fields_do_not_count(spark):
-    expected = {"a\tb\tc": True, "a\tb\tc\t\t": True, "\t\tc": True, "a\tb\t": False, "a\tb\tc\t\td": False, None: False}
+    complete, incomplete = ["a\tb\tc", "a\tb\tc\t\t", "\t\tc"], ["a\tb\t", "a\tb\tc\t\td", None]
+    expected = dict.fromkeys(complete, True) | dict.fromkeys(incomplete, False)
     fields_of = with_tab_fields(frame(spark, "line string", expected), "line", ["x", "y", "z"])
     assert dict(tuples(fields_of, "line is_complete")) == expected
 

@@ -24,7 +24,9 @@ def test_hot_keys_are_found_exactly(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salting_changes_no_row(spark, how):
-    left = keyed(spark, "a", {"hot_left": 400, "hot_right": 3, "both": 150, "lonely": 200, None: 200, "cold": 2, "x": 1})
+    left = keyed(
+        spark, "a", {"hot_left": 400, "hot_right": 3, "both": 150, "lonely": 200, None: 200, "cold": 2, "x": 1}
+    )
     right = keyed(spark, "b", {"hot_left": 2, "hot_right": 300, "both": 140, None: 200, "cold": 2, "unused": 100})
     assert bag(salted_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 

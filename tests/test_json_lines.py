@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chalkhouse.functions.json_lines import with_json_entries, with_json_fields
 from tests.helpers import column, frame, plan_of, tuples
 
-tricky_text = st.text('ab:,.{}[]"\\/015e-\n\t é😀 \x85\x00', max_size=8)
+tricky_text = st.text('ab:,.{}[]"\\/015e-\n\t é😀\u2028\x85\x00', max_size=8)
 numbers = st.from_regex(r"-?(0|[1-9][0-9]{0,22})(\.[0-9]{1,22})?([eE][+-]?[0-9]{1,3})?", fullmatch=True)
 nested = st.recursive(
     st.none() | st.floats(-9, 9) | tricky_text,
@@ -19,7 +19,8 @@ nested = st.recursive(
     max_leaves=3,
 )
 written_values = numbers | st.just("true") | st.builds(json.dumps, nested, ensure_ascii=st.booleans())
-objects = st.tuples(st.lists(st.tuples(st.sampled_from("abA"), written_values), max_size=4), st.sampled_from(["", " ", "\n\t"]))
+gaps = st.sampled_from(["", " ", "\n\t"])
+objects = st.tuples(st.lists(st.tuples(st.sampled_from("abA"), written_values), max_size=4), gaps)
 
 
 def read(spark, lines) -> list[tuple]:
@@ -33,12 +34,16 @@ def as_field(written: str) -> str | None:
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(objects, min_size=20, max_size=40))
 def test_values_arrive_as_written_and_the_last_key_counts(spark, cases):
-    lines = [f"{gap}{{{','.join(f'{json.dumps(key)}{gap}:{gap}{value}{gap}' for key, value in pairs)}}}{gap}" for pairs, gap in cases]
-    assert read(spark, lines) == [(True, *(as_field(dict(pairs).get(key, "null")) for key in "ab")) for pairs, _ in cases]
+    def written(pairs: list[tuple[str, str]], gap: str) -> str:
+        return gap + "{" + ",".join(f'"{key}"{gap}:{gap}{value}{gap}' for key, value in pairs) + "}" + gap
+
+    expected = [(True, *(as_field(dict(pairs).get(key, "null")) for key in "ab")) for pairs, _ in cases]
+    assert read(spark, [written(*case) for case in cases]) == expected
 
 
 def test_every_short_fraction_survives(spark):
-    numbers = spark.range(10**6).selectExpr("concat(id DIV 100, '.', regexp_replace(lpad(id % 100, 2, '0'), '(.)0', '$1')) AS x")
+    decimals = "regexp_replace(lpad(id % 100, 2, '0'), '(.)0', '$1')"
+    numbers = spark.range(10**6).selectExpr(f"concat(id DIV 100, '.', {decimals}) AS x")
     lines = numbers.withColumn("line", F.concat(F.lit('{"a":'), "x", F.lit("}")))
     assert with_json_fields(lines, "line", ["a"]).where("NOT a <=> x").count() == 0
 
@@ -47,8 +52,9 @@ def test_anything_but_exactly_one_object_is_refused(spark):
     lines = [
         *[None, "", " ", "null", "1", '"a"', "[]", '[{"a":1}]', "{", '{"a":1', '{"a":"x', '{"a":}', '{"a" 1}'],
         *['{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1},', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', 'x{"a":1}'],
-        *['{"a":1,}', "{'a':1}", "{a:1}", '{"a":01}', '{"a":01.50}', '{"a":1.}', '{"a":+1}', '{"a":NaN}', '{"z":1.5.5}'],
-        *['{"a":"\t"}', '{"z":"\t"}', '{"z":"\\x"}', '{"a":[1,]}', '{"a":[1}}', '{"a":[1]}x', '﻿{"a":1}', '{"a":1}\x0c'],
+        *['{"a":1,}', "{'a':1}", "{a:1}", '\ufeff{"a":1}', '{"a":1}\x0c'],
+        *['{"a":01}', '{"a":01.50}', '{"a":1.}', '{"a":+1}', '{"a":NaN}', '{"z":1.5.5}'],
+        *['{"a":"\t"}', '{"z":"\t"}', '{"z":"\\x"}', '{"a":[1,]}', '{"a":[1}}', '{"a":[1]}x'],
         *['{"a":1},{"~end":""}]}', '{"a":1},{"~end":""}]}}'],
     ]
     assert [text for text, (is_object, *_) in zip(lines, read(spark, lines)) if is_object] == []

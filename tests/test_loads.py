@@ -21,7 +21,8 @@ from tests.helpers import DAY, NEXT_DAY, TENANT, bag, column, data_files, entry,
 def test_personal_data_never_reaches_the_files_of_the_member_table(deliver, warehouse):
     secrets = {"fullname": "Madeup Person", "phone": "13800001111", "password": "made-up-secret"}
     load_feed(deliver(member_log=[line(uid=2**40, **secrets), line(uid="x", **secrets)]), warehouse, MEMBER)
-    assert tuples(warehouse.records(MEMBER), "uid fullname phone password") == [(2**40, "Mxx", "138*****1111", "******")]
+    masked = tuples(warehouse.records(MEMBER), "uid fullname phone password")
+    assert masked == [(2**40, "Mxx", "138*****1111", "******")]
     stored = str([pq.ParquetFile(file).read().to_pylist() for file in data_files(warehouse.path(clean_table(MEMBER)))])
     assert not any(secret in stored for secret in secrets.values())
 
@@ -30,14 +31,17 @@ def test_a_reject_keeps_its_line_and_gets_its_first_reason(deliver, warehouse):
     lines = [line(uid="x")[:-1], line(uid="x", dn=""), line(uid=1, dt="20190230"), line(uid="12.9", paymoney="junk")]
     load_feed(deliver(member_pay_log=lines), warehouse, MEMBER_PAY)
     assert sorted(tuples(warehouse.rejects(), "line_id feed reason line")) == [
-        (number, "member_pay", reason, lines[number]) for number, reason in enumerate(["not_json", "bad_int", "bad_dt_dn"])
+        (number, "member_pay", reason, lines[number])
+        for number, reason in enumerate(["not_json", "bad_int", "bad_dt_dn"])
     ]
     assert tuples(warehouse.records(MEMBER_PAY)) == [(3, 12, None, 0, 0, DAY, TENANT)]
 
 
 def test_a_rejected_row_of_columns_is_kept_as_json(deliver, warehouse):
-    load_feed(deliver(cart_entries=[entry(orderid="a", dn=None), entry(courseid="0101", sellmoney="1.00005")]), warehouse, CART)
-    assert tuples(warehouse.rejects(), "line_id reason line") == [(None, "bad_dt_dn", f'{{"orderid":"a","dt":"{DAY}"}}')]
+    carts = [entry(orderid="a", dn=None), entry(courseid="0101", sellmoney="1.00005")]
+    load_feed(deliver(cart_entries=carts), warehouse, CART)
+    as_json = f'{{"orderid":"a","dt":"{DAY}"}}'
+    assert tuples(warehouse.rejects(), "line_id reason line") == [(None, "bad_dt_dn", as_json)]
     assert tuples(warehouse.records(CART), "courseid sellmoney") == [(101, Decimal("1.0001"))]
 
 
@@ -68,7 +72,8 @@ def test_an_undated_feed_replaces_only_its_tenants(deliver, warehouse):
 
 def test_loading_one_day_leaves_the_others(deliver, warehouse):
     load_feed(deliver(member_pay_log=[line(uid=1), line(uid=2, dt=NEXT_DAY)]), warehouse, MEMBER_PAY)
-    load_feed(deliver(member_pay_log=[line(uid=3), line(uid=4, dt=NEXT_DAY), ""]), warehouse, MEMBER_PAY, Days.one(NEXT_DAY))
+    corrected = deliver(member_pay_log=[line(uid=3), line(uid=4, dt=NEXT_DAY), ""])
+    load_feed(corrected, warehouse, MEMBER_PAY, Days.one(NEXT_DAY))
     assert sorted(column(warehouse.records(MEMBER_PAY), "uid")) == [1, 4]
     assert warehouse.rejects().count() == 1
 

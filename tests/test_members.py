@@ -25,7 +25,12 @@ PAY_DAYS = ["20190718", "20190719", "20190720", DAY]
 @pytest.fixture
 def school(deliver):
     return deliver(
-        member_log=[line(uid=1, ad_id=5), line(uid=1, ad_id=6), line(uid=2), line(uid=3), line(uid=4), line(uid=1, dt=NEXT_DAY)],
+        member_log=[
+            line(uid=1, ad_id=5),
+            line(uid=1, ad_id=6),
+            *(line(uid=uid) for uid in (2, 3, 4)),
+            line(uid=1, dt=NEXT_DAY),
+        ],
         regtype_log=[line(uid=1, websiteid=7, regsource=4), line(uid=1, websiteid=8), line(uid=2, websiteid=99)],
         member_pay_log=[
             line(uid=1, vip_id=1, paymoney=10),

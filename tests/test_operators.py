@@ -20,7 +20,8 @@ from tests.helpers import bag, frame, plan_of, tuples
 
 
 def test_earliest_takes_all_columns_from_one_row(spark):
-    rows = frame(spark, "key int, line_id int, a string, b string", [(1, 2, "x", "y"), (1, 1, None, "z"), (None, 3, "n", None)])
+    lines = [(1, 2, "x", "y"), (1, 1, None, "z"), (None, 3, "n", None)]
+    rows = frame(spark, "key int, line_id int, a string, b string", lines)
     assert set(tuples(earliest(rows, ["key"], ["a", "b"]))) == {(1, None, "z"), (None, "n", None)}
 
 
@@ -63,7 +64,8 @@ def test_id_lists_are_sorted_as_text_and_whole(spark):
     chance = Random(3)
     ids = [chance.choice([1, -1]) * chance.randrange(10 ** chance.randrange(1, 19)) for _ in range(2000)] + [10] * 3000
     rows = frame(spark, "key string, id bigint", [(None, number) for number in ids] + [("one", 7)])
-    assert dict(tuples(sorted_id_list(rows, ["key"], "id", "ids"))) == {None: ",".join(sorted(map(str, ids))), "one": "7"}
+    lists = dict(tuples(sorted_id_list(rows, ["key"], "id", "ids")))
+    assert lists == {None: ",".join(sorted(map(str, ids))), "one": "7"}
 
 
 def test_span_coverage_within_and_across_blocks(spark):
@@ -129,7 +131,7 @@ def test_stationary_shares_solve_the_balance_equations(spark, weights):
     steps = np.where(out > 0, 0.85 * matrix / np.maximum(out, 1) + 0.15 / len(nodes), 1 / len(nodes))
     exact = np.linalg.matrix_power(steps, 1000)[0]
 
-    edges = frame(spark, "source bigint, target bigint, weight bigint", [(*edge, weight) for edge, weight in weights.items()])
+    edges = frame(spark, "source bigint, target bigint, weight bigint", [(*edge, weights[edge]) for edge in weights])
     found_nodes, weights_out, shares = zip(*sorted(tuples(stationary_shares(edges))))
     assert (list(found_nodes), list(weights_out)) == (nodes, list(out[:, 0]))
     assert shares == pytest.approx(exact, abs=1e-8)

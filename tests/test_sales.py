@@ -27,7 +27,9 @@ def shop(deliver):
             *(line(orderid="o1", paymoney=number) for number in range(200)),
             *(line(orderid=order) for order in ("bulk", "o2", "O3", "no cart", None)),
         ],
-        catalog_log=[("sale_course", line(courseid=course, coursename=name)) for course, name in zip([101, 101, 4, None], "abcd")],
+        catalog_log=[
+            ("sale_course", line(courseid=course, coursename=name)) for course, name in zip([101, 101, 4, None], "abcd")
+        ],
     )
 
 

@@ -19,7 +19,18 @@ from chalkhouse.streaming.catch_up import paced
 from chalkhouse.streaming.consumer import Consumer, drain, running
 from chalkhouse.streaming.replay import replay
 from chalkhouse.tables.database import session_database
-from tests.helpers import NOON, assert_matches_sql, bag, column, frame, page_view, tabbed, tuples, write_landing, write_raw
+from tests.helpers import (
+    NOON,
+    assert_matches_sql,
+    bag,
+    column,
+    frame,
+    page_view,
+    tabbed,
+    tuples,
+    write_landing,
+    write_raw,
+)
 from tests.odd_school import odd_tables
 
 TABLES = odd_tables(seed=2)
@@ -74,7 +85,8 @@ def run_with_a_crash(consumer: Consumer, job) -> None:
             drain([flow])
     arrive(consumer, messages[:5])
     drain(job(restarted(consumer)))
-    assert sorted(tuples(consumer.table(intake.LEDGER).read(), "msg_partition from_offset until_offset messages batches")) == [
+    ledger = consumer.table(intake.LEDGER).read()
+    assert sorted(tuples(ledger, "msg_partition from_offset until_offset messages batches")) == [
         (0, 0, 400, 134, 3),
         (1, 1, 398, 133, 3),
         (2, 2, 399, 133, 3),
@@ -107,7 +119,8 @@ def test_the_quiz_job_survives_a_crash(landing, new_consumer):
 
 def test_mastery_follows_the_given_bank_size(new_consumer):
     consumer = new_consumer(QUIZ_TOPIC)
-    arrive(consumer, [tabbed("01", 2, 3, question, verdict, when) for question, verdict, when in ("a1z", "a0y", "b1x", "c1z")])
+    answers = [("a", 1, "z"), ("a", 0, "y"), ("b", 1, "x"), ("c", 1, "z")]
+    arrive(consumer, [tabbed("01", 2, 3, *answer) for answer in answers])
     drain([quiz.progress_flow(consumer, questions_per_point=2)])
     [(*figures, updatetime)] = tuples(consumer.results(quiz.MASTERY).read())
     assert figures == [1, 2, 3, 4, 3, 3, 0.75, 1.125, "x"]
@@ -117,7 +130,8 @@ def test_mastery_follows_the_given_bank_size(new_consumer):
 def test_a_message_from_the_future_makes_no_other_one_late(new_consumer):
     consumer = new_consumer(REGISTER_TOPIC)
     on_time = tabbed(1, 1, "2019-07-21 12:00:00")
-    for offset, messages in ((0, [tabbed(1, 2, "2031-01-01 00:00:00")]), (1, [(on_time, 600), (on_time, 600.001), "1\t1\tx"])):
+    batches = [[tabbed(1, 2, "2031-01-01 00:00:00")], [(on_time, 600), (on_time, 600.001), "1\t1\tx"]]
+    for offset, messages in enumerate(batches):
         arrive(consumer, messages, offset)
         drain([registrations.own_time_windows_flow(restarted(consumer))])
     assert bag(consumer.table(registrations.APP_WINDOWS).read(), "app_name num") == {("APP", 1): 10, ("pc", 1): 10}
@@ -184,10 +198,14 @@ def test_a_stop_lets_the_running_batch_finish(new_consumer):
 
 def test_a_paced_backlog_comes_in_order_and_in_small_batches(landing, tmp_path):
     backlog, batches = landing.topic(QUIZ_TOPIC), []
+
+    def note_offsets(batch, _):
+        batches.append(sorted(column(batch, "msg_offset")))
+
     for _ in range(2):
         consumer = Consumer(paced(backlog, str(tmp_path / "back log"), per_partition=12), tmp_path / "job")
-        drain([consumer.flow("all", consumer.topic.stream(), "append", lambda rows, _: batches.append(column(rows, "msg_offset")))])
-    assert [sorted(offsets) for offsets in batches] == [list(range(first, min(first + 36, 400))) for first in range(0, 400, 36)]
+        drain([consumer.flow("all", consumer.topic.stream(), "append", note_offsets)])
+    assert batches == [list(range(first, min(first + 36, 400))) for first in range(0, 400, 36)]
 
 
 def test_a_replay_sends_every_line_under_a_new_offset(spark, tmp_path):
@@ -202,5 +220,6 @@ def test_kafka_options_and_columns(spark):
     topic = KafkaTopic(spark, "page_topic", "broker.example:9092", messages_per_batch=3000)
     assert topic.consumer_options.items() >= {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "3000"}.items()
     assert topic.producer_options.items() >= {"topic": "page_topic", "kafka.acks": "all"}.items()
-    records = frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", [("é".encode(), 3, 9, NOON)])
+    schema = "value binary, partition int, offset bigint, timestamp timestamp"
+    records = frame(spark, schema, [("é".encode(), 3, 9, NOON)])
     assert tuples(from_kafka(records), "msg_partition msg_offset arrived_at payload") == [(3, 9, NOON, "é")]

@@ -48,7 +48,8 @@ def test_a_range_of_days_leaves_no_stale_rows(spark, warehouse):
 
 
 def test_tenants_stay_text(spark, warehouse):
-    rows = frame(spark, PARTITIONED, [(1, "20190721", name) for name in ("007", "7", "1e3", "a/b=c", "%41", " ", "A", "a")])
+    tenants = ("007", "7", "1e3", "a/b=c", "%41", " ", "A", "a")
+    rows = frame(spark, PARTITIONED, [(1, "20190721", name) for name in tenants])
     warehouse.replace_partitions("wide/t", rows)
     assert bag(warehouse.read("wide/t")) == bag(rows)
 
@@ -79,10 +80,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 @pytest.mark.parametrize("keys", [["key"], []], ids=["upserts", "appends"])
 def test_small_parts_are_merged(spark, tmp_path, monkeypatch, keys):
     monkeypatch.setattr(versioned, "MAX_PARTS", 8)
-    table, written = VersionedTable(spark, str(tmp_path), KEYED, keys), [(f"k{number % 5}", number) for number in range(14)]
+    table = VersionedTable(spark, str(tmp_path), KEYED, keys)
+    written = [(f"k{number % 5}", number) for number in range(14)]
     for number, row in enumerate(written):
         (table.upsert if keys else table.append)(frame(spark, KEYED, [row]), number)
-    assert sorted(tuples(VersionedTable(spark, str(tmp_path), KEYED, keys).read())) == sorted(written[-5:] if keys else written)
+    reopened = VersionedTable(spark, str(tmp_path), KEYED, keys)
+    assert sorted(tuples(reopened.read())) == sorted(written[-5:] if keys else written)
     assert len(list(tmp_path.iterdir())) <= 8
 
 
