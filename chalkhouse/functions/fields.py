@@ -38,8 +38,11 @@ def _rounded(text: str, decimal_type: str) -> str:
 
 
 def as_int(text: str) -> str:
-    """A numeral cut toward zero, 0 if null or empty. Meant for rows that pass ``are_ints``."""
-    return f"IF({text} <> '', {_cut_toward_zero(text)}, 0L)"
+    """A numeral cut toward zero, 0 if null or empty. Meant for rows that pass ``are_ints``.
+
+    Spark can see that the result is never null, so it doesn't cast a join key twice to check that.
+    """
+    return f"coalesce(IF({text} <> '', {_cut_toward_zero(text)}, NULL), 0L)"
 
 
 def as_id(text: str) -> str:

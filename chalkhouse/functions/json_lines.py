@@ -42,7 +42,7 @@ def _fractions_quoted(line: str) -> str:
 
 def _nested_values_quoted(line: str) -> str:
     """SQL that turns ``{"a":[1, 2]}`` into ``{"a":"[1, 2]"}``; null if the line is malformed."""
-    tokens = rf"""regexp_extract_all({line}, r'{_STRING}|[^"\[\]{{}}]+|.', 0)"""
+    tokens = rf"""regexp_extract_all({line}, r'(?:{_STRING}|[^"\[\]{{}}]++)++|.', 0)"""
     opens, closes = "token IN ('{', '[')", "token IN ('}', ']')"
     rewritten = rf"""aggregate(
         {tokens},

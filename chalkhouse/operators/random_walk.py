@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkhouse.operators.unions import stacked
 from chalkhouse.tables.scratch import materialize, materialize_and_measure
 
 STEPS_PER_PASS = 6
 
+# A hub's edges are joined in parts of about this size, so that no task follows all of them.
+EDGES_PER_PART = 100_000
+
 
 def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its outgoing weight ``weight_out`` and its long-run ``share`` of the walk.
@@ -16,18 +20,18 @@ def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
     ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. With probability
     ``damping`` the walk follows an edge, chosen by weight; otherwise, and from nodes without edges,
     it restarts at any node. The power iteration runs as joins and aggregations and is written out
-    after every few steps. It ends when a step moves less than ``tolerance`` of the total share.
+    after each pass of a few steps. It ends when a pass moves less than ``tolerance`` of the total share.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
-    shares, state = _stored(
-        ends.groupBy("node").agg(F.sum("weight").alias("weight_out")).selectExpr("*", "1D AS share", "0D AS before")
-    )
+    shares, state = _stored(_nodes(edges).selectExpr("*", "1D AS share", "0D AS before"))
     moves = materialize(
-        edges.join(shares.select(F.col("node").alias("source"), "weight_out"), "source").select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
+        edges.join(shares, F.col("source") == F.col("node")).select(
+            "node",
+            F.pmod(F.xxhash64("target"), "parts").alias("part"),
+            "target",
+            (damping * F.col("weight") / F.col("weight_out")).alias("chance"),
         )
     )
     while state["nodes"] and state["moved"] > tolerance * state["total"]:
@@ -36,6 +40,12 @@ def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
     return shares.select("node", "weight_out", (F.col("share") / (state["total"] or 1.0)).alias("share"))
 
 
+def _nodes(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
+    parts = F.floor(F.count_if(F.col("weight") > 0) / EDGES_PER_PART) + 1
+    return ends.groupBy("node").agg(F.sum("weight").alias("weight_out"), parts.alias("parts"))
+
+
 def _stored(shares: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     return materialize_and_measure(
         shares,
@@ -47,15 +57,14 @@ def _stored(shares: DataFrame) -> tuple[DataFrame, dict[str, float]]:
 
 
 def _walk_on(shares: DataFrame, moves: DataFrame, restart: float) -> DataFrame:
-    """One pass of steps. Every step gives each node the same ``restart`` share, so none needs a total."""
-    restarts = shares.select("node", F.lit(restart).alias("share"))
-
-    def arrivals(current: DataFrame) -> DataFrame:
-        return moves.join(current, "node").selectExpr("target AS node", "chance * share AS share")
-
-    current = shares
-    for _ in range(STEPS_PER_PASS - 1):
-        current = arrivals(current).unionByName(restarts).groupBy("node").agg(F.sum("share").alias("share"))
-    kept = shares.select("node", F.lit(restart).alias("share"), "weight_out", F.col("share").alias("before"))
-    last = arrivals(current).unionByName(kept, allowMissingColumns=True)
-    return last.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_out", "share", "before")))
+    """One pass of steps. Every step gives each node the same ``restart`` share, so none needs a total.
+
+    A node's restart row also carries its other columns through the sum, where arrivals have nulls.
+    """
+    restarts = shares.withColumns({"before": F.col("share"), "share": F.lit(restart)})
+    sums = [F.sum(name).alias(name) for name in shares.columns if name != "node"]
+    for _ in range(STEPS_PER_PASS):
+        per_part = shares.selectExpr("node", "share", "explode(sequence(0L, parts - 1)) AS part")
+        arrivals = moves.join(per_part, ["node", "part"]).selectExpr("target AS node", "chance * share AS share")
+        shares = stacked(restarts, arrivals).groupBy("node").agg(*sums)
+    return shares

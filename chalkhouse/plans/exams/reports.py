@@ -20,6 +20,7 @@ from chalkhouse.session import cached, for_each
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.warehouse import Warehouse
 
+# The highest failing score, and how many distinct scores the two rankings list.
 PASS_MARK = 60
 RANKS = 3
 

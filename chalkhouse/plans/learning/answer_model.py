@@ -27,7 +27,7 @@ PRIOR_PRECISION = 1.0
 LARGEST_STEP = 2.0
 
 
-def answer_chances(source: RecordSource, first_scored_day: str, sweeps: int = 3) -> DataFrame:
+def answer_chances(source: RecordSource, first_scored_day: str, sweeps: int = 2) -> DataFrame:
     """``p_right`` for each learner and question met from ``first_scored_day`` on, learned from earlier days."""
     is_earlier = F.col("dt") < first_scored_day
     pairs, overall = materialize_and_measure(

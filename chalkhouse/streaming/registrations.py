@@ -14,6 +14,7 @@ from chalkhouse.sources.messages import registrations, well_formed
 from chalkhouse.streaming.consumer import Consumer, Flow, LiveTable
 from chalkhouse.streaming.intake import intake_flow
 
+# The sliding window, and how long after its own time a registration may arrive.
 WINDOW_LENGTH = "60 seconds"
 WINDOW_STEP = "6 seconds"
 TOLERATED_DELAY_SECONDS = 600

@@ -124,7 +124,8 @@ def test_chain_roots_of_long_chains_and_cycles(spark):
     ],
     ids=["dead_ends", "separate_cycles"],
 )
-def test_stationary_shares_solve_the_balance_equations(spark, weights):
+def test_stationary_shares_solve_the_balance_equations(spark, monkeypatch, weights):
+    monkeypatch.setattr("chalkhouse.operators.random_walk.EDGES_PER_PART", 1)
     nodes = sorted({node for edge in weights for node in edge})
     matrix = np.array([[weights.get((source, target), 0) for target in nodes] for source in nodes], float)
     out = matrix.sum(axis=1, keepdims=True)
