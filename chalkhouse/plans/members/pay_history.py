@@ -92,6 +92,21 @@ def rolled_back(history: DataFrame, day: str) -> DataFrame:
     )
 
 
+def level_moves(history: DataFrame) -> DataFrame:
+    """Per day and tenant: the members who paid again, and their money, by their old and their new level."""
+    in_order = Window.partitionBy("uid", "dn").orderBy("start_time")
+    periods = history.withColumns(
+        {"from_level": F.lag("vip_level").over(in_order), "period": F.row_number().over(in_order)}
+    )
+    day = F.replace("start_time", F.lit("-")).alias("dt")
+    return (
+        periods.where(F.col("period") > 1)
+        .groupBy("from_level", F.col("vip_level").alias("to_level"), day, "dn")
+        .agg(F.count("*").alias("members"), money_sum_or_zero("day_paymoney").alias("paymoney"))
+        .select("from_level", "to_level", "members", "paymoney", "dt", "dn")
+    )
+
+
 def stored_payment_days(source: RecordSource, days: Days = ALL_DAYS) -> tuple[DataFrame, list[str]]:
     """``payment_days``, computed once for several merges, and the days that occur in them in order."""
     days_paid, found = materialize_and_measure(payment_days(source, days), days=F.collect_set("dt"))

@@ -83,6 +83,11 @@ def member_pay_history_rollback(spark: SparkSession, folder: str, day: str = "20
     return pay_history.roll_back_history(history, day).drop("day_paymoney")
 
 
+def member_vip_level_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How many members renewed their VIP level or moved to another on each day, and what they paid."""
+    return pay_history.level_moves(pay_history.rebuilt(pay_history.payment_days(Landing(spark, folder))))
+
+
 def ad_member_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Which adverts pay off: the payments and exam activity of the members that each one brought in."""
     return advert_outcomes(Landing(spark, folder))

@@ -8,6 +8,7 @@ from chalkhouse.plans.loads.clean import load_feeds
 from chalkhouse.plans.runs import new_run
 from chalkhouse.plans.sales import detail, reports
 from chalkhouse.plans.sales.payment_model import payment_chances
+from chalkhouse.plans.sales.price_history import price_periods
 from chalkhouse.sources.feeds import SALE_FEEDS
 from chalkhouse.sources.landing import Landing
 
@@ -54,6 +55,11 @@ def course_sales_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return reports.conversion(Landing(spark, folder))
 
 
+def course_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each course's periods of one price with their carts, to see what a price change did to sales."""
+    return price_periods(Landing(spark, folder))
+
+
 def teacher_top_courses(spark: SparkSession, folder: str) -> DataFrame:
     """Each teacher's three best courses by the list value of their paid carts."""
     return reports.top_courses_by_teacher(Landing(spark, folder))

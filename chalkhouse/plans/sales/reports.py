@@ -15,7 +15,7 @@ from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE
 from chalkhouse.sources.records import RecordSource
 
 
-def _course_sales(source: RecordSource, days: Days) -> DataFrame:
+def course_sales(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     """Carts and their list value per course, day and tenant: all of them, and those paid on the day.
 
     Both sides are reduced per order before they meet, so repeats neither multiply nor crowd a task.
@@ -43,7 +43,7 @@ def conversion(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     """Per course and day: how many carts were filled and paid, their value, and the share paid."""
     names = earliest(source.records(SALE_COURSE, days), COURSE_KEYS, ["coursename"])
     return (
-        _course_sales(source, days)
+        course_sales(source, days)
         .join(names, COURSE_KEYS, "left")
         .withColumn("rate", share(F.col("paid_carts"), F.col("carts")))
         .select("courseid", "coursename", "carts", "paid_carts", "cart_money", "paid_money", "rate", *DAY_AND_TENANT)
@@ -54,7 +54,7 @@ def top_courses_by_teacher(source: RecordSource, days: Days = ALL_DAYS, ranks: i
     """Each teacher's courses with the greatest list value of paid carts. Ties all stay."""
     teachers = earliest(source.records(SALE_COURSE, days), COURSE_KEYS, ["teacherid"]).dropna(subset="teacherid")
     totals = (
-        _course_sales(source, days)
+        course_sales(source, days)
         .where(F.col("paid_carts") > 0)
         .join(teachers, COURSE_KEYS)
         .groupBy("dn", "teacherid", "courseid")

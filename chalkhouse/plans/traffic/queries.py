@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkhouse.plans.traffic.funnel import ordered_funnel
 from chalkhouse.plans.traffic.page_ranks import long_run_shares
 from chalkhouse.plans.traffic.regions import Regions, visits_by_address
 from chalkhouse.sources.landing import Landing
@@ -16,6 +17,15 @@ def ip_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return visits_by_address(well_formed(page_events(landing.topic(PAGE_TOPIC).read())), Regions(landing.ip_ranges()))
 
 
+def _views(spark: SparkSession, folder: str) -> DataFrame:
+    return well_formed(page_views(Landing(spark, folder).topic(PAGE_TOPIC).read()))
+
+
 def page_long_run_share(spark: SparkSession, folder: str) -> DataFrame:
     """The share of time that a visitor who follows the observed jumps would spend on each page."""
-    return long_run_shares(well_formed(page_views(Landing(spark, folder).topic(PAGE_TOPIC).read())))
+    return long_run_shares(_views(spark, folder))
+
+
+def page_funnel_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices went through the funnel's pages in order on each day, and the true conversion."""
+    return ordered_funnel(_views(spark, folder))

@@ -29,6 +29,12 @@ def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
+def arrival_day() -> Column:
+    """A message's UTC day of arrival as ``yyyyMMdd``, whatever the session's time zone."""
+    day_number = F.floor(F.unix_seconds("arrived_at") / 86400).cast("int")
+    return F.date_format(F.date_from_unix_date(day_number), "yyyyMMdd")
+
+
 def registrations(messages: DataFrame) -> DataFrame:
     """Add ``app_name``, and the registration's own time ``registered_at``, null if it is unreadable."""
     fields = with_tab_fields(messages, "payload", ["uid", "app_code", "own_time"]).withColumns(
