@@ -99,6 +99,8 @@ def load_order_tables(
     landing: Landing, warehouse: Warehouse, days: Days = ALL_DAYS, buckets: int = ORDER_BUCKETS
 ) -> None:
     """Load carts and payments into bucketed tables. A day's join runs in as many tasks as ``buckets``."""
+    if landing.is_increment:
+        raise ValueError("bucketed tables are loaded from whole days, not from increments")
 
     def load(feed: Feed) -> None:
         order_table(warehouse, feed, buckets).replace_partitions(landing.records(feed, days))

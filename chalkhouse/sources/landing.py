@@ -27,6 +27,7 @@ class Landing:
 
     The folder holds all lines of the days that occur in it, unless it ``is_increment``: then it holds
     only what came since the last delivery, which may include late lines of days already loaded.
+    An increment is known by its folder, so each needs a new one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, is_increment: bool = False) -> None:

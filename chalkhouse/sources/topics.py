@@ -19,6 +19,10 @@ class Topic(Protocol):
     spark: SparkSession
     name: str
 
+    @property
+    def address(self) -> str:
+        """What tells this topic from all others."""
+
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
@@ -38,6 +42,10 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
+    @property
+    def address(self) -> str:
+        return Location(self.spark, self.path).uri
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
 
@@ -78,6 +86,10 @@ class KafkaTopic:
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def address(self) -> str:
+        return f"kafka:{self.name}"
+
     @property
     def consumer_options(self) -> dict[str, str]:
         limit = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}

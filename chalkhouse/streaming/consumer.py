@@ -63,6 +63,12 @@ class Consumer:
         return self.table(table)
 
     def writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """A writer that keeps its progress in the job's folder, which serves one topic only."""
+        note = Location(self.spark, f"{self.folder}/_topic")
+        if not (address := note.read_text()):
+            note.write_text(self.topic.address)
+        elif address != self.topic.address:
+            raise ValueError(f"{self.folder} holds the progress of {address}, not of {self.topic.address}")
         return rows.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
 
     def flow(self, name: str, rows: DataFrame, mode: str, write: BatchWriter) -> Flow:

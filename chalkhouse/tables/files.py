@@ -56,6 +56,9 @@ class Location:
         return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
+        """A small file's content. It is empty if the file is missing, or if its writing was cut off."""
+        if not self.exists():
+            return ""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

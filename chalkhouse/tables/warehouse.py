@@ -49,7 +49,7 @@ class Warehouse:
         return f"{self.folder}/{table}"
 
     def has(self, table: str) -> bool:
-        return self._schema_file(table).exists()
+        return bool(self._schema_file(table).read_text())
 
     def tables(self) -> list[str]:
         """The tables that have been written."""
@@ -57,14 +57,15 @@ class Warehouse:
         return [table for folder in folders for table in (folder, f"{folder}/lot={_RECORDS}") if self.has(table)]
 
     def schema(self, table: str) -> StructType:
-        if not self.has(table):
+        text = self._schema_file(table).read_text()
+        if not text:
             raise FileNotFoundError(f"the table {table} has not been written to {self.folder}")
-        return StructType.fromJson(json.loads(self._schema_file(table).read_text()))
+        return StructType.fromJson(json.loads(text))
 
     def keep_schema(self, table: str, schema: StructType) -> None:
         schema_file, text = self._schema_file(table), schema.toNullable().json()
         with self._schema_lock:
-            if not schema_file.exists() or schema_file.read_text() != text:
+            if schema_file.read_text() != text:
                 schema_file.write_text(text)
 
     def stored_days(self, table: str, days: Days = ALL_DAYS) -> list[str]:

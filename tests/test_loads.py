@@ -14,6 +14,7 @@ from chalkhouse.plans.loads.clean import load_account, load_feed, load_feeds
 from chalkhouse.session import session_setting
 from chalkhouse.sources.feeds import AD, CART, MEMBER, MEMBER_FEEDS, MEMBER_PAY, POINT
 from chalkhouse.sources.landing import numbered_lines
+from chalkhouse.tables.files import Location
 from chalkhouse.tables.warehouse import clean_table
 from tests.helpers import DAY, NEXT_DAY, TENANT, bag, column, data_files, entry, line, plan_of, tuples
 
@@ -91,6 +92,12 @@ def test_increments_add_their_late_lines_once(spark, deliver, warehouse):
         load_feed(second, warehouse, MEMBER_PAY)
 
 
+def test_a_load_recovers_from_a_stop_while_its_schema_was_written(spark, deliver, warehouse):
+    Location(spark, f"{warehouse.path(clean_table(MEMBER_PAY))}/_schema.json").write_text("")
+    load_feed(deliver(member_pay_log=[line(uid=1)]), warehouse, MEMBER_PAY)
+    assert column(warehouse.records(MEMBER_PAY), "uid") == [1]
+
+
 def test_an_empty_feed_gives_an_empty_table(deliver, warehouse):
     load_feed(deliver(), warehouse, MEMBER)
     assert warehouse.records(MEMBER).columns == ["line_id", *MEMBER.columns]

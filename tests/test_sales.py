@@ -1,15 +1,16 @@
-"""The four ways to build the sale detail."""
+"""The four ways to build the sale detail, and the price history."""
 
 from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
 
-from chalkhouse import Days
+from chalkhouse import Days, Landing
 from chalkhouse.operators.joins import Lookup
 from chalkhouse.plans.sales import detail
+from chalkhouse.plans.sales.price_history import price_periods
 from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE
-from tests.helpers import DAY, NEXT_DAY, assert_matches_sql, bag, data_files, entry, line, plan_of
+from tests.helpers import DAY, NEXT_DAY, assert_matches_sql, bag, data_files, entry, line, plan_of, tuples
 
 
 @pytest.fixture
@@ -77,3 +78,23 @@ def test_oversized_orders_leave_their_bucket_but_not_the_result(shop, warehouse)
     assert set(detail.oversized_orders(carts, payments, detail.ORDER_BUCKETS)) == {"bulk", "o1", None}
     detail.write_bucketed_sale_detail(shop, warehouse)
     assert_matches_sql(warehouse.read(detail.SALE_DETAIL), shop.folder, "sale_detail")
+
+
+def test_an_increment_cannot_replace_bucketed_days(spark, shop, warehouse):
+    with pytest.raises(ValueError, match="increments"):
+        detail.load_order_tables(Landing(spark, shop.folder, is_increment=True), warehouse)
+
+
+def test_a_price_that_returns_starts_a_new_period(deliver):
+    prices = {"20190716": 10, "20190718": 10, "20190719": 8, "20190720": None, DAY: 10}
+    landing = deliver(
+        catalog_log=[("sale_course", line(courseid=1, money=price, dt=day)) for day, price in prices.items()],
+        cart_entries=[entry(courseid=1, orderid=day, dt=day) for day in ("20190716", "20190717", "20190718", DAY)],
+        course_pay_log=[line(orderid=DAY)],
+    )
+    assert sorted(tuples(price_periods(landing), "first_dt last_dt money listed_days carts paid_carts")) == [
+        ("20190716", "20190718", 10, 2, 2, 0),
+        ("20190719", "20190719", 8, 1, 0, 0),
+        ("20190720", "20190720", None, 1, 0, 0),
+        (DAY, DAY, 10, 1, 1, 1),
+    ]

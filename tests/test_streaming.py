@@ -223,3 +223,9 @@ def test_kafka_options_and_columns(spark):
     schema = "value binary, partition int, offset bigint, timestamp timestamp"
     records = frame(spark, schema, [("é".encode(), 3, 9, NOON)])
     assert tuples(from_kafka(records), "msg_partition msg_offset arrived_at payload") == [(3, 9, NOON, "é")]
+
+
+def test_a_job_folder_serves_one_topic(landing, tmp_path):
+    intake.audit_job([Consumer(landing.topic(QUIZ_TOPIC), tmp_path)])
+    with pytest.raises(ValueError, match="holds the progress of"):
+        intake.audit_job([Consumer(landing.topic(PAGE_TOPIC), tmp_path)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -108,6 +109,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert [entry.name for entry in shared.iterdir() if entry.is_file() or data_files(entry)] == ["someone_elses"]
 
 
+def test_a_cluster_never_gets_a_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="all executors"):
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(databases, "is_local", lambda _: False)
     with pytest.raises(RuntimeError, match="all executors"), session_database(spark):
