@@ -14,15 +14,15 @@ def _joined_in_order(order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "piece")))["piece"], ",")
 
 
-def sorted_id_list(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
-    """Per group all its ids, repeats included, sorted as text and joined by commas.
+def sorted_id_list(rows: DataFrame, keys: Sequence[str], id_column: str, name: str, copies: Column) -> DataFrame:
+    """Per group all its ids, each row's ``copies`` times, sorted as text and joined by commas.
 
     No task sorts a whole group. Repeats are counted before the first shuffle. The ids that share
     their leading characters are then sorted and joined on their own, and the last step only strings
     these finished pieces together, of which there are about a thousand at most. The list itself is
     one value, which Spark limits to 2 GB.
     """
-    counted = rows.groupBy(*keys, id_column).agg(F.count("*").alias("repeats"))
+    counted = rows.groupBy(*keys, id_column).agg(F.sum(copies).alias("repeats"))
     id_text = F.col(id_column).cast("string")
     repeated = counted.select(
         *keys,

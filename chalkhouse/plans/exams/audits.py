@@ -5,7 +5,6 @@ Both count the matches of each dimension and multiply the counts, without making
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 from math import prod
 
@@ -15,28 +14,21 @@ from pyspark.sql import functions as F
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.functions.numbers import or_zero
 from chalkhouse.operators.joins import Lookup, attach_all
-from chalkhouse.plans.exams.detail import CHAPTER, DIMENSIONS, Dimension
+from chalkhouse.plans.exams.detail import CHAPTER, DIMENSIONS, match_counts
 from chalkhouse.session import for_each, together
 from chalkhouse.sources.feeds import ANSWER
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.scratch import materialize
 
 
-def _match_counts(source: RecordSource, days: Days, dimension: Dimension, per: Sequence[str] = ()) -> Lookup:
-    """How many of the dimension's rows an answer meets, in a column named after the dimension."""
-    keys = [*dimension.answer_keys, *DAY_AND_TENANT]
-    return Lookup(dimension.build(source, days).groupBy(*keys, *per).agg(F.count("*").alias(dimension.name)), keys)
-
-
 def link_audit(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     """Per day and tenant: answers without a match in each dimension, dropped and multiplied answers."""
-    lookups = for_each(source.spark, partial(_match_counts, source, days), DIMENSIONS)
+    lookups = for_each(source.spark, partial(match_counts, source, days), DIMENSIONS)
     answers = attach_all(source.records(ANSWER, days), lookups)
-    names = [dimension.name for dimension in DIMENSIONS]
-    copies = or_zero(prod(map(F.col, names)))
+    copies = or_zero(prod(F.col(dimension.matches) for dimension in DIMENSIONS))
     return answers.groupBy(*DAY_AND_TENANT).agg(
         F.count("*").alias("answers"),
-        *(F.count_if(F.col(name).isNull()).alias(f"no_{name}") for name in names),
+        *(F.count_if(F.col(dimension.matches).isNull()).alias(f"no_{dimension.name}") for dimension in DIMENSIONS),
         F.count_if(copies == 0).alias("dropped"),
         F.count_if(copies > 1).alias("multiplied"),
         F.sum(copies).alias("detail_rows"),
@@ -48,16 +40,16 @@ def chapter_fanout(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     others = [dimension for dimension in DIMENSIONS if dimension is not CHAPTER]
     question_points, *lookups = together(
         source.spark,
-        partial(_match_counts, source, days, CHAPTER, ["pointid"]),
-        *(partial(_match_counts, source, days, dimension) for dimension in others),
+        partial(match_counts, source, days, CHAPTER, ["pointid"]),
+        *(partial(match_counts, source, days, dimension) for dimension in others),
     )
     answers = attach_all(source.records(ANSWER, days), lookups, "inner")
-    copies = prod(F.col(dimension.name) for dimension in others)
+    copies = prod(F.col(dimension.matches) for dimension in others)
     chapter = ["chapterid", *DAY_AND_TENANT]
     per_question = answers.groupBy("paperviewid", "questionid", *chapter).agg(
         F.sum(copies).alias("answers"), or_zero(F.sum(F.when(F.col("question_answer") == 0, copies))).alias("wrong")
     )
-    points = question_points.rows.groupBy(*chapter, "pointid").agg(F.sum("chapter").alias("chapter"))
+    points = question_points.rows.groupBy(*chapter, "pointid").agg(F.sum(CHAPTER.matches).alias("links"))
     per_question, chapter_points = together(
         source.spark, partial(materialize, per_question), partial(Lookup, points, chapter)
     )
@@ -68,10 +60,10 @@ def chapter_fanout(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     keys = ["paperviewid", "pointid", *DAY_AND_TENANT]
     figures = ["legacy_rows", "legacy_wrong", "detail_rows"]
     legacy = chapter_points.attach_to(per_chapter, "inner").selectExpr(
-        *keys, "answers * chapter AS legacy_rows", "wrong * chapter AS legacy_wrong", "0L AS detail_rows"
+        *keys, "answers * links AS legacy_rows", "wrong * links AS legacy_wrong", "0L AS detail_rows"
     )
     exact = question_points.attach_to(per_question, "inner").selectExpr(
-        *keys, "0L AS legacy_rows", "0L AS legacy_wrong", "answers * chapter AS detail_rows"
+        *keys, "0L AS legacy_rows", "0L AS legacy_wrong", f"answers * {CHAPTER.matches} AS detail_rows"
     )
     totals = legacy.unionByName(exact).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
     return totals.select("paperviewid", "pointid", *figures, *DAY_AND_TENANT)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.operators.joins import Lookup, attach_all
@@ -54,6 +56,15 @@ class Dimension:
         entries = (entry.partition("=") for entry in self.in_detail.split())
         return {name: column or name for name, _, column in entries}
 
+    @property
+    def matches(self) -> str:
+        """The name of the column that ``match_counts`` adds."""
+        return f"{self.name}_matches"
+
+    def selected(self, columns: Sequence[str]) -> list[str]:
+        """SQL for those of the detail's ``columns`` that come from this dimension."""
+        return [f"{column} AS {name}" for name, column in self.detail_columns.items() if name in columns]
+
     def build(self, source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
         rows = source.records(self.root, days)
         taken = set(self.root.columns)
@@ -173,15 +184,19 @@ def _lookups(
     def lookup(dimension: Dimension) -> Lookup:
         ids = ("chapterid",) if whole_chapter and dimension is CHAPTER else dimension.answer_keys
         keys = [*ids, *DAY_AND_TENANT]
-        wanted = [f"{column} AS {name}" for name, column in dimension.detail_columns.items() if name in columns]
+        wanted = dimension.selected(columns)
         packed = [f"struct({', '.join(wanted)}) AS of_{dimension.name}"] if wanted else []
         return Lookup(rows_of(dimension).selectExpr(*keys, *packed), keys)
 
     return for_each(spark, lookup, DIMENSIONS)
 
 
+def _own_columns(answers: DataFrame) -> DataFrame:
+    return answers.withColumnRenamed("question_answer", "user_question_answer").select(*ANSWER_COLUMNS, *DAY_AND_TENANT)
+
+
 def _joined(answers: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str]) -> DataFrame:
-    own = answers.withColumnRenamed("question_answer", "user_question_answer").select(*ANSWER_COLUMNS, *DAY_AND_TENANT)
+    own = _own_columns(answers)
     joined = attach_all(own, lookups, "inner")
     unpacked = (name if name in own.columns else f"{name}.*" for name in joined.columns)
     return joined.selectExpr(*unpacked).selectExpr(*columns)
@@ -199,6 +214,23 @@ def answer_detail(
     return _joined(source.records(feeds.ANSWER, days), lookups, columns)
 
 
+def match_counts(source: RecordSource, days: Days, dimension: Dimension, columns: Sequence[str] = ()) -> Lookup:
+    """How many of the dimension's rows an answer meets, for each value of the detail's ``columns``."""
+    keys = [*dimension.answer_keys, *DAY_AND_TENANT]
+    rows = dimension.build(source, days).selectExpr(*keys, *dimension.selected(columns))
+    return Lookup(rows.groupBy(rows.columns).agg(F.count("*").alias(dimension.matches)), keys)
+
+
+def counted_detail(source: RecordSource, days: Days, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of the answer detail, with an answer's equal rows counted as ``copies`` of one.
+
+    However often the catalog repeats a key, the joins then make no more rows.
+    """
+    lookups = for_each(source.spark, lambda dimension: match_counts(source, days, dimension, columns), DIMENSIONS)
+    joined = attach_all(_own_columns(source.records(feeds.ANSWER, days)), lookups, "inner")
+    return joined.select(*columns, prod(F.col(dimension.matches) for dimension in DIMENSIONS).alias("copies"))
+
+
 def write_dimensions(
     source: RecordSource, warehouse: Warehouse, days: Days = ALL_DAYS, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> None:

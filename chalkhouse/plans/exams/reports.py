@@ -1,4 +1,7 @@
-"""The seven exam reports, each computed from the answer detail."""
+"""The seven exam reports, each computed from the answer detail.
+
+That is either the stored table, or the counted form in which one row stands for several ``copies``.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from chalkhouse.operators.joins import Lookup
 from chalkhouse.operators.ranking import top_ranks
 from chalkhouse.operators.text_lists import sorted_id_list
 from chalkhouse.operators.unions import stacked
-from chalkhouse.plans.exams.detail import ANSWER_DETAIL, answer_detail
+from chalkhouse.plans.exams.detail import ANSWER_DETAIL, counted_detail
 from chalkhouse.session import cached, for_each
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.warehouse import Warehouse
@@ -32,18 +35,26 @@ RANKED_COLUMNS = (
 )
 
 
+def _copies(detail: DataFrame) -> Column:
+    return F.col("copies") if "copies" in detail.columns else F.lit(1)
+
+
+def _count_if(detail: DataFrame, condition: Column) -> Column:
+    return F.sum(F.when(condition, _copies(detail)).otherwise(0))
+
+
 def paper_figures(detail: DataFrame) -> DataFrame:
     """The sums, counts and extremes per paper from which three of the reports are derived."""
-    score = F.col("score")
+    score, copies = F.col("score"), _copies(detail)
     return detail.groupBy(*PAPER, *DAY_AND_TENANT).agg(
-        F.count("*").alias("answers"),
-        F.sum(F.col("spendtime").cast("decimal(19,0)")).alias("time_sum"),
-        F.count(score).alias("scores"),
-        F.sum(score).alias("score_sum"),
+        F.sum(copies).alias("answers"),
+        F.sum(F.col("spendtime").cast("decimal(19,0)") * copies).alias("time_sum"),
+        _count_if(detail, score.isNotNull()).alias("scores"),
+        F.sum(score * copies).alias("score_sum"),
         F.max(score).alias("highest"),
         F.min(score).alias("lowest"),
-        F.count_if(score.between(0, PASS_MARK)).alias("unpasscount"),
-        F.count_if(score > PASS_MARK).alias("passcount"),
+        _count_if(detail, score.between(0, PASS_MARK)).alias("unpasscount"),
+        _count_if(detail, score > PASS_MARK).alias("passcount"),
     )
 
 
@@ -83,7 +94,7 @@ def error_rates(detail: DataFrame, one_sided: bool = False) -> DataFrame:
     """Wrong and right answers and error rate per question. ``one_sided`` as in ``pass_rates``."""
     verdict = F.col("user_question_answer")
     counts = detail.groupBy("questionid", *DAY_AND_TENANT).agg(
-        F.count_if(verdict == 0).alias("errcount"), F.count_if(verdict == 1).alias("rightcount")
+        _count_if(detail, verdict == 0).alias("errcount"), _count_if(detail, verdict == 1).alias("rightcount")
     )
     rated = _with_rate(counts, "errcount", "rightcount", one_sided)
     return rated.select("questionid", "errcount", "rightcount", "rate", *DAY_AND_TENANT)
@@ -97,9 +108,8 @@ def _with_leading_scores(detail: DataFrame, order: Column) -> DataFrame:
     """Only the distinct scores are ranked, so a paper's many tied rows never meet in one task."""
     scores = _distinct_scores(detail)
     leading = Lookup(top_ranks(scores, ["paperviewid", "dt"], order, RANKS, "rk"), scores.columns)
-    return leading.attach_to(detail.select(*RANKED_COLUMNS, *DAY_AND_TENANT), "inner").select(
-        *RANKED_COLUMNS, "rk", *DAY_AND_TENANT
-    )
+    ranked = leading.attach_to(detail.select(*RANKED_COLUMNS, *DAY_AND_TENANT, _copies(detail).alias("n")), "inner")
+    return ranked.selectExpr(*RANKED_COLUMNS, "rk", *DAY_AND_TENANT, "explode(sequence(1, n)) AS copy").drop("copy")
 
 
 def highest_scores(detail: DataFrame) -> DataFrame:
@@ -115,7 +125,7 @@ def lowest_scores(detail: DataFrame) -> DataFrame:
 def band_users(detail: DataFrame) -> DataFrame:
     """The users in each score band of each paper, as a comma-separated list."""
     banded = detail.withColumn("score_segment", score_band(F.col("score")))
-    lists = sorted_id_list(banded, [*PAPER, "score_segment", *DAY_AND_TENANT], "userid", "userids")
+    lists = sorted_id_list(banded, [*PAPER, "score_segment", *DAY_AND_TENANT], "userid", "userids", _copies(detail))
     return lists.select(*PAPER, "score_segment", "userids", *DAY_AND_TENANT)
 
 
@@ -164,7 +174,7 @@ def write_exam_reports(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
 
 def write_exam_report(source: RecordSource, warehouse: Warehouse, report: Report, days: Days = ALL_DAYS) -> None:
     """Write one report for ``days`` straight from records, without storing the wide detail table."""
-    detail = answer_detail(source, days, (*report.reads, *DAY_AND_TENANT))
+    detail = counted_detail(source, days, (*report.reads, *DAY_AND_TENANT))
     warehouse.replace_days(report.table, report.compute(detail), days)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from chalkhouse import Days, Landing
@@ -65,6 +66,15 @@ def test_band_lists_keep_scores_outside_all_bands(spark):
     assert lists == {"0-20": "10,8,9", "20-40": "11", None: "12,13"}
 
 
+@pytest.mark.parametrize("report", reports.EXAM_REPORTS, ids=lambda report: report.compute.__name__)
+def test_counted_rows_give_the_same_report_as_repeated_ones(spark, report):
+    rows = detail(spark, {1: ["0", "60", "60.1", "99", "99", None], 2: ["101", "3"]})
+    counted = rows.withColumns({"copies": F.col("userid") % 3 + 1, "user_question_answer": F.col("userid") % 2})
+    counted = counted.withColumn("questionid", F.col("paperviewid"))
+    repeated = counted.selectExpr("* EXCEPT (copies)", "explode(sequence(1, copies))")
+    assert bag(report.compute(counted)) == bag(report.compute(repeated)) != {}
+
+
 def test_answers_meet_a_small_catalog_without_a_shuffle(spark, sample_tables):
     rows = answer_detail(Landing(spark, sample_tables / "sf0.001"))
     assert len(set(rows.columns)) == len(DETAIL_COLUMNS) == 119

@@ -64,7 +64,7 @@ def test_id_lists_are_sorted_as_text_and_whole(spark):
     chance = Random(3)
     ids = [chance.choice([1, -1]) * chance.randrange(10 ** chance.randrange(1, 19)) for _ in range(2000)] + [10] * 3000
     rows = frame(spark, "key string, id bigint", [(None, number) for number in ids] + [("one", 7)])
-    lists = dict(tuples(sorted_id_list(rows, ["key"], "id", "ids")))
+    lists = dict(tuples(sorted_id_list(rows, ["key"], "id", "ids", F.lit(1))))
     assert lists == {None: ",".join(sorted(map(str, ids))), "one": "7"}
 
 
