@@ -10,8 +10,10 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, OwnFolder] = {}
 _run_folders_lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -54,12 +57,20 @@ def clear_scratch() -> None:
             _run_folders.popitem()[1].remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once, into an intermediate table, and return that table."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, scratch_folder(spark, "rows"))
+    rows.write.options(**(write_options or {})).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
