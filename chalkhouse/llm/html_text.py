@@ -2,11 +2,12 @@
 
 Every node gets a density: its characters per tag, lowered by its share of link text and link tags.
 The container whose children's densities have the largest sum is the core of the article. The lowest
-density on the path from the body to it is a threshold, and other containers join the article only
-if they are reached through nodes of at least that density.
+density on the path from the body to it is a threshold, and containers built like the core join the
+article if they are reached through nodes of at least that density.
 
 A cookie notice or a reader's comment is as dense as an article. So elements that the markup itself
-declares to be such page furniture count as holding no text.
+declares to be such page furniture count as holding no text, and a container that holds the page's
+title goes before a larger one elsewhere.
 """
 
 from __future__ import annotations
@@ -40,11 +41,13 @@ FURNITURE_WORDS = frozenset(
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+CODE_TAGS = frozenset(("code", "pre"))
 ARTICLE_TAGS = frozenset(("article", "main"))
 CONTAINER_TAGS = ARTICLE_TAGS | frozenset("body center div form section td".split())
 
-# A further container needs this share of the largest density sum, which a stray line doesn't reach.
-MIN_SHARE_OF_CORE = 0.5
+# Any other container needs this share of the largest density sum, which a stray line doesn't reach.
+MIN_SHARE_OF_LARGEST = 0.2
+MIN_TITLES_PER_BODY = 5
 MAX_LINK_SHARE = 0.5
 
 
@@ -118,14 +121,14 @@ class _Page:
     def _wraps_article(self, node: Node) -> bool:
         """Layouts put whole pages into a form, or into an element with a name like ``has-sidebar``."""
         own = node.index
-        holds_most_text = 2 * self.chars[own] > self.chars[0]
+        is_weighty = node.tag == "article" or 2 * self.chars[own] > self.chars[0]
         is_whole_page = node.tag == "form" and self.chars[own] == self.chars[0]
-        return self.has_main[own] or is_whole_page or (self.has_title[own] and holds_most_text)
+        return self.has_main[own] or is_whole_page or (self.has_title[own] and is_weighty)
 
     def _drop_furniture(self) -> None:
-        in_article = self._lies_in(ARTICLE_TAGS)
+        in_article, in_code = self._lies_in(ARTICLE_TAGS), self._lies_in(CODE_TAGS)
         for node in self._walk(self.root):
-            if node.tag == TEXT or node.tag == "main":
+            if node.tag in (TEXT, "main") or in_code[node.index]:
                 continue
             words = _name_words(node)
             is_page_header = (node.tag == "header" or "header" in words) and not in_article[node.index]
@@ -138,9 +141,10 @@ class _Page:
         link_share = self.link_chars[0] / max(self.chars[0], 1)
         counts = zip(self.chars, self.tags, self.link_chars, self.link_tags)
         self.density = [composite_density(*own, link_share) for own in counts]
-        self.density_sum = [0.0] * len(self.nodes)
-        for node in self.nodes[1:]:
-            self.density_sum[node.parent.index] += self.density[node.index]
+        self.density_sum, self.densest_child = [0.0] * len(self.nodes), [(0.0, TEXT)] * len(self.nodes)
+        for node, density in zip(self.nodes[1:], self.density[1:]):
+            self.density_sum[node.parent.index] += density
+            self.densest_child[node.parent.index] = max(self.densest_child[node.parent.index], (density, node.tag))
 
     def _path(self, node: Node | None) -> Iterator[Node]:
         while node:
@@ -153,18 +157,37 @@ class _Page:
         own = node.index
         return is_group and self.link_tags[own] > 1 and self.link_chars[own] > MAX_LINK_SHARE * self.chars[own]
 
-    def article(self) -> Iterator[Node]:
-        """The nodes of the article, in page order."""
+    def _build(self, node: Node) -> tuple:
+        return node.tag, node.attributes.get("class"), self.densest_child[node.index][1]
+
+    def _core(self, title: Node | None) -> Node:
+        """The container with the largest density sum, unless that lies apart from a sizeable one with the title."""
         containers = [node for node in self._walk(self.root) if node.tag in CONTAINER_TAGS]
         core = max(reversed(containers), key=lambda node: self.density_sum[node.index])
-        path = list(self._path(core))
+        around_title = [node for node in self._path(title) if node.tag in CONTAINER_TAGS]
+        apart = [node for node in around_title if not node.index <= core.index < node.end]
+        if apart and core not in around_title:
+            inside = (node for node in containers if apart[-1].index <= node.index < apart[-1].end)
+            rival = max(inside, key=lambda node: self.density_sum[node.index])
+            is_sizeable = self.density_sum[rival.index] >= MIN_SHARE_OF_LARGEST * self.density_sum[core.index]
+            has_body = self.chars[rival.index] > MIN_TITLES_PER_BODY * self.chars[title.index]
+            if (is_sizeable and has_body) or any(node.tag == "article" for node in apart):
+                core = rival
         # Sections and wrappers split an article among containers. If the markup says where it ends, that holds.
-        declared = next((node for node in path if node.tag in ARTICLE_TAGS), None)
-        threshold = min(self.density[node.index] for node in path)
+        return next((node for node in self._path(core) if node.tag == "article"), core)
+
+    def article(self) -> Iterator[Node]:
+        """The nodes of the article, in page order."""
+        title = next((node for node in self._walk(self.root) if node.tag == "h1"), None)
+        core = self._core(title)
+        on_path = set(self._path(core))
+        threshold = min(self.density[node.index] for node in on_path)
         dense = self._walk(self.root, lambda node: self.density[node.index] >= threshold)
-        on_path, least_sum = set(path), MIN_SHARE_OF_CORE * self.density_sum[core.index]
-        others = (node for node in dense if node.tag in CONTAINER_TAGS and node not in on_path)
-        parts = [declared] if declared else [core, *(n for n in others if self.density_sum[n.index] >= least_sum)]
+        build, least_sum = self._build(core), MIN_SHARE_OF_LARGEST * self.density_sum[core.index]
+        alike = (node for node in dense if node.tag == core.tag and node not in on_path and self._build(node) == build)
+        parts = [core, *(node for node in alike if self.density_sum[node.index] >= least_sum)]
+        if title and next(node for node in self._path(title) if node.tag in CONTAINER_TAGS) in on_path:
+            parts.append(title)
 
         covered = 0
         for part in sorted(parts, key=lambda node: node.index):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -32,6 +33,9 @@ FRAME_TAGS = frozenset(("html", "head", "body"))
 
 TEXT = "#text"
 
+# Python refuses to read numbers of thousands of digits. Eight are already beyond all code points.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -88,7 +92,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, the root first. Nothing recurses, so any depth of nesting works."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     for node in reversed(builder.nodes):
         node.end = node.end or node.index + 1
