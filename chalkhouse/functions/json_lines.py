@@ -40,21 +40,31 @@ def _fractions_quoted(line: str) -> str:
     return f"""regexp_replace({line}, r'{up_to_next_fraction}', '$1"$2"')"""
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a ``value`` that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _nested_values_quoted(line: str) -> str:
-    """SQL that turns ``{"a":[1, 2]}`` into ``{"a":"[1, 2]"}``; null if the line is malformed."""
-    tokens = rf"""regexp_extract_all({line}, r'(?:{_STRING}|[^"\[\]{{}}]++)++|.', 0)"""
-    opens, closes = "token IN ('{', '[')", "token IN ('}', ']')"
-    rewritten = rf"""aggregate(
-        {tokens},
-        named_struct('depth', 0, 'text', ''),
-        (so_far, token) -> named_struct(
-            'depth', so_far.depth + int({opens}) - int({closes}),
-            'text', so_far.text || CASE
-                WHEN so_far.depth = 1 AND {opens} THEN '"' || token
-                WHEN so_far.depth = 2 AND {closes} THEN token || '"'
-                WHEN so_far.depth >= 2 THEN regexp_extract(to_json(array(token)), '(?s)..(.*)..', 1)
-                ELSE token END)
-    ).text"""
+    """SQL that turns ``{"a":[1, 2]}`` into ``{"a":"[1, 2]"}`` in linear time; null if the line is malformed.
+
+    Each token ends in one bracket. So if token i holds opening bracket j, both counted from 0, the depth
+    before it is j - (i - j), and likewise for closing ones. That finds the ends of the nested values
+    without a running sum. The stretches between those cuts are by turns outside and inside a value.
+    """
+    tokens = rf"""regexp_extract_all({line}, r'(?s)(?:{_STRING}|[^"\[\]{{}}]++)*+(?:[\[\]{{}}]|.*)', 0)"""
+    ending_in = "filter(sequence(0, size(tokens) - 1), i -> right(tokens[i], 1) IN ('{}', '{}'))".format
+    cuts = f"""sort_array(concat(
+        array(-1, size(tokens)),
+        filter({ending_in("{", "[")}, (i, j) -> 2 * j - i = 1),
+        filter({ending_in("}", "]")}, (i, j) -> i - 2 * j = 2)))"""
+    stretch = "array_join(transform(sequence(cuts[n - 1] + 1, cuts[n]), i -> get(tokens, i)), '')"
+    quoted = """CASE
+        WHEN n % 2 = 0 THEN regexp_extract(to_json(array(stretch)), '(?s)..(.*).', 1)
+        WHEN n = size(cuts) - 1 THEN stretch
+        ELSE left(stretch, length(stretch) - 1) || '"' || right(stretch, 1) END"""
+    stretches = f"transform(sequence(1, size(cuts) - 1), n -> {_let('stretch', stretch, quoted)})"
+    rewritten = _let("tokens", tokens, _let("cuts", cuts, f"array_join({stretches}, '')"))
     is_well_formed = f"from_json({line}, '`{_BROKEN}` string', {_STRICT}).`{_BROKEN}` IS NULL"
     return f"IF({is_well_formed}, {rewritten}, NULL)"
 

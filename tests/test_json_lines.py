@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -67,6 +68,14 @@ def test_long_lines_are_read_whole(spark):
     assert read(spark, lines) == [(True, prose, "0.10"), (True, listing, None)]
 
 
+def test_a_huge_nested_value_does_not_stall_a_load(spark):
+    # Copying the text so far at each bracket would move about a terabyte for this line.
+    listing = json.dumps([{"n": [number]} for number in range(150_000)])
+    start = time.monotonic()
+    assert read(spark, [f'{{"other":{listing},"a":[[]],"b":1}}']) == [(True, "[[]]", "1")]
+    assert time.monotonic() - start < 60
+
+
 def test_a_line_is_parsed_once_however_it_is_filtered(spark):
     lines = spark.range(3).selectExpr("string(id) AS line")
     assert plan_of(with_json_fields(lines, "line", ["a", "b"]).where("is_object AND a > b")).count("from_json(") <= 2
