@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkhouse.tables.scratch import materialize, materialize_and_measure
+from chalkhouse.tables.scratch import materialize, materialize_and_measure, release
 
 
 def chain_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -32,11 +32,14 @@ def chain_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         F.when(F.col("has_parent").isNull(), F.col("node")).alias("root"),
         F.lit(False).alias("has_cycle"),
     )
+    stored = links
     while True:
-        walks, figures = materialize_and_measure(walks, open=F.count_if(F.col("root").isNull()))
+        earlier = stored
+        stored, figures = materialize_and_measure(walks, open=F.count_if(F.col("root").isNull()))
+        release(earlier)
         if not figures["open"]:
-            return walks.select(*scope, "node", "root", "has_cycle")
-        walks = walks.where(F.col("root").isNotNull()).unionByName(_doubled(walks, scope))
+            return stored.select(*scope, "node", "root", "has_cycle")
+        walks = stored.where(F.col("root").isNotNull()).unionByName(_doubled(stored, scope))
 
 
 def _doubled(walks: DataFrame, scope: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.operators.unions import stacked
-from chalkhouse.tables.scratch import materialize, materialize_and_measure
+from chalkhouse.tables.scratch import materialize, materialize_and_measure, release
 
 STEPS_PER_PASS = 6
 
@@ -36,7 +36,10 @@ def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
     )
     while state["nodes"] and state["moved"] > tolerance * state["total"]:
         restart = ((1 - damping) * state["total"] + damping * state["stranded"]) / state["nodes"]
+        earlier = shares
         shares, state = _stored(_walk_on(shares, moves, restart))
+        release(earlier)
+    release(edges, moves)
     return shares.select("node", "weight_out", (F.col("share") / (state["total"] or 1.0)).alias("share"))
 
 

@@ -10,7 +10,8 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -73,6 +74,21 @@ def release(*tables: DataFrame) -> None:
         _table_folders.pop(table).remove()
 
 
+@contextmanager
+def passing_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables are released at the end of the ``with`` block."""
+    tables = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    try:
+        yield store
+    finally:
+        release(*tables)
+
+
 def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, and take the named aggregates of all rows in the same pass."""
     observation = Observation()
