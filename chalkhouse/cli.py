@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +23,22 @@ from chalkhouse.plans.sales import queries as sale_queries
 from chalkhouse.plans.traffic import queries as traffic_queries
 from chalkhouse.plans.traffic.regions import Regions
 from chalkhouse.session import build_session
+from chalkhouse.sources.deliveries import Kind
 from chalkhouse.sources.landing import IP_RANGES_SCHEMA, Landing, TextLanding
 from chalkhouse.sources.topics import TOPIC_PARTITIONS, FolderTopic, KafkaTopic, Topic
-from chalkhouse.streaming import pages, quiz, registrations
+from chalkhouse.streaming import pages, quiz, registrations, videos
 from chalkhouse.streaming import queries as stream_queries
-from chalkhouse.streaming.catch_up import MESSAGES_PER_SECOND, catch_up, paced
-from chalkhouse.streaming.consumer import BATCH_SECONDS, Consumer, Flow, ask_to_stop, drain, run_until_stopped
+from chalkhouse.streaming.consumer import Consumer, Flow
+from chalkhouse.streaming.handover import EarlierState, handover_job
 from chalkhouse.streaming.replay import replay
+from chalkhouse.streaming.running import (
+    BATCH_SECONDS,
+    MESSAGES_PER_SECOND,
+    ask_to_stop,
+    catch_up,
+    drain,
+    run_until_stopped,
+)
 from chalkhouse.tables.database import configured_database
 from chalkhouse.tables.scratch import clear_scratch
 from chalkhouse.tables.warehouse import Warehouse
@@ -54,19 +64,22 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
-    return (TextLanding if args.text else Landing)(spark, args.landing, args.increment)
+    return (TextLanding if args.text else Landing)(spark, args.landing, args.kind)
 
 
-def _topic(spark: SparkSession, args: Namespace, messages_per_batch: int | None = None) -> Topic:
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.kafka:
-        return KafkaTopic(spark, args.topic, args.kafka, messages_per_batch)
+        return KafkaTopic(spark, args.topic, args.kafka, args.partitions)
     return FolderTopic(spark, args.topic, args.topic)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run all stages of the warehouse, or resume the run that was stopped."""
-    ran = run_warehouse(_landing(spark, args), Warehouse(spark, args.warehouse), args.days)
-    print("\n".join(ran))
+    """Run all stages of the warehouse, or resume the run that was stopped, and publish the tables."""
+    landing, warehouse = _landing(spark, args), Warehouse(spark, args.warehouse)
+    print("\n".join(run_warehouse(landing, warehouse, args.days, args.prefix)))
+    set_aside = warehouse.rejects().where(f"delivery = '{landing.source}'").groupBy("feed", "reason").count()
+    for feed, reason, lines in sorted(set_aside.collect()):
+        print(f"set aside: {lines} of {feed} as {reason}")
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -107,24 +120,25 @@ def _flows(consumer: Consumer, args: Namespace) -> list[Flow]:
         return registrations.register_job(consumer)
     if args.job == "quiz":
         return quiz.quiz_job(consumer, args.questions_per_point)
+    if args.job == "video":
+        return videos.video_job(consumer)
     if args.job == "page-archive":
         return [pages.archive_flow(consumer), pages.visitors_flow(consumer)]
     if not args.ip_ranges:
         raise SystemExit("the page job needs --ip-ranges")
-    return pages.page_job(consumer, Regions(consumer.spark.read.schema(IP_RANGES_SCHEMA).parquet(args.ip_ranges)))
+    regions = Regions(consumer.spark.read.schema(IP_RANGES_SCHEMA).parquet(args.ip_ranges))
+    return handover_job(consumer, regions, args.earlier and EarlierState.read(consumer.spark, args.earlier))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, from where it last stopped or else from the earliest message."""
-    per_partition = args.rate * BATCH_SECONDS if args.rate else None
-    topic = _topic(spark, args, per_partition and per_partition * args.partitions)
-    is_backlog = per_partition and not args.kafka
-    if is_backlog:
-        topic = paced(topic, f"{args.folder}/_backlog", per_partition)
+    topic = _topic(spark, args)
+    if args.rate:
+        topic = topic.limited(args.rate * BATCH_SECONDS)
     consumer = Consumer(topic, args.folder, configured_database(spark))
     flows = _flows(consumer, args)
-    if args.until_caught_up or is_backlog:
-        (catch_up if per_partition else drain)(flows)
+    if args.until_caught_up:
+        (catch_up if args.rate else drain)(flows)
     else:
         run_until_stopped(consumer, flows)
 
@@ -149,14 +163,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, landing, days, topic = (ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, landing, days, topic, catalog = (ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="the folder of the warehouse")
     landing.add_argument("--landing", required=True, help="the folder of the raw feeds")
     landing.add_argument("--text", action="store_true", help="the feeds are text files named <feed>.log")
-    landing.add_argument("--increment", action="store_true", help="the feeds add to the days already loaded")
+    landing.set_defaults(kind=Kind.NEW_DAYS)
+    add_kind = partial(landing.add_mutually_exclusive_group().add_argument, dest="kind", action="store_const")
+    add_kind("--increment", const=Kind.INCREMENT, help="add to the days that other deliveries have filled")
+    add_kind("--correction", const=Kind.CORRECTION, help="replace the days that other deliveries have filled")
+    catalog.add_argument("--prefix", default="", help="put before the names of the catalog's databases")
     days.add_argument("--days", type=Days.parse, default=ALL_DAYS, help="yyyyMMdd or FIRST-LAST; default: all")
     topic.add_argument("--topic", required=True, help="the topic's folder, or its name in Kafka")
     topic.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
+    topic.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="of the Kafka topic")
 
     parser = ArgumentParser(prog="chalkhouse", description="The warehouse and live metrics of an online school.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -166,18 +185,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("run", _run, landing, warehouse, days)
+    command("run", _run, landing, warehouse, days, catalog)
     command("stage", _stage, landing, warehouse, days).add_argument("name", choices=STAGES)
     command("sale-detail", _sale_detail, warehouse, days).add_argument("join", choices=sales.COURSE_JOINS)
     bucketed = command("bucketed-sales", _bucketed_sales, landing, warehouse, days)
     bucketed.add_argument("--buckets", type=int, default=sales.ORDER_BUCKETS)
     command("rebuild-history", _rebuild_history, warehouse)
     command("roll-back-history", _roll_back_history, warehouse).add_argument("day", help="yyyyMMdd")
-    command("catalog", _catalog, warehouse).add_argument("--prefix", default="", help="put before database names")
+    command("catalog", _catalog, warehouse, catalog)
     command("replay", _replay, topic).add_argument("log", help="a text file or folder")
 
     stream = command("stream", _stream, topic)
-    stream.add_argument("job", choices=["register", "page", "page-archive", "quiz"])
+    stream.add_argument("job", choices=["register", "page", "page-archive", "quiz", "video"])
     stream.add_argument("--folder", required=True, help="where the job keeps its progress and its tables")
     stream.add_argument("--until-caught-up", action="store_true", help="stop at the end of the topic")
     stream.add_argument(
@@ -185,9 +204,9 @@ def _parser() -> ArgumentParser:
         type=int,
         nargs="?",
         const=MESSAGES_PER_SECOND,
-        help="most messages per partition and second; of a folder topic, only the present backlog is then read",
+        help="most messages per partition and second; a folder topic is limited in whole files",
     )
-    stream.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="of the Kafka topic, for --rate")
+    stream.add_argument("--earlier", help="the folder of an earlier system's totals and positions, for the page job")
     stream.add_argument("--ip-ranges", help="the Parquet table of address ranges")
     stream.add_argument("--questions-per-point", type=int, default=quiz.QUESTIONS_PER_POINT)
     command("stop", _stop).add_argument("--folder", required=True, help="the folder of the streaming job")

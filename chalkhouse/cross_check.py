@@ -11,7 +11,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-from chalkhouse.sources.feeds import ALL_FEEDS, CATALOG_LOG, LINE_FEEDS, Feed
+from chalkhouse.sources.feeds import ALL_FEEDS, CART, CATALOG_LOG, COURSE_PAY, LINE_FEEDS, WAREHOUSE_FEEDS, Feed
 from chalkhouse.sources.messages import PAGE_FIELDS
 
 # DuckDB's own JSON reader forgives trailing commas and rewrites numbers, so objects are matched as text.
@@ -56,20 +56,22 @@ def _json_fields(names: list[str]) -> str:
     return ", ".join(f"""texts[list_position(keys, '{name}')] AS "{name}\"""" for name in names)
 
 
-def _feed_views(feed: Feed) -> dict[str, str]:
+def _feed_views(feed: Feed, delivered: bool = False) -> dict[str, str]:
+    """The views of a feed's own raw table, or of its lines in the ``delivered`` files."""
     texts, line_id, faults = feed.raw_table, "", []
-    if feed in LINE_FEEDS:
-        own_lines = f"{CATALOG_LOG} WHERE feed = '{feed.name}'" if texts == CATALOG_LOG else texts
-        lines = _json_lines(own_lines, "line")
-        texts = f"(SELECT line_id, line, is_object, {_json_fields(feed.fields)} FROM ({lines}))"
-        line_id, faults = "line_id, ", ["WHEN NOT is_object THEN 'not_json'"]
+    view = f"delivered_{feed.name}" if delivered else feed.name
+    if delivered or feed in LINE_FEEDS:
+        table, line_id = ("first_delivery_lines", "delivery_id, ") if delivered else (texts, "line_id, ")
+        own_lines = f"{table} WHERE feed = '{feed.name}'" if delivered or table == CATALOG_LOG else table
+        texts = f"(SELECT {line_id}line, is_object, {_json_fields(feed.fields)} FROM ({_json_lines(own_lines, 'line')}))"
+        faults = ["WHEN NOT is_object THEN 'not_json'"]
     faults += [f"WHEN ({_typed(feed, name)}) IS NULL THEN 'bad_int'" for name in feed.int_fields]
     conditions = {"dt": _IS_DAY, "dn": "dn <> ''"}
     faults += [f"WHEN ({conditions[name]}) IS NOT TRUE THEN 'bad_dt_dn'" for name in feed.partitions]
     columns = ", ".join(f'{_typed(feed, name)} AS "{name}"' for name in feed.fields)
     return {
-        f"{feed.name}_checked": f"SELECT '{feed.name}' AS feed, *, CASE {' '.join(faults)} END AS reason FROM {texts}",
-        f"{feed.name}_records": f"SELECT {line_id}{columns} FROM {feed.name}_checked WHERE reason IS NULL",
+        f"{view}_checked": f"SELECT '{feed.name}' AS feed, *, CASE {' '.join(faults)} END AS reason FROM {texts}",
+        f"{view}_records": f"SELECT {line_id}{columns} FROM {view}_checked WHERE reason IS NULL",
     }
 
 
@@ -78,6 +80,10 @@ def _statements() -> dict[str, str]:
     statements = {file.stem: file.read_text().strip() for file in Path(__file__).parent.rglob("*.sql")}
     for feed in ALL_FEEDS:
         statements |= _feed_views(feed)
+    statements |= _feed_views(CART, delivered=True) | _feed_views(COURSE_PAY, delivered=True)
+    statements["record_places"] = " UNION ALL BY NAME ".join(
+        f"SELECT '{feed.name}' AS feed, {', '.join(feed.partitions)} FROM {feed.name}_records" for feed in WAREHOUSE_FEEDS
+    )
     page_lines = _json_lines("page_topic", "payload")
     return statements | {
         "page_texts": f"SELECT *, {_json_fields(list(PAGE_FIELDS))} FROM ({page_lines})",

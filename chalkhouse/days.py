@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,10 @@ class Days:
         first, dash, last = text.partition("-")
         return cls(first or None, last or None) if dash else cls.one(text)
 
-    @property
-    def only_day(self) -> str | None:
-        """The day, if the range is a single day."""
-        return self.first if self.first == self.last else None
+    def cut_before(self, starts: Sequence[str]) -> list[Days]:
+        """The range in consecutive parts, of which all but the first begin on one of the ascending ``starts``."""
+        eves = [(parse_day(day) - timedelta(days=1)).isoformat().replace("-", "") for day in starts]
+        return [Days(first, last) for first, last in zip([self.first, *starts], [*eves, self.last])]
 
     def __contains__(self, day: str) -> bool:
         return (self.first or day) <= day <= (self.last or day)

@@ -23,14 +23,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], slices: int | None = None) ->
 
     There are always fewer such keys than slices, so the result can be broadcast whatever the size
     of the input. Counting every key would shuffle as many rows as there are keys. Instead the keys
-    are hashed into a fixed number of slots, and only those in overfull slots are counted one by one.
+    are hashed into a fixed number of slots, which are counted at once. Only if some are overfull does
+    the result read the input again, to count their keys one by one.
     """
     slices = slices or max(MIN_SLICES, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     slotted = rows.select(
         F.struct(*keys).alias("hot_key"), F.pmod(F.xxhash64(*keys), F.lit(slices * SLOTS_PER_SLICE)).alias("slot")
     )
-    rows_per_slice = F.greatest(F.col("all_rows") / slices, F.lit(MIN_ROWS_PER_SLICE))
-    filled = F.ceil(F.col("key_rows") / rows_per_slice).cast("int")
-    overfull = key_counts(slotted, ["slot"]).where(filled > 1).select("slot", "all_rows")
-    suspects = slotted.join(F.broadcast(overfull), "slot").groupBy("hot_key", "all_rows")
-    return suspects.agg(F.count("*").alias("key_rows")).where(filled > 1).select("hot_key", filled.alias("slices"))
+    slots, sizes = slotted.groupBy("slot").count().toArrow().to_pydict().values()
+    rows_per_slice = max(sum(sizes) / slices, MIN_ROWS_PER_SLICE)
+    overfull = ", ".join(str(slot) for slot, size in zip(slots, sizes) if size > rows_per_slice)
+    suspects = slotted.where(f"slot IN ({overfull})" if overfull else "false").groupBy("hot_key")
+    return suspects.agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("slices")).where(F.col("slices") > 1)

@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from chalkhouse.days import Days
 from chalkhouse.operators.hot_keys import hot_keys
 from chalkhouse.operators.unions import stacked
+from chalkhouse.session import together
 from chalkhouse.tables.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.chalkhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 STREAM_SALTS = 16
+SALT_COLUMNS = 3
+
+_UNSIZED_TYPES = StringType | BinaryType | ArrayType | MapType | StructType
 
 
 def _salt(rows: DataFrame, salts: Column) -> Column:
     """A number below ``salts`` that a retried task finds again.
 
-    The row's content spreads different rows, and its input partition spreads identical copies.
-    Neither depends on chance or on the order of rows.
+    The input partition spreads a key's rows, and a few narrow columns spread those of one partition.
+    Neither depends on chance or on the order of rows, and the wide columns can still be pruned.
     """
-    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    narrow = [field.name for field in rows.schema if not isinstance(field.dataType, _UNSIZED_TYPES)]
+    return F.pmod(F.hash(*narrow[:SALT_COLUMNS], F.spark_partition_id()), salts)
 
 
 def _spread(rows: DataFrame, keys: Sequence[str], salts: DataFrame, side: str, other_side: str) -> DataFrame:
@@ -52,9 +60,11 @@ def salted_join(
     keys = list(keys)
     right = right.dropna(subset=keys)
     plain = left.join(right.hint("merge"), keys, how)
+    on_left, on_right = together(
+        left.sparkSession, partial(hot_keys, left if count_on is None else count_on, keys), partial(hot_keys, right, keys)
+    )
     hot_on_either_side = stacked(
-        hot_keys(left if count_on is None else count_on, keys).withColumnRenamed("slices", "left_salts"),
-        hot_keys(right, keys).withColumnRenamed("slices", "right_salts"),
+        on_left.withColumnRenamed("slices", "left_salts"), on_right.withColumnRenamed("slices", "right_salts")
     ).groupBy("hot_key")
     salts, found = materialize_and_measure(
         hot_on_either_side.agg(F.max("left_salts").alias("left_salts"), F.max("right_salts").alias("right_salts")),
@@ -90,14 +100,28 @@ class Lookup:
     """The smaller side of a join, computed once and measured.
 
     Within the broadcast limit it is sent to every executor, and the other side isn't shuffled at
-    all. Beyond the limit the join is salted instead.
+    all. Beyond the limit the join is salted instead. Further ``figures`` are measured in the same pass.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **figures: Column) -> None:
         self.keys = list(keys)
-        self.rows, measured = materialize_and_measure(rows, size=F.sum(_row_bytes(rows)))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        self.fits_broadcast = (measured["size"] or 0) <= limit
+        self.rows, self.figures = materialize_and_measure(rows, size=F.sum(_row_bytes(rows)), **figures)
+        self.limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        self.fits_broadcast = (self.figures["size"] or 0) <= self.limit
+
+    @cached_property
+    def day_sizes(self) -> dict[str, int]:
+        """The size of each day of daily snapshots."""
+        return dict(self.rows.groupBy("dt").agg(F.sum(_row_bytes(self.rows))).collect())
+
+    def of_days(self, days: Days) -> Lookup:
+        """The snapshots of some days, which may fit a broadcast where all don't."""
+        part = copy.copy(self)
+        part.rows = days.restrict(self.rows)
+        if not self.fits_broadcast:
+            part.day_sizes = {day: size for day, size in self.day_sizes.items() if day in days}
+            part.fits_broadcast = sum(part.day_sizes.values()) <= self.limit
+        return part
 
     def attach_to(self, facts: DataFrame, how: str = "left", count_on: DataFrame | None = None) -> DataFrame:
         """The inner or left join of ``facts``, a table or a stream, with these rows."""
@@ -111,6 +135,20 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
 
+def broadcast_ranges(lookups: Sequence[Lookup], days: Days) -> list[Days]:
+    """Cut ``days`` into ranges whose daily snapshots fit a broadcast. A day that doesn't shares its range with none."""
+    too_large = [lookup for lookup in lookups if not lookup.fits_broadcast]
+    starts, sums = [], [0] * len(too_large)
+    for day in sorted({day for lookup in too_large for day in lookup.day_sizes}):
+        sizes = [lookup.day_sizes.get(day, 0) for lookup in too_large]
+        grown = [before + size for before, size in zip(sums, sizes)]
+        if any(sums) and any(size > lookup.limit for size, lookup in zip(grown, too_large)):
+            starts.append(day)
+            grown = sizes
+        sums = grown
+    return days.cut_before(starts)
+
+
 def attach_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
     """Join ``facts`` with several lookups, all of whose keys are columns of ``facts``.
 

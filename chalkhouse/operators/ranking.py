@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 POSITION_BLOCK_BITS = 12
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "line_id") -> DataFrame:
+def earliest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "arrival") -> DataFrame:
     """One row per key, with ``columns`` of the row that comes first by ``order``."""
     first = F.min_by(F.struct(*columns), order).alias("first")
     return rows.groupBy(*keys).agg(first).select(*keys, "first.*")

@@ -1,30 +1,61 @@
-"""Opening the warehouse to SQL users, as the databases ``clean``, ``wide`` and ``reports``."""
+"""Opening the warehouse to SQL users."""
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkhouse.days import DAY_AND_TENANT
+from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.members.pay_history import PAY_HISTORY, history_table
 from chalkhouse.session import for_each
 from chalkhouse.tables.catalog import enter_in_catalog
-from chalkhouse.tables.warehouse import LAYERS, Warehouse
+from chalkhouse.tables.tenants import with_true_names
+from chalkhouse.tables.warehouse import Warehouse, partitions_of
+
+# The customary names of a warehouse's layers: detail, summary and application data.
+DATABASES = {"clean": "dwd", "wide": "dws", "reports": "ads"}
+
+_log = logging.getLogger(__name__)
+
+
+def sql_name(table: str, prefix: str = "") -> str:
+    layer, name = table.split("/")
+    return f"{prefix}{DATABASES[layer]}.{name}"
 
 
 def publish_catalog(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Enter every written table as ``<prefix><layer>.<name>``, and return these names.
+    """Enter every written table as ``<prefix><database>.<name>``, with the days that it has now; return the names.
 
-    The tables are external: dropping one leaves its files. Publish again after each run, so that the
-    catalog learns of new days and of the new version of the payment history.
+    The tables are external: dropping one leaves its files.
     """
-    spark = warehouse.spark
-
-    def sql_name(table: str) -> str:
-        layer, name, *_ = table.split("/")
-        return f"{prefix}{layer}.{name}"
-
-    for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer}")
-    tables = warehouse.tables()
-    for_each(spark, lambda table: enter_in_catalog(warehouse, table, sql_name(table)), tables)
-    for folder in history_table(warehouse).folders():
-        spark.sql(f"CREATE OR REPLACE VIEW {sql_name(PAY_HISTORY)} AS SELECT * FROM parquet.`{folder}`")
+    spark, tables, history = warehouse.spark, warehouse.tables(), history_table(warehouse)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        _log.warning("this session's catalog is in memory, so the published tables will vanish with it")
+
+    def publish(table: str) -> None:
+        schema = warehouse.schema(table)
+        enter_in_catalog(spark, sql_name(table, prefix), warehouse.path(table), schema, partitions_of(schema))
+
+    for database in DATABASES.values():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{database}")
+    for_each(spark, publish, tables)
+    if folder := history.folder():
+        enter_in_catalog(spark, sql_name(PAY_HISTORY, prefix), folder, history.schema)
         tables.append(PAY_HISTORY)
-    return sorted(map(sql_name, tables))
+    return sorted(sql_name(table, prefix) for table in tables)
+
+
+def published_counts(spark: SparkSession, contents: dict[str, str]) -> DataFrame:
+    """The rows that SQL users see per ``layer``, ``content``, day and tenant. ``contents`` gives each one's table."""
+
+    def marked(content: str) -> DataFrame:
+        name = sql_name(contents[content])
+        rows = with_true_names(spark.table(name))
+        place = (column for column in DAY_AND_TENANT if column in rows.columns)
+        return rows.selectExpr(f"'{name.partition('.')[0]}' AS layer", f"'{content}' AS content", *place)
+
+    rows = stacked(*for_each(spark, marked, contents))
+    return rows.groupBy("layer", "content", *DAY_AND_TENANT).agg(F.count("*").alias("row_count"))

@@ -1,11 +1,19 @@
-"""The daily run as a self-contained query."""
+"""The daily run as self-contained queries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkhouse.days import ALL_DAYS
+from chalkhouse.plans.daily.catalog import published_counts
 from chalkhouse.plans.daily.run import run_figures, run_warehouse
+from chalkhouse.plans.exams.detail import ANSWER_DETAIL
+from chalkhouse.plans.exams.reports import AVERAGES
+from chalkhouse.plans.members.reports import count_table
+from chalkhouse.plans.members.wide import MEMBER_WIDE
 from chalkhouse.plans.runs import new_run
+from chalkhouse.sources.feeds import WAREHOUSE_FEEDS
+from chalkhouse.tables.warehouse import clean_table
 
 
 def warehouse_daily_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,3 +21,17 @@ def warehouse_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     landing, warehouse = new_run(spark, folder)
     run_warehouse(landing, warehouse)
     return run_figures(warehouse)
+
+
+def warehouse_catalog_publish_job(spark: SparkSession, folder: str, first_new_day: str = "20190722") -> DataFrame:
+    """Run the warehouse for the days before ``first_new_day`` and then for the rest, and count what SQL users see."""
+    landing, warehouse = new_run(spark, folder)
+    for days in ALL_DAYS.cut_before([first_new_day]):
+        run_warehouse(landing, warehouse, days)
+    contents = {feed.name: clean_table(feed) for feed in WAREHOUSE_FEEDS} | {
+        "member_wide": MEMBER_WIDE,
+        "answer_detail": ANSWER_DETAIL,
+        "member_levels": count_table("memberlevel"),
+        "paper_averages": AVERAGES.table,
+    }
+    return published_counts(spark, contents)

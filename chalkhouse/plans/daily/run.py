@@ -1,7 +1,8 @@
 """The daily run: loads, wide tables, history and reports of members, exams and sales.
 
 The three domains don't depend on each other and run side by side. Within a domain each stage
-starts when the one before it has finished, and leaves a mark when it has finished itself.
+starts when the one before it has finished, and leaves a mark when it has finished itself. The
+run ends by publishing all tables to the catalog.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.operators.unions import stacked
+from chalkhouse.plans.daily.catalog import publish_catalog
 from chalkhouse.plans.exams.detail import ANSWER_DETAIL, write_answer_detail, write_dimensions
-from chalkhouse.plans.exams.reports import write_exam_reports
+from chalkhouse.plans.exams.reports import write_band_lists, write_exam_reports
 from chalkhouse.plans.loads.clean import load_feeds
 from chalkhouse.plans.members.pay_history import history_table, merge_history
 from chalkhouse.plans.members.reports import write_member_reports
 from chalkhouse.plans.members.wide import MEMBER_WIDE, write_member_wide
-from chalkhouse.plans.sales.detail import SALE_DETAIL, broadcast, write_sale_detail
+from chalkhouse.plans.sales.detail import SALE_DETAIL, measured, write_sale_detail
 from chalkhouse.session import for_each
 from chalkhouse.sources.feeds import EXAM_FEEDS, MEMBER_FEEDS, SALE_FEEDS
 from chalkhouse.sources.landing import Landing
@@ -45,13 +47,17 @@ MEMBER_STAGES: Stages = {
 }
 SALE_STAGES: Stages = {
     "load_sales": lambda landing, warehouse, days: load_feeds(landing, warehouse, SALE_FEEDS, days),
-    "sale_detail": lambda _, warehouse, days: write_sale_detail(warehouse, days, broadcast),
+    "sale_detail": lambda _, warehouse, days: write_sale_detail(warehouse, days, measured),
 }
-STAGES = EXAM_STAGES | MEMBER_STAGES | SALE_STAGES
 
+# What can outgrow a single value runs last, and its failure doesn't keep the other tables from being published.
+TEXT_STAGES: Stages = {"band_lists": lambda _, warehouse, days: write_band_lists(warehouse, days)}
 
-def run_warehouse(landing: Landing, warehouse: Warehouse, days: Days = ALL_DAYS) -> list[str]:
-    """Run all stages for ``days``, and return the names of those that ran.
+STAGES = EXAM_STAGES | MEMBER_STAGES | SALE_STAGES | TEXT_STAGES
+
+
+def run_warehouse(landing: Landing, warehouse: Warehouse, days: Days = ALL_DAYS, catalog_prefix: str = "") -> list[str]:
+    """Run all stages for ``days``, publish the tables, and return the names of the stages that ran.
 
     If the last run for this landing folder and these days didn't finish, only its open stages run.
     A stage that was cut off is done again, which is safe because every stage replaces its output.
@@ -67,13 +73,17 @@ def run_warehouse(landing: Landing, warehouse: Warehouse, days: Days = ALL_DAYS)
         return open_stages
 
     ran = for_each(warehouse.spark, run_domain, [EXAM_STAGES, MEMBER_STAGES, SALE_STAGES])
+    try:
+        ran.append(run_domain(TEXT_STAGES))
+    finally:
+        publish_catalog(warehouse, catalog_prefix)
     Location(warehouse.spark, f"{marks}/{_ALL_DONE}").write_text("")
     return [name for names in ran for name in names]
 
 
 def _marks_folder(landing: Landing, warehouse: Warehouse, days: Days) -> str:
     """The folder of the unfinished run, or else of a new one."""
-    runs = f"{warehouse.folder}/_runs/{landing.delivery}/{days}"
+    runs = f"{warehouse.folder}/_runs/{landing.source}/{days}"
     latest = len(Location(warehouse.spark, runs).names())
     is_unfinished = latest and not Location(warehouse.spark, f"{runs}/{latest}/{_ALL_DONE}").exists()
     return f"{runs}/{latest if is_unfinished else latest + 1}"

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
-from chalkhouse.operators.joins import Lookup, attach_all
+from chalkhouse.operators.joins import Lookup, attach_all, broadcast_ranges
 from chalkhouse.session import for_each
 from chalkhouse.sources import feeds
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.records import RecordSource
-from chalkhouse.tables.warehouse import Warehouse, clean_table
+from chalkhouse.tables.scratch import materialize, release
+from chalkhouse.tables.warehouse import Warehouse
 
 ANSWER_DETAIL = "wide/exam_answer_detail"
 
@@ -227,7 +228,12 @@ def counted_detail(source: RecordSource, days: Days, columns: Sequence[str]) ->
     However often the catalog repeats a key, the joins then make no more rows.
     """
     lookups = for_each(source.spark, lambda dimension: match_counts(source, days, dimension, columns), DIMENSIONS)
-    joined = attach_all(_own_columns(source.records(feeds.ANSWER, days)), lookups, "inner")
+    answers = _own_columns(source.records(feeds.ANSWER, days))
+    if not all(lookup.fits_broadcast for lookup in lookups):
+        # Each salted join counts the answers first, so they are parsed once and stored narrow.
+        needed = {*columns, *(key for lookup in lookups for key in lookup.keys)}
+        answers = materialize(answers.select(*(name for name in answers.columns if name in needed)))
+    joined = attach_all(answers, lookups, "inner")
     return joined.select(*columns, prod(F.col(dimension.matches) for dimension in DIMENSIONS).alias("copies"))
 
 
@@ -237,25 +243,27 @@ def write_dimensions(
     """Write the dimension tables for ``days``."""
 
     def write(dimension: Dimension) -> None:
-        warehouse.replace_days(dimension.table, dimension.build(source, days), days)
+        rows = dimension.build(source, days)
+        warehouse.replace_days(dimension.table, rows, days, lambda: source.days_of(dimension.root))
 
     for_each(source.spark, write, dimensions)
 
 
-def write_answer_detail(
-    warehouse: Warehouse, days: Days = ALL_DAYS, columns: Sequence[str] = DETAIL_COLUMNS, whole_chapter: bool = False
-) -> None:
+def write_answer_detail(warehouse: Warehouse, days: Days = ALL_DAYS, whole_chapter: bool = False) -> None:
     """Write the answer detail table for ``days`` from the loaded answers and the dimension tables.
 
     The answers are stored by day and tenant. With dimensions that can be broadcast, the wide rows are
     therefore written where they are made. If those of all days together are too large for that, each
-    day is a job of its own.
+    range of days that fits is a job of its own.
     """
-    lookups = _lookups(warehouse.spark, lambda dimension: warehouse.read(dimension.table, days), columns, whole_chapter)
-    needs_shuffle = not all(lookup.fits_broadcast for lookup in lookups)
-    each_day = [Days.one(day) for day in warehouse.stored_days(clean_table(feeds.ANSWER), days)]
-    if needs_shuffle and len(each_day) > 1:
-        for_each(warehouse.spark, lambda day: write_answer_detail(warehouse, day, columns, whole_chapter), each_day)
-    else:
-        detail = _joined(warehouse.records(feeds.ANSWER, days), lookups, columns)
-        warehouse.replace_days(ANSWER_DETAIL, detail, days, regroup=needs_shuffle)
+    spark = warehouse.spark
+    lookups = _lookups(spark, lambda dimension: warehouse.read(dimension.table, days), DETAIL_COLUMNS, whole_chapter)
+
+    def write(part: Days) -> None:
+        own_lookups = [lookup.of_days(part) for lookup in lookups]
+        detail = _joined(warehouse.records(feeds.ANSWER, part), own_lookups, DETAIL_COLUMNS)
+        was_shuffled = not all(lookup.fits_broadcast for lookup in own_lookups)
+        warehouse.replace_days(ANSWER_DETAIL, detail, part, lambda: warehouse.days_of(feeds.ANSWER), was_shuffled)
+
+    for_each(spark, write, broadcast_ranges(lookups, days))
+    release(*(lookup.rows for lookup in lookups))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkhouse.plans.exams import detail, reports
@@ -47,22 +45,23 @@ def exam_question_wide(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension(spark, folder, detail.QUESTION)
 
 
-def _with_answer_detail(spark: SparkSession, folder: str, columns: Sequence[str]) -> Warehouse:
+def _with_answer_detail(spark: SparkSession, folder: str) -> Warehouse:
     landing, warehouse = new_run(spark, folder)
     together(spark, lambda: load_feed(landing, warehouse, ANSWER), lambda: detail.write_dimensions(landing, warehouse))
-    detail.write_answer_detail(warehouse, columns=columns)
+    detail.write_answer_detail(warehouse)
     return warehouse
 
 
 def exam_answer_detail_job(spark: SparkSession, folder: str) -> DataFrame:
     """The answer detail table: every answer with its course, chapter, major, paper and question."""
-    return _with_answer_detail(spark, folder, detail.DETAIL_COLUMNS).read(detail.ANSWER_DETAIL)
+    return _with_answer_detail(spark, folder).read(detail.ANSWER_DETAIL)
 
 
 def exam_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the seven reports from a detail table of the columns that they read; return each paper's scorecard."""
-    warehouse = _with_answer_detail(spark, folder, reports.REPORTED_COLUMNS)
+    """Write the seven reports from the answer detail table, and return each paper's scorecard."""
+    warehouse = _with_answer_detail(spark, folder)
     reports.write_exam_reports(warehouse)
+    reports.write_band_lists(warehouse)
     return reports.paper_scorecards(warehouse)
 
 

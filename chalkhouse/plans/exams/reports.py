@@ -20,6 +20,7 @@ from chalkhouse.operators.text_lists import sorted_id_list
 from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.exams.detail import ANSWER_DETAIL, counted_detail
 from chalkhouse.session import cached, for_each
+from chalkhouse.sources.feeds import ANSWER
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.warehouse import Warehouse
 
@@ -27,6 +28,8 @@ from chalkhouse.tables.warehouse import Warehouse
 PASS_MARK = 60
 RANKS = 3
 
+BAND_MEMBERS = "wide/exam_band_members"
+
 PAPER = ("paperviewid", "paperviewname")
 RANKED_COLUMNS = (
     "userid",
@@ -122,11 +125,21 @@ def lowest_scores(detail: DataFrame) -> DataFrame:
     return _with_leading_scores(detail, F.asc("score"))
 
 
+def band_members(detail: DataFrame) -> DataFrame:
+    """One row per paper, score band and user, with the number of their ``answers`` in the band."""
+    bands = detail.groupBy(*PAPER, score_band(F.col("score")).alias("score_segment"), "userid", *DAY_AND_TENANT)
+    return bands.agg(F.sum(_copies(detail)).alias("answers"))
+
+
+def band_lists(members: DataFrame) -> DataFrame:
+    """``band_members`` as one comma-separated list per band."""
+    lists = sorted_id_list(members, [*PAPER, "score_segment", *DAY_AND_TENANT], "userid", "userids", F.col("answers"))
+    return lists.select(*PAPER, "score_segment", "userids", *DAY_AND_TENANT)
+
+
 def band_users(detail: DataFrame) -> DataFrame:
     """The users in each score band of each paper, as a comma-separated list."""
-    banded = detail.withColumn("score_segment", score_band(F.col("score")))
-    lists = sorted_id_list(banded, [*PAPER, "score_segment", *DAY_AND_TENANT], "userid", "userids", _copies(detail))
-    return lists.select(*PAPER, "score_segment", "userids", *DAY_AND_TENANT)
+    return band_lists(band_members(detail))
 
 
 @dataclass(frozen=True)
@@ -157,25 +170,32 @@ ERROR_RATES = Report(
     "reports/question_error_rates", error_rates, ("questionid", "user_question_answer"), ("errcount",), ascending=False
 )
 EXAM_REPORTS = (HIGHEST_SCORES, LOWEST_SCORES, BAND_USERS, AVERAGES, EXTREMES, PASS_RATES, ERROR_RATES)
-REPORTED_COLUMNS = (*dict.fromkeys(name for report in EXAM_REPORTS for name in report.reads), *DAY_AND_TENANT)
 
 
 def write_exam_reports(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
-    """Write all seven reports for ``days`` from the answer detail table."""
+    """Write the reports for ``days`` from the answer detail table, with the score bands as one row per user."""
     detail = warehouse.read(ANSWER_DETAIL, days)
+    tables = {report.table: report.compute for report in EXAM_REPORTS if report is not BAND_USERS}
+    tables[BAND_MEMBERS] = band_members
 
-    def write(report: Report) -> None:
-        warehouse.replace_days(report.table, report.compute(detail), days)
+    def write(table: str) -> None:
+        warehouse.replace_days(table, tables[table](detail), days, lambda: warehouse.stored_days(ANSWER_DETAIL))
 
     # Spark finds these two again in the plans of the five reports that build on them.
     with cached(paper_figures(detail)), cached(_distinct_scores(detail)):
-        for_each(warehouse.spark, write, EXAM_REPORTS)
+        for_each(warehouse.spark, write, tables)
+
+
+def write_band_lists(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
+    """Write the score bands as text. A list above Spark's 2 GB fails this step, but none of the other reports."""
+    lists = band_lists(warehouse.read(BAND_MEMBERS, days))
+    warehouse.replace_days(BAND_USERS.table, lists, days, lambda: warehouse.stored_days(BAND_MEMBERS))
 
 
 def write_exam_report(source: RecordSource, warehouse: Warehouse, report: Report, days: Days = ALL_DAYS) -> None:
     """Write one report for ``days`` straight from records, without storing the wide detail table."""
     detail = counted_detail(source, days, (*report.reads, *DAY_AND_TENANT))
-    warehouse.replace_days(report.table, report.compute(detail), days)
+    warehouse.replace_days(report.table, report.compute(detail), days, lambda: source.days_of(ANSWER))
 
 
 def paper_scorecards(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:

@@ -8,7 +8,8 @@ fitted in turns, each turn being one Newton step for all learners or all questio
 from __future__ import annotations
 
 from collections.abc import Mapping
-from math import log
+from itertools import cycle
+from math import inf, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,24 @@ from chalkhouse.functions.numbers import clamped, logistic, never_certain, or_ze
 from chalkhouse.operators.joins import Lookup
 from chalkhouse.sources.feeds import ANSWER
 from chalkhouse.sources.records import RecordSource
-from chalkhouse.tables.scratch import materialize_and_measure
+from chalkhouse.tables.scratch import materialize_and_measure, release
 
 PAIR = ("userid", "questionid", "dn")
 EFFECT_KEYS = {"ease": ("questionid", "dn"), "ability": ("userid", "dn")}
 
 # How strongly effects are drawn toward 0, which is also the effect of an unseen learner or question.
 PRIOR_PRECISION = 1.0
+
+# Steps are limited, and the limit tightens, so an effect can't jump back and forth for ever.
 LARGEST_STEP = 2.0
+TURNS_PER_STEP_LIMIT = 8
+
 
+def answer_chances(source: RecordSource, first_scored_day: str, tolerance: float = 0.02) -> DataFrame:
+    """``p_right`` for each learner and question met from ``first_scored_day`` on, learned from earlier days.
 
-def answer_chances(source: RecordSource, first_scored_day: str, sweeps: int = 2) -> DataFrame:
-    """``p_right`` for each learner and question met from ``first_scored_day`` on, learned from earlier days."""
+    Fitting ends once the last step of both effects, as a root mean square of log-odds, is within ``tolerance``.
+    """
     is_earlier = F.col("dt") < first_scored_day
     pairs, overall = materialize_and_measure(
         source.records(ANSWER)
@@ -44,8 +51,14 @@ def answer_chances(source: RecordSource, first_scored_day: str, sweeps: int = 2)
     )
     level = log((overall["right"] + 1) / (overall["wrong"] + 1))
     effects: dict[str, Lookup] = {}
-    for name in list(EFFECT_KEYS) * sweeps:
-        effects[name] = _improved(_with_chance(pairs.where("answers > 0"), level, effects), name)
+    last_steps, turns = dict.fromkeys(EFFECT_KEYS, inf), enumerate(cycle(EFFECT_KEYS))
+    while max(last_steps.values()) > tolerance:
+        turn, name = next(turns)
+        largest_step = LARGEST_STEP / (1 + turn // TURNS_PER_STEP_LIMIT)
+        improved = _improved(_with_chance(pairs.where("answers > 0"), level, effects), name, largest_step)
+        if name in effects:
+            release(effects[name].rows)
+        effects[name], last_steps[name] = improved, improved.figures["typical_step"] or 0.0
     scored = _with_chance(pairs.where("is_scored"), level, effects)
     return scored.select(*PAIR, never_certain(F.col("chance")).alias("p_right"))
 
@@ -53,16 +66,17 @@ def answer_chances(source: RecordSource, first_scored_day: str, sweeps: int = 2)
 def _with_chance(pairs: DataFrame, level: float, effects: Mapping[str, Lookup]) -> DataFrame:
     for name in EFFECT_KEYS:
         if name in effects:
-            pairs = effects[name].attach_to(pairs).fillna(0.0, name)
+            pairs = effects[name].attach_to(pairs).drop("step").fillna(0.0, name)
         else:
             pairs = pairs.withColumn(name, F.lit(0.0))
     return pairs.withColumn("chance", logistic(level + F.col("ease") + F.col("ability")))
 
 
-def _improved(pairs: DataFrame, name: str) -> Lookup:
+def _improved(pairs: DataFrame, name: str, largest_step: float) -> Lookup:
     """The effect ``name`` after one Newton step, with the other effect held still."""
     chance, answers, effect = F.col("chance"), F.col("answers"), F.max(name)
     slope = F.sum(F.col("right_answers") - answers * chance) - PRIOR_PRECISION * effect
     curvature = F.sum(answers * chance * (1 - chance)) + PRIOR_PRECISION
-    improved = effect + clamped(slope / curvature, -LARGEST_STEP, LARGEST_STEP)
-    return Lookup(pairs.groupBy(*EFFECT_KEYS[name]).agg(improved.alias(name)), EFFECT_KEYS[name])
+    step = clamped(slope / curvature, -largest_step, largest_step)
+    improved = pairs.groupBy(*EFFECT_KEYS[name]).agg((effect + step).alias(name), step.alias("step"))
+    return Lookup(improved, EFFECT_KEYS[name], typical_step=F.sqrt(F.avg(F.col("step") ** 2)))

@@ -13,40 +13,48 @@ from chalkhouse.operators.ranking import earliest
 from chalkhouse.plans.members.pay_history import payment_days
 from chalkhouse.sources.feeds import ANSWER, QUESTION
 from chalkhouse.sources.records import RecordSource
+from chalkhouse.tables.scratch import materialize, materialize_and_measure
 
 PERCENTILES = (50, 90, 99)
 
 # A percentile's rank is off by at most the group's size divided by this.
 PERCENTILE_ACCURACY = 1000
 
+# Percentile summaries hold doubles, which skip whole numbers from here on.
+FIRST_INEXACT_TIME = 2**53
+
 
 def answer_time_percentiles(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     """The median and the slow tail of answering time per paper and day, of answers that took time.
 
     Each task sends a small summary per paper, so a paper's answers never meet in one task.
     """
-    fractions = [percent / 100 for percent in PERCENTILES]
-    summaries = (
-        source.records(ANSWER, days)
-        .where(F.col("spendtime") > 0)
-        .groupBy("paperviewid", *DAY_AND_TENANT)
-        .agg(
-            F.count("*").alias("answers"),
-            F.percentile_approx("spendtime", fractions, PERCENTILE_ACCURACY).alias("estimates"),
-            F.max("spendtime").alias("longest"),
-        )
+    paper = ["paperviewid", *DAY_AND_TENANT]
+    timed = source.records(ANSWER, days).where(F.col("spendtime") > 0)
+    estimates = F.percentile_approx("spendtime", [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY)
+    names = [f"p{percent}" for percent in PERCENTILES]
+    summaries, found = materialize_and_measure(
+        timed.groupBy(*paper).agg(
+            F.count("*").alias("answers"), *(estimates[place].alias(name) for place, name in enumerate(names))
+        ),
+        inexact=F.count_if(F.col(names[-1]) >= FIRST_INEXACT_TIME),
     )
-    # The summary holds doubles, which would turn an absurdly long time into one that never occurred.
-    longest = F.col("longest")
-    exact = F.transform("estimates", lambda time: F.when(time.cast("double") == longest, longest).otherwise(time))
-    percentiles = {f"p{percent}": exact[place] for place, percent in enumerate(PERCENTILES)}
-    return summaries.withColumns(percentiles).drop("estimates", "longest")
+    if not found["inexact"]:
+        return summaries
+
+    absurd = timed.where(F.col("spendtime") >= FIRST_INEXACT_TIME)
+    by_double = absurd.groupBy(*paper, F.col("spendtime").cast("double").alias("rounded"))
+    true_times, repaired = materialize(by_double.agg(F.min("spendtime").alias("true_time"))), summaries
+    for name in names:
+        matched = repaired.withColumn("rounded", F.col(name).cast("double")).join(true_times, [*paper, "rounded"], "left")
+        repaired = matched.withColumn(name, F.coalesce("true_time", name)).select(*summaries.columns)
+    return repaired
 
 
 def family_errors(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     """Wrong and right answers per family: a top question with its sub-questions, however deep."""
     question = ["questionid", *DAY_AND_TENANT]
-    links = earliest(source.records(QUESTION, days), question, ["parentid"]).selectExpr(
+    links = earliest(source.arrivals(QUESTION, days), question, ["parentid"]).selectExpr(
         "questionid AS node", "nullif(parentid, 0) AS parent", *DAY_AND_TENANT
     )
     verdict = F.col("question_answer")

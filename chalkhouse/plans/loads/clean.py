@@ -4,34 +4,87 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkhouse.days import ALL_DAYS, Days
+from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.functions.numbers import money_sum
+from chalkhouse.operators.joins import Lookup
 from chalkhouse.operators.unions import stacked
-from chalkhouse.session import for_each
+from chalkhouse.session import cached, for_each
+from chalkhouse.sources.deliveries import Delivery, Kind
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.landing import Landing
-from chalkhouse.sources.records import parse
-from chalkhouse.tables.warehouse import Warehouse
+from chalkhouse.sources.records import accepted, parse
+from chalkhouse.tables.bucketed import BUCKETED_LAYER, BucketedTable
+from chalkhouse.tables.deliveries import DeliveryLog, Entry, FilledPartitions
+from chalkhouse.tables.warehouse import Warehouse, clean_table
+
+TRIAL_LAYER = "trial"
+
+
+def _with_records_set_aside(parsed: DataFrame, log: DeliveryLog, entry: Entry, days: Days, kind: Kind) -> DataFrame:
+    """Give a ``reason`` to the records that this load may not store, and leave out those that an earlier one did."""
+    owners = [dict(dt=day, dn=tenant, owner=number) for (day, tenant), number in log.owners().items()]
+    if owners:
+        known = parsed.sparkSession.createDataFrame(pa.Table.from_pylist(owners))
+        marked = Lookup(known, DAY_AND_TENANT).attach_to(parsed)
+    elif days == ALL_DAYS:
+        return parsed
+    else:
+        marked = parsed.withColumn("owner", F.lit(None))
+    is_own = F.col("owner") == entry.number
+    is_stored = F.col("reason").isNull() & ~days.condition & is_own
+    obstacle = F.when(~days.condition, "outside_days").when(~is_own & F.lit(kind is Kind.NEW_DAYS), "day_taken")
+    open_rows = marked.where(~F.coalesce(is_stored, F.lit(False)))
+    return open_rows.withColumn("reason", F.coalesce("reason", obstacle)).select(*parsed.columns)
+
+
+def load_delivery(
+    delivery: Delivery, warehouse: Warehouse, days: Days = ALL_DAYS, into: BucketedTable | None = None
+) -> int:
+    """Store a delivery's records in the feed's clean table, or ``into`` a bucketed one, and all else in quarantine.
+
+    Every line is parsed once and ends up in one of the two. Returns the delivery's lasting number.
+
+    * Records outside ``days`` are set aside as ``outside_days``, until the delivery is loaded for their days.
+    * Records of a day and tenant that another delivery has filled are set aside as ``day_taken``, so a late
+      line can't wipe a day. A ``CORRECTION`` replaces such days instead.
+    * An ``INCREMENT`` is loaded whole, whatever ``days`` are, and adds to the stored days. It gets a partition
+      of its own within each, so a load that was cut off can be repeated. One that has finished is skipped.
+    * A delivery of an undated feed always replaces the tenants that it holds.
+    """
+    feed, table = delivery.feed, into.table if into else clean_table(delivery.feed)
+    is_dated, log = "dt" in feed.columns, warehouse.deliveries(table)
+    adds = is_dated and delivery.kind is Kind.INCREMENT
+    if warehouse.has(table) and adds != ("increment" in warehouse.schema(table).names):
+        raise ValueError(f"the feed {feed.name} must be loaded always or never in increments")
+    if adds and any(old.source == delivery.source and old.fingerprint != delivery.fingerprint for old in log.entries):
+        raise ValueError(f"another increment of {feed.name} has come from this folder; give each a new one")
+
+    entry = log.enter(delivery.source, delivery.fingerprint, supersedes=delivery.kind is Kind.CORRECTION)
+    parsed, filled = parse(feed, delivery.raw).withColumn("delivery", F.lit(entry.number)), None
+    if adds:
+        if log.is_stored(entry):
+            return entry.number
+        parsed = parsed.withColumn("increment", F.col("delivery"))
+    elif is_dated:
+        parsed, filled = _with_records_set_aside(parsed, log, entry, days, delivery.kind), FilledPartitions()
+
+    if into:
+        with cached(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))) as rows:
+            into.replace_partitions(accepted(rows), filled)
+            warehouse.store_rejects(feed, entry, rows, BUCKETED_LAYER)
+    else:
+        warehouse.store_delivery(feed, entry, parsed, filled)
+    log.note_stored(entry, filled or ())
+    return entry.number
 
 
 def load_feed(landing: Landing, warehouse: Warehouse, feed: Feed, days: Days = ALL_DAYS) -> None:
-    """Store a feed's records of ``days`` in its clean table and its rejects in quarantine, in one pass.
-
-    A delivery replaces each day and tenant that it holds; of an undated feed, each tenant. Rejects
-    have no trustworthy day, so all of the delivery's are stored.
-
-    An increment of a dated feed is loaded whole, whatever ``days`` are, and adds to the stored days.
-    It gets a partition of its own within each, so loading it again adds nothing.
-    """
-    parsed = parse(feed, landing.raw(feed))
-    if "dt" in feed.columns and landing.is_increment:
-        parsed = parsed.withColumn("increment", F.lit(landing.delivery))
-    elif "dt" in feed.columns and days != ALL_DAYS:
-        parsed = parsed.where(days.condition | F.col("reason").isNotNull())
-    warehouse.store_delivery(feed, landing.delivery, parsed)
+    """``load_delivery`` for one feed of a landing folder."""
+    load_delivery(landing.delivery(feed), warehouse, days)
 
 
 def load_feeds(landing: Landing, warehouse: Warehouse, feeds: Sequence[Feed], days: Days = ALL_DAYS) -> None:
@@ -40,10 +93,11 @@ def load_feeds(landing: Landing, warehouse: Warehouse, feeds: Sequence[Feed], da
 
 
 def quarantine_feeds(landing: Landing, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
-    """Check a delivery and store its rejects, without loading anything."""
+    """Check a delivery without loading anything. ``warehouse.rejects(TRIAL_LAYER)`` then lists its rejects."""
 
     def quarantine(feed: Feed) -> None:
-        warehouse.store_rejects(feed, landing.delivery, parse(feed, landing.raw(feed)))
+        delivery = landing.delivery(feed)
+        warehouse.store_rejects(feed, Entry(0, delivery.source, ""), parse(feed, delivery.raw), TRIAL_LAYER)
 
     for_each(landing.spark, quarantine, feeds)
 
@@ -53,8 +107,8 @@ def load_account(
 ) -> DataFrame:
     """What the warehouse holds of some feeds: rows per ``feed``, ``status``, ``dt`` and ``dn``.
 
-    The status is ``loaded`` or the reason of a reject. ``amounts`` names a money column of each
-    feed, to be summed as ``amount``.
+    The status is ``loaded`` or the reason why a line was set aside. ``amounts`` names a money
+    column of each feed, to be summed as ``amount``.
     """
 
     def loaded(feed: Feed) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkhouse.operators.unions import stacked
-from chalkhouse.plans.loads.clean import load_account, load_feed, load_feeds, quarantine_feeds
+from chalkhouse.plans.loads.clean import TRIAL_LAYER, load_account, load_feed, load_feeds, quarantine_feeds
 from chalkhouse.plans.loads.profiles import field_profile, key_profile
 from chalkhouse.plans.runs import new_run
 from chalkhouse.sources import feeds
@@ -89,7 +89,7 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON line that a load would refuse, with the reason, so that it can be repaired."""
     landing, warehouse = new_run(spark, folder)
     quarantine_feeds(landing, warehouse, feeds.LINE_FEEDS)
-    return warehouse.rejects().select("feed", "line_id", "reason", "line")
+    return warehouse.rejects(TRIAL_LAYER).select("feed", "line_id", "reason", "line")
 
 
 def feed_key_profile(spark: SparkSession, folder: str) -> DataFrame:

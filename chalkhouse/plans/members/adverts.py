@@ -19,12 +19,12 @@ def advert_outcomes(source: RecordSource) -> DataFrame:
     multiply each other. A member belongs to the advert of their first profile.
     """
     activity = stacked(
-        source.records(MEMBER).select("uid", "dn", "line_id", "ad_id"),
+        source.arrivals(MEMBER).select("uid", "dn", "arrival", "ad_id"),
         source.records(MEMBER_PAY).selectExpr("uid", "dn", "paymoney", "true AS is_payment"),
         source.records(ANSWER).selectExpr("userid AS uid", "dn", "true AS is_answer"),
     )
     members = activity.groupBy("uid", "dn").agg(
-        F.min_by("ad_id", "line_id").alias("ad_id"),
+        F.min_by("ad_id", "arrival").alias("ad_id"),
         F.count("is_payment").alias("payments"),
         F.sum("paymoney").alias("paymoney"),
         F.count("is_answer").alias("answers"),

@@ -16,7 +16,7 @@ from chalkhouse.plans.members.wide import vip_levels
 from chalkhouse.sources.feeds import MEMBER_PAY
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.scratch import materialize_and_measure
-from chalkhouse.tables.versioned import VersionedTable
+from chalkhouse.tables.snapshots import SnapshotTable
 from chalkhouse.tables.warehouse import Warehouse
 
 PAY_HISTORY = "wide/member_pay_history"
@@ -25,8 +25,8 @@ HISTORY_SCHEMA = f"""uid bigint, paymoney {TOTAL_MONEY}, vip_level string, start
     dn string, day_paymoney {TOTAL_MONEY}"""
 
 
-def history_table(warehouse: Warehouse) -> VersionedTable:
-    return VersionedTable(warehouse.spark, warehouse.path(PAY_HISTORY), HISTORY_SCHEMA)
+def history_table(warehouse: Warehouse) -> SnapshotTable:
+    return SnapshotTable(warehouse.spark, warehouse.path(PAY_HISTORY), HISTORY_SCHEMA)
 
 
 def payment_days(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
@@ -58,18 +58,17 @@ def rebuilt(days_paid: DataFrame) -> DataFrame:
     return _as_periods(days_paid, "day_paymoney")
 
 
-def merged(history: DataFrame, days_paid: DataFrame, day: str) -> DataFrame:
-    """The history with the payments of ``day`` in place of whatever it held for that day.
+def merged(history: DataFrame, days_paid: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """The history with the payments of a range of days in place of whatever it held for those days.
 
-    Periods that ended before the day pass through without a shuffle. The others are chained anew:
-    the period in force on the eve brings its running total, and each later day its own sum. So a
-    day can be merged twice, or after later days, and the result equals a rebuild.
+    Periods that ended before the range pass through without a shuffle. The others are chained anew:
+    the period in force on the eve brings its running total, and each later day its own sum. So days
+    can be merged twice, or after later days, and the result equals a rebuild.
     """
-    start = parse_day(day).isoformat()
+    start, last_start = parse_day(first_day).isoformat(), parse_day(last_day).isoformat()
     starts, ends = F.col("start_time"), F.col("end_time")
-    affected = history.where((ends >= start) & (starts != start)).unionByName(
-        days_paid.where(starts == start), allowMissingColumns=True
-    )
+    in_range = starts.between(start, last_start)
+    affected = history.where((ends >= start) & ~in_range).unionByName(days_paid.where(in_range), allowMissingColumns=True)
     added = F.when(starts < start, F.col("paymoney")).otherwise(F.col("day_paymoney"))
     return history.where(ends < start).unionByName(_as_periods(affected.withColumn("added", added), "added"))
 
@@ -113,24 +112,29 @@ def stored_payment_days(source: RecordSource, days: Days = ALL_DAYS) -> tuple[Da
     return days_paid, sorted(found["days"])
 
 
-def merge_day(history: VersionedTable, days_paid: DataFrame, day: str) -> None:
+def merge_day(history: SnapshotTable, days_paid: DataFrame, day: str) -> None:
     """Replace the stored history with one that has the payments of ``day`` merged in."""
-    history.replace(merged(history.read(), days_paid, day))
+    history.replace(merged(history.read(), days_paid, day, day))
 
 
-def merge_history(source: RecordSource, history: VersionedTable, days: Days = ALL_DAYS) -> None:
-    """Merge ``days`` into the stored history in ascending order, storing the history after each."""
-    days_paid, paid_on = stored_payment_days(source, days)
-    for day in [days.only_day] if days.only_day else paid_on:
-        merge_day(history, days_paid, day)
+def merge_history(source: RecordSource, history: SnapshotTable, days: Days = ALL_DAYS) -> None:
+    """Merge all of ``days`` into the stored history in one write, also those that have no payments any more.
+
+    An open end reaches as far as the days that the source holds.
+    """
+    ends = [day for day in (days.first, days.last) if day]
+    if len(ends) < 2:
+        ends += [day for day in source.days_of(MEMBER_PAY) if day in days]
+    stored = history.read()
+    history.replace(merged(stored, payment_days(source, days), min(ends), max(ends)) if ends else stored)
 
 
-def rebuild_history(source: RecordSource, history: VersionedTable, days: Days = ALL_DAYS) -> None:
+def rebuild_history(source: RecordSource, history: SnapshotTable, days: Days = ALL_DAYS) -> None:
     """Replace the stored history with that of the payments of ``days``. The old one isn't read."""
     history.replace(rebuilt(payment_days(source, days)))
 
 
-def roll_back_history(history: VersionedTable, day: str) -> DataFrame:
+def roll_back_history(history: SnapshotTable, day: str) -> DataFrame:
     """Take the stored history back to the eve of ``day``, and return its rows as ``rolled_back`` does."""
     remaining = rolled_back(history.read(), day)
     history.replace(remaining)

@@ -52,7 +52,9 @@ def member_pay_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """The payment history after merging one day after another into an empty one."""
     landing, warehouse = new_run(spark, folder)
     history = pay_history.history_table(warehouse)
-    pay_history.merge_history(landing, history)
+    days_paid, paid_on = pay_history.stored_payment_days(landing)
+    for day in paid_on:
+        pay_history.merge_day(history, days_paid, day)
     return history.read().drop("day_paymoney")
 
 

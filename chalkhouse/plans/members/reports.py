@@ -39,15 +39,15 @@ def top_payers(members: DataFrame, places: int = 3) -> DataFrame:
 
 
 def write_top_payers(warehouse: Warehouse, members: DataFrame, days: Days = ALL_DAYS) -> None:
-    warehouse.replace_days(TOP_PAYERS, top_payers(members), days)
+    warehouse.replace_days(TOP_PAYERS, top_payers(members), days, lambda: warehouse.stored_days(MEMBER_WIDE))
 
 
 def write_member_counts(warehouse: Warehouse, members: DataFrame, days: Days = ALL_DAYS) -> None:
     counts = materialize(member_counts(members))
 
     def write(attribute: str) -> None:
-        rows = counts.where(F.col("report") == attribute).withColumnRenamed("dim_value", attribute)
-        warehouse.replace_days(count_table(attribute), rows.select(attribute, "num", "dt", "dn"), days)
+        rows = counts.where(F.col("report") == attribute).selectExpr(f"dim_value AS {attribute}", "num", "dt", "dn")
+        warehouse.replace_days(count_table(attribute), rows, days, lambda: warehouse.stored_days(MEMBER_WIDE))
 
     for_each(warehouse.spark, write, COUNTED_BY)
 

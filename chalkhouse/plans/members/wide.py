@@ -60,21 +60,21 @@ def _first_entries(records: DataFrame, names: Mapping[str, str], marker: str) ->
 
 
 def adverts(source: RecordSource) -> Lookup:
-    return _first_entries(source.records(AD), AD_NAMES, "ad_is_known")
+    return _first_entries(source.arrivals(AD), AD_NAMES, "ad_is_known")
 
 
 def websites(source: RecordSource) -> Lookup:
-    return _first_entries(source.records(WEBSITE), SITE_NAMES, "site_is_known")
+    return _first_entries(source.arrivals(WEBSITE), SITE_NAMES, "site_is_known")
 
 
 def vip_levels(source: RecordSource) -> Lookup:
-    return _first_entries(source.records(VIP_LEVEL), LEVEL_NAMES, "level_is_known")
+    return _first_entries(source.arrivals(VIP_LEVEL), LEVEL_NAMES, "level_is_known")
 
 
 def _payment_totals(payments: DataFrame, levels: Lookup) -> DataFrame:
     """One row per payer. Payments are summed per level first, so only those sums meet the levels' texts."""
     per_level = payments.groupBy("uid", "dn", "vip_id").agg(
-        F.sum("paymoney").alias("paymoney"), F.min("line_id").alias("line_id")
+        F.sum("paymoney").alias("paymoney"), F.min("arrival").alias("arrival")
     )
     greatest = ("vip_level", "vip_end_time", "vip_last_modify_time", "vip_next_level")
     of_first_payment = ("vip_id", "level_is_known", "vip_max_free", "vip_min_free", "vip_operator")
@@ -85,15 +85,15 @@ def _payment_totals(payments: DataFrame, levels: Lookup) -> DataFrame:
             money_sum("paymoney").alias("paymoney"),
             F.min("vip_start_time").alias("vip_start_time"),
             *(F.max(name).alias(name) for name in greatest),
-            *(F.min_by(name, "line_id").alias(name) for name in of_first_payment),
-            F.min_by("vip_next_level", "line_id").alias("first_next_level"),
+            *(F.min_by(name, "arrival").alias(name) for name in of_first_payment),
+            F.min_by("vip_next_level", "arrival").alias("first_next_level"),
         )
     )
 
 
 def _registrations_and_payments(source: RecordSource, days: Days) -> list[DataFrame]:
     """Both tables span all days. If the members of ``days`` are few, only their rows go on to be shuffled."""
-    tables = [source.records(REGTYPE), source.records(MEMBER_PAY)]
+    tables = [source.arrivals(REGTYPE), source.arrivals(MEMBER_PAY)]
     if days == ALL_DAYS:
         return tables
     members = Lookup(source.records(MEMBER, days).select("uid", "dn").distinct(), ["uid", "dn"])
@@ -115,7 +115,7 @@ def member_wide(
         source.spark, lambda: adverts(source), lambda: websites(source), lambda: vip_levels(source)
     )
     profiles = earliest(
-        source.records(MEMBER, days),
+        source.arrivals(MEMBER, days),
         ["uid", "dn", "dt"],
         [name for name in PROFILE_COLUMNS if name in (*columns, "ad_id")],
     )
@@ -139,4 +139,4 @@ def member_wide(
 
 def write_member_wide(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
     """Build the wide member table for ``days`` from the six loaded member tables."""
-    warehouse.replace_days(MEMBER_WIDE, member_wide(warehouse, days), days)
+    warehouse.replace_days(MEMBER_WIDE, member_wide(warehouse, days), days, lambda: warehouse.days_of(MEMBER))

@@ -1,24 +1,24 @@
 """The course sale detail: every cart entry with its course and its payments of the same day.
 
-A few courses hold much of all carts. There are four ways to join, and all give the same rows.
+A few courses hold much of all carts. There are several ways to join, and all give the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
-from functools import partial
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
-from chalkhouse.functions.numbers import money_sum
+from chalkhouse.functions.numbers import money_sum, or_zero
 from chalkhouse.operators.hot_keys import hot_keys
-from chalkhouse.operators.joins import Lookup, salted_join
+from chalkhouse.operators.joins import Lookup, broadcast_ranges, salted_join
 from chalkhouse.operators.unions import stacked
-from chalkhouse.plans.loads.clean import quarantine_feeds
-from chalkhouse.session import for_each, session_setting, together
+from chalkhouse.plans.loads.clean import load_delivery
+from chalkhouse.session import for_each, side_session
 from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_AMOUNTS, SALE_COURSE, Feed
 from chalkhouse.sources.landing import Landing
 from chalkhouse.sources.records import RecordSource
@@ -38,26 +38,42 @@ DETAIL_COLUMNS = [
     *DAY_AND_TENANT,
 ]
 
-# Joins ``rows`` with ``courses``. The bare ``carts`` behind the rows are cheaper to count hot courses on.
-CourseJoin = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+# Joins the courses to some rows. The bare carts behind the rows are cheaper to count hot courses on.
+AttachCourses = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Takes the courses of some days, and cuts those days into ranges that are each joined in a job of their own.
+CourseJoin = Callable[[DataFrame, Days], dict[Days, AttachCourses]]
 
-def adaptive(rows: DataFrame, courses: DataFrame, carts: DataFrame) -> DataFrame:
+
+def adaptive(courses: DataFrame, days: Days) -> dict[Days, AttachCourses]:
     """Leave the course join to Spark, which broadcasts a small catalog and else splits skewed partitions."""
-    return rows.join(courses, COURSE_KEYS, "left")
+    return {days: lambda rows, _: rows.join(courses, COURSE_KEYS, "left")}
 
 
-def broadcast(rows: DataFrame, courses: DataFrame, carts: DataFrame) -> DataFrame:
-    """Send the catalog to the carts, which stay where they are. A catalog that proves too large is salted."""
-    return Lookup(courses, COURSE_KEYS).attach_to(rows, count_on=carts)
+def salted(courses: DataFrame, days: Days) -> dict[Days, AttachCourses]:
+    """Share each hot course's carts among many tasks. No task holds the whole catalog."""
+    return {days: lambda rows, carts: salted_join(rows, courses, COURSE_KEYS, count_on=carts)}
 
 
-def salted(rows: DataFrame, courses: DataFrame, carts: DataFrame) -> DataFrame:
-    """Share each hot course's carts among many tasks. No task holds the whole catalog."""
-    return salted_join(rows, courses, COURSE_KEYS, count_on=carts)
+def measured(courses: DataFrame, days: Days, may_salt: bool = True) -> dict[Days, AttachCourses]:
+    """Broadcast the catalog for as many days at a time as fit. A day that is too large alone is salted."""
+    catalog = Lookup(courses, COURSE_KEYS)
+
+    def attach(part: Days) -> AttachCourses:
+        lookup = catalog.of_days(part)
+        if not (may_salt or lookup.fits_broadcast):
+            raise ValueError(f"a day's catalog within {part} is too large to broadcast; use the salted join")
+        return lambda rows, carts: lookup.attach_to(rows, count_on=carts)
+
+    return {part: attach(part) for part in broadcast_ranges([catalog], days)}
+
 
+def broadcast(courses: DataFrame, days: Days) -> dict[Days, AttachCourses]:
+    """Like ``measured``, but fail rather than regroup any carts by course."""
+    return measured(courses, days, may_salt=False)
 
-COURSE_JOINS: dict[str, CourseJoin] = {"adaptive": adaptive, "broadcast": broadcast, "salted": salted}
+
+COURSE_JOINS: dict[str, CourseJoin] = {join.__name__: join for join in (adaptive, salted, measured, broadcast)}
 
 
 def _cart_side(carts: DataFrame) -> DataFrame:
@@ -74,20 +90,37 @@ def _course_side(courses: DataFrame) -> DataFrame:
     return courses.select(*SALE_COURSE.columns)
 
 
-def sale_detail(source: RecordSource, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive) -> DataFrame:
-    """One row per cart entry, matching course and matching payment; nulls where a side has no match.
+def _with_payments(carts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Carts without an order id match nothing, so they go around the join instead of crowding one of its tasks."""
+    has_order = F.col("orderid").isNotNull()
+    return stacked(carts.where(has_order).join(payments, ORDER_KEYS, "left"), carts.where(~has_order))
+
+
+def sale_detail(
+    source: RecordSource, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive
+) -> dict[Days, DataFrame]:
+    """By range of days, one row per cart entry, matching course and matching payment; nulls without a match.
 
-    The payments are joined first, so that their shuffle moves narrow rows. Hot and missing order ids
-    are salted, whichever way the courses are joined.
+    The payments are joined first, so that their shuffle moves narrow rows.
     """
-    carts = _cart_side(source.records(CART, days))
-    with_payments = salted_join(carts, _payment_side(source.records(COURSE_PAY, days)), ORDER_KEYS)
-    return join_courses(with_payments, _course_side(source.records(SALE_COURSE, days)), carts).select(*DETAIL_COLUMNS)
+
+    def detail(part: Days, attach_courses: AttachCourses) -> DataFrame:
+        carts = _cart_side(source.records(CART, part))
+        rows = _with_payments(carts, _payment_side(source.records(COURSE_PAY, part)))
+        return attach_courses(rows, carts).select(*DETAIL_COLUMNS)
+
+    parts = join_courses(_course_side(source.records(SALE_COURSE, days)), days)
+    return {part: detail(part, attach_courses) for part, attach_courses in parts.items()}
 
 
 def write_sale_detail(warehouse: Warehouse, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive) -> None:
     """Build the sale detail table for ``days`` from the loaded courses, carts and payments."""
-    warehouse.replace_days(SALE_DETAIL, sale_detail(warehouse, days, join_courses), days)
+    parts = sale_detail(warehouse, days, join_courses)
+
+    def write(part: Days) -> None:
+        warehouse.replace_days(SALE_DETAIL, parts[part], part, lambda: warehouse.days_of(CART))
+
+    for_each(warehouse.spark, write, parts)
 
 
 def order_table(warehouse: Warehouse, feed: Feed, buckets: int = ORDER_BUCKETS) -> BucketedTable:
@@ -99,17 +132,11 @@ def load_order_tables(
     landing: Landing, warehouse: Warehouse, days: Days = ALL_DAYS, buckets: int = ORDER_BUCKETS
 ) -> None:
     """Load carts and payments into bucketed tables. A day's join runs in as many tasks as ``buckets``."""
-    if landing.is_increment:
-        raise ValueError("bucketed tables are loaded from whole days, not from increments")
 
     def load(feed: Feed) -> None:
-        order_table(warehouse, feed, buckets).replace_partitions(landing.records(feed, days))
+        load_delivery(landing.delivery(feed), warehouse, days, into=order_table(warehouse, feed, buckets))
 
-    together(
-        landing.spark,
-        *(partial(load, feed) for feed in ORDER_FEEDS),
-        partial(quarantine_feeds, landing, warehouse, ORDER_FEEDS),
-    )
+    for_each(landing.spark, load, ORDER_FEEDS)
 
 
 def order_table_figures(warehouse: Warehouse, buckets: int = ORDER_BUCKETS) -> DataFrame:
@@ -142,32 +169,76 @@ def order_table_figures(warehouse: Warehouse, buckets: int = ORDER_BUCKETS) -> D
     )
 
 
-def oversized_orders(carts: DataFrame, payments: DataFrame, buckets: int) -> list[str | None]:
-    """The order ids, fewer than ``buckets``, that have more rows than an average bucket. Null may be one."""
-    order_ids = carts.select("orderid").union(payments.select("orderid"))
-    return [row.hot_key.orderid for row in hot_keys(order_ids, ["orderid"], buckets).collect()]
+def orders_by_delivery(warehouse: Warehouse, delivery_ids: Mapping[Feed, Sequence[int]]) -> DataFrame:
+    """Each order's rows and money in the two bucketed tables, and the first and last delivery that brought any.
+
+    ``delivery_ids`` lists the sender's ids of each feed's deliveries, in the order in which they were loaded.
+    Each table is summed per order before the two meet, bucket by bucket. Rows without an order id can't be
+    matched by a join, so their few sums are merged apart.
+    """
+    warehouse = joining_by_bucket(warehouse)
+
+    def per_order(feed: Feed, name: str) -> DataFrame:
+        ids = F.expr(f"CAST(array({', '.join(map(str, delivery_ids[feed]))}) AS array<bigint>)")
+        figures = F.struct(
+            F.count("*").alias("rows"),
+            money_sum(SALE_AMOUNTS[feed]).alias("money"),
+            F.element_at(ids, F.min("delivery")).alias("first"),
+            F.element_at(ids, F.max("delivery")).alias("last"),
+        )
+        return order_table(warehouse, feed).read().groupBy(*ORDER_KEYS).agg(figures.alias(name))
+
+    carts, payments, has_order = per_order(CART, "cart"), per_order(COURSE_PAY, "pay"), F.col("orderid").isNotNull()
+    orders = carts.where(has_order).join(payments.where(has_order), ORDER_KEYS, "full")
+    strays = stacked(carts, payments).where(~has_order).groupBy(*ORDER_KEYS)
+    return orders.unionByName(strays.agg(F.max("cart").alias("cart"), F.max("pay").alias("pay"))).select(
+        "orderid",
+        or_zero("cart.rows").alias("cart_rows"),
+        or_zero("pay.rows").alias("pay_rows"),
+        F.col("cart.money").alias("sellmoney"),
+        F.col("pay.money").alias("paymoney"),
+        F.least("cart.first", "pay.first").alias("first_delivery"),
+        F.greatest("cart.last", "pay.last").alias("last_delivery"),
+        *DAY_AND_TENANT,
+    )
+
+
+def oversized_orders(carts: DataFrame, payments: DataFrame, buckets: int) -> list[Row]:
+    """The orders, fewer than ``buckets``, that have more rows than an average bucket, ``in_carts`` or in payments."""
+    sides = (rows.select(*ORDER_KEYS, F.lit(rows is carts).alias("in_carts")) for rows in (carts, payments))
+    orders = stacked(*sides).dropna(subset="orderid")
+    return [row.hot_key for row in hot_keys(orders, orders.columns, buckets).collect()]
+
+
+def _is_among(orders: Sequence[Row]) -> Column:
+    matches = (reduce(operator.and_, (F.col(key).eqNullSafe(order[key]) for key in ORDER_KEYS)) for order in orders)
+    return reduce(operator.or_, matches, F.lit(False))
 
 
 def bucketed_sale_detail(
-    carts: DataFrame, payments: DataFrame, courses: Lookup, oversized: Sequence[str | None] = ()
+    carts: DataFrame, payments: DataFrame, courses: Lookup, oversized: Sequence[Row] = ()
 ) -> DataFrame:
     """The sale detail of bucketed carts and payments, which meet bucket by bucket.
 
-    A bucket can't be split among tasks, so the ``oversized`` orders are left out of it and salted.
+    A bucket can't be split among tasks. So the large side of an ``oversized`` order is read in ordinary
+    splits, and its small side is broadcast to them. Only an order that is huge on both sides is salted.
     """
     carts, payments = _cart_side(carts), _payment_side(payments)
-    is_oversized = F.coalesce(F.col("orderid").isin(list(set(oversized) - {None})), F.lit(False))
-    is_oversized |= F.col("orderid").isNull() & F.lit(None in oversized)
-    with_payments = carts.where(~is_oversized).join(payments.where(~is_oversized).hint("merge"), ORDER_KEYS, "left")
-    if oversized:
-        spread = salted_join(carts.where(is_oversized), payments.where(is_oversized), ORDER_KEYS)
-        with_payments = with_payments.unionByName(spread)
-    return courses.attach_to(with_payments, count_on=carts).select(*DETAIL_COLUMNS)
+    with_many_carts = [order for order in oversized if order.in_carts]
+    is_oversized, has_many_carts = _is_among(oversized), _is_among(with_many_carts)
+    parts = [_with_payments(carts.where(~is_oversized), payments.where(~is_oversized).hint("merge"))]
+    if with_many_carts:
+        parts.append(Lookup(payments.where(has_many_carts), ORDER_KEYS).attach_to(carts.where(has_many_carts)))
+    if len(with_many_carts) < len(oversized):
+        is_much_paid = is_oversized & ~has_many_carts
+        parts.append(Lookup(carts.where(is_much_paid), ORDER_KEYS).attach_to(payments.where(is_much_paid), "inner"))
+    return courses.attach_to(stacked(*parts), count_on=carts).select(*DETAIL_COLUMNS)
 
 
-def joining_by_bucket(warehouse: Warehouse) -> AbstractContextManager[None]:
-    """Let Spark use buckets of order ids for a join that also matches day and tenant."""
-    return session_setting(warehouse.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+def joining_by_bucket(warehouse: Warehouse) -> Warehouse:
+    """The warehouse in a session that uses buckets of order ids for joins that also match day and tenant."""
+    spark = side_session(warehouse.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+    return Warehouse(spark, warehouse.folder, warehouse.compression)
 
 
 def write_bucketed_sale_detail(
@@ -177,18 +248,14 @@ def write_bucketed_sale_detail(
 
     A bucket is one task, so each day is a job of its own and a backfill gets more tasks with more days.
     """
-    cart_table = order_table(warehouse, CART, buckets)
-    carts, payments = cart_table.read(days), order_table(warehouse, COURSE_PAY, buckets).read(days)
-    courses, oversized = together(
-        warehouse.spark,
-        partial(Lookup, _course_side(source.records(SALE_COURSE, days)), COURSE_KEYS),
-        partial(oversized_orders, carts, payments, buckets),
-    )
+    courses = Lookup(_course_side(source.records(SALE_COURSE, days)), COURSE_KEYS)
+    warehouse = joining_by_bucket(warehouse)
+    all_carts, all_payments = (order_table(warehouse, feed, buckets).read() for feed in ORDER_FEEDS)
+    cart_days = warehouse.stored_days(order_table(warehouse, CART, buckets).table, days)
 
     def write(day: Days) -> None:
-        detail = bucketed_sale_detail(day.restrict(carts), day.restrict(payments), courses, oversized)
-        warehouse.replace_days(SALE_DETAIL, detail, day, regroup=False)
+        carts, payments = day.restrict(all_carts), day.restrict(all_payments)
+        detail = bucketed_sale_detail(carts, payments, courses.of_days(day), oversized_orders(carts, payments, buckets))
+        warehouse.replace_days(SALE_DETAIL, detail, day, lambda: cart_days, regroup=False)
 
-    with joining_by_bucket(warehouse):
-        each_day = [Days.one(day) for day in warehouse.stored_days(cart_table.table, days)]
-        for_each(warehouse.spark, write, each_day or [days])
+    for_each(warehouse.spark, write, [Days.one(day) for day in cart_days] or [days])

@@ -19,7 +19,7 @@ def price_periods(source: RecordSource) -> DataFrame:
     A day on which the course is missing from the catalog neither counts nor ends a period. Windows
     run over one course's days, so they are bounded by the calendar.
     """
-    prices = earliest(source.records(SALE_COURSE).dropna(subset="courseid"), COURSE_KEYS, ["money"])
+    prices = earliest(source.arrivals(SALE_COURSE).dropna(subset="courseid"), COURSE_KEYS, ["money"])
     in_order = Window.partitionBy("courseid", "dn").orderBy("dt")
     return (
         prices.join(course_sales(source), COURSE_KEYS, "left")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkhouse.plans.loads.clean import load_feeds
+from chalkhouse.plans.loads.clean import load_delivery, load_feeds
 from chalkhouse.plans.runs import new_run
 from chalkhouse.plans.sales import detail, reports
 from chalkhouse.plans.sales.payment_model import payment_chances
 from chalkhouse.plans.sales.price_history import price_periods
-from chalkhouse.sources.feeds import SALE_FEEDS
+from chalkhouse.session import for_each
+from chalkhouse.sources.feeds import SALE_FEEDS, Feed
 from chalkhouse.sources.landing import Landing
 
 
@@ -42,6 +43,20 @@ def sale_bucketed_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return detail.order_table_figures(warehouse)
 
 
+def sale_bucketed_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the listed cart and payment deliveries to the bucketed tables one by one, and sum up each order."""
+    landing, warehouse = new_run(spark, folder)
+
+    def append_all(feed: Feed) -> list[int]:
+        deliveries = landing.listed_deliveries(feed)
+        for delivery in deliveries.values():
+            load_delivery(delivery, warehouse, into=detail.order_table(warehouse, feed))
+        return list(deliveries)
+
+    delivery_ids = dict(zip(detail.ORDER_FEEDS, for_each(spark, append_all, detail.ORDER_FEEDS)))
+    return detail.orders_by_delivery(warehouse, delivery_ids)
+
+
 def sale_detail_bucketed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The sale detail from bucketed carts and payments, which meet without a shuffle."""
     landing, warehouse = new_run(spark, folder)

@@ -41,7 +41,7 @@ def course_sales(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
 
 def conversion(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
     """Per course and day: how many carts were filled and paid, their value, and the share paid."""
-    names = earliest(source.records(SALE_COURSE, days), COURSE_KEYS, ["coursename"])
+    names = earliest(source.arrivals(SALE_COURSE, days), COURSE_KEYS, ["coursename"])
     return (
         course_sales(source, days)
         .join(names, COURSE_KEYS, "left")
@@ -52,7 +52,7 @@ def conversion(source: RecordSource, days: Days = ALL_DAYS) -> DataFrame:
 
 def top_courses_by_teacher(source: RecordSource, days: Days = ALL_DAYS, ranks: int = 3) -> DataFrame:
     """Each teacher's courses with the greatest list value of paid carts. Ties all stay."""
-    teachers = earliest(source.records(SALE_COURSE, days), COURSE_KEYS, ["teacherid"]).dropna(subset="teacherid")
+    teachers = earliest(source.arrivals(SALE_COURSE, days), COURSE_KEYS, ["teacherid"]).dropna(subset="teacherid")
     totals = (
         course_sales(source, days)
         .where(F.col("paid_carts") > 0)

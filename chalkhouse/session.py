@@ -58,6 +58,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` with some other ``settings``, which jobs running in ``spark`` don't see."""
+    side = spark.newSession()
+    for key, value in (dict(spark.conf.getAll) | dict(settings)).items() - side.conf.getAll.items():
+        side.conf.set(key, value)
+    return side
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""

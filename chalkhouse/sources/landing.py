@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
+from chalkhouse.operators.joins import Lookup
+from chalkhouse.sources.deliveries import Delivery, Kind, listed_deliveries
 from chalkhouse.sources.feeds import CATALOG_LOG, LINE_FEEDS, Feed
 from chalkhouse.sources.records import accepted, parse
-from chalkhouse.sources.topics import FolderTopic
+from chalkhouse.sources.topics import FolderTopic, LogTopic
 from chalkhouse.tables.files import Location
 
 IP_RANGES_SCHEMA = "start_ip bigint, end_ip bigint, region_text string"
 
-# A log of this size is only a few splits but takes seconds to parse, so it is first spread over all cores.
-SPREAD_BYTES = range(200_000, 16_000_000)
-
 
 class Landing:
     """A folder of raw Parquet tables, each a file or folder named ``<table>.parquet``.
@@ -25,32 +25,41 @@ class Landing:
     A table holds numbered JSON lines or, for answers and carts, one text column per field. The
     small feeds share the catalog log, which names each line's feed.
 
-    The folder holds all lines of the days that occur in it, unless it ``is_increment``: then it holds
-    only what came since the last delivery, which may include late lines of days already loaded.
+    The folder holds all lines of the days that it is loaded for, unless its ``kind`` is ``INCREMENT``: then
+    it holds only what came since the last delivery, which may include late lines of days already loaded.
     An increment is known by its folder, so each needs a new one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, is_increment: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str, kind: Kind = Kind.NEW_DAYS) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.is_increment = is_increment
+        self.kind = kind
 
     @cached_property
-    def delivery(self) -> str:
+    def source(self) -> str:
         """A short name for this folder, under which its rejects and its progress are filed."""
         return Location(self.spark, self.folder).short_name
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def feed_path(self, feed: Feed) -> str:
+        return self.path(feed.raw_table)
+
+    def delivery(self, feed: Feed) -> Delivery:
+        fingerprint = Location(self.spark, self.feed_path(feed)).fingerprint()
+        return Delivery(feed, self.raw(feed), self.source, fingerprint, self.kind)
+
+    def listed_deliveries(self, feed: Feed) -> dict[int, Delivery]:
+        """The feed's increments in the tables ``deliveries`` and ``delivery_lines``."""
+        listing = self._read("deliveries", "delivery_id bigint, feed string, file_name string")
+        lines = self._read("delivery_lines", "line_id bigint, delivery_id bigint, line string")
+        return listed_deliveries(listing, lines, feed)
+
     def log(self, feed: Feed) -> DataFrame:
         """``feed``, ``line_id`` and ``line`` of the whole log in which a feed arrives."""
         lines = self._read(feed.raw_table, "feed string, line_id bigint, line string")
-        if feed.raw_table == CATALOG_LOG:
-            return lines
-        if Location(self.spark, self.path(feed.raw_table)).size() in SPREAD_BYTES:
-            lines = lines.repartition(self.spark.sparkContext.defaultParallelism, "line_id")
-        return lines.withColumn("feed", F.lit(feed.name))
+        return lines if feed.raw_table == CATALOG_LOG else lines.withColumn("feed", F.lit(feed.name))
 
     def raw(self, feed: Feed) -> DataFrame:
         """The feed as it was delivered."""
@@ -62,6 +71,16 @@ class Landing:
         """The feed's records, parsed as they are read."""
         return days.restrict(accepted(parse(feed, self.raw(feed))))
 
+    def arrivals(self, feed: Feed, days: Days = ALL_DAYS) -> DataFrame:
+        return self.records(feed, days).withColumn("arrival", F.col("line_id"))
+
+    def days_of(self, feed: Feed) -> list[str]:
+        return sorted(self.records(feed).agg(F.collect_set("dt")).first()[0])
+
+    def log_topic(self, feed: Feed) -> LogTopic:
+        """The feed's log as a topic."""
+        return LogTopic(self.spark, feed.name, self.path(feed.raw_table))
+
     def topic(self, name: str) -> FolderTopic:
         """The stored messages of a live topic."""
         return FolderTopic(self.spark, name, self.path(name))
@@ -79,8 +98,11 @@ class TextLanding(Landing):
     def log(self, feed: Feed) -> DataFrame:
         return self.raw(feed).select(F.lit(feed.name).alias("feed"), "line_id", "line")
 
+    def feed_path(self, feed: Feed) -> str:
+        return f"{self.folder}/{feed.name}.log"
+
     def raw(self, feed: Feed) -> DataFrame:
-        return numbered_lines(self.spark, f"{self.folder}/{feed.name}.log")
+        return numbered_lines(self.spark, self.feed_path(feed))
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -92,15 +114,14 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     placed = text.select(
-        F.col("_metadata.file_path").alias("file"),
+        _without_scheme("_metadata.file_path").alias("file"),
         (F.col("_metadata.file_block_start") + row_in_task).alias("place"),
         F.col("value").alias("line"),
     )
-    listing = F.split(F.lit("\n".join(sorted(text.inputFiles()))), "\n")
-    files = spark.range(1).select(F.posexplode(listing).alias("file_number", "listed"))
-    same_file = _without_scheme("file") == _without_scheme("listed")
-    line_id = F.shiftleft(F.col("file_number").cast("bigint"), 42) + F.col("place")
-    return placed.join(files, same_file, "left").select(line_id.alias("line_id"), "line")
+    paths = pa.array(sorted(text.inputFiles()), pa.string())
+    listing = spark.createDataFrame(pa.table({"path": paths, "file_number": pa.array(range(len(paths)), pa.int64())}))
+    files = Lookup(listing.select(_without_scheme("path").alias("file"), "file_number"), ["file"])
+    return files.attach_to(placed).select((F.shiftleft("file_number", 42) + F.col("place")).alias("line_id"), "line")
 
 
 def _without_scheme(uri: str) -> Column:

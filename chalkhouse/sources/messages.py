@@ -1,4 +1,4 @@
-"""Reading the payloads of the three live topics. Everything here works on tables and on streams.
+"""Reading the payloads of the live topics. Everything here works on tables and on streams.
 
 No payload can fail a task. A malformed message gets a ``reason``; for all others it is null.
 """
@@ -16,6 +16,8 @@ from chalkhouse.functions.fields import as_time, as_whole_number
 from chalkhouse.functions.json_lines import with_json_fields
 from chalkhouse.functions.labels import app_name
 from chalkhouse.functions.tab_lines import with_tab_fields
+from chalkhouse.sources.feeds import COURSE_LEARN
+from chalkhouse.sources.records import parse
 
 REGISTER_TOPIC, PAGE_TOPIC, QUIZ_TOPIC = "register_topic", "page_topic", "quiz_topic"
 
@@ -62,6 +64,13 @@ def quiz_answers(messages: DataFrame) -> DataFrame:
     return _with_ids(fields, LEARNER_POINT, F.when(~F.col("is_complete"), "field_count"))
 
 
+def video_plays(messages: DataFrame) -> DataFrame:
+    """The typed fields of play reports. A play must move forward in the video, and not back on the clock."""
+    parsed = parse(COURSE_LEARN, messages.withColumnRenamed("payload", "line")).withColumnRenamed("line", "payload")
+    span_fault = F.expr("CASE WHEN ps < 0 OR pe <= ps THEN 'bad_span' WHEN ts <= 0 OR te < ts THEN 'bad_time' END")
+    return parsed.withColumn("reason", F.coalesce("reason", span_fault))
+
+
 def _with_ids(fields: DataFrame, ids: Sequence[str], earlier_reason: Column) -> DataFrame:
     typed = fields.withColumns({name: F.expr(as_whole_number(name)) for name in ids})
     lacks_id = reduce(or_, (F.col(name).isNull() for name in ids))

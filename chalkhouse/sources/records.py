@@ -20,6 +20,12 @@ class RecordSource(Protocol):
     def records(self, feed: Feed, days: Days = ALL_DAYS) -> DataFrame:
         """The feed's typed and masked records, with their ``line_id`` if the feed arrives as lines."""
 
+    def arrivals(self, feed: Feed, days: Days = ALL_DAYS) -> DataFrame:
+        """The records of a feed of lines, with a number ``arrival`` that is lower for those that came earlier."""
+
+    def days_of(self, feed: Feed) -> list[str]:
+        """The days of a dated feed that the source holds, in order."""
+
 
 def field_fault(feed: Feed) -> str:
     """SQL for the reason why a row of field texts is no record of the feed; null if it is one."""
@@ -35,22 +41,20 @@ def field_fault(feed: Feed) -> str:
 def parse(feed: Feed, raw: DataFrame) -> DataFrame:
     """Each raw row with the feed's typed and masked columns.
 
-    ``raw`` holds either ``line_id`` and a JSON ``line``, or one text column per field. A row that is
-    no record also has its ``reason`` and its untouched ``line``; one that came in columns as JSON.
+    ``raw`` holds either a JSON ``line`` beside columns that stay, or one text column per field. A row that is
+    no record has a ``reason``. All keep their untouched ``line``; those that came in columns as JSON.
     """
     if "line" in raw.columns:
-        texts, line_id = with_json_fields(raw, "line", feed.fields), ["line_id"]
+        texts, staying = with_json_fields(raw, "line", feed.fields), [name for name in raw.columns if name != "line"]
         reason, line = f"IF(is_object, {field_fault(feed)}, 'not_json')", "line"
     else:
-        texts, line_id = raw, []
+        texts, staying = raw, []
         reason, line = field_fault(feed), f"to_json(struct({', '.join(f'`{name}`' for name in feed.fields)}))"
     typed = (
         f"{'NULL' if kind == DERIVED else FIELD_TYPES[kind](f'`{name}`')} AS `{name}`"
         for name, kind in feed.columns.items()
     )
-    rows = texts.selectExpr("*", f"{reason} AS reason").selectExpr(
-        *line_id, *typed, "reason", f"IF(reason IS NULL, NULL, {line}) AS line"
-    )
+    rows = texts.selectExpr("*", f"{reason} AS reason").selectExpr(*staying, *typed, "reason", f"{line} AS line")
     return rows.withColumns(feed.derive()) if feed.derive else rows
 
 

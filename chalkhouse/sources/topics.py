@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,11 @@ from chalkhouse.tables.files import Location
 MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, arrived_at timestamp, payload string"
 TOPIC_PARTITIONS = 10
 
+# The first offset to read in each partition.
+Positions = Mapping[int, int]
+
+_log = logging.getLogger(__name__)
+
 
 class Topic(Protocol):
     spark: SparkSession
@@ -26,8 +33,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream that starts at the earliest one."""
+    def stream(self, positions: Positions | None = None) -> DataFrame:
+        """The messages as a stream that starts at ``positions``, or else at the earliest one."""
+
+    def limited(self, per_partition: int) -> Topic:
+        """The same topic, read in batches of at most so many messages per partition."""
 
     def publish(self, lines: DataFrame) -> None:
         """Add one message per ``payload``. Returns only when all of them are stored."""
@@ -42,22 +52,39 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
+    _STORED_SCHEMA = MESSAGE_SCHEMA
+
     @property
     def address(self) -> str:
         return Location(self.spark, self.path).uri
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
+        reader = self.spark.read.schema(self._STORED_SCHEMA).option("recursiveFileLookup", True)
+        return self._as_messages(reader.parquet(self.path))
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+    def stream(self, positions: Positions | None = None) -> DataFrame:
+        reader = self.spark.readStream.schema(self._STORED_SCHEMA).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if not Location(self.spark, self.path).is_file():
-            return reader.parquet(self.path)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, file = self.path.rpartition("/")
-        return reader.parquet(f"{folder}/{{{file}}}")
+        pattern = f"{folder}/{{{file}}}" if Location(self.spark, self.path).is_file() else self.path
+        messages = self._as_messages(reader.parquet(pattern))
+        if not positions:
+            return messages
+        starts = " ".join(f"WHEN {partition:d} THEN msg_offset >= {offset:d}" for partition, offset in positions.items())
+        return messages.where(f"CASE msg_partition {starts} ELSE true END")
+
+    def limited(self, per_partition: int) -> FolderTopic:
+        """A file stream is limited in whole files, so this goes by the fullest file that the topic holds now."""
+        by_file = self.read().groupBy("_metadata.file_path", "msg_partition").count()
+        fullest = by_file.agg(F.max("count")).first()[0] or per_partition
+        if fullest > per_partition:
+            _log.warning("a file of %s holds %d messages of one partition and can't be split", self.path, fullest)
+        return replace(self, files_per_batch=max(1, per_partition // fullest))
+
+    def _as_messages(self, stored: DataFrame) -> DataFrame:
+        return stored
 
     def publish(self, lines: DataFrame) -> None:
         """Offsets continue behind the stored ones. They have gaps, which spares a shuffle."""
@@ -76,6 +103,19 @@ class FolderTopic:
         return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
 
+class LogTopic(FolderTopic):
+    """A table of numbered lines, read as a topic with one partition."""
+
+    _STORED_SCHEMA = "line_id bigint, line string"
+
+    def publish(self, lines: DataFrame) -> None:
+        raise TypeError(f"the log {self.path} can only be read")
+
+    def _as_messages(self, stored: DataFrame) -> DataFrame:
+        arrival = "_metadata.file_modification_time AS arrived_at"
+        return stored.selectExpr("0 AS msg_partition", "line_id AS msg_offset", arrival, "line AS payload")
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Spark's Kafka connector must be on the class path; ``options`` are passed to it."""
@@ -83,6 +123,7 @@ class KafkaTopic:
     spark: SparkSession
     name: str
     servers: str
+    partitions: int = TOPIC_PARTITIONS
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -106,8 +147,14 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.consumer_options).load())
 
-    def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.consumer_options).load())
+    def stream(self, positions: Positions | None = None) -> DataFrame:
+        """Kafka wants ``positions`` for all partitions or for none."""
+        start = {"startingOffsets": json.dumps({self.name: dict(positions)})} if positions else {}
+        return from_kafka(self.spark.readStream.format("kafka").options(**self.consumer_options | start).load())
+
+    def limited(self, per_partition: int) -> KafkaTopic:
+        """The connector limits all partitions together, and shares that out by their backlogs."""
+        return replace(self, messages_per_batch=per_partition * self.partitions)
 
     def publish(self, lines: DataFrame) -> None:
         lines.selectExpr("payload AS value").write.format("kafka").options(**self.producer_options).save()

@@ -1,18 +1,15 @@
-"""What the streaming jobs share: where a job keeps its progress and its tables, and how it is run.
+"""Where a streaming job keeps its progress and its tables.
 
 A job is a list of flows. A flow is one streaming query, ready to start, with a checkpoint of its own.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from chalkhouse.session import cached
 from chalkhouse.sources.topics import Topic
@@ -20,10 +17,10 @@ from chalkhouse.tables.database import Database, DatabaseTable
 from chalkhouse.tables.files import Location
 from chalkhouse.tables.versioned import VersionedTable
 
-BATCH_SECONDS = 3
 ROWS_PER_TASK = 250_000
 
-_STOP_REQUESTS = "_stop_requests"
+# The version of what a table holds before the first batch.
+START_VERSION = 0
 
 Flow = DataStreamWriter
 BatchWriter = Callable[[DataFrame, int], None]
@@ -39,7 +36,7 @@ class LiveTable:
 class Consumer:
     """One job's view of a topic. Its checkpoints and its tables belong together and share a ``folder``.
 
-    Tables are written under the number of the batch. A batch that Spark delivers again after a
+    Tables are written under a version for each batch. A batch that Spark delivers again after a
     restart therefore leaves them unchanged.
     """
 
@@ -72,68 +69,12 @@ class Consumer:
         return rows.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
 
     def flow(self, name: str, rows: DataFrame, mode: str, write: BatchWriter) -> Flow:
-        """A flow that computes each batch of ``rows`` once and hands it to ``write`` with its number."""
+        """A flow that computes each batch of ``rows`` once and hands it to ``write`` with its version."""
 
         def write_batch(batch: DataFrame, number: int) -> None:
             with cached(batch):
                 # Counting also commits the state of every partition, even if ``write`` skips the batch.
                 if size := batch.count():
-                    write(batch.coalesce(size // ROWS_PER_TASK + 1), number)
+                    write(batch.coalesce(size // ROWS_PER_TASK + 1), START_VERSION + 1 + number)
 
         return self.writer(name, rows).outputMode(mode).foreachBatch(write_batch)
-
-
-def drain(flows: Sequence[Flow]) -> None:
-    """Run the flows side by side until they have worked off all messages that are there now."""
-    with _started([flow.trigger(availableNow=True) for flow in flows]) as queries:
-        for query in queries:
-            query.awaitTermination()
-
-
-@contextmanager
-def running(flows: Sequence[Flow], batch_seconds: float = BATCH_SECONDS) -> Iterator[list[StreamingQuery]]:
-    """Run the flows for the length of a ``with`` block, at whose end each finishes its running batch.
-
-    A batch starts only when the one before it is done, so under load the flows slow down by themselves.
-    """
-    with _started([flow.trigger(processingTime=f"{batch_seconds} seconds") for flow in flows]) as queries:
-        yield queries
-
-
-def run_until_stopped(consumer: Consumer, flows: Sequence[Flow]) -> None:
-    """Run the flows until one of them fails, or until ``ask_to_stop`` is called for the consumer's folder."""
-    requests = Location(consumer.spark, f"{consumer.folder}/{_STOP_REQUESTS}")
-    earlier_requests = requests.names()
-    with running(flows) as queries:
-        while all(query.isActive for query in queries) and requests.names() == earlier_requests:
-            time.sleep(1)
-
-
-def ask_to_stop(spark: SparkSession, folder: str) -> None:
-    """Ask the job that runs in ``folder``, on whatever machine, to finish its running batch and stop."""
-    Location(spark, f"{folder}/{_STOP_REQUESTS}/{uuid.uuid4().hex}").write_text("")
-
-
-@contextmanager
-def _started(flows: Sequence[Flow]) -> Iterator[list[StreamingQuery]]:
-    with ExitStack() as stops:
-        queries = []
-        for flow in flows:
-            queries.append(flow.start())
-            stops.callback(_stop_after_batch, queries[-1])
-        yield queries
-    for query in queries:
-        if failure := query.exception():
-            raise failure
-
-
-def _stop_after_batch(query: StreamingQuery) -> None:
-    def last_report() -> str | None:
-        progress = query.lastProgress
-        return progress and progress.timestamp
-
-    if query.isActive:
-        before = last_report()
-        while query.isActive and query.status["isTriggerActive"] and last_report() == before:
-            time.sleep(0.02)
-        query.stop()

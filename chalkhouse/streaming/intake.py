@@ -1,14 +1,16 @@
-"""The bookkeeping of a streaming job: the messages that it set aside, and how far it has read."""
+"""One pass of a job over its topic: its results, the messages that it set aside, and how far it has read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.operators.unions import stacked
-from chalkhouse.session import for_each
+from chalkhouse.session import together
 from chalkhouse.sources import messages
 from chalkhouse.streaming.consumer import BatchWriter, Consumer, Flow, LiveTable
 
@@ -27,25 +29,56 @@ PARSERS = {
 }
 
 
-def intake_flow(
-    consumer: Consumer, parsed: DataFrame, results: Sequence[BatchWriter] = (), columns: Sequence[str] = ()
-) -> Flow:
-    """Append the messages that have a ``reason`` to the rejects, and then bring the ledger up to date.
+@dataclass(frozen=True)
+class Totals:
+    """An aggregation of some ``columns`` that Spark keeps in its state. ``write`` gets the rows that a batch changed."""
+
+    columns: Sequence[str]
+    aggregate: Callable[[DataFrame], DataFrame]
+    write: BatchWriter
+
+
+def _read_once(rows: DataFrame) -> DataFrame:
+    """The messages behind a shuffle that all branches of a query share, so the topic is read and parsed once.
 
-    Further ``results``, which read ``columns`` of the same batch, are also written before the ledger.
+    Spark shares only identical shuffles. No filter or projection is pushed through ``inline``, so they stay so.
     """
-    rejects, ledger = consumer.table(REJECTS), consumer.table(LEDGER)
+    packed = rows.select(F.hash("msg_partition", "msg_offset").alias("spread"), F.array(F.struct("*")).alias("message"))
+    return packed.repartition("spread").select(F.inline_outer("message"))
 
-    def set_aside(batch: DataFrame, number: int) -> None:
-        rejects.append(batch.where(F.col("reason").isNotNull()), number)
 
-    def write(batch: DataFrame, number: int) -> None:
-        for_each(consumer.spark, lambda result: result(batch, number), [*results, set_aside])
-        ledger.accumulate(_read_ranges(batch), number, _LEDGER_TOTALS)
+def intake_flow(
+    consumer: Consumer,
+    name: str,
+    parsed: DataFrame,
+    totals: Totals | None = None,
+    results: Sequence[BatchWriter] = (),
+    columns: Sequence[str] = (),
+) -> Flow:
+    """A query that writes all of a batch's results, and only then brings the ledger up to date.
 
-    payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    needed = parsed.select("msg_partition", "msg_offset", "reason", payload, *columns)
-    return consumer.flow("intake", needed, "append", write)
+    The results are the ``totals``, the messages that have a ``reason``, and further ``results`` that read
+    ``columns`` of the batch's messages.
+    """
+    rejects, ledger = consumer.table(REJECTS), consumer.table(LEDGER)
+    own_columns = ["msg_partition", "msg_offset", "reason", "payload", *columns]
+    parsed = parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    if totals:
+        shared = _read_once(parsed.select(*dict.fromkeys([*own_columns, *totals.columns])))
+        rows = stacked(shared.select(*own_columns), totals.aggregate(shared).select(F.struct("*").alias("changed")))
+    else:
+        rows = parsed.select(*own_columns)
+
+    def write(batch: DataFrame, version: int) -> None:
+        ledger.claim(version)
+        arrived = batch.where(F.col("msg_offset").isNotNull())
+        steps = [partial(result, arrived, version) for result in results]
+        if totals:
+            steps.append(partial(totals.write, batch.where(F.col("changed").isNotNull()).select("changed.*"), version))
+        together(consumer.spark, *steps, partial(rejects.append, arrived.where(F.col("reason").isNotNull()), version))
+        ledger.accumulate(_read_ranges(arrived), version, _LEDGER_TOTALS)
+
+    return consumer.flow(name, rows, "update", write)
 
 
 def _read_ranges(batch: DataFrame) -> DataFrame:
@@ -60,7 +93,7 @@ def _read_ranges(batch: DataFrame) -> DataFrame:
 
 def audit_job(consumers: Sequence[Consumer]) -> list[Flow]:
     """Only the bookkeeping, for consumers of any of the three topics."""
-    return [intake_flow(consumer, PARSERS[consumer.topic.name](consumer.topic.stream())) for consumer in consumers]
+    return [intake_flow(each, "audit", PARSERS[each.topic.name](each.topic.stream())) for each in consumers]
 
 
 def read_all(consumers: Sequence[Consumer], table: LiveTable) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.traffic.regions import Regions
 from chalkhouse.session import for_each
+from chalkhouse.sources.feeds import COURSE_LEARN
 from chalkhouse.sources.landing import Landing
 from chalkhouse.sources.messages import PAGE_TOPIC, QUIZ_TOPIC, REGISTER_TOPIC
 from chalkhouse.sources.topics import FolderTopic
-from chalkhouse.streaming import intake, pages, provinces, quiz, registrations
-from chalkhouse.streaming.catch_up import catch_up, paced
-from chalkhouse.streaming.consumer import Consumer, drain
+from chalkhouse.streaming import intake, pages, provinces, quiz, registrations, videos
+from chalkhouse.streaming.consumer import Consumer
 from chalkhouse.streaming.replay import replay, stored_logs
+from chalkhouse.streaming.running import drain
 from chalkhouse.tables.database import Database, session_database
 from chalkhouse.tables.scratch import materialize, scratch_folder
 
@@ -86,7 +87,7 @@ def stream_province_visits(spark: SparkSession, folder: str) -> DataFrame:
 def stream_top_provinces(spark: SparkSession, folder: str) -> DataFrame:
     """The three provinces with the most visits so far."""
     consumer = _consumer(spark, folder, PAGE_TOPIC)
-    drain([provinces.totals_flow(consumer, _regions(spark, folder))])
+    drain(provinces.province_job(consumer, _regions(spark, folder)))
     return consumer.results(provinces.TOP_PROVINCES).read()
 
 
@@ -100,7 +101,7 @@ def quiz_mastery_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_quiz_question_history(spark: SparkSession, folder: str) -> DataFrame:
     """The questions that each learner has ever answered, per course and point."""
     consumer = _consumer(spark, folder, QUIZ_TOPIC)
-    drain([quiz.progress_flow(consumer, [quiz.QUESTION_HISTORY])])
+    drain(quiz.quiz_job(consumer, tables=[quiz.QUESTION_HISTORY]))
     return consumer.results(quiz.QUESTION_HISTORY).read()
 
 
@@ -111,19 +112,11 @@ def stream_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     return intake.read_all(consumers, intake.REJECTS)
 
 
-def stream_rate_limited_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Let the page and quiz jobs work off their backlogs at 100 messages per partition and second.
-
-    Returns their ledgers, which show each partition's number of batches and its largest batch.
-    """
-
-    def paced_consumer(topic: str) -> Consumer:
-        own_folder = scratch_folder(spark, topic)
-        return Consumer(paced(Landing(spark, folder).topic(topic), f"{own_folder}/backlog"), own_folder)
-
-    page_consumer, quiz_consumer = for_each(spark, paced_consumer, [PAGE_TOPIC, QUIZ_TOPIC])
-    catch_up([*pages.page_job(page_consumer, _regions(spark, folder)), *quiz.quiz_job(quiz_consumer)])
-    return intake.read_all([page_consumer, quiz_consumer], intake.LEDGER)
+def course_learn_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, learners and learning time per chapter, courseware, type of education, subject and source."""
+    consumer = Consumer(Landing(spark, folder).log_topic(COURSE_LEARN), scratch_folder(spark, COURSE_LEARN.name))
+    drain(videos.video_job(consumer))
+    return consumer.results(videos.LEARNING_TIME).read()
 
 
 def stream_database_upserts(spark: SparkSession, folder: str) -> DataFrame:

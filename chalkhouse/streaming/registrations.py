@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chalkhouse.sources.messages import registrations, well_formed
 from chalkhouse.streaming.consumer import Consumer, Flow, LiveTable
-from chalkhouse.streaming.intake import intake_flow
+from chalkhouse.streaming.intake import Totals, intake_flow
 
 # The sliding window, and how long after its own time a registration may arrive.
 WINDOW_LENGTH = "60 seconds"
@@ -37,24 +37,22 @@ def window_counts(rows: DataFrame, time: str) -> DataFrame:
     )
 
 
-def totals_flow(consumer: Consumer) -> Flow:
-    """Publish the totals of all apps after each batch."""
-    totals = well_formed(registrations(consumer.topic.stream())).groupBy("app_name").agg(F.count("*").alias("total"))
-    return consumer.flow("totals", totals, "complete", consumer.results(APP_TOTALS).replace)
+def app_totals(parsed: DataFrame) -> DataFrame:
+    return well_formed(parsed).groupBy("app_name").agg(F.count("*").alias("total"))
 
 
-def _windows_flow(consumer: Consumer, parsed: DataFrame, time: str) -> Flow:
+def _windows_flow(consumer: Consumer, name: str, parsed: DataFrame, time: str, totals: Totals | None = None) -> Flow:
     windows = consumer.table(APP_WINDOWS)
 
-    def add_to_windows(batch: DataFrame, number: int) -> None:
-        windows.accumulate(window_counts(well_formed(batch), time), number, {"num": F.sum})
+    def add_to_windows(batch: DataFrame, version: int) -> None:
+        windows.accumulate(window_counts(well_formed(batch), time), version, {"num": F.sum})
 
-    return intake_flow(consumer, parsed, [add_to_windows], ["app_name", time])
+    return intake_flow(consumer, name, parsed, totals, [add_to_windows], ["app_name", time])
 
 
 def arrival_windows_flow(consumer: Consumer) -> Flow:
     """Upsert the windows of arrival time that a batch changes, and set malformed messages aside."""
-    return _windows_flow(consumer, registrations(consumer.topic.stream()), "arrived_at")
+    return _windows_flow(consumer, "arrival_windows", registrations(consumer.topic.stream()), "arrived_at")
 
 
 def own_time_windows_flow(consumer: Consumer, delay_seconds: int = TOLERATED_DELAY_SECONDS) -> Flow:
@@ -66,9 +64,10 @@ def own_time_windows_flow(consumer: Consumer, delay_seconds: int = TOLERATED_DEL
     delay = F.unix_micros("arrived_at") - F.unix_micros("registered_at")
     time_fault = F.when(delay.isNull(), "bad_time").when(delay > delay_seconds * 10**6, "late")
     parsed = registrations(consumer.topic.stream()).withColumn("reason", F.coalesce("reason", time_fault))
-    return _windows_flow(consumer, parsed, "registered_at")
+    return _windows_flow(consumer, "own_time_windows", parsed, "registered_at")
 
 
 def register_job(consumer: Consumer) -> list[Flow]:
     """Running totals, counts over the last minute, rejects and ledger."""
-    return [totals_flow(consumer), arrival_windows_flow(consumer)]
+    totals = Totals(["app_name"], app_totals, consumer.results(APP_TOTALS).upsert)
+    return [_windows_flow(consumer, "registrations", registrations(consumer.topic.stream()), "arrived_at", totals)]

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
 from chalkhouse.tables.catalog import enter_in_catalog
+from chalkhouse.tables.deliveries import FilledPartitions
 from chalkhouse.tables.files import Location
-from chalkhouse.tables.warehouse import Warehouse
+from chalkhouse.tables.tenants import with_folder_names, with_true_names
+from chalkhouse.tables.warehouse import Warehouse, partitions_of
+
+BUCKETED_LAYER = "bucketed"
 
 
 class BucketedTable:
@@ -24,18 +28,32 @@ class BucketedTable:
         self.spark = warehouse.spark
         self.key = key
         self.buckets = buckets
-        self.table = f"bucketed/{name}_by_{key}_{buckets}"
+        self.table = f"{BUCKETED_LAYER}/{name}_by_{key}_{buckets}"
         self.catalog_name = f"{name}_by_{key}_{Location(self.spark, warehouse.path(self.table)).short_name}"
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, filled: FilledPartitions | None = None) -> None:
         """Replace the partitions that occur in ``rows``. A bucket is one file unless it is very large."""
-        self.warehouse.keep_schema(self.table, rows.schema)
+        stored = with_folder_names(rows)
+        self.warehouse.keep_schema(self.table, stored.schema)
         bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
-        arranged = rows.withColumn("bucket", bucket).hint("rebalance", "dt", "dn", "bucket")
-        arranged.select(*self.read().columns).write.insertInto(self.catalog_name, overwrite=True)
+        arranged = stored.withColumn("bucket", bucket).hint("rebalance", *partitions_of(stored.schema), "bucket")
+        ordered = arranged.select(*self._stored().columns)
+        (filled.watch(ordered) if filled else ordered).write.insertInto(self.catalog_name, overwrite=True)
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows of some days, with the number of the ``delivery`` that brought each."""
+        return with_true_names(days.restrict(self._stored())).drop("increment")
+
+    def _stored(self) -> DataFrame:
         if not self.spark.catalog.tableExists(self.catalog_name):
-            buckets = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS"
-            enter_in_catalog(self.warehouse, self.table, self.catalog_name, buckets)
-        return days.restrict(self.spark.table(self.catalog_name))
+            schema = self.warehouse.schema(self.table)
+            enter_in_catalog(
+                self.spark,
+                self.catalog_name,
+                self.warehouse.path(self.table),
+                schema,
+                partitions_of(schema),
+                f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS",
+                self.warehouse.compression,
+            )
+        return self.spark.table(self.catalog_name)

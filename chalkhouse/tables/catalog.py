@@ -1,26 +1,45 @@
-"""Entering warehouse tables in Spark's catalog, so that they can be queried by name."""
+"""Entering folders of Parquet files in Spark's catalog, so that they can be queried by name."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
 from chalkhouse.tables.files import Location
-from chalkhouse.tables.warehouse import Warehouse, partitions_of
+
+# Marks the tables that were entered here, and tells whether their definition still holds.
+DEFINITION_PROPERTY = "chalkhouse.definition"
 
 
-def enter_in_catalog(warehouse: Warehouse, table: str, name: str, clauses: str = "") -> None:
-    """Make a written ``table`` known as the external table ``name``, with the partitions that it has now.
+def enter_in_catalog(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partitions: Sequence[str] = (),
+    buckets: str = "",
+    compression: str = "snappy",
+) -> None:
+    """Make the files at ``path`` known as the external table ``name``, as they are now.
 
-    ``clauses`` are further parts of the ``CREATE TABLE`` statement, such as its buckets.
+    An earlier entry with another folder or other columns is replaced, which leaves its files alone.
+    A table that someone else created under this name is never touched.
     """
-    spark, schema = warehouse.spark, warehouse.schema(table)
-    folder = Location(spark, warehouse.path(table))
+    folder = Location(spark, path)
     location = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})
-        USING parquet
-        OPTIONS (partitionOverwriteMode 'dynamic', compression '{warehouse.compression}')
-        PARTITIONED BY ({", ".join(partitions_of(schema))})
-        {clauses}
-        LOCATION '{location}'"""
-    )
-    if folder.matches("*=*"):
+    partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    definition = f"""({schema.toDDL()}) USING parquet
+        OPTIONS (partitionOverwriteMode 'dynamic', compression '{compression}')
+        {partitioning} {buckets} LOCATION '{location}'"""
+    mark = hashlib.sha256(definition.encode()).hexdigest()
+    if spark.catalog.tableExists(name):
+        earlier_mark = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(DEFINITION_PROPERTY)
+        if not earlier_mark:
+            raise ValueError(f"the catalog already has a table {name} that isn't from a warehouse")
+        spark.sql(f"REFRESH TABLE {name}" if earlier_mark == mark else f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} TBLPROPERTIES ('{DEFINITION_PROPERTY}' = '{mark}')")
+    if partitions and folder.matches("*=*"):
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")

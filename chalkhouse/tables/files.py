@@ -55,6 +55,12 @@ class Location:
         """The bytes of a file, or of everything below a folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def fingerprint(self) -> str:
+        """A few letters and digits that change when the file, or the content of the folder, does."""
+        summary, status = self._files.getContentSummary(self._path), self._files.getFileStatus(self._path)
+        state = summary.getLength(), summary.getFileCount(), status.getModificationTime()
+        return hashlib.sha256(repr(state).encode()).hexdigest()[:12]
+
     def read_text(self) -> str:
         """A small file's content. It is empty if the file is missing, or if its writing was cut off."""
         if not self.exists():
@@ -72,9 +78,6 @@ class Location:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._path, epoch_millis, -1)
-
 
 class OwnFolder(Location):
     """A folder that this run creates. It is the only kind of location that can be removed."""

@@ -1,4 +1,4 @@
-"""Tables that change in numbered steps: a history from day to day, a live table from batch to batch.
+"""Live tables, which change in numbered steps from batch to batch.
 
 Each step is written to a folder of its own and counts only once Spark has marked it complete. So
 a stop in the middle leaves the table as it was, a table can be computed from itself, and a step
@@ -19,6 +19,8 @@ from chalkhouse.tables.files import Location, OwnFolder
 
 MAX_PARTS = 16
 
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -47,6 +49,7 @@ class VersionedTable:
         self.keys = list(keys)
         self._complete: set[_Part] = set()
         self._own_folders: dict[_Part, OwnFolder] = {}
+        self._writer: str | None = None
 
     def next_version(self) -> int:
         parts = self._parts()
@@ -60,6 +63,23 @@ class VersionedTable:
         """The current rows; none before the first write."""
         return self._rows_of(self._parts())
 
+    def claim(self, version: int) -> None:
+        """Within a streaming query, make sure that ``version`` continues what is stored.
+
+        A query that has lost its checkpoint gets a new id and numbers its batches anew. They would pass
+        for repeats, and be skipped.
+        """
+        if not (query := self.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)):
+            return
+        stored_version = self.next_version() - 1
+        if self._writer != query:
+            note = Location(self.spark, f"{self.path}/_writer")
+            if stored_version < 0 or not note.read_text():
+                note.write_text(query)
+            self._writer = note.read_text()
+        if self._writer != query or version < stored_version:
+            raise RuntimeError(f"{self.path} was written under another checkpoint; restore that or use a new folder")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, as the given version or else the next one."""
         self._commit(rows, _Part(0, self.next_version() if version is None else version))
@@ -112,6 +132,7 @@ class VersionedTable:
         return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").select(*self.schema.names)
 
     def _commit(self, rows: DataFrame, part: _Part) -> None:
+        self.claim(part.last)
         live = self._parts()
         if live and part.last <= live[-1].last:
             return

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +13,21 @@ from pyspark.sql.types import StructType
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.records import accepted, rejected
+from chalkhouse.tables.deliveries import DeliveryLog, Entry, FilledPartitions
 from chalkhouse.tables.files import Location
+from chalkhouse.tables.tenants import with_folder_names, with_true_names
 
 LAYERS = ("clean", "wide", "reports")
+QUARANTINE = "quarantine"
 
 # A table is partitioned by those of these columns that it has.
 PARTITION_COLUMNS = (*DAY_AND_TENANT, "increment")
 
 _SCHEMA_FILE = "_schema.json"
-_RECORDS, _REJECTS = "records", "rejects"
 
 
 def clean_table(feed: Feed) -> str:
-    return f"clean/{feed.name}/lot={_RECORDS}"
+    return f"clean/{feed.name}"
 
 
 def partitions_of(schema: StructType) -> list[str]:
@@ -46,17 +48,18 @@ class Warehouse:
         self._schema_lock = threading.Lock()
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}"
+        layer, name = table.split("/")
+        return f"{self.folder}/layer={layer}/name={name}"
 
     def has(self, table: str) -> bool:
         return bool(self._schema_file(table).read_text())
 
     def tables(self) -> list[str]:
         """The tables that have been written."""
-        folders = [f"{layer}/{name}" for layer in LAYERS for name in Location(self.spark, self.path(layer)).names()]
-        return [table for folder in folders for table in (folder, f"{folder}/lot={_RECORDS}") if self.has(table)]
+        return [table for layer in LAYERS for table in self._folders_in(layer) if self.has(table)]
 
     def schema(self, table: str) -> StructType:
+        """The columns as they are stored."""
         text = self._schema_file(table).read_text()
         if not text:
             raise FileNotFoundError(f"the table {table} has not been written to {self.folder}")
@@ -68,12 +71,18 @@ class Warehouse:
             if schema_file.read_text() != text:
                 schema_file.write_text(text)
 
+    def deliveries(self, table: str) -> DeliveryLog:
+        return DeliveryLog(self.spark, f"{self.folder}/_deliveries/{table}")
+
     def stored_days(self, table: str, days: Days = ALL_DAYS) -> list[str]:
         """Those of ``days`` for which the table has a folder."""
         names = Location(self.spark, self.path(table)).names()
         stored = (name.removeprefix("dt=") for name in names if name.startswith("dt="))
         return [day for day in stored if day in days]
 
+    def days_of(self, feed: Feed) -> list[str]:
+        return self.stored_days(clean_table(feed))
+
     def read(self, table: str, days: Days = ALL_DAYS) -> DataFrame:
         """A table's rows of some days. The files of other days aren't even listed."""
         schema, path = self.schema(table), self.path(table)
@@ -81,20 +90,25 @@ class Warehouse:
         if days != ALL_DAYS and "dt" in schema.names:
             folders = [f"{path}/dt={day}" for day in self.stored_days(table, days)]
         rows = self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return with_true_names(rows if rows.columns == schema.names else rows.to(schema))
 
     def records(self, feed: Feed, days: Days = ALL_DAYS) -> DataFrame:
         """The loaded records of a feed."""
-        return self.read(clean_table(feed), days).drop("increment")
+        return self.read(clean_table(feed), days).drop("delivery", "increment")
+
+    def arrivals(self, feed: Feed, days: Days = ALL_DAYS) -> DataFrame:
+        """``records`` with their ``arrival``. Line numbers start anew in each delivery, so its number goes first."""
+        arrival = f"decimal(delivery) * {2**64} + line_id AS arrival"
+        return self.read(clean_table(feed), days).selectExpr("*", arrival).drop("delivery", "increment")
 
-    def rejects(self) -> DataFrame:
-        """The quarantine table: ``feed``, ``delivery``, ``line_id``, ``reason`` and ``line`` of all rejects.
+    def rejects(self, layer: str = "clean") -> DataFrame:
+        """``feed``, ``delivery``, ``line_id``, ``reason`` and ``line`` of all that loads into a layer set aside.
 
-        Its lines are unmasked, so its folders need the same protection as the landing folder.
+        The lines are unmasked, so the quarantine's folder needs the same protection as the landing folder.
         """
-        folders = Location(self.spark, self.path("clean")).matches(f"*/lot={_REJECTS}-*")
+        folders = [self.path(lot) for lot in self._folders_in(QUARANTINE) if lot.startswith(f"{QUARANTINE}/{layer}.")]
         reader = self.spark.read.schema("line_id bigint, reason string, line string")
-        origin = f".*/clean/([^/]+)/lot={_REJECTS}-([^/]+)/"
+        origin = rf".*/name={layer}\.(\w+)\.(\w+)\."
         return reader.parquet(*folders, recursiveFileLookup=True).select(
             F.regexp_extract("_metadata.file_path", origin, 1).alias("feed"),
             F.regexp_extract("_metadata.file_path", origin, 2).alias("delivery"),
@@ -107,51 +121,71 @@ class Warehouse:
         ``regroup`` gathers each partition into few files, and splits a large one over many tasks.
         Turn it off for rows that already arrive partition by partition.
         """
-        self._write(rows, self.path(table), partitions_of(rows.schema), "dynamic", regroup)
-        self.keep_schema(table, rows.schema)
-
-    def replace_days(self, table: str, rows: DataFrame, days: Days, regroup: bool = True) -> None:
+        stored = with_folder_names(rows)
+        self._write(stored, self.path(table), partitions_of(stored.schema), "dynamic", regroup)
+        self.keep_schema(table, stored.schema)
+
+    def replace_days(
+        self,
+        table: str,
+        rows: DataFrame,
+        days: Days,
+        input_days: Callable[[], Collection[str]] | None = None,
+        regroup: bool = True,
+    ) -> None:
         """Store what a job computed for ``days``.
 
-        The days of a closed range are replaced as a whole, so a tenant that has no rows any more leaves
-        them. A run with an open end replaces only the partitions for which it has rows.
+        Each of them that the job's input holds is replaced as a whole, so a tenant that has no rows any
+        more leaves it. ``input_days`` is asked only if the new rows left some partition standing;
+        without it, the input holds all of ``days``.
         """
         rows, path = days.restrict(rows), self.path(table)
-        own_days = self.stored_days(table, days) if days.first and days.last else []
-        earlier = {day: self._samples(Location(self.spark, f"{path}/dt={day}").matches("dn=*")) for day in own_days}
+        earlier = {
+            day: self._samples(Location(self.spark, f"{path}/dt={day}").matches("dn=*"))
+            for day in self.stored_days(table, days)
+        }
         self.replace_partitions(table, rows, regroup)
-        for day, files in earlier.items():
-            if any(file.exists() for file in files):
-                self._write(Days.one(day).restrict(rows).drop("dt"), f"{path}/dt={day}", ["dn"], "static", regroup)
+        stale = {day for day, files in earlier.items() if any(file.exists() for file in files)}
+        for day in stale.intersection(input_days()) if stale and input_days else stale:
+            own_rows = with_folder_names(Days.one(day).restrict(rows).drop("dt"))
+            self._write(own_rows, f"{path}/dt={day}", ["dn"], "static", regroup)
 
-    def store_delivery(self, feed: Feed, delivery: str, parsed: DataFrame) -> None:
+    def store_delivery(self, feed: Feed, entry: Entry, parsed: DataFrame, filled: FilledPartitions | None) -> None:
         """Store the records among ``parsed`` rows in the feed's clean table, and the others in quarantine.
 
-        The two are neighbouring folders, told apart by ``lot``. So one write fills both, and the feed
-        is neither read twice nor kept in between. The records replace the partitions in which they
-        fall, and the rejects replace the earlier ones of the same delivery.
+        Layers and tables are named like partitions. So one write fills both, and the feed is neither
+        read twice nor kept in between. The records replace the partitions in which they fall, and the
+        rejects replace the earlier ones of the same delivery.
         """
-        table, schema = clean_table(feed), accepted(parsed).schema
-        if self.has(table) and partitions_of(self.schema(table)) != partitions_of(schema):
-            raise ValueError(f"the feed {feed.name} must be loaded always or never in increments")
-        self._write_lots(feed, delivery, parsed)
-        self.keep_schema(table, schema)
-
-    def store_rejects(self, feed: Feed, delivery: str, parsed: DataFrame) -> None:
-        """Like ``store_delivery``, but leave the clean table alone."""
-        self._write_lots(feed, delivery, rejected(parsed))
-
-    def _write_lots(self, feed: Feed, delivery: str, parsed: DataFrame) -> None:
-        folder, rejects = self.path(f"clean/{feed.name}"), f"{_REJECTS}-{delivery}"
-        earlier_rejects = self._samples([f"{folder}/lot={rejects}"])
-        is_record = F.col("reason").isNull()
+        stored = with_folder_names(parsed)
+        self._write_lots(feed, self._lot("clean", feed, entry), stored, filled)
+        self.keep_schema(clean_table(feed), accepted(stored).schema)
+
+    def store_rejects(self, feed: Feed, entry: Entry, parsed: DataFrame, layer: str = "clean") -> None:
+        """Like ``store_delivery``, but leave the records alone."""
+        self._write(rejected(parsed), self.path(f"{QUARANTINE}/{self._lot(layer, feed, entry)}"), [], "static", True)
+
+    def _folders_in(self, layer: str) -> list[str]:
+        names = Location(self.spark, f"{self.folder}/layer={layer}").names()
+        return [f"{layer}/{name.removeprefix('name=')}" for name in names]
+
+    @staticmethod
+    def _lot(layer: str, feed: Feed, entry: Entry) -> str:
+        return f"{layer}.{feed.name}.{entry.source}.{entry.number}"
+
+    def _write_lots(self, feed: Feed, lot: str, parsed: DataFrame, filled: FilledPartitions | None) -> None:
+        lot_folder, is_record = self.path(f"{QUARANTINE}/{lot}"), F.col("reason").isNull()
+        earlier_rejects = self._samples([lot_folder])
         placement = {
-            "lot": F.when(is_record, _RECORDS).otherwise(rejects),
+            "layer": F.when(is_record, "clean").otherwise(QUARANTINE),
+            "name": F.when(is_record, feed.name).otherwise(lot),
             **{name: F.when(is_record, F.col(name)) for name in partitions_of(parsed.schema)},
         }
-        self._write(parsed.withColumns(placement), folder, list(placement), "dynamic", regroup=True)
+        placed = parsed.withColumns({**placement, "line": F.when(~is_record, F.col("line"))})
+        arranged = placed.hint("rebalance", *placement)
+        self._write(filled.watch(arranged) if filled else arranged, self.folder, list(placement), "dynamic", False)
         if any(file.exists() for file in earlier_rejects):
-            self._write(rejected(parsed), f"{folder}/lot={rejects}", [], "static", regroup=True)
+            self._write(rejected(parsed), lot_folder, [], "static", regroup=True)
 
     def _samples(self, partitions: Sequence[str]) -> list[Location]:
         """One file of each partition. If it outlasts a write, that write had no rows for the partition."""

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from chalkhouse import Landing, Warehouse, build_session
+from chalkhouse import Kind, Landing, Warehouse, build_session
 from chalkhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from chalkhouse.session import session_setting
 from tests.helpers import write_landing
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample landing folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no folder of sample tables"))
 
 
 @pytest.fixture
@@ -41,8 +41,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def deliver(spark, tmp_path_factory):
     """Makes a new landing folder from the rows of some raw tables."""
 
-    def landing(**tables) -> Landing:
-        return Landing(spark, write_landing(tmp_path_factory.mktemp("landing"), **tables))
+    def landing(kind: Kind = Kind.NEW_DAYS, **tables) -> Landing:
+        return Landing(spark, write_landing(tmp_path_factory.mktemp("landing"), **tables), kind)
 
     return landing
 

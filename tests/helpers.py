@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chalkhouse.cross_check import sql_of
-from chalkhouse.sources.feeds import ANSWER, CART
+from chalkhouse.sources.feeds import ANSWER, CART, EXAM_CATALOG_FEEDS
 
 DAY, NEXT_DAY, TENANT = "20190721", "20190722", "north"
 NOON = datetime(2019, 7, 21, 12, tzinfo=UTC)
@@ -33,6 +33,8 @@ RAW_SCHEMAS = {
     "catalog_log": _LINES.append(pa.field("feed", pa.string())),
     "exam_answers": pa.schema(dict.fromkeys(ANSWER.fields, pa.string())),
     "cart_entries": pa.schema(dict.fromkeys(CART.fields, pa.string())),
+    "deliveries": pa.schema({"delivery_id": pa.int64(), "feed": pa.string(), "file_name": pa.string()}),
+    "delivery_lines": pa.schema({"delivery_id": pa.int64(), "line_id": pa.int64(), "line": pa.string()}),
     "ip_ranges": pa.schema({"start_ip": pa.int64(), "end_ip": pa.int64(), "region_text": pa.string()}),
 }
 
@@ -47,6 +49,11 @@ def entry(**fields) -> dict:
     return {name: None if value is None else str(value) for name, value in {"dt": DAY, "dn": TENANT, **fields}.items()}
 
 
+def exam_catalog(**fields) -> list[tuple[str, str]]:
+    """One line of each exam catalog feed. Missing ids are 0, so all of them link up."""
+    return [(feed.name, line(**fields)) for feed in EXAM_CATALOG_FEEDS]
+
+
 def page_view(last=0, page=1, following=0, ip="10.0.0.1", **fields) -> str:
     return json.dumps({"last_page_id": last, "page_id": page, "next_page_id": following, "ip": ip, **fields})
 
@@ -56,12 +63,12 @@ def tabbed(*fields) -> str:
 
 
 def _raw_row(table: str, number: int, row) -> dict:
-    """Rows are dicts, or else lines, ``(feed, line)``, payloads, ``(payload, seconds after NOON)`` or ranges."""
+    """Rows are dicts, or else lines, ``(feed, line)``, payloads, ``(payload, seconds after NOON)`` or tuples."""
     if isinstance(row, dict):
         return row
     if table == "catalog_log":
         return {"line_id": number, "feed": row[0], "line": row[1]}
-    if table == "ip_ranges":
+    if table in ("ip_ranges", "deliveries", "delivery_lines"):
         return dict(zip(RAW_SCHEMAS[table].names, row))
     if table.endswith("_log"):
         return {"line_id": number, "line": row}
@@ -127,8 +134,8 @@ def data_files(folder: str | Path) -> set[Path]:
 def sql_result(folder: str | Path, statement: str) -> pa.Table:
     """What a DuckDB statement gives on the raw tables of a landing folder."""
     with duckdb.connect() as database:
-        for table in RAW_SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 

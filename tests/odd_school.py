@@ -10,11 +10,12 @@ import json
 from itertools import product
 from random import Random
 
-from chalkhouse.sources.feeds import ALL_FEEDS, ANSWER, CATALOG_LOG, EXAM_CATALOG_FEEDS, LINE_FEEDS, Feed
+from chalkhouse.sources.feeds import ALL_FEEDS, ANSWER, CART, CATALOG_LOG, COURSE_PAY, EXAM_CATALOG_FEEDS, LINE_FEEDS, Feed
 from tests.helpers import page_view, tabbed
 
 DAYS = ["20190719", "20190720", "20190722"]
-TENANTS = ["north"] * 6 + ["007"] * 3 + ["North", "a/b=c %20:*?", "süd ", "null"]
+ODD_TENANTS = ["North", "a/b=c %20:*?", "süd ", "null", "x" * 300, "__HIVE_DEFAULT_PARTITION__"]
+TENANTS = ["north"] * 9 + ["007"] * 5 + ODD_TENANTS
 ODD_DAYS = [None, "", "20190229", "20200229", "2019-07-20", "20190720 ", "00000101", "２0190720"]
 ODD_NUMBERS = [
     *[None, "", "2.9", "-0.5", "01", "-1", "9223372036854775807", "-9223372036854775808.9"],
@@ -65,10 +66,25 @@ def _raw_row(chance: Random, feed: Feed, **given: str) -> dict | tuple | str:
     fields = {name: _value(chance, name, feed.columns[name]) for name in feed.fields} | given
     if feed not in LINE_FEEDS:
         return fields
+    return (feed.name, _line(chance, fields)) if feed.raw_table == CATALOG_LOG else _line(chance, fields)
+
+
+def _line(chance: Random, fields: dict) -> str:
     pairs = [f'"{name}":{_json_value(chance, text)}' for name, text in fields.items() if chance.random() > 0.01]
     extra = chance.choice([[], [], [], ['"dn":"overruled"'], ['"DN":null', '"createitme":"2019-07-21 12:00:00"']])
-    text = _damaged(chance, "{" + chance.choice([",", " , "]).join(extra + pairs) + "}")
-    return (feed.name, text) if feed.raw_table == CATALOG_LOG else text
+    return _damaged(chance, "{" + chance.choice([",", " , "]).join(extra + pairs) + "}")
+
+
+def _deliveries(chance: Random) -> dict[str, list]:
+    """A name that recurs across feeds, a repeat with other lines, an empty file, and lines without a file."""
+    files = {7: (CART, "z"), 9: (COURSE_PAY, "z"), 12: (CART, "a"), 13: (CART, "z"), 2**40: (COURSE_PAY, "Z")}
+    lines = [
+        (delivery, 3 * number, _line(chance, {name: _value(chance, name, feed.columns[name]) for name in feed.fields}))
+        for delivery, (feed, _) in (files | {99: (CART, "unlisted")}).items()
+        for number in range(25)
+    ]
+    listing = [(delivery, feed.name, name) for delivery, (feed, name) in files.items()]
+    return {"deliveries": [*listing, (8, "cart", "empty"), (1, "Cart", "a")], "delivery_lines": lines}
 
 
 def _rows(chance: Random, feed: Feed) -> list:
@@ -122,4 +138,4 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     tables[CATALOG_LOG] = [("unknown_feed", '{"a":null}'), ("unknown_feed", "junk")]
     for feed in ALL_FEEDS:
         tables.setdefault(feed.raw_table, []).extend(_rows(chance, feed))
-    return tables
+    return tables | _deliveries(chance)

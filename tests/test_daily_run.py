@@ -11,15 +11,19 @@ from chalkhouse import Days, Landing, Warehouse
 from chalkhouse.cli import main
 from chalkhouse.cross_check import sql_of
 from chalkhouse.plans.daily import run
+from chalkhouse.plans.daily.catalog import publish_catalog
+from chalkhouse.plans.loads.clean import load_feed
 from chalkhouse.plans.members.pay_history import history_table
 from chalkhouse.plans.sales.detail import SALE_DETAIL
+from chalkhouse.sources.feeds import CART
 from chalkhouse.sources.messages import QUIZ_TOPIC
 from chalkhouse.sources.topics import FolderTopic
 from chalkhouse.streaming.consumer import Consumer
 from chalkhouse.streaming.intake import LEDGER
 from chalkhouse.streaming.quiz import MASTERY
 from chalkhouse.streaming.registrations import APP_TOTALS
-from tests.helpers import assert_matches_sql, bag, column, data_files, sql_result, tuples
+from chalkhouse.tables.tenants import with_true_names
+from tests.helpers import DAY, NEXT_DAY, assert_matches_sql, bag, column, data_files, entry, sql_result, tuples
 
 FIRST_DAYS = Days("20190716", "20190717")
 
@@ -45,15 +49,41 @@ def resumed(spark, landing, tmp_path_factory) -> tuple[Warehouse, list[str]]:
 
 def test_a_resumed_run_does_only_the_open_stages(landing, resumed):
     warehouse, stages = resumed
-    assert stages == ["member_wide", "member_reports", "pay_history"]
+    assert stages == ["member_wide", "member_reports", "pay_history", "band_lists"]
     expected = [row for row in tuples(sql_result(landing.folder, sql_of("run_figures"))) if row[0] in FIRST_DAYS]
     assert sorted(tuples(run.run_figures(warehouse))) == sorted(expected)
 
 
-def test_a_run_after_a_finished_one_does_all_stages(landing, warehouse, monkeypatch):
-    for stages in (run.EXAM_STAGES, run.MEMBER_STAGES, run.SALE_STAGES):
+@pytest.fixture
+def idle_stages(monkeypatch):
+    for stages in (run.EXAM_STAGES, run.MEMBER_STAGES, run.SALE_STAGES, run.TEXT_STAGES):
         for name in stages:
             monkeypatch.setitem(stages, name, lambda *_: None)
+
+
+def test_new_days_are_published_even_if_a_band_list_fails(spark, deliver, warehouse, idle_stages, monkeypatch, caplog):
+    def outgrow_a_value(*_):
+        raise MemoryError("made-up list above 2 GB")
+
+    monkeypatch.setitem(run.SALE_STAGES, "load_sales", lambda landing, *_: load_feed(landing, warehouse, CART))
+    monkeypatch.setitem(run.TEXT_STAGES, "band_lists", outgrow_a_value)
+    for count, day in enumerate((DAY, NEXT_DAY), 1):
+        with pytest.raises(MemoryError):
+            run.run_warehouse(deliver(cart_entries=[entry(dt=day)]), warehouse)
+        assert spark.table("dwd.cart").count() == count
+    assert "vanish" in caplog.text
+
+
+def test_publishing_leaves_someone_elses_table_alone(spark, deliver, warehouse):
+    load_feed(deliver(cart_entries=[entry()]), warehouse, CART)
+    spark.sql("CREATE DATABASE taken_dwd")
+    spark.range(3).write.saveAsTable("taken_dwd.cart")
+    with pytest.raises(ValueError, match="already has a table"):
+        publish_catalog(warehouse, "taken_")
+    assert spark.table("taken_dwd.cart").count() == 3
+
+
+def test_a_run_after_a_finished_one_does_all_stages(landing, warehouse, idle_stages):
     assert run.run_warehouse(landing, warehouse) == run.run_warehouse(landing, warehouse) == list(run.STAGES)
 
 
@@ -61,10 +91,10 @@ def test_all_tables_can_be_queried_by_name(spark, resumed, capsys):
     warehouse, _ = resumed
     main(["catalog", "--warehouse", warehouse.folder, "--prefix", "school_"])
     layers = [name.partition(".")[0] for name in capsys.readouterr().out.split()]
-    assert [layers.count(f"school_{layer}") for layer in ("clean", "wide", "reports")] == [26, 9, 14]
-    assert bag(spark.table("school_wide.sale_detail")) == bag(warehouse.read(SALE_DETAIL))
-    assert bag(spark.table("school_wide.member_pay_history")) == bag(history_table(warehouse).read())
-    assert spark.sql("SELECT * FROM school_clean.answer WHERE dt = '20190717'").count() > 0
+    assert [layers.count(f"school_{layer}") for layer in ("dwd", "dws", "ads")] == [26, 10, 14]
+    assert bag(with_true_names(spark.table("school_dws.sale_detail"))) == bag(warehouse.read(SALE_DETAIL))
+    assert bag(spark.table("school_dws.member_pay_history")) == bag(history_table(warehouse).read())
+    assert spark.sql("SELECT * FROM school_dwd.answer WHERE dt = '20190717'").count() > 0
 
 
 def test_every_way_to_redo_a_day_leaves_the_other_days_files(landing, resumed):
@@ -88,13 +118,14 @@ def test_history_commands(resumed):
     assert bag(history_table(warehouse).read()) == whole
 
 
-def test_a_text_log_is_replayed_and_streamed(spark, tmp_path):
-    (tmp_path / "register.log").write_text("1\t1\tx\n2\t3\tx\n\n3\t1\tx\n")
+def test_a_rate_limited_job_sees_later_messages_and_can_go_on_without_a_limit(spark, tmp_path):
+    (tmp_path / "register.log").write_text("1\t1\tx\n" * 9 + "\n2\t3\tx\n")
     topic, folder = str(tmp_path / "topic"), str(tmp_path / "job")
-    main(["replay", str(tmp_path / "register.log"), "--topic", topic])
-    main(["stream", "register", "--topic", topic, "--folder", folder, "--until-caught-up"])
-    totals = Consumer(FolderTopic(spark, "register", topic), folder).results(APP_TOTALS)
-    assert dict(tuples(totals.read())) == {"pc": 2, "other": 1}
+    for replays, limit in enumerate((["--rate"], ["--rate"], []), 1):
+        main(["replay", str(tmp_path / "register.log"), "--topic", topic])
+        main(["stream", "register", "--topic", topic, "--folder", folder, "--until-caught-up", *limit])
+        totals = Consumer(FolderTopic(spark, "register", topic), folder).results(APP_TOTALS)
+        assert dict(tuples(totals.read())) == {"pc": 9 * replays, "other": replays}
 
 
 def test_a_live_job_runs_until_it_is_asked_to_stop(spark, landing, tmp_path):

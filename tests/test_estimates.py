@@ -23,10 +23,11 @@ from tests.helpers import DAY, NEXT_DAY, bag, column, entry, line, page_view, sq
 def test_percentiles_keep_their_rank_error(spark, deliver):
     chance = Random(1)
     times = {1: [int(chance.lognormvariate(8, 2)) for _ in range(20_000)], 2: [7], 3: [5, 5, 0, -1, 2**53 + 1], 4: [0]}
+    times[5] = [2**53 + 1, 2**53 + 1, 2**60]
     answers = [entry(paperviewid=paper, spendtime=time) for paper in times for time in times[paper]]
     landing = deliver(exam_answers=answers)
     result = tuples(answer_time_percentiles_approx(spark, landing.folder), "paperviewid answers p50 p90 p99")
-    assert sorted(paper for paper, *_ in result) == [1, 2, 3]
+    assert sorted(paper for paper, *_ in result) == [1, 2, 3, 5]
     for paper, count, *estimates in result:
         values = sorted(time for time in times[paper] if time > 0)
         assert count == len(values)

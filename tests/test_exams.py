@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chalkhouse import Days, Landing
+from chalkhouse import Days, Kind, Landing
 from chalkhouse.cross_check import sql_of
+from chalkhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from chalkhouse.plans.exams import reports
 from chalkhouse.plans.exams.audits import chapter_fanout
 from chalkhouse.plans.exams.detail import (
@@ -20,8 +21,9 @@ from chalkhouse.plans.exams.detail import (
     write_dimensions,
 )
 from chalkhouse.plans.loads.clean import load_feed
+from chalkhouse.session import session_setting
 from chalkhouse.sources.feeds import ANSWER
-from tests.helpers import DAY, NEXT_DAY, bag, data_files, frame, plan_of, sql_result, tuples
+from tests.helpers import DAY, NEXT_DAY, bag, data_files, entry, exam_catalog, frame, plan_of, sql_result, tuples
 
 
 def detail(spark, scores: dict[int, list]):
@@ -91,6 +93,18 @@ def test_a_catalog_too_large_to_broadcast_gives_the_same_detail(spark, sample_ta
     assert len(data_files(warehouse.path(ANSWER_DETAIL))) == len({row[-2:] for row in expected}) > 1
 
 
+@pytest.mark.parametrize("limit", [2**26, 2000], ids=["all_days_fit", "one_day_fits"])
+def test_a_rerun_leaves_no_stale_rows_at_any_broadcast_limit(spark, deliver, warehouse, limit):
+    places = [dict(dt=day, dn=tenant) for day in (DAY, NEXT_DAY) for tenant in ("north", "south")]
+    write_dimensions(deliver(catalog_log=[row for place in places for row in exam_catalog(**place)]), warehouse)
+    for unlinked in ("nobody", "south"):
+        answers = [entry(majorid=int(place["dn"] == unlinked), **place) for place in places]
+        load_feed(deliver(Kind.CORRECTION, exam_answers=answers), warehouse, ANSWER)
+        with session_setting(spark, BROADCAST_LIMIT_SETTING, str(limit)):
+            write_answer_detail(warehouse)
+    assert sorted(tuples(warehouse.read(ANSWER_DETAIL), "dt dn")) == [(DAY, "north"), (NEXT_DAY, "north")]
+
+
 def test_the_fanout_audit_counts_the_rows_of_both_real_joins(spark, sample_tables):
     landing, day, keys = Landing(spark, sample_tables / "sf0.001"), Days.one(DAY), ["paperviewid", "pointid", "dn"]
     audit = tuples(chapter_fanout(landing, day), [*keys, "detail_rows", "legacy_rows"])

@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chalkhouse import Days, Landing, TextLanding
+from chalkhouse import Days, Kind, Landing, TextLanding
 from chalkhouse.plans.daily.catalog import publish_catalog
 from chalkhouse.plans.loads.clean import load_account, load_feed, load_feeds
+from chalkhouse.plans.members.wide import member_wide
 from chalkhouse.session import session_setting
 from chalkhouse.sources.feeds import AD, CART, MEMBER, MEMBER_FEEDS, MEMBER_PAY, POINT
 from chalkhouse.sources.landing import numbered_lines
 from chalkhouse.tables.files import Location
 from chalkhouse.tables.warehouse import clean_table
-from tests.helpers import DAY, NEXT_DAY, TENANT, bag, column, data_files, entry, line, plan_of, tuples
+from tests.helpers import DAY, NEXT_DAY, TENANT, bag, column, data_files, entry, line, plan_of, tuples, write_landing
 
 
-def test_personal_data_never_reaches_the_files_of_the_member_table(deliver, warehouse):
+def test_personal_data_never_reaches_the_clean_layer(deliver, warehouse):
     secrets = {"fullname": "Madeup Person", "phone": "13800001111", "password": "made-up-secret"}
     load_feed(deliver(member_log=[line(uid=2**40, **secrets), line(uid="x", **secrets)]), warehouse, MEMBER)
     masked = tuples(warehouse.records(MEMBER), "uid fullname phone password")
     assert masked == [(2**40, "Mxx", "138*****1111", "******")]
-    stored = str([pq.ParquetFile(file).read().to_pylist() for file in data_files(warehouse.path(clean_table(MEMBER)))])
+    clean_layer = Path(warehouse.path(clean_table(MEMBER))).parent
+    stored = str([pq.ParquetFile(file).read().to_pylist() for file in data_files(clean_layer)])
+    assert "Mxx" in stored
     assert not any(secret in stored for secret in secrets.values())
+    assert warehouse.rejects().count() == 1
 
 
 def test_a_reject_keeps_its_line_and_gets_its_first_reason(deliver, warehouse):
@@ -60,9 +65,9 @@ def test_a_repaired_delivery_leaves_the_quarantine(spark, tmp_path, deliver, war
     load_feed(other, warehouse, MEMBER_PAY)
     for text, in_quarantine in (("junk", ["junk", "other junk"]), (line(uid=1), ["other junk"])):
         (tmp_path / "member_pay.log").write_text(text)
-        load_feed(TextLanding(spark, tmp_path), warehouse, MEMBER_PAY)
+        load_feed(TextLanding(spark, tmp_path, Kind.CORRECTION), warehouse, MEMBER_PAY)
         assert sorted(column(warehouse.rejects(), "line")) == in_quarantine
-    assert column(warehouse.rejects(), "delivery") == [other.delivery]
+    assert column(warehouse.rejects(), "delivery") == [other.source]
 
 
 def test_an_undated_feed_replaces_only_its_tenants(deliver, warehouse):
@@ -73,23 +78,71 @@ def test_an_undated_feed_replaces_only_its_tenants(deliver, warehouse):
 
 def test_loading_one_day_leaves_the_others(deliver, warehouse):
     load_feed(deliver(member_pay_log=[line(uid=1), line(uid=2, dt=NEXT_DAY)]), warehouse, MEMBER_PAY)
-    corrected = deliver(member_pay_log=[line(uid=3), line(uid=4, dt=NEXT_DAY), ""])
+    corrected = deliver(Kind.CORRECTION, member_pay_log=[line(uid=3), line(uid=4, dt=NEXT_DAY), ""])
     load_feed(corrected, warehouse, MEMBER_PAY, Days.one(NEXT_DAY))
     assert sorted(column(warehouse.records(MEMBER_PAY), "uid")) == [1, 4]
-    assert warehouse.rejects().count() == 1
+    assert sorted(column(warehouse.rejects(), "reason")) == ["not_json", "outside_days"]
+
+
+@pytest.mark.parametrize(("days", "reason"), [(Days(), "day_taken"), (Days.one(NEXT_DAY), "outside_days")])
+@pytest.mark.parametrize("second_folder", ["first", "second"])
+def test_a_late_line_is_counted_and_never_shrinks_its_day(spark, tmp_path, warehouse, days, reason, second_folder):
+    late = line(uid=500)
+    deliveries = [
+        ("first", [line(uid=uid) for uid in range(100)], Days()),
+        (second_folder, [late, line(uid=1, dt=NEXT_DAY)], days),
+    ]
+    for folder, lines, own_days in deliveries:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "member_pay.log").write_text("\n".join(lines))
+        load_feed(TextLanding(spark, tmp_path / folder), warehouse, MEMBER_PAY, own_days)
+    assert set(tuples(load_account(warehouse, [MEMBER_PAY]), "status dt row_count")) == {
+        ("loaded", DAY, 100),
+        ("loaded", NEXT_DAY, 1),
+        (reason, None, 1),
+    }
+    assert column(warehouse.rejects(), "line") == [late]
+
+
+def test_a_folder_that_is_loaded_day_by_day_accounts_for_each_line_once(deliver, warehouse):
+    landing = deliver(member_pay_log=[line(uid=1), line(uid=2, dt=NEXT_DAY)])
+    for day, statuses in ((DAY, ["loaded", "outside_days"]), (NEXT_DAY, ["loaded", "loaded"])):
+        load_feed(landing, warehouse, MEMBER_PAY, Days.one(day))
+        assert sorted(column(load_account(warehouse, [MEMBER_PAY]), "status")) == statuses
+
+
+def test_two_increments_give_the_members_of_one_delivery(deliver, warehouse):
+    catalog = [("vip_level", line(vip_id=number, operator=f"by {number}")) for number in (1, 2)]
+    first, second = (
+        {
+            "member_log": [*padding, line(uid=1, memberlevel=number)],
+            "regtype_log": [*padding, line(uid=1, regsource=number)],
+            "member_pay_log": [*padding, line(uid=1, vip_id=number, paymoney=number)],
+        }
+        for number, padding in ((1, ["junk"] * 5), (2, []))
+    )
+    for tables in (first, second):
+        load_feeds(deliver(Kind.INCREMENT, catalog_log=catalog, **tables), warehouse, MEMBER_FEEDS)
+    at_once = deliver(catalog_log=catalog, **{table: first[table] + second[table] for table in first})
+    wide = member_wide(warehouse).toArrow()
+    assert tuples(wide, "memberlevel regsource vip_operator paymoney") == [("1", "1", "by 1", 3)]
+    assert bag(wide) == bag(member_wide(at_once))
 
 
 def test_increments_add_their_late_lines_once(spark, deliver, warehouse):
     first = deliver(member_pay_log=[line(uid=1), line(uid=2)])
     second = deliver(member_pay_log=[line(uid=3), line(uid=4, dt=NEXT_DAY), "junk"])
     for landing, day in ((first, DAY), (second, NEXT_DAY), (second, NEXT_DAY)):
-        load_feed(Landing(spark, landing.folder, is_increment=True), warehouse, MEMBER_PAY, Days.one(day))
+        load_feed(Landing(spark, landing.folder, Kind.INCREMENT), warehouse, MEMBER_PAY, Days.one(day))
     assert sorted(column(warehouse.records(MEMBER_PAY, Days.one(DAY)), "uid")) == [1, 2, 3]
     assert warehouse.records(MEMBER_PAY).columns == first.records(MEMBER_PAY).columns
     assert warehouse.rejects().count() == 1
     assert [spark.table(name).count() for name in publish_catalog(warehouse, "increments_")] == [4]
     with pytest.raises(ValueError, match="increments"):
         load_feed(second, warehouse, MEMBER_PAY)
+    write_landing(Path(second.folder), member_pay_log=[line(uid=5)])
+    with pytest.raises(ValueError, match="give each a new one"):
+        load_feed(Landing(spark, second.folder, Kind.INCREMENT), warehouse, MEMBER_PAY)
 
 
 def test_a_load_recovers_from_a_stop_while_its_schema_was_written(spark, deliver, warehouse):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -106,8 +107,18 @@ def test_a_rollback_equals_the_history_of_the_earlier_payments(payments, warehou
     assert bag(history.read()) == whole
 
 
-def test_a_day_whose_payments_were_withdrawn_leaves_the_history(school, deliver, warehouse):
+@pytest.mark.parametrize("days", [Days.one(DAY), Days(DAY, NEXT_DAY), Days(first=DAY)], ids=str)
+def test_a_day_whose_payments_were_withdrawn_leaves_the_history(school, deliver, warehouse, days):
     history = pay_history.history_table(warehouse)
     pay_history.rebuild_history(school, history)
-    pay_history.merge_history(deliver(catalog_log=LEVELS), history, Days.one(DAY))
+    corrected = deliver(catalog_log=LEVELS, member_pay_log=[line(uid=1, vip_id=2, paymoney=5, dt=NEXT_DAY)])
+    pay_history.merge_history(corrected, history, days)
     assert tuples(history.read(), "start_time paymoney") == [("2019-07-22", 5)]
+
+
+def test_a_range_is_merged_in_one_write(payments, warehouse):
+    history = pay_history.history_table(warehouse)
+    for writes, days in enumerate((Days(first=PAY_DAYS[2]), Days(PAY_DAYS[0], PAY_DAYS[2])), 1):
+        pay_history.merge_history(payments, history, days)
+        assert len(list(Path(history.path).iterdir())) == writes
+    assert bag(history.read()) == bag(pay_history.rebuilt(pay_history.payment_days(payments)))

@@ -22,7 +22,7 @@ from tests.helpers import bag, frame, plan_of, tuples
 def test_earliest_takes_all_columns_from_one_row(spark):
     lines = [(1, 2, "x", "y"), (1, 1, None, "z"), (None, 3, "n", None)]
     rows = frame(spark, "key int, line_id int, a string, b string", lines)
-    assert set(tuples(earliest(rows, ["key"], ["a", "b"]))) == {(1, None, "z"), (None, "n", None)}
+    assert set(tuples(earliest(rows, ["key"], ["a", "b"], "line_id"))) == {(1, None, "z"), (None, "n", None)}
 
 
 def test_ranking_with_ties(spark):

@@ -1,14 +1,17 @@
-"""The four ways to build the sale detail, and the price history."""
+"""The ways to build the sale detail, and the price history."""
 
 from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
 
-from chalkhouse import Days, Landing
-from chalkhouse.operators.joins import Lookup
+from chalkhouse import Days, Kind
+from chalkhouse.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.sales import detail
 from chalkhouse.plans.sales.price_history import price_periods
+from chalkhouse.plans.sales.queries import sale_bucketed_append_job
+from chalkhouse.session import session_setting
 from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE
 from tests.helpers import DAY, NEXT_DAY, assert_matches_sql, bag, data_files, entry, line, plan_of, tuples
 
@@ -34,17 +37,39 @@ def shop(deliver):
     )
 
 
-@pytest.mark.parametrize("join", detail.COURSE_JOINS)
+def whole_detail(source, join):
+    return stacked(*detail.sale_detail(source, join_courses=join).values())
+
+
+@pytest.mark.parametrize("join", [detail.adaptive, detail.salted, detail.measured])
 def test_every_course_join_is_right_without_broadcasts(shop, no_broadcasts, join):
-    assert_matches_sql(detail.sale_detail(shop, join_courses=detail.COURSE_JOINS[join]), shop.folder, "sale_detail")
+    assert_matches_sql(whole_detail(shop, join), shop.folder, "sale_detail")
 
 
-def test_a_small_catalog_spares_the_shuffle_by_course(shop):
-    assert "hashpartitioning(courseid" not in plan_of(detail.sale_detail(shop, join_courses=detail.broadcast))
+def test_the_plain_join_starts_no_job_of_its_own(spark, shop):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    whole_detail(shop, detail.adaptive)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_a_small_catalog_of_many_days_spares_the_shuffle_by_course(spark, deliver, no_broadcasts):
+    days = [f"2019071{day}" for day in range(9)]
+    landing = deliver(
+        cart_entries=[entry(courseid=1, dt=day) for day in days],
+        catalog_log=[("sale_course", line(courseid=1, coursename=day, dt=day)) for day in days[1::2]],
+    )
+    with session_setting(spark, BROADCAST_LIMIT_SETTING, "700"):
+        parts = detail.sale_detail(landing, join_courses=detail.broadcast)
+    assert list(parts) == [Days(last="20190714"), Days(first="20190715")]
+    assert "hashpartitioning(courseid" not in plan_of(stacked(*parts.values()))
+    assert_matches_sql(stacked(*parts.values()), landing.folder, "sale_detail")
+    with pytest.raises(ValueError, match="use the salted join"):
+        detail.sale_detail(landing, join_courses=detail.broadcast)
 
 
 def test_salting_never_broadcasts_the_catalog(shop):
-    plan = plan_of(detail.sale_detail(shop, join_courses=detail.salted))
+    plan = plan_of(whole_detail(shop, detail.salted))
     assert "SortMergeJoin [courseid" in plan
     assert "BroadcastHashJoin [courseid" not in plan
 
@@ -53,7 +78,7 @@ def test_buckets_are_sorted_and_hold_the_loaded_rows(spark, shop, warehouse):
     for _ in range(2):
         detail.load_order_tables(shop, warehouse)
         table = detail.order_table(warehouse, CART)
-        assert bag(table.read()) == bag(shop.records(CART))
+        assert bag(table.read().drop("delivery")) == bag(shop.records(CART))
         spark.sql(f"DROP TABLE {table.catalog_name}")
     files = data_files(f"{warehouse.path(table.table)}/dt={DAY}/dn=north")
     assert len(files) == detail.ORDER_BUCKETS
@@ -62,27 +87,44 @@ def test_buckets_are_sorted_and_hold_the_loaded_rows(spark, shop, warehouse):
         assert orders == sorted(orders)
 
 
-def test_bucketed_carts_meet_their_payments_without_a_shuffle(shop, warehouse):
+def test_no_bucketed_cart_is_shuffled_even_with_a_hot_or_null_order(spark, shop, warehouse):
     detail.load_order_tables(shop, warehouse)
-    carts, payments = (detail.order_table(warehouse, feed).read(Days.one(DAY)) for feed in (CART, COURSE_PAY))
+    by_bucket = detail.joining_by_bucket(warehouse)
+    carts, payments = (detail.order_table(by_bucket, feed).read(Days.one(DAY)) for feed in (CART, COURSE_PAY))
+    oversized = detail.oversized_orders(carts, payments, detail.ORDER_BUCKETS)
+    assert {(order.orderid, order.in_carts) for order in oversized} == {("bulk", True), ("o1", False)}
     courses = Lookup(shop.records(SALE_COURSE), detail.COURSE_KEYS)
-    with detail.joining_by_bucket(warehouse):
-        plan = plan_of(detail.bucketed_sale_detail(carts, payments, courses))
+    plan = plan_of(detail.bucketed_sale_detail(carts, payments, courses, oversized))
     assert "SortMergeJoin" in plan
     assert "hashpartitioning" not in plan
-
-
-def test_oversized_orders_leave_their_bucket_but_not_the_result(shop, warehouse):
-    detail.load_order_tables(shop, warehouse)
-    carts, payments = (detail.order_table(warehouse, feed).read() for feed in (CART, COURSE_PAY))
-    assert set(detail.oversized_orders(carts, payments, detail.ORDER_BUCKETS)) == {"bulk", "o1", None}
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
     detail.write_bucketed_sale_detail(shop, warehouse)
     assert_matches_sql(warehouse.read(detail.SALE_DETAIL), shop.folder, "sale_detail")
 
 
-def test_an_increment_cannot_replace_bucketed_days(spark, shop, warehouse):
-    with pytest.raises(ValueError, match="increments"):
-        detail.load_order_tables(Landing(spark, shop.folder, is_increment=True), warehouse)
+def test_bucketed_increments_give_the_detail_of_one_delivery(deliver, warehouse):
+    first = {"cart_entries": [entry(orderid="a")], "course_pay_log": [line(orderid="b", paymoney=2)]}
+    second = {"cart_entries": [entry(orderid="a"), entry(orderid="b")], "course_pay_log": [line(orderid="a"), "junk"]}
+    landings = [deliver(Kind.INCREMENT, **tables) for tables in (first, second)]
+    stored = set()
+    for landing in (*landings, landings[0]):
+        detail.load_order_tables(landing, warehouse)
+        assert stored <= (stored := data_files(warehouse.folder))
+    detail.write_bucketed_sale_detail(landings[0], warehouse)
+    at_once = deliver(**{table: first[table] + second[table] for table in first})
+    assert assert_matches_sql(warehouse.read(detail.SALE_DETAIL), at_once.folder, "sale_detail") == 3
+    assert tuples(warehouse.rejects("bucketed"), "feed line") == [("course_pay", "junk")]
+
+
+def test_appended_orders_meet_without_a_shuffle(spark, deliver):
+    landing = deliver(
+        deliveries=[(3, "course_pay", "f"), (5, "cart", "f"), (6, "cart", "f"), (8, "cart", "e")],
+        delivery_lines=[(number, 0, line(orderid="o", paymoney=1, sellmoney=number)) for number in (3, 5, 6, 8)],
+    )
+    orders = sale_bucketed_append_job(spark, landing.folder)
+    join_and_its_inputs = plan_of(orders).partition("FullOuter")[2].split("FileScan")[:2]
+    assert ["Exchange" in side for side in join_and_its_inputs] == [False, False]
+    assert tuples(orders) == [("o", 2, 1, 13, 1, 3, 8, DAY, "north")]
 
 
 def test_a_price_that_returns_starts_a_new_period(deliver):

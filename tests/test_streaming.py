@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import signal
 import threading
 import time
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -14,10 +17,10 @@ from chalkhouse import Landing
 from chalkhouse.plans.traffic.regions import Regions
 from chalkhouse.sources.messages import PAGE_TOPIC, QUIZ_TOPIC, REGISTER_TOPIC
 from chalkhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka
-from chalkhouse.streaming import intake, pages, provinces, quiz, registrations
-from chalkhouse.streaming.catch_up import paced
-from chalkhouse.streaming.consumer import Consumer, drain, running
+from chalkhouse.streaming import handover, intake, pages, provinces, quiz, registrations, videos
+from chalkhouse.streaming.consumer import Consumer
 from chalkhouse.streaming.replay import replay
+from chalkhouse.streaming.running import catch_up, drain, run_until_stopped, running
 from chalkhouse.tables.database import session_database
 from tests.helpers import (
     NOON,
@@ -25,6 +28,7 @@ from tests.helpers import (
     bag,
     column,
     frame,
+    line,
     page_view,
     tabbed,
     tuples,
@@ -117,11 +121,88 @@ def test_the_quiz_job_survives_a_crash(landing, new_consumer):
     assert_matches_sql(consumer.results(quiz.QUESTION_HISTORY).read(), landing.folder, "question_history")
 
 
+def test_the_video_job_counts_a_learner_once_across_a_crash(new_consumer):
+    def play(user: int, **fields) -> str:
+        return line(**dict(userId=user, chapterId=7, ps=10, pe=15, ts=1, te=4) | fields)
+
+    consumer = new_consumer(QUIZ_TOPIC)
+    arrive(consumer, [play(1), play(1, sourceType=""), play(9, pe=10), play(9, ts=0), "junk"])
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        drain(videos.video_job(restarted(consumer, FailingConsumer)))
+    arrive(consumer, [play(1), play(2, pe=2**63 - 1)], 5)
+    drain(videos.video_job(consumer))
+    rows = consumer.results(videos.LEARNING_TIME).read().where("report IN ('chapterId', 'sourceType')")
+    assert set(tuples(rows)) == {
+        ("chapterId", "7", 4, 2, 2**63 + 4, 12),
+        ("sourceType", None, 3, 2, 2**63 - 1, 9),
+        ("sourceType", "", 1, 1, 5, 3),
+    }
+    assert sorted(column(consumer.table(intake.REJECTS).read(), "reason")) == ["bad_span", "bad_time", "not_json"]
+
+
+@pytest.mark.parametrize("topic", [PAGE_TOPIC, QUIZ_TOPIC, REGISTER_TOPIC])
+def test_a_job_reads_each_message_once(regions, new_consumer, topic):
+    consumer = new_consumer(topic)
+    arrive(consumer, TABLES[topic])
+    jobs = {QUIZ_TOPIC: quiz.quiz_job, REGISTER_TOPIC: registrations.register_job}
+    [flow] = jobs[topic](consumer) if topic in jobs else pages.page_job(consumer, regions)
+    query = flow.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(TABLES[topic])
+
+
+def test_a_failing_sink_leaves_the_ledger_where_it_was(new_consumer, monkeypatch):
+    def refuse(*_):
+        raise ConnectionError("made-up outage")
+
+    consumer = new_consumer(QUIZ_TOPIC)
+    arrive(consumer, TABLES[QUIZ_TOPIC][:9])
+    monkeypatch.setattr(consumer.results(quiz.MASTERY), "upsert", refuse)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        drain(quiz.quiz_job(consumer))
+    assert consumer.table(intake.LEDGER).read().isEmpty()
+
+
+def test_a_lost_checkpoint_is_an_error(new_consumer, tmp_path):
+    consumer = new_consumer(QUIZ_TOPIC)
+    arrive(consumer, ["a"])
+    drain(intake.audit_job([consumer]))
+    [flow] = intake.audit_job([restarted(consumer)])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        drain([flow.option("checkpointLocation", str(tmp_path / "empty"))])
+
+
+def test_the_page_job_continues_from_an_earlier_system(spark, regions, new_consumer):
+    consumer = new_consumer(PAGE_TOPIC)
+    earlier = handover.EarlierState(
+        frame(spark, "page_id bigint, num bigint", [(1, 6), (1, 2), (2, 2)]),
+        frame(spark, pages.TRANSITIONS.schema, [(0, 1, 0, 8)]),
+        frame(spark, "province string, num bigint", [("Inner", 1), ("Quiet", 7), ("Small", 2), ("Tiny", 2)]),
+        frame(spark, "msg_partition int, until_offset bigint", [(0, 3), (1, 50)]),
+    )
+    arrive(consumer, [page_view()] * 3)
+    drain(handover.handover_job(consumer, regions, earlier))
+    arrive(consumer, [page_view()], 3)
+    for given in (None, earlier):
+        drain(handover.handover_job(restarted(consumer), regions, given))
+    assert sorted(tuples(handover.continued_totals(consumer))) == [
+        ("page", "1", 8, 10, None),
+        ("page", "2", 2, 2, None),
+        ("province", "Inner", 1, 3, 2),
+        ("province", "Quiet", 7, 7, 1),
+        ("province", "Small", 2, 2, 3),
+        ("province", "Tiny", 2, 2, None),
+    ]
+    assert sorted(column(consumer.results(pages.PAGE_COUNTS).read(), "jump_rate")) == ["100%", "20%"]
+    assert tuples(consumer.results(pages.TRANSITIONS).read()) == [(0, 1, 0, 10)]
+    assert dict(tuples(consumer.table(intake.LEDGER).read(), "msg_partition until_offset")) == {0: 4, 1: 50, 2: 3}
+
+
 def test_mastery_follows_the_given_bank_size(new_consumer):
     consumer = new_consumer(QUIZ_TOPIC)
     answers = [("a", 1, "z"), ("a", 0, "y"), ("b", 1, "x"), ("c", 1, "z")]
     arrive(consumer, [tabbed("01", 2, 3, *answer) for answer in answers])
-    drain([quiz.progress_flow(consumer, questions_per_point=2)])
+    drain(quiz.quiz_job(consumer, questions_per_point=2))
     [(*figures, updatetime)] = tuples(consumer.results(quiz.MASTERY).read())
     assert figures == [1, 2, 3, 4, 3, 3, 0.75, 1.125, "x"]
     assert datetime.strptime(updatetime, "%Y-%m-%d %H:%M:%S").year > NOON.year
@@ -193,19 +274,38 @@ def test_a_stop_lets_the_running_batch_finish(new_consumer):
         assert has_begun.wait(60)
     assert not queries[0].isActive
     drain(flows)
-    assert written == [(0, 2)]
+    assert written == [(1, 2)]
 
 
-def test_a_paced_backlog_comes_in_order_and_in_small_batches(landing, tmp_path):
-    backlog, batches = landing.topic(QUIZ_TOPIC), []
+def test_a_shutdown_signal_lets_the_running_batch_finish(new_consumer):
+    consumer, written, usual = new_consumer(QUIZ_TOPIC), [], signal.getsignal(signal.SIGTERM)
+    arrive(consumer, ["a", "b"])
 
-    def note_offsets(batch, _):
-        batches.append(sorted(column(batch, "msg_offset")))
+    def write_despite_a_signal(batch, _):
+        os.kill(os.getpid(), signal.SIGTERM)
+        time.sleep(2)
+        written.append(batch.count())
 
-    for _ in range(2):
-        consumer = Consumer(paced(backlog, str(tmp_path / "back log"), per_partition=12), tmp_path / "job")
-        drain([consumer.flow("all", consumer.topic.stream(), "append", note_offsets)])
-    assert batches == [list(range(first, min(first + 36, 400))) for first in range(0, 400, 36)]
+    flows = [consumer.flow("slow", consumer.topic.stream(), "append", write_despite_a_signal)]
+    run_until_stopped(consumer, flows)
+    assert written == [2]
+    assert (Path(consumer.folder) / "_checkpoints/slow/commits/0").exists()
+    assert signal.getsignal(signal.SIGTERM) == usual
+
+
+def test_a_backlog_comes_in_small_batches_three_seconds_apart(new_consumer):
+    consumer, batches = new_consumer(QUIZ_TOPIC), []
+    for first in range(0, 48, 6):
+        arrive(consumer, ["a"] * 6, first)
+    limited = Consumer(consumer.topic.limited(per_partition=5), consumer.folder)
+
+    def note_batch(batch, _):
+        batches.append(batch.groupBy("msg_partition", "began").count().collect())
+
+    messages = limited.topic.stream().selectExpr("*", "unix_millis(current_timestamp()) AS began")
+    catch_up([limited.flow("all", messages, "append", note_batch)])
+    assert [[row["count"] for row in batch] for batch in batches] == [[4, 4, 4]] * 4
+    assert all(before[0].began // 3000 < after[0].began // 3000 for before, after in pairwise(batches))
 
 
 def test_a_replay_sends_every_line_under_a_new_offset(spark, tmp_path):
@@ -217,7 +317,7 @@ def test_a_replay_sends_every_line_under_a_new_offset(spark, tmp_path):
 
 
 def test_kafka_options_and_columns(spark):
-    topic = KafkaTopic(spark, "page_topic", "broker.example:9092", messages_per_batch=3000)
+    topic = KafkaTopic(spark, "page_topic", "broker.example:9092").limited(300)
     assert topic.consumer_options.items() >= {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "3000"}.items()
     assert topic.producer_options.items() >= {"topic": "page_topic", "kafka.acks": "all"}.items()
     schema = "value binary, partition int, offset bigint, timestamp timestamp"

@@ -15,6 +15,7 @@ from chalkhouse.tables import database as databases
 from chalkhouse.tables import scratch, versioned
 from chalkhouse.tables.database import DatabaseTable, session_database
 from chalkhouse.tables.files import OwnFolder
+from chalkhouse.tables.snapshots import COPIES_SETTING, SnapshotTable
 from chalkhouse.tables.versioned import VersionedTable
 from tests.helpers import bag, data_files, frame, tuples
 
@@ -48,8 +49,15 @@ def test_a_range_of_days_leaves_no_stale_rows(spark, warehouse):
     assert sorted(tuples(warehouse.read("wide/t"), "n dn")) == [(0, "a"), (0, "b/c"), (1, "a"), (3, "a"), (3, "b/c")]
 
 
+def test_a_run_for_all_days_replaces_those_that_its_input_holds(spark, warehouse):
+    rows = frame(spark, PARTITIONED, [(day, f"2019072{day}", tenant) for day in range(3) for tenant in "ab"])
+    warehouse.replace_partitions("wide/t", rows)
+    warehouse.replace_days("wide/t", rows.where("n = 1 AND dn = 'a'"), Days(), lambda: ["20190721", "20190722"])
+    assert sorted(tuples(warehouse.read("wide/t"), "n dn")) == [(0, "a"), (0, "b"), (1, "a")]
+
+
 def test_tenants_stay_text(spark, warehouse):
-    tenants = ("007", "7", "1e3", "a/b=c", "%41", " ", "A", "a")
+    tenants = ("007", "7", "1e3", "a/b=c", "%41", " ", "A", "a", "é/" * 150, "__HIVE_DEFAULT_PARTITION__", "~", "\0")
     rows = frame(spark, PARTITIONED, [(1, "20190721", name) for name in tenants])
     warehouse.replace_partitions("wide/t", rows)
     assert bag(warehouse.read("wide/t")) == bag(rows)
@@ -68,8 +76,18 @@ def test_a_version_is_stored_once(spark, tmp_path):
         assert dict(tuples(table.read())) == {"a": 1, "b": 7, "c": 7}
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), KEYED)
+def test_separate_runs_leave_a_bounded_number_of_snapshots(spark, tmp_path):
+    with session_setting(spark, COPIES_SETTING, "2"):
+        for number in range(10):
+            table = SnapshotTable(spark, str(tmp_path), KEYED)
+            table.replace(table.read().union(frame(spark, KEYED, [("a", number)])))
+    assert sorted(tuples(table.read())) == [("a", number) for number in range(10)]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+@pytest.mark.parametrize("kind", [VersionedTable, SnapshotTable])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), KEYED)
     table.replace(frame(spark, KEYED, [("a", 1)]))
     with pytest.raises(PySparkException):
         table.replace(table.read().selectExpr("key", "bigint(raise_error('executor lost')) AS total"))
@@ -109,6 +127,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert [entry.name for entry in shared.iterdir() if entry.is_file() or data_files(entry)] == ["someone_elses"]
 
 
+def test_a_released_table_is_removed_and_no_other_can_be(spark):
+    table = scratch.materialize(spark.range(5))
+    files = [Path(file.removeprefix("file://")) for file in table.inputFiles()]
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(str(files[0].parent)))
+    assert all(file.exists() for file in files)
+    scratch.release(table)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_never_gets_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="all executors"):
