@@ -63,7 +63,8 @@ def _feed_views(feed: Feed, delivered: bool = False) -> dict[str, str]:
     if delivered or feed in LINE_FEEDS:
         table, line_id = ("first_delivery_lines", "delivery_id, ") if delivered else (texts, "line_id, ")
         own_lines = f"{table} WHERE feed = '{feed.name}'" if delivered or table == CATALOG_LOG else table
-        texts = f"(SELECT {line_id}line, is_object, {_json_fields(feed.fields)} FROM ({_json_lines(own_lines, 'line')}))"
+        lines = _json_lines(own_lines, "line")
+        texts = f"(SELECT {line_id}line, is_object, {_json_fields(feed.fields)} FROM ({lines}))"
         faults = ["WHEN NOT is_object THEN 'not_json'"]
     faults += [f"WHEN ({_typed(feed, name)}) IS NULL THEN 'bad_int'" for name in feed.int_fields]
     conditions = {"dt": _IS_DAY, "dn": "dn <> ''"}
@@ -82,7 +83,8 @@ def _statements() -> dict[str, str]:
         statements |= _feed_views(feed)
     statements |= _feed_views(CART, delivered=True) | _feed_views(COURSE_PAY, delivered=True)
     statements["record_places"] = " UNION ALL BY NAME ".join(
-        f"SELECT '{feed.name}' AS feed, {', '.join(feed.partitions)} FROM {feed.name}_records" for feed in WAREHOUSE_FEEDS
+        f"SELECT '{feed.name}' AS feed, {', '.join(feed.partitions)} FROM {feed.name}_records"
+        for feed in WAREHOUSE_FEEDS
     )
     page_lines = _json_lines("page_topic", "payload")
     return statements | {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from chalkhouse.days import Days
 from chalkhouse.operators.hot_keys import hot_keys
 from chalkhouse.operators.unions import stacked
-from chalkhouse.session import together
+from chalkhouse.session import for_each
 from chalkhouse.tables.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.chalkhouse.broadcastLimitBytes"
@@ -60,9 +60,8 @@ def salted_join(
     keys = list(keys)
     right = right.dropna(subset=keys)
     plain = left.join(right.hint("merge"), keys, how)
-    on_left, on_right = together(
-        left.sparkSession, partial(hot_keys, left if count_on is None else count_on, keys), partial(hot_keys, right, keys)
-    )
+    counted = [left if count_on is None else count_on, right]
+    on_left, on_right = for_each(left.sparkSession, lambda side: hot_keys(side, keys), counted)
     hot_on_either_side = stacked(
         on_left.withColumnRenamed("slices", "left_salts"), on_right.withColumnRenamed("slices", "right_salts")
     ).groupBy("hot_key")

@@ -3,7 +3,8 @@ FROM (
     SELECT 'dwd' AS layer, feed AS content, dt, dn FROM record_places
     UNION ALL BY NAME SELECT DISTINCT 'dws' AS layer, 'member_wide' AS content, dt, dn, uid FROM member_records
     UNION ALL BY NAME
-    SELECT 'dws' AS layer, 'answer_detail' AS content, dt, dn, courses * chapters * majors * papers * questions AS copies
+    SELECT 'dws' AS layer, 'answer_detail' AS content, dt, dn,
+        courses * chapters * majors * papers * questions AS copies
     FROM answer_matches
     WHERE copies > 0
     UNION ALL BY NAME SELECT DISTINCT 'ads' AS layer, 'member_levels' AS content, dt, dn, memberlevel FROM member_wide

@@ -46,7 +46,8 @@ def answer_time_percentiles(source: RecordSource, days: Days = ALL_DAYS) -> Data
     by_double = absurd.groupBy(*paper, F.col("spendtime").cast("double").alias("rounded"))
     true_times, repaired = materialize(by_double.agg(F.min("spendtime").alias("true_time"))), summaries
     for name in names:
-        matched = repaired.withColumn("rounded", F.col(name).cast("double")).join(true_times, [*paper, "rounded"], "left")
+        keyed = repaired.withColumn("rounded", F.col(name).cast("double"))
+        matched = keyed.join(true_times, [*paper, "rounded"], "left")
         repaired = matched.withColumn(name, F.coalesce("true_time", name)).select(*summaries.columns)
     return repaired
 

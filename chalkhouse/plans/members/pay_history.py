@@ -68,7 +68,8 @@ def merged(history: DataFrame, days_paid: DataFrame, first_day: str, last_day: s
     start, last_start = parse_day(first_day).isoformat(), parse_day(last_day).isoformat()
     starts, ends = F.col("start_time"), F.col("end_time")
     in_range = starts.between(start, last_start)
-    affected = history.where((ends >= start) & ~in_range).unionByName(days_paid.where(in_range), allowMissingColumns=True)
+    staying = history.where((ends >= start) & ~in_range)
+    affected = staying.unionByName(days_paid.where(in_range), allowMissingColumns=True)
     added = F.when(starts < start, F.col("paymoney")).otherwise(F.col("day_paymoney"))
     return history.where(ends < start).unionByName(_as_periods(affected.withColumn("added", added), "added"))
 

@@ -72,7 +72,7 @@ class FolderTopic:
         messages = self._as_messages(reader.parquet(pattern))
         if not positions:
             return messages
-        starts = " ".join(f"WHEN {partition:d} THEN msg_offset >= {offset:d}" for partition, offset in positions.items())
+        starts = " ".join(f"WHEN {number:d} THEN msg_offset >= {offset:d}" for number, offset in positions.items())
         return messages.where(f"CASE msg_partition {starts} ELSE true END")
 
     def limited(self, per_partition: int) -> FolderTopic:

@@ -25,7 +25,7 @@ EARLIER_POSITIONS = LiveTable("earlier_positions", "msg_partition int, until_off
 
 @dataclass(frozen=True)
 class EarlierState:
-    """Three tables of keys with their ``num``, and each ``msg_partition`` with its first unread offset, ``until_offset``."""
+    """Three tables of keys with their ``num``, and the first unread ``until_offset`` of each ``msg_partition``."""
 
     page_counts: DataFrame
     page_transitions: DataFrame

@@ -31,7 +31,7 @@ PARSERS = {
 
 @dataclass(frozen=True)
 class Totals:
-    """An aggregation of some ``columns`` that Spark keeps in its state. ``write`` gets the rows that a batch changed."""
+    """An aggregation of some ``columns`` in Spark's state. ``write`` gets the rows that a batch changed."""
 
     columns: Sequence[str]
     aggregate: Callable[[DataFrame], DataFrame]

@@ -10,7 +10,16 @@ import json
 from itertools import product
 from random import Random
 
-from chalkhouse.sources.feeds import ALL_FEEDS, ANSWER, CART, CATALOG_LOG, COURSE_PAY, EXAM_CATALOG_FEEDS, LINE_FEEDS, Feed
+from chalkhouse.sources.feeds import (
+    ALL_FEEDS,
+    ANSWER,
+    CART,
+    CATALOG_LOG,
+    COURSE_PAY,
+    EXAM_CATALOG_FEEDS,
+    LINE_FEEDS,
+    Feed,
+)
 from tests.helpers import page_view, tabbed
 
 DAYS = ["20190719", "20190720", "20190722"]

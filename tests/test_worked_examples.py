@@ -47,7 +47,9 @@ def test_orders_are_reconciled_across_days(spark, deliver):
 def test_instalments_pay_a_cart_once_and_only_on_its_day(spark, deliver):
     landing = deliver(
         catalog_log=[("sale_course", line(courseid=1, coursename=name)) for name in ("first", "second")],
-        cart_entries=[entry(courseid=1, orderid=order, sellmoney=price) for order, price in zip("abcd", (1, 2, 4, None))],
+        cart_entries=[
+            entry(courseid=1, orderid=order, sellmoney=price) for order, price in zip("abcd", (1, 2, 4, None))
+        ],
         course_pay_log=[line(orderid="a"), line(orderid="a"), line(orderid="b", dt=NEXT_DAY)],
     )
     assert tuples(course_sales_conversion(spark, landing.folder)) == [(1, "first", 4, 1, 7, 1, 0.25, DAY, TENANT)]
@@ -87,7 +89,7 @@ def test_a_first_payment_is_no_level_move(spark, deliver):
         catalog_log=[("vip_level", line(vip_id=number, vip_level=name)) for number, name in enumerate("ab")],
         member_pay_log=[
             *(line(uid=uid, vip_id=0, paymoney=100) for uid in (1, 2, 3)),
-            *(line(uid=uid, vip_id=level, paymoney=uid, dt=NEXT_DAY) for uid, level in ((1, 0), (2, 1), (3, 1), (4, 1))),
+            *(line(uid=uid, vip_id=level, paymoney=uid, dt=NEXT_DAY) for uid, level in enumerate((0, 1, 1, 1), 1)),
         ],
     )
     assert sorted(tuples(member_vip_level_moves(spark, landing.folder))) == [
