@@ -99,17 +99,23 @@ class LanguageIdentifier:
         return cls(languages, log_priors, np.pad(log_probabilities, ((0, 0), (0, 1))))
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest language of each text, and its posterior probability.
+
+        The languages compete with a class in which all n-grams are equally likely. It is never predicted, but it
+        draws the probability away from them for gibberish and for scripts that they don't use.
+        """
         if not self.languages:
             return pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts))
         codes, bounds = _folded(texts)
         evidence = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+        for_none = np.full(len(texts), self.log_priors.min())
         for buckets, row_bounds in _sparse_rows(codes, bounds):
+            for_none -= np.log(NO_BUCKET) * row_sums(buckets != NO_BUCKET, row_bounds)
             for own, log_probabilities in zip(evidence, self.log_probabilities):
                 own += row_sums(log_probabilities.take(buckets), row_bounds, np.float64)
         has_letters = np.diff(bounds) > 1
         best = np.where(has_letters, evidence.argmax(axis=0), len(self.languages))
-        posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        posterior = np.exp(evidence.max(axis=0) - np.logaddexp.reduce([*evidence, for_none]))
         return pa.array([*self.languages, UNDETERMINED]).take(best), posterior * has_letters
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -120,10 +126,11 @@ class LanguageIdentifier:
         shuffle, so repeated rows stay and an empty table stays empty. Columns with the new names are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        return with_computed(docs, text_of(), lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+        schema = "lang_pred string, score double"
+        return with_computed(docs, text_of(), lambda texts: shared.value.predict(texts), schema)
 
     def keep_identified(self, docs: DataFrame, min_score: float, languages: Collection[str] | None = None) -> DataFrame:
-        """The rows, unchanged, that are in one of ``languages`` (by default any learned one) with at least ``min_score``."""
+        """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any."""
         wanted = [lang for lang in (self.languages if languages is None else languages) if lang != UNDETERMINED]
         identified = self.identify(docs.select("text", F.struct("*").alias("row")))
         return identified.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")

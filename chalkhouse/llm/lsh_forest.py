@@ -73,7 +73,8 @@ class Forest:
             rows, regions = np.flatnonzero(shares), np.zeros(np.count_nonzero(shares), np.uint64)
             for values in labels[rows, : 1 + self.min_depth].T:
                 regions = scrambled(regions * GOLDEN_GAMMA + values + 1)
-            yield ids.take(rows), regions.view(np.int64), ids.take(pa.array(rows - 1, mask=~follows[rows])), common[rows]
+            neighbours = ids.take(pa.array(rows - 1, mask=~follows[rows]))
+            yield ids.take(rows), regions.view(np.int64), neighbours, common[rows]
 
     def places(self, signed: DataFrame) -> DataFrame:
         """Where each ``doc_id`` with its ``signature`` has company, one row per tree.
@@ -84,7 +85,7 @@ class Forest:
         tree_mark = F.unhex(F.lpad(F.hex("tree"), 2 * VALUE_BYTES, "0"))
         start = F.col("tree") * self.min_depth * VALUE_BYTES + 1
         ring = F.concat("signature", F.substring("signature", 1, self.max_depth * VALUE_BYTES)).alias("ring")
-        planted = signed.select("doc_id", ring).withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
+        planted = signed.select("doc_id", ring).selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS tree")
         label = F.concat(tree_mark, F.substring("ring", start, self.max_depth * VALUE_BYTES)).alias("label")
         ordered = planted.select(label, "doc_id").repartitionByRange("label", "doc_id")
         schema = "doc_id long, region long, neighbour long, depth long"

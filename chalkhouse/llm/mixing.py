@@ -132,7 +132,8 @@ def _schedule(docs: DataFrame, recipe: Recipe, n_tokens: Column | None) -> DataF
     sized = materialize(
         docs.select(id_of(), _content().alias("content"), *_leaf(recipe), "n_tokens").where(F.col("n_tokens") > 0)
     )
-    found = sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("leaf_tokens"), F.count("*").alias("leaf_docs")).toArrow()
+    supply = F.sum("n_tokens").alias("leaf_tokens"), F.count("*").alias("leaf_docs")
+    found = sized.groupBy(*LEVELS).agg(*supply).toArrow()
     leaves = list(zip(*(found[level].to_pylist() for level in LEVELS)))
     budgets = leaf_budgets(dict(zip(leaves, found["leaf_tokens"].to_pylist())), recipe)
     plan = found.append_column("leaf_budget", pa.array([budgets[leaf] for leaf in leaves], pa.int64()))

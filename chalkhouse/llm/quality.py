@@ -77,7 +77,7 @@ def _summed(examples: DataFrame, term: Callable[[np.ndarray, np.ndarray, np.ndar
 
 
 def _solve(equations: np.ndarray, penalty: float) -> np.ndarray:
-    """Ridge weights from normal equations whose last column is the right-hand side. The intercept is hardly penalised."""
+    """Ridge weights from normal equations that end in their right-hand side. The intercept is hardly penalised."""
     penalties = np.append(np.full(len(equations) - 1, penalty), penalty * 1e-6)
     return np.linalg.solve(equations[:, :-1] + np.diag(penalties), equations[:, -1])
 

@@ -14,9 +14,8 @@ def join_by_id(docs: DataFrame, decisions: DataFrame, how: str, **more_keys: Col
 
     A null ``doc_id`` matches null. The texts are shuffled only if the decisions measure too much to broadcast.
     """
-    wrapped = docs.select(
-        F.struct(id_of(), *(key.alias(name) for name, key in more_keys.items())).alias("key"), F.struct("*").alias("row")
-    )
+    key = F.struct(id_of(), *(value.alias(name) for name, value in more_keys.items()))
+    wrapped = docs.select(key.alias("key"), F.struct("*").alias("row"))
     keyed = decisions.withColumn("key", F.struct("doc_id", *more_keys)).drop("doc_id", *more_keys)
     lookup = Lookup(keyed, ["key"])
     return wrapped.join(F.broadcast(lookup.rows) if lookup.fits_broadcast else lookup.rows.hint("merge"), "key", how)

@@ -5,14 +5,20 @@ WITH RECURSIVE split AS (
 ),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))])
+            AS shingle
     FROM split
     WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+        FROM shingles x
+        JOIN shingles y USING (shingle)
+        GROUP BY a, b
+    )
     JOIN sizes p ON p.doc_id = a
     JOIN sizes q ON q.doc_id = b
     WHERE 100 * shared >= 80 * (p.n_shingles + q.n_shingles - shared)

@@ -2,7 +2,8 @@
 WITH RECURSIVE checksums(doc_id, step, crc) AS (
     SELECT doc_id, 0, 4294967295 FROM documents
     UNION ALL
-    SELECT doc_id, step + 1, xor(crc >> 1, 3988292384 * (xor(crc, ascii((doc_id::TEXT)[step // 8 + 1]) >> (step % 8)) & 1))
+    SELECT doc_id, step + 1,
+        xor(crc >> 1, 3988292384 * (xor(crc, ascii((doc_id::TEXT)[step // 8 + 1]) >> (step % 8)) & 1))
     FROM checksums
     WHERE step < 8 * length(doc_id::TEXT)
 ),

@@ -61,7 +61,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple | str | None]) -> DataFr
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in (*CLASHING_NAMES, "dotted.name") if name not in rows.columns})
+    names = [name for name in (*CLASHING_NAMES, "dotted.name") if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def vocabulary_file(name: str) -> Path:

@@ -80,6 +80,11 @@ def test_held_out_languages(spark, identifier):
     assert identifier.identify(documents(spark, rows)).where("lang = lang_pred AND score > 0.9").count() >= 297
 
 
+def test_an_unknown_script_gets_a_learned_language_but_no_confidence(identifier):
+    languages, scores = identifier.predict(pa.array(["αυτό είναι ένα επινοημένο κείμενο"]))
+    assert languages[0].as_py() in SYLLABLES and scores[0] < 0.01
+
+
 def test_a_prediction_depends_on_neither_neighbours_nor_windows(monkeypatch):
     evidence = np.random.default_rng(0).normal(0, 0.1, (2, language_id.NO_BUCKET))
     model = LanguageIdentifier(["x", "y"], np.zeros(2), np.pad(evidence, ((0, 0), (0, 1))))
@@ -103,4 +108,4 @@ def test_languages_of_odd_rows(spark, identifier):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same", "zu", None), (2, "same", "af", None)])
-    assert tuples(LanguageIdentifier.fit(docs).identify(docs), "lang_pred score") == [("af", 0.5)] * 2
+    assert tuples(LanguageIdentifier.fit(docs).identify(docs), "lang_pred score") == [("af", pytest.approx(0.5))] * 2

@@ -14,7 +14,8 @@ from tests.helpers import bag, column
 from tests.llm.corpus import documents, odd_rows
 
 TEXTS = ["a b", "ab", "a\tb", "A b", "a b", "😀 x", "😀\nx", *["hot"] * 150, *map(str, range(200))]
-ROWS = [*odd_rows(), (None, "a\nb", None, None), *((100 + number, text, "en", "web") for number, text in enumerate(TEXTS))]
+ROWS = [*odd_rows(), (None, "a\nb", None, None)]
+ROWS += [(number, text, "en", "web") for number, text in enumerate(TEXTS, 100)]
 
 
 def brute_force() -> Counter:
@@ -23,7 +24,9 @@ def brute_force() -> Counter:
         digest = hashlib.sha256(b"".join((text or "").encode().split())).hexdigest()
         groups[digest].append((-len(text or ""), doc_id is None, doc_id))
     return Counter(
-        (row[-1], min(group)[-1], len(group), row == min(group), digest) for digest, group in groups.items() for row in group
+        (row[-1], min(group)[-1], len(group), row == min(group), digest)
+        for digest, group in groups.items()
+        for row in group
     )
 
 

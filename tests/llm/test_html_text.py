@@ -28,7 +28,7 @@ def test_links_and_tags_lower_the_density():
 @pytest.mark.parametrize(
     "page",
     [
-        f"<div><ul>{LINKS}</ul></div><div>Buy now</div><div><div>{PARAGRAPHS}</div><div>{LINKS}</div></div><div>(c)</div>",
+        f"<div><ul>{LINKS}</ul></div><div>Buy now</div><div><div>{PARAGRAPHS}</div><div>{LINKS}</div></div><div>©",
         f"<table><tr><td><ul>{LINKS}</ul><td>{PARAGRAPHS}<tr><td>Imprint</table>",
         f"<header>{NOISE}</header><main>{PARAGRAPHS}<aside>{NOISE}</aside><form>{NOISE}</form></main><footer>{NOISE}",
         f'<div id="cookieNotice">{NOISE}</div><div>{PARAGRAPHS}</div><div class="comments">{f"<p>{NOISE}" * 9}</div>',

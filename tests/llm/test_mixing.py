@@ -39,7 +39,8 @@ def test_shares_fill_the_budget_and_are_even_where_there_is_room(budget, childre
     assert sum(shares) == min(budget, sum(capacities))
     for share, (weight, capacity) in zip(shares, children):
         assert 0 <= share <= capacity
-        assert share == capacity or all((share + 2) / weight >= (other - 2) / own for other, own in zip(shares, weights))
+        if share < capacity:
+            assert all((share + 2) / weight >= (other - 2) / own for other, own in zip(shares, weights))
 
 
 def test_a_shortage_goes_to_siblings_before_ancestors():

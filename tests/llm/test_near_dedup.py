@@ -33,7 +33,8 @@ def components_of(edges: list[tuple[int, int]]) -> dict[int, int]:
 
 
 def links_of(sets: list[tuple[int, set]]) -> list[tuple[int, int]]:
-    return [(a, b) for (a, one), (b, other) in combinations(sets, 2) if one and 5 * len(one & other) >= 4 * len(one | other)]
+    pairs = combinations(sets, 2)
+    return [(a, b) for (a, one), (b, other) in pairs if one and 5 * len(one & other) >= 4 * len(one | other)]
 
 
 def edited(chance: Random, text: str, edits: int) -> str:
@@ -44,7 +45,7 @@ def edited(chance: Random, text: str, edits: int) -> str:
 
 
 def hard_texts() -> list[str]:
-    """Copies, a crowd around the threshold, a shared passage, a drifting chain, a pair at exactly 0.8, and short texts."""
+    """Copies, a crowd around the threshold, a shared passage, a chain, a pair at exactly 0.8, and short texts."""
     chance = Random(8)
     base, passage, chain = prose(chance, 120), prose(chance, 80), [prose(chance, 100)]
     for _ in range(25):
@@ -102,7 +103,8 @@ def test_contraction_resolves_paths_and_hubs(spark):
 
 def test_small_tiles_miss_no_link(spark):
     chance = Random(10)
-    sets = [(max(number, 20), set(chance.sample(range(22), chance.randint(13, 16)))) for number in range(70)]
+    topics = [range(0, 19), range(5, 24), range(100, 119)]
+    sets = [(max(number, 20), set(chance.sample(topics[number // 30], chance.randint(13, 16)))) for number in range(90)]
     rows = [(member, component, list(own), len(own)) for member, (component, own) in enumerate(sets)]
     members = frame(spark, "member bigint, component bigint, shingles array<bigint>, size bigint", rows)
     expected = components_of([(a, b) for a, b in links_of(sets) if a != b])

@@ -20,6 +20,10 @@ def needs_the_vocabulary():
     vocabulary_file(queries.RANK_FILE)
 
 
+def roughly(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+
 def test_each_stage_removes_its_own_cases(spark):
     chance = Random(11)
     clean = [(100 + number, prose(chance, 80), "en", f"src{number % 20}") for number in range(60)]
@@ -64,4 +68,4 @@ def test_a_query_matches_its_sql(spark, sample_tables, query, statement):
             database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         expected = database.sql(resources.read_text("chalkhouse.llm.sql", f"{statement}.sql")).to_arrow_table()
     found = sorted(tuples(query(spark, str(folder)), expected.column_names))
-    assert found == [pytest.approx(row, rel=1e-9) for row in sorted(tuples(expected))] != []
+    assert found == [tuple(map(roughly, row)) for row in sorted(tuples(expected))] != []

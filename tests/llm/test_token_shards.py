@@ -37,15 +37,17 @@ def test_the_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, name):
     encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, END] for _, text, *_ in rows]
     stream, starts = list(chain(*encoded)), [0, *accumulate(map(len, encoded))]
 
+    docs = documents(spark, odd_rows())
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        TokenShards.write(documents(spark, odd_rows()), f"{tmp_path}/shards", vocabulary_file(name), END, shard_tokens=40)
+        TokenShards.write(docs, f"{tmp_path}/shards", vocabulary_file(name), END, shard_tokens=40)
     shards = TokenShards(spark, f"{tmp_path}/shards")
     assert len(data_files(tmp_path)) > 8
     assert sorted(tuples(shards.documents(), "start doc_id n_tokens token_ids")) == [
         (start, row[0], len(ids), np.array(ids, "<u4").tobytes()) for start, row, ids in zip(starts, rows, encoded)
     ]
     assert sorted(tuples(shards.window(5, 300))) == list(enumerate(stream))[5:300]
-    assert dict(tuples(shards.counts([END, stream[400]]))) == {token: stream.count(token) for token in (END, stream[400])}
+    counts = {token: stream.count(token) for token in (END, stream[400])}
+    assert dict(tuples(shards.counts(list(counts)))) == counts
     assert sorted(tuples(shards.occurrences(END))) == [
         (start + len(ids) - 1, row[0], len(ids) - 1) for start, row, ids in zip(starts, rows, encoded)
     ]
