@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chalkhouse.llm.batches import Columns, id_of, map_partitions, packed, text_of, unpacked, with_computed
 from chalkhouse.llm.text_statistics import text_statistics
+from chalkhouse.operators.joins import Lookup
 from chalkhouse.tables.scratch import materialize, release
 
 FOLDS = 5
@@ -34,6 +35,29 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_statistics(texts).values())).astype(np.float32)
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``statistics``, ``label`` and ``fold`` of each labelled document.
+
+    No text is shuffled. Few labels are sent to the texts, which spares describing the unlabelled ones.
+    """
+
+    def describe(texts: pa.Array) -> Columns:
+        values = _statistics(texts)
+        return [packed(values.ravel(), np.arange(len(texts) + 1) * values.shape[1])]
+
+    def described(rows: DataFrame) -> DataFrame:
+        return with_computed(rows, text_of(), describe, "statistics binary").drop("text")
+
+    quality = F.col("quality").cast("int")
+    known = Lookup(labels.where(quality.isin(0, 1)).groupBy(id_of()).agg(F.min(quality).alias("label")), ["doc_id"])
+    texts = docs.select(id_of(), "text")
+    if known.fits_broadcast:
+        labelled = described(known.attach_to(texts, "inner"))
+    else:
+        labelled = described(texts).join(known.rows, "doc_id")
+    return labelled.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS)))
+
+
 @dataclass(frozen=True)
 class FourierFeatures:
     """Random cosines whose inner products approximate a Gaussian kernel, and a constant for the intercept."""
@@ -105,16 +129,7 @@ class QualityModel:
         skipped. A document labelled both ways counts as 0, and repeated documents count each time. A null text
         is empty. Without any labelled document, every score is 0.5.
         """
-        known = labels.where(F.col("quality").cast("int").isin(0, 1)).groupBy(id_of())
-        described = with_computed(
-            docs.select(id_of(), "text"),
-            text_of(),
-            lambda texts: [packed((values := _statistics(texts)).ravel(), np.arange(len(texts) + 1) * values.shape[1])],
-            "statistics binary",
-        )
-        labelled = described.drop("text").join(known.agg(F.min(F.col("quality").cast("int")).alias("label")), "doc_id")
-        examples = materialize(labelled.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS))))
-
+        examples = materialize(_examples(docs, labels))
         n_statistics = _statistics(pa.array([""])).shape[1]
         moments = _summed(examples, lambda points, *_: np.array([points**power for power in range(3)]).sum(axis=1))
         if moments[0]:
