@@ -31,19 +31,21 @@ from chalkhouse.llm.batches import (
     text_slices,
     unpacked,
 )
+from chalkhouse.llm.compact import deflated, from_varints, inflated, to_varints
 from chalkhouse.llm.words import hash_cells, ngram_hashes, split_words
 from chalkhouse.session import session_setting
 from chalkhouse.tables.scratch import materialize
 
 BLOCK_TEXT_BYTES = 8 * 2**20
 KEYS_PER_RANGE = 2**19
+RANGES_PER_TASK = 4
 END_OF_TEXT = np.uint64(2)
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BLOCK_SCHEMA = "role int, n_docs long, n_tokens long, doc_ids array<long>, bounds binary, ids binary, hashes binary"
-QUESTION_SCHEMA = "block long, role int, key_range long, keys binary, counts binary"
-ANSWER_SCHEMA = "block long, role int, key_range long, n_distinct long, counts binary, retained_counts binary"
+QUESTION_SCHEMA = "block long, role int, key_range int, keys binary, counts binary"
+ANSWER_SCHEMA = "block long, role int, key_range int, n_distinct long, counts binary, retained_counts binary"
 
 
 class Role(IntEnum):
@@ -62,19 +64,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         ids = np.insert(words.ids, words.bounds[1:], len(words.vocabulary))
         bounds = words.bounds + np.arange(len(part) + 1)
         sizes = [len(part)], [len(ids)]
-        yield part["role"][:1], *sizes, [part["doc_id"].to_pylist()], packed(bounds), packed(ids), packed(hashes)
+        yield part["role"][:1], *sizes, [part["doc_id"].to_pylist()], packed(bounds), [deflated(ids)], packed(hashes)
 
 
 def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> np.ndarray:
-    words = unpacked(block["hashes"], np.uint64)[0][unpacked(block["ids"], np.int32)[0]]
+    words = unpacked(block["hashes"], np.uint64)[0][inflated(block["ids"][0].as_py(), np.int32)]
     return ngram_hashes(words, unpacked(block["bounds"], np.int64)[0], order)
 
 
-def _count_type(order: int) -> type:
-    """Counts of longer n-grams are only ever divided by each other, so seven digits are enough."""
-    return np.int64 if order == 1 else np.float32
-
-
 def _questions(order: int, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         keys, counts = np.unique(_ngrams(block, order), return_counts=True)
@@ -83,12 +80,12 @@ def _questions(order: int, n_ranges: int, batches: Iterator[pa.RecordBatch]) ->
         key_ranges = ((keys >> 32) * n_ranges >> 32).astype(np.int64)
         starts = run_starts(key_ranges)
         bounds, sender = np.append(starts, len(keys)), block.select(["block", "role"]).take(np.zeros_like(starts))
-        yield *sender.columns, key_ranges[starts], packed(keys, bounds), packed(counts.astype(np.int32), bounds)
+        yield *sender.columns, key_ranges[starts], packed(keys, bounds), to_varints(counts, bounds)
 
 
-def _answers(order: int, questions: pa.Table) -> Columns:
+def _answers(questions: pa.Table) -> Columns:
     keys, bounds = unpacked(questions["keys"], np.uint64)
-    counts = unpacked(questions["counts"], np.int32)[0]
+    counts = from_varints(questions["counts"])
     slots = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(slots, counts)
 
@@ -101,8 +98,8 @@ def _answers(order: int, questions: pa.Table) -> Columns:
     return (
         *questions.select(["block", "role", "key_range"]).combine_chunks().to_batches()[0].columns,
         n_distinct,
-        packed(totals.astype(_count_type(order))[slots], bounds),
-        packed(retained.astype(_count_type(order))[slots[deleted]], bounds_of(np.diff(bounds) * from_deleted)),
+        to_varints(totals.astype(np.int64)[slots], bounds),
+        to_varints(retained.astype(np.int64)[slots[deleted]], bounds_of(np.diff(bounds) * from_deleted)),
     )
 
 
@@ -119,7 +116,7 @@ class CountedBlock:
     def counts(self, order: int, retained_only: bool = False) -> np.ndarray:
         """The training count of the n-gram that ends at each token. Only deleted blocks know retained counts."""
         answers = self._rows.filter(pc.equal(self._rows["order"], order)).sort_by("key_range")
-        counts = unpacked(answers["retained_counts" if retained_only else "counts"], _count_type(order))[0]
+        counts = from_varints(answers["retained_counts" if retained_only else "counts"])
         return counts[np.unique(_ngrams(self._block, order), return_inverse=True)[1]]
 
 
@@ -136,11 +133,14 @@ class NgramCounts:
         self.vocabulary_size = self._answers[1].agg(F.sum("n_distinct")).first()[0] or 0
 
     def _count(self, order: int) -> DataFrame:
+        spark = self._blocks.sparkSession
         n_ranges = 1 + sum(self.n_tokens.values()) // KEYS_PER_RANGE
         questions = map_partitions(self._blocks.drop("doc_ids"), partial(_questions, order, n_ranges), QUESTION_SCHEMA)
-        answers = map_groups(questions, ["key_range"], partial(_answers, order), ANSWER_SCHEMA)
+        # The ranges are equally large, so they are dealt out in turn instead of by hash.
+        n_tasks = min(n_ranges, max(n_ranges // RANGES_PER_TASK, spark.sparkContext.defaultParallelism))
+        answers = map_groups(questions.repartitionById(n_tasks, "key_range"), ["key_range"], _answers, ANSWER_SCHEMA)
         # The questions are by far the largest data, so those of one order go before the next are asked.
-        with session_setting(answers.sparkSession, DROP_SHUFFLE_FILES, "true"):
+        with session_setting(spark, DROP_SHUFFLE_FILES, "true"):
             return materialize(answers.withColumn("order", F.lit(order)), LARGE_ROW_OPTIONS)
 
     def map_blocks(self, work: Callable[[CountedBlock], Columns], schema: str, role: Role | None = None) -> DataFrame:
@@ -150,4 +150,4 @@ class NgramCounts:
             rows = rows.unionByName(answers, allowMissingColumns=True)
         if role is not None:
             rows = rows.where(F.col("role") == role.value)
-        return map_groups(rows, ["block"], lambda group: work(CountedBlock(group)), schema)
+        return map_groups(rows.repartitionByRange("block"), ["block"], lambda group: work(CountedBlock(group)), schema)
