@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.llm.batches import Columns, map_partitions
-from chalkhouse.tables.scratch import materialize, materialize_and_measure, release
+from chalkhouse.tables.scratch import materialize, materialize_and_measure, passing_tables, release
 
 EDGES_PER_TASK = 2**20
 
@@ -54,23 +53,22 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     costs no more than partial aggregation and a join that Spark can split. Rounds go on until at most
     ``edges_per_task`` edges are left, which one task resolves. The result is a stored table.
     """
-    rounds = []
-    for seed in count():
+    with passing_tables() as store:
         stored, left = materialize_and_measure(edges.select("a", "b"), edges=F.count("*"))
+        rounds: list[DataFrame] = []
+        while left["edges"] > edges_per_task:
+            rounds.append(leaders := store(_leaders(stored, seed=len(rounds))))
+            merged = relabelled(relabelled(stored, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+            contracted, earlier = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), stored
+            stored, left = materialize_and_measure(contracted.distinct(), edges=F.count("*"))
+            release(earlier)
+
+        labels = map_partitions(stored.coalesce(1), _finish, "node long, component long")
+        for leaders in reversed(rounds):
+            labels = store(relabelled(leaders, "component", labels))
         if rounds:
-            release(rounds[-1][0])
-        if left["edges"] <= edges_per_task:
-            break
-        rounds.append((stored, leaders := materialize(_leaders(stored, seed))))
-        merged = relabelled(relabelled(stored, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        edges = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    labels = map_partitions(stored.coalesce(1), _finish, "node long, component long")
-    for _, leaders in reversed(rounds):
-        labels = relabelled(leaders, "component", labels)
-    if rounds:
-        smallest = labels.groupBy(F.col("component").alias("leader")).agg(F.min("node").alias("smallest"))
-        labels = relabelled(labels, "component", smallest.toDF("node", "component"))
-    result = materialize(labels)
-    release(stored, *(leaders for _, leaders in rounds))
+            smallest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
+            labels = relabelled(labels, "component", store(smallest))
+        result = materialize(labels)
+    release(stored)
     return result

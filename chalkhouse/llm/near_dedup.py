@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 from chalkhouse.llm.components import connected_components, relabelled
 from chalkhouse.llm.lsh_forest import Forest
 from chalkhouse.llm.selection import join_by_id
-from chalkhouse.llm.set_links import merged_components, similar
+from chalkhouse.llm.set_links import Store, merged_components, similar
 from chalkhouse.llm.shingles import full_sets, sketches
 from chalkhouse.operators.joins import Lookup
-from chalkhouse.tables.scratch import materialize, release
+from chalkhouse.tables.scratch import materialize, passing_tables, release
 
 NEIGHBOURS_CHECKED_FIRST = 3
 
 
-def _in_enough_regions(places: DataFrame, differing: str, forest: Forest) -> DataFrame:
+def _in_enough_regions(places: DataFrame, differing: str, forest: Forest, store: Store) -> DataFrame:
     """The documents that, in enough trees, share their region with another value of ``differing``."""
     regions = places.groupBy("region").agg((F.min(differing) != F.max(differing)).alias("mixed")).where("mixed")
-    trees = places.join(regions, "region").groupBy("doc_id").count()
+    trees = places.join(store(regions), "region").groupBy("doc_id").count()
     return trees.where(F.col("count") >= forest.min_trees).select("doc_id")
 
 
@@ -43,7 +43,7 @@ def _deepest_neighbours(places: DataFrame) -> DataFrame:
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for end in "ab":
-        candidates = candidates.join(sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set")), end)
+        candidates = candidates.join(sets.select("doc_id", "shingles").toDF(end, f"{end}_set"), end)
     shared = F.size(F.array_intersect("a_set", "b_set")).cast("long").alias("shared")
     measured = candidates.select("a", "b", shared, (F.size("a_set") + F.size("b_set")).cast("long").alias("sizes"))
     return measured.where(similar(F.col("shared"), F.col("sizes"), percent))
@@ -51,18 +51,18 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 def _components(docs: DataFrame, signed: DataFrame, width: int, percent: int, forest: Forest) -> list[DataFrame]:
     """Two relabellings that, one after the other, take a document to its component."""
-    places = materialize(forest.places(signed))
-    involved = join_by_id(docs.select("doc_id", "text"), _in_enough_regions(places, "doc_id", forest), "inner")
-    sets = materialize(full_sets(involved.select("row.*"), width).withColumn("member", F.monotonically_increasing_id()))
-    linked = connected_components(_confirmed(_deepest_neighbours(places), sets, percent))
+    with passing_tables() as store:
+        places = store(forest.places(signed))
+        in_company = _in_enough_regions(places, "doc_id", forest, store)
+        involved = join_by_id(docs.select("doc_id", "text"), in_company, "inner")
+        sets = store(full_sets(involved.select("row.*"), width).withColumn("member", F.monotonically_increasing_id()))
+        linked = connected_components(_confirmed(_deepest_neighbours(places), sets, percent))
 
-    def with_component(rows: DataFrame) -> DataFrame:
-        return relabelled(rows.withColumn("component", F.col("doc_id")), "component", linked)
+        def with_component(rows: DataFrame) -> DataFrame:
+            return relabelled(rows.withColumn("component", F.col("doc_id")), "component", linked)
 
-    unsettled = with_component(_in_enough_regions(with_component(places), "component", forest))
-    merged = merged_components(sets.join(unsettled, "doc_id"), percent)
-    release(places, sets)
-    return [linked, merged]
+        unsettled = store(with_component(_in_enough_regions(with_component(places), "component", forest, store)))
+        return [linked, merged_components(sets.join(unsettled, "doc_id"), percent)]
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, forest: Forest = Forest()) -> DataFrame:
@@ -72,8 +72,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, forest:
     ``percent``. Every link is confirmed on the full sets. A text with fewer words is one shingle.
 
     A null, empty or blank text has no shingles and no links. Neither has a row with a null ``doc_id``; it
-    is kept, with a null component. Rows that share a ``doc_id`` share their links, and all get a result.
-    Other columns are ignored, and an empty table gives no rows.
+    is kept, with a null component. Repeated rows each get the same result. Different texts under one
+    ``doc_id`` may be linked through it. Other columns are ignored, and an empty table gives no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity is a percentage above 0")
@@ -85,11 +85,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, forest:
         )
     )
     labelled = distinct_sets.select("fingerprint", "doc_id", "copies", F.col("doc_id").alias("component"))
-    for labels in _components(docs, distinct_sets, width, percent, forest):
+    relabellings = _components(docs, distinct_sets, width, percent, forest)
+    for labels in relabellings:
         labelled = relabelled(labelled, "component", labels)
     grouped = labelled.where((F.col("copies") > 1) | (F.col("component") != F.col("doc_id")))
     rows = Lookup(grouped.select("fingerprint", "component"), ["fingerprint"]).attach_to(sketched.drop("signature"))
-    release(distinct_sets)
+    release(distinct_sets, *relabellings)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return rows.select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -97,7 +98,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, forest:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, forest: Forest = Forest()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns. Of rows that share a ``doc_id``, one stays."""
+    """The rows that ``near_duplicates`` keeps, with all their columns.
+
+    Rows that share a ``doc_id`` count as one document: one of them stays if all are kept.
+    """
     named = near_duplicates(docs, width, percent, forest).where(F.col("doc_id").isNotNull())
     by_id = named.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     marked = join_by_id(docs, by_id.where(~F.col("kept") | (F.col("rows") > 1)), "left")

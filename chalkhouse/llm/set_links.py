@@ -4,10 +4,13 @@ Prefix filtering (Bayardo, Ma and Srikant, 2007) first sorts components into fam
 no link is possible. That settles, without comparing any pair, documents that merely share a passage.
 What is left of a family is compared in tiles of bounded size by matrix products. Pairs inside its
 largest component are skipped, so a huge group of copies with a few outsiders costs linear work.
+
+Aggregates are stored before they are joined back. Only then can Spark split the rows of a hot key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,20 +21,24 @@ from pyspark.sql import functions as F
 
 from chalkhouse.llm.batches import Columns, map_groups
 from chalkhouse.llm.components import connected_components, smallest_reachable
-from chalkhouse.tables.scratch import materialize, materialize_and_measure, release
+from chalkhouse.tables.scratch import materialize, passing_tables, release
 
 # A block holds about this many shingles. A document counts as at least MIN_LOAD, which bounds their number.
 BLOCK_LOAD = 2**19
 MIN_LOAD = 2**9
 SHINGLES_AT_ONCE = 2**11
 
+TILE = ("family", "low", "high")
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def similar(shared: Column | np.ndarray, sizes: Column | np.ndarray, percent: int) -> Column | np.ndarray:
     """Whether two sets with ``shared`` common elements and ``sizes`` elements together reach the Jaccard threshold."""
     return 100 * shared >= percent * (sizes - shared)
 
 
-def _contenders(members: DataFrame, percent: int) -> DataFrame:
+def _contenders(members: DataFrame, percent: int, store: Store) -> DataFrame:
     """The sets that have enough shingles in common with other components to be linked to one.
 
     ``shingles`` keeps only those contested shingles. If all shingles are ordered rarest first, the first one
@@ -41,26 +48,26 @@ def _contenders(members: DataFrame, percent: int) -> DataFrame:
     contested = uses.groupBy("shingle").agg(
         F.count("*").alias("frequency"), (F.min("component") != F.max("component")).alias("contested")
     )
-    ranked = uses.join(contested.where("contested"), "shingle").groupBy("member", "component", "size")
+    ranked = uses.join(store(contested.where("contested")), "shingle").groupBy("member", "component", "size")
     sets = ranked.agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("shingles"))
     spare = (F.size("shingles") - F.expr(f"(size * {percent:d} + 99) div 100")).cast("int")
     return sets.where(spare >= 0).withColumn("prefix", F.slice("shingles", 1, spare + 1))
 
 
-def _families(contenders: DataFrame) -> DataFrame:
+def _families(contenders: DataFrame, store: Store) -> DataFrame:
     """The components that are joined by common prefix shingles."""
     uses = contenders.select(F.explode("prefix").alias("shingle"), F.col("component").alias("a")).distinct()
-    hubs = uses.groupBy("shingle").agg(F.min("a").alias("b"))
+    hubs = store(uses.groupBy("shingle").agg(F.min("a").alias("b")))
     return connected_components(uses.join(hubs, "shingle").where(F.col("a") != F.col("b")).select("a", "b").distinct())
 
 
-def _tiles(contenders: DataFrame, families: DataFrame, block_load: int) -> DataFrame:
+def _tiles(contenders: DataFrame, families: DataFrame, block_load: int, store: Store) -> DataFrame:
     """Copy each set into the tiles (``family``, ``low``, ``high``) that pair its ``block`` with another.
 
     The first blocks hold the outsiders, and the later ones the family's largest component.
     """
-    sets = contenders.join(families.toDF("component", "family"), "component")
-    loads = sets.groupBy("family", "component").agg(F.sum(F.greatest(F.size("shingles"), F.lit(MIN_LOAD))).alias("load"))
+    load = F.sum(F.greatest(F.size("shingles"), F.lit(MIN_LOAD))).alias("load")
+    loads = contenders.groupBy("component").agg(load).join(families.toDF("component", "family"), "component")
     shapes = loads.groupBy("family").agg(
         F.max(F.struct("load", "component"))["component"].alias("core"),
         F.ceil(F.max("load") / block_load).alias("core_blocks"),
@@ -69,7 +76,8 @@ def _tiles(contenders: DataFrame, families: DataFrame, block_load: int) -> DataF
     in_core, draw, outer = F.col("component") == F.col("core"), F.xxhash64("member"), F.col("outer_blocks")
     block = F.when(in_core, outer + F.pmod(draw, F.col("core_blocks"))).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + F.col("core_blocks")) - 1)
-    paired = sets.join(shapes, "family").select("*", block.alias("block"), F.explode(partners).alias("partner"))
+    sets = contenders.join(store(loads.join(store(shapes), "family")), "component")
+    paired = sets.select("*", block.alias("block"), F.explode(partners).alias("partner"))
     ends = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return paired.select("family", *ends, "block", "component", "size", "shingles")
 
@@ -106,15 +114,13 @@ def merged_components(members: DataFrame, percent: int, block_load: int = BLOCK_
     """Each component, as ``node``, that has a link to another, with the smallest ``component`` that it reaches.
 
     ``members`` holds sets: a ``member`` number of their own, their ``component``, ``shingles`` and ``size``.
+    The result is a stored table.
     """
-    contenders, found = materialize_and_measure(_contenders(members, percent), sets=F.count("*"))
-    if not found["sets"]:
-        release(contenders)
-        return members.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    families = _families(contenders)
-    tiles = _tiles(contenders, families, block_load)
-    merged = connected_components(
-        map_groups(tiles, ["family", "low", "high"], partial(_tile_links, percent), "a long, b long")
-    )
-    release(contenders, families)
-    return merged
+    with passing_tables() as store:
+        contenders = store(_contenders(members, percent, store))
+        if contenders.isEmpty():
+            return materialize(contenders.selectExpr("component AS node", "component"))
+        families = _families(contenders, store)
+        tiles = _tiles(contenders, families, block_load, store).repartition(*TILE)
+        release(families)
+        return connected_components(map_groups(tiles, TILE, partial(_tile_links, percent), "a long, b long"))
