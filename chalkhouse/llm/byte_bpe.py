@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkhouse.llm.batches import bounds_of, joined, packed, text_of, unpacked, with_computed
+from chalkhouse.llm.batches import Columns, bounds_of, joined, packed, text_of, unpacked, with_computed
 from chalkhouse.llm.perfect_hash import PerfectHash
 from chalkhouse.llm.pieces import TEXT_BYTES_AT_ONCE, TOKEN_TYPE, PieceEncoder
 
@@ -92,32 +92,38 @@ class Vocabulary:
         )
         return joined(encodings.take(places[pre_tokens.indices.to_numpy()]), split.offsets.to_numpy())
 
-    def tokens_by_id(self) -> pa.Array:
+    @cached_property
+    def _tokens_by_id(self) -> pa.Array:
         """The bytes of each id, and one more entry for all ids beyond."""
         tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array([tokens.get(rank, UNKNOWN_TOKEN) for rank in range(max(tokens) + 2)], pa.binary())
 
+    def decode(self, cells: pa.Array) -> pa.Array:
+        """Turns packed ids into bytes."""
+        ids, bounds = unpacked(cells, TOKEN_TYPE)
+        return joined(self._tokens_by_id.take(np.minimum(ids, len(self._tokens_by_id) - 1)), bounds)
+
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, also_decode: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids of ``text`` as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
+    ``also_decode`` adds ``decoded`` as ``decode`` would, but without a second Python worker per task.
+
     There are no special tokens. A null or empty text has no ids, and a long one is encoded whole. Each
     row is encoded on its own, without a shuffle, so repeated rows stay and an empty table stays empty.
     Columns with the new names are replaced, and all others are left as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encoded = with_computed(
-        docs, text_of(), lambda texts: [shared.value.encode(texts)], "token_ids binary", TEXT_BYTES_AT_ONCE
-    )
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / np.dtype(TOKEN_TYPE).itemsize).cast("long"))
 
+    def convert(texts: pa.Array) -> Columns:
+        ids = shared.value.encode(texts)
+        return ids, np.diff(unpacked(ids, TOKEN_TYPE)[1]), *([shared.value.decode(ids)] if also_decode else [])
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace ``decoded``, the bytes of ``token_ids``. Null gives no bytes, and an unknown id U+FFFD."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens_by_id())
+    schema = "token_ids binary, n_tokens long" + (", decoded binary" if also_decode else "")
+    return with_computed(docs, text_of(), convert, schema, TEXT_BYTES_AT_ONCE)
 
-    def look_up(cells: pa.Array) -> list[pa.Array]:
-        ids, bounds = unpacked(cells, TOKEN_TYPE)
-        return [joined(shared.value.take(np.minimum(ids, len(shared.value) - 1)), bounds)]
 
-    return with_computed(encoded, F.coalesce("token_ids", F.lit(b"")), look_up, "decoded binary")
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace ``decoded``, the bytes of ``token_ids``. Null gives no bytes, and an unknown id U+FFFD."""
+    shared, ids = encoded.sparkSession.sparkContext.broadcast(vocabulary), F.coalesce("token_ids", F.lit(b""))
+    return with_computed(encoded, ids, lambda cells: [shared.value.decode(cells)], "decoded binary")

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder of Parquet tables: ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+"""The corpus operators as jobs on a folder with ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -85,7 +85,7 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of its decoded bytes."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(RANK_FILE))
-    return byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), vocabulary), vocabulary).select(
+    return byte_bpe.encode(_table(spark, folder, "documents"), vocabulary, also_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

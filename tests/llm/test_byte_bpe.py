@@ -52,7 +52,12 @@ def test_a_whole_token_wins_even_if_no_merges_lead_to_it():
 
 def test_a_full_memory_forgets_the_rare_pieces():
     asked = []
-    encoder = PieceEncoder(lambda pieces: asked.extend(pieces.to_pylist()) or pieces.cast(pa.binary()), memory_bytes=200)
+
+    def as_bytes(pieces: pa.Array) -> pa.Array:
+        asked.extend(pieces.to_pylist())
+        return pieces.cast(pa.binary())
+
+    encoder = PieceEncoder(as_bytes, memory_bytes=200)
     for number in range(50):
         assert encoder(pa.array([f"often {number}"])).to_pylist() == [f"often {number}".encode()]
     encoder(pa.array(["often 0"]))
@@ -61,9 +66,10 @@ def test_a_full_memory_forgets_the_rare_pieces():
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, expected_ids):
     docs = documents(spark, odd_rows())
-    assert tuples(decode(encode(docs, vocabulary), vocabulary), "doc_id token_ids n_tokens decoded score") == [
-        (doc_id, ids := expected_ids(text), len(ids) // 4, (text or "").encode(), "extra") for doc_id, text, *_ in odd_rows()
-    ]
+    texts = [text or "" for _, text, *_ in odd_rows()]
+    expected = [(ids := expected_ids(text), len(ids) // 4, text.encode(), "extra") for text in texts]
+    for result in (decode(encode(docs, vocabulary), vocabulary), encode(docs, vocabulary, also_decode=True)):
+        assert tuples(result, "token_ids n_tokens decoded score") == expected
     assert decode(encode(docs.limit(0), vocabulary), vocabulary).isEmpty()
     unknown = frame(spark, "token_ids binary", [None, expected_ids("a") + b"\xff" * 4])
     assert column(decode(unknown, vocabulary), "decoded") == [b"", "a\N{REPLACEMENT CHARACTER}".encode()]
