@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no ids."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(RANK_FILE))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    decoded = byte_bpe.encode(docs, vocabulary, also_decode=True)
     round_trip = (F.col("decoded") == text_of().cast("binary")).alias("round_trip")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip)
 
