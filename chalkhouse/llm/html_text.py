@@ -35,10 +35,15 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo recommended related replies reply respond share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+
+# Words that make a header the article's own, and class names that describe an element instead of naming it.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 CODE_TAGS = frozenset(("code", "pre"))
@@ -67,8 +72,10 @@ def _is_unseen(node: Node) -> bool:
 
 
 def _name_words(node: Node) -> set[str]:
-    names = " ".join(node.attributes.get(key) or "" for key in ("class", "id")) if node.attributes else ""
-    return {word.lower() for word in NAME_WORD.findall(names)}
+    if not node.attributes:
+        return set()
+    names = " ".join(node.attributes.get(key) or "" for key in ("class", "id"))
+    return {word.lower() for word in NAME_WORD.findall(DESCRIBING_NAME.sub("", names))}
 
 
 class _Page:
@@ -119,7 +126,7 @@ class _Page:
             self.has_main[parent] |= self.has_main[own] or node.tag == "main"
 
     def _wraps_article(self, node: Node) -> bool:
-        """Layouts put whole pages into a form, or into an element with a name like ``has-sidebar``."""
+        """Layouts put whole pages into a form, or into an element with a name like ``sidebar-layout``."""
         own = node.index
         is_weighty = node.tag == "article" or 2 * self.chars[own] > self.chars[0]
         is_whole_page = node.tag == "form" and self.chars[own] == self.chars[0]
@@ -131,7 +138,8 @@ class _Page:
             if node.tag in (TEXT, "main") or in_code[node.index]:
                 continue
             words = _name_words(node)
-            is_page_header = (node.tag == "header" or "header" in words) and not in_article[node.index]
+            is_header = node.tag == "header" or "header" in words
+            is_page_header = is_header and not in_article[node.index] and words.isdisjoint(ARTICLE_WORDS)
             if node.attributes.get("role") in FURNITURE_ROLES or node.tag in FURNITURE_TAGS - {"form"}:
                 self.dropped[node.index] = True
             elif node.tag == "form" or is_page_header or not words.isdisjoint(FURNITURE_WORDS):

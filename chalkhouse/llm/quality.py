@@ -157,7 +157,10 @@ class QualityModel:
             return np.array([np.bincount(cells, counted, len(CALIBRATION_GRID)) for counted in (None, labels)])
 
         totals, positives = _summed(examples, score_counts).reshape(2, -1)
-        return cls(features, _solve(equations, penalty), *isotonic(CALIBRATION_GRID, totals, positives))
+        ridge_scores, shares = isotonic(CALIBRATION_GRID, totals, positives)
+        # No number of examples makes a label certain.
+        doubt = 1 / (totals.sum() + 2)
+        return cls(features, _solve(equations, penalty), ridge_scores, np.clip(shares, doubt, 1 - doubt))
 
     def probability(self, texts: pa.Array) -> np.ndarray:
         return np.interp(self.features(_statistics(texts)) @ self.weights, self.ridge_scores, self.probabilities)

@@ -32,15 +32,16 @@ def test_links_and_tags_lower_the_density():
         f"<table><tr><td><ul>{LINKS}</ul><td>{PARAGRAPHS}<tr><td>Imprint</table>",
         f"<header>{NOISE}</header><main>{PARAGRAPHS}<aside>{NOISE}</aside><form>{NOISE}</form></main><footer>{NOISE}",
         f'<div id="cookieNotice">{NOISE}</div><div>{PARAGRAPHS}</div><div class="comments">{f"<p>{NOISE}" * 9}</div>',
-        f'<form><div class="page has-sidebar"><div>{PARAGRAPHS}</div><div class="sidebar">{NOISE}</div></div></form>',
+        f'<form><div class="sidebar-layout"><div>{PARAGRAPHS}</div><div class="sidebar">{NOISE}</div></div></form>',
         f"<article><header><h1>Title</h1></header><section><p>{ONE}<p>{TWO}</section><ul>{LINKS}</ul>{THREE}</article>",
         f'<div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div role="banner">{NOISE}</div><div><p>{THREE}</div></div>',
         f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{ONE}<p>{TWO}<p>{THREE}</div></div><div>Imprint</div>",
         f"<title>Site</title><script>a = '</p>{NOISE}'</script>{PARAGRAPHS}<p hidden>{NOISE}</p><!-- {NOISE} -->",
         f"<div><h1>Title</h2>{ONE}<br> <br>{TWO}<hr>{THREE}",
         f"<article>{PARAGRAPHS}</article><div>{f'<p>{NOISE}</p>' * 9}</div>",
+        f'<div class="post tag-cookies"><div class="entry-header"><h2>Title</h2></div><p>{ONE}<p>{TWO}<p>{THREE}',
     ],
-    ids="unnamed table semantic named wrapped sections split outer_title unseen breaks long_thread".split(),
+    ids="unnamed table semantic named wrapped sections split outer_title unseen breaks long_thread blog".split(),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
