@@ -63,6 +63,11 @@ class VersionedTable:
         """The current rows; none before the first write."""
         return self._rows_of(self._parts())
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the keys of ``rows``. If the first key is a time, older files are skipped."""
+        recent = self.read().where(F.col(self.keys[0]) >= rows.agg(F.min(self.keys[0])).scalar())
+        return recent.join(rows, self.keys, "left_semi")
+
     def claim(self, version: int) -> None:
         """Within a streaming query, make sure that ``version`` continues what is stored.
 
@@ -99,9 +104,7 @@ class VersionedTable:
     ) -> None:
         """Upsert rows after combining each value with the stored one, as in ``{"total": F.sum}``."""
         if self._parts():
-            # This lets a table whose first key is a time skip its older files.
-            recent = self.read().where(F.col(self.keys[0]) >= rows.agg(F.min(self.keys[0])).scalar())
-            both = recent.join(rows, self.keys, "left_semi").unionByName(rows)
+            both = self.matching(rows).unionByName(rows)
             rows = both.groupBy(*self.keys).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
         self.upsert(rows, version)
 

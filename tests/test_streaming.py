@@ -227,6 +227,15 @@ def test_the_archive_holds_each_message_once_after_a_restart(landing, new_consum
     assert_matches_sql(pages.read_archive(consumer).drop("dt"), landing.folder, "page_events")
 
 
+def test_a_device_counts_once_across_batches(new_consumer):
+    consumer = new_consumer(PAGE_TOPIC)
+    for offset, devices in ((0, ["a", "b", ""]), (10, ["b", "c"])):
+        arrive(consumer, [page_view(device_id=device) for device in devices] + [page_view(page=2)], offset)
+    drain([pages.visitors_flow(consumer)])
+    visitors = consumer.results(pages.VISITORS).read()
+    assert sorted(tuples(visitors, "page_id page_views devices")) == [(1, 5, 3), (2, 2, 0)]
+
+
 def test_earlier_totals_enter_once(spark, regions, new_consumer):
     consumer = new_consumer(PAGE_TOPIC)
     earlier = frame(spark, "province string, num bigint", [("Inner", 100), ("Quiet", 7)])
