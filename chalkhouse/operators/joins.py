@@ -25,21 +25,22 @@ SALT_COLUMNS = 3
 _UNSIZED_TYPES = StringType | BinaryType | ArrayType | MapType | StructType
 
 
-def _salt(rows: DataFrame, salts: Column) -> Column:
+def _salt(rows: DataFrame, keys: Sequence[str], salts: Column) -> Column:
     """A number below ``salts`` that a retried task finds again.
 
     The input partition spreads a key's rows, and a few narrow columns spread those of one partition.
     Neither depends on chance or on the order of rows, and the wide columns can still be pruned.
     """
     narrow = [field.name for field in rows.schema if not isinstance(field.dataType, _UNSIZED_TYPES)]
-    return F.pmod(F.hash(*narrow[:SALT_COLUMNS], F.spark_partition_id()), salts)
+    varying = [name for name in narrow if name not in keys]
+    return F.pmod(F.hash(*varying[:SALT_COLUMNS], F.spark_partition_id()), salts)
 
 
 def _spread(rows: DataFrame, keys: Sequence[str], salts: DataFrame, side: str, other_side: str) -> DataFrame:
     """Give each row one of its own side's salts, and copy it to all salts of the other side."""
     marked = rows.join(F.broadcast(salts), F.struct(*keys) == F.col("hot_key"), "left")
     marked = marked.fillna(1, ["left_salts", "right_salts"])
-    salted = marked.withColumn(f"{side}_salt", _salt(rows, F.col(f"{side}_salts")))
+    salted = marked.withColumn(f"{side}_salt", _salt(rows, keys, F.col(f"{side}_salts")))
     all_other_salts = F.sequence(F.lit(0), F.col(f"{other_side}_salts") - 1)
     return salted.withColumn(f"{other_side}_salt", F.explode(all_other_salts)).drop("hot_key")
 
@@ -130,7 +131,7 @@ class Lookup:
             return salted_join(facts, self.rows, self.keys, how, count_on)
         # A stream's hot keys can't be counted in advance, so all keys are salted alike.
         copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-        salted = facts.withColumn("salt", _salt(facts, F.lit(STREAM_SALTS)))
+        salted = facts.withColumn("salt", _salt(facts, self.keys, F.lit(STREAM_SALTS)))
         return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
 
