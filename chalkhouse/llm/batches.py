@@ -13,7 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ Columns = Sequence[Any]
 
 SLICE_BYTES = 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 4 * 2**20
+
 # For tables whose rows take megabytes. By default Parquet looks at its buffers every 100 rows only.
 LARGE_ROW_OPTIONS = {
     "compression": "zstd",
@@ -31,6 +34,21 @@ LARGE_ROW_OPTIONS = {
 }
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session says otherwise.
+
+    Each task holds several copies of a batch outside the JVM's heap, which adds up at Spark's usual 64 MiB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+
+
+def return_free_memory() -> None:
+    """Workers outlive their tasks, and the allocators would keep the most that any of them ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_of(column: str = "text") -> Column:
     """The column as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
@@ -115,7 +133,12 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
     as_batch = _batch_maker(rows, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, work(batches))
+        return_free_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -137,6 +160,7 @@ def with_computed(
         for cells in batches:
             for part in slices(unpacked(cells)[1], limit):
                 yield as_batch(work(cells[part])).to_struct_array()
+        return_free_memory()
 
     # The mark keeps Catalyst from copying the call into each filter on its result.
     call = F.arrow_udf(compute, fields := StructType.fromDDL(schema)).asNondeterministic()

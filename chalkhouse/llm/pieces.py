@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chalkhouse.llm.batches import joined, packed, unpacked
+from chalkhouse.llm.batches import joined, packed, return_free_memory, unpacked
 from chalkhouse.llm.words import is_white_space
 
 TOKEN_TYPE = "<u4"
 TEXT_BYTES_AT_ONCE = 6 * 2**20
+NEW_PIECES_AT_ONCE = 2**14
 MEMORY_BYTES = 48 * 2**20
 
 
@@ -70,7 +71,9 @@ class PieceEncoder:
         if len(new := np.flatnonzero(places < 0)):
             places[new] = len(self._pieces) + np.arange(len(new))
             new_pieces = coded.dictionary.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._encode(new_pieces.cast(pa.string()))])
+            groups = (new_pieces.slice(start, NEW_PIECES_AT_ONCE) for start in range(0, len(new), NEW_PIECES_AT_ONCE))
+            self._ids = pa.concat_arrays([self._ids, *(self._encode(group.cast(pa.string())) for group in groups)])
             self._pieces = pa.concat_arrays([self._pieces, new_pieces])
             self._uses = np.pad(self._uses, (0, len(new)))
+            return_free_memory()
         return joined(self._ids.take(places).take(coded.indices), bounds)
