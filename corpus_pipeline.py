@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkhouse.llm import byte_bpe
-from chalkhouse.llm.batches import text_of
+from chalkhouse.llm.batches import prefer_small_batches, text_of
 from chalkhouse.llm.exact_dedup import drop_exact_duplicates
 from chalkhouse.llm.language_id import LanguageIdentifier
 from chalkhouse.llm.mixing import mix
@@ -32,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go. If no document has a ``lang``, all go.
     """
+    prefer_small_batches(spark)
     return LanguageIdentifier.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
@@ -42,16 +43,19 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Rows without words or without an id stay."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep four fifths of the words, as close to the target weights as the sources allow. Rows without words go."""
+    prefer_small_batches(spark)
     return mix(docs, SINGLE_EPOCH_MIX)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no ids."""
+    prefer_small_batches(spark)
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(RANK_FILE))
     decoded = byte_bpe.encode(docs, vocabulary, also_decode=True)
     round_trip = (F.col("decoded") == text_of().cast("binary")).alias("round_trip")
