@@ -174,12 +174,14 @@ class _Page:
         core = max(reversed(containers), key=lambda node: self.density_sum[node.index])
         around_title = [node for node in self._path(title) if node.tag in CONTAINER_TAGS]
         apart = [node for node in around_title if not node.index <= core.index < node.end]
+        if articles := [node for node in apart if node.tag == "article"]:
+            return articles[0]
         if apart and core not in around_title:
             inside = (node for node in containers if apart[-1].index <= node.index < apart[-1].end)
             rival = max(inside, key=lambda node: self.density_sum[node.index])
             is_sizeable = self.density_sum[rival.index] >= MIN_SHARE_OF_LARGEST * self.density_sum[core.index]
             has_body = self.chars[rival.index] > MIN_TITLES_PER_BODY * self.chars[title.index]
-            if (is_sizeable and has_body) or any(node.tag == "article" for node in apart):
+            if is_sizeable and has_body:
                 core = rival
         # Sections and wrappers split an article among containers. If the markup says where it ends, that holds.
         return next((node for node in self._path(core) if node.tag == "article"), core)

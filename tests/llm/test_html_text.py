@@ -54,7 +54,7 @@ def test_inline_markup_references_and_white_space():
 
 def test_a_short_article_outweighs_long_furniture():
     page = f'<nav>{LINKS}</nav><div class="ad">{NOISE}</div><article><h1>A</h1><p><b>B.<br></article><footer>{NOISE}'
-    assert main_text(page) == "A\n\nB."
+    assert main_text(page) == main_text(page.replace(' class="ad"', "")) == "A\n\nB."
     assert main_text(f"<nav>{LINKS}</nav><footer>{NOISE}</footer>") == ""
 
 
