@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkhouse.llm.batches import id_of, text_of, with_computed
-from chalkhouse.llm.selection import join_by_id
-from chalkhouse.llm.words import count_words
+from chalkhouse.llm.words import WHITE_SPACE, count_words
 from chalkhouse.tables.scratch import materialize
 
 Leaf = tuple[str, ...]
@@ -102,7 +101,12 @@ def _leaf(recipe: Recipe) -> list[Column]:
 
 def _content() -> Column:
     """Tells apart rows that share a ``doc_id``."""
-    return F.xxhash64(F.concat_ws("\0", "lang", "source"), text_of())
+    return F.xxhash64(F.concat_ws("\0", "lang", "source"), text_of()).alias("content")
+
+
+def _draw(seed: int) -> Column:
+    """Where a document stands in the seeded order of its ``epoch``."""
+    return F.xxhash64(F.lit(seed), "epoch", "doc_id", "content")
 
 
 def _with_tokens_before(reads: DataFrame, seed: int) -> DataFrame:
@@ -111,7 +115,7 @@ def _with_tokens_before(reads: DataFrame, seed: int) -> DataFrame:
     The order is cut into as many bins as the square root of the leaf's documents. Running sums go within
     the bins and over their totals, so no window holds much more than that root, however large the leaf.
     """
-    drawn = reads.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "content"))
+    drawn = reads.withColumn("draw", _draw(seed))
     binned = drawn.withColumn("bin", F.floor(F.col("draw") / 2.0**64 * F.sqrt("leaf_docs")))
     stream = ["leaf", "epoch"]
 
@@ -129,9 +133,7 @@ def _schedule(docs: DataFrame, recipe: Recipe, n_tokens: Column | None) -> DataF
         docs = with_computed(docs, text_of(), lambda texts: [count_words(texts)], "n_tokens long")
     else:
         docs = docs.withColumn("n_tokens", n_tokens.cast("long"))
-    sized = materialize(
-        docs.select(id_of(), _content().alias("content"), *_leaf(recipe), "n_tokens").where(F.col("n_tokens") > 0)
-    )
+    sized = materialize(docs.select(id_of(), _content(), *_leaf(recipe), "n_tokens").where(F.col("n_tokens") > 0))
     supply = F.sum("n_tokens").alias("leaf_tokens"), F.count("*").alias("leaf_docs")
     found = sized.groupBy(*LEVELS).agg(*supply).toArrow()
     leaves = list(zip(*(found[level].to_pylist() for level in LEVELS)))
@@ -145,7 +147,7 @@ def _schedule(docs: DataFrame, recipe: Recipe, n_tokens: Column | None) -> DataF
     start = F.col("epoch") * F.col("leaf_tokens") + F.col("before")
     taken = F.least("n_tokens", F.col("leaf_budget") - start)
     return reads.where(taken > 0).select(
-        "doc_id", "content", *LEVELS, "epoch", start.alias("start"), "n_tokens", taken.alias("taken"), "leaf_budget"
+        "doc_id", "draw", *LEVELS, "epoch", start.alias("start"), "n_tokens", taken.alias("taken"), "leaf_budget"
     )
 
 
@@ -160,15 +162,22 @@ def mixing_schedule(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = N
     ``OTHER``. Rows with a null or repeated ``doc_id`` are documents like any other. Other columns are
     ignored, and an empty table gives no rows.
     """
-    return _schedule(docs, recipe, n_tokens).drop("content")
+    return _schedule(docs, recipe, n_tokens).drop("draw")
 
 
 def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``mixing_schedule`` reads it.
 
+    A leaf reads a prefix of its seeded order, so its last read tells how often each document is read. Only
+    that one row per leaf is broadcast, and no text is shuffled, however large the corpus.
+
     Texts stay whole, so a leaf can exceed its budget by a part of its last document. Rows that are equal
     in ``doc_id``, text, language and source stay or go together in each epoch.
     """
-    reads = _schedule(docs, recipe, n_tokens).groupBy("doc_id", "content").agg(F.max("epoch").alias("last_epoch"))
-    chosen = join_by_id(docs, reads, "inner", content=_content())
-    return chosen.select(F.inline(F.array_repeat("row", F.col("last_epoch") + 1)))
+    turn = F.struct("epoch", "draw", "doc_id")
+    last_reads = materialize(_schedule(docs, recipe, n_tokens).groupBy(*LEVELS).agg(F.max(turn).alias("last")))
+    has_tokens = F.ltrim(text_of(), F.lit(WHITE_SPACE)) != "" if n_tokens is None else n_tokens.cast("long") > 0
+    placed = docs.where(has_tokens).select(id_of(), _content(), *_leaf(recipe), F.struct("*").alias("row"))
+    in_last_epoch = placed.join(F.broadcast(last_reads), list(LEVELS)).withColumn("epoch", F.col("last.epoch"))
+    times = F.col("epoch") + (turn <= F.col("last")).cast("int")
+    return in_last_epoch.withColumn("draw", _draw(recipe.seed)).select(F.inline(F.array_repeat("row", times)))

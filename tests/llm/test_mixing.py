@@ -8,12 +8,13 @@ from fractions import Fraction
 from itertools import accumulate
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chalkhouse.llm.mixing import OTHER, Recipe, leaf_budgets, mix, mixing_schedule, share_out
-from tests.helpers import bag, column, tuples
+from tests.helpers import bag, column, plan_of, tuples
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 RECIPE = Recipe(
@@ -93,6 +94,16 @@ def test_the_order_follows_the_seed_and_not_the_partitions(spark):
     assert reads(docs, 1) == reads(docs.repartition(5), 1) != reads(docs, 2)
 
 
+@pytest.mark.parametrize("tokens", [0, 700, 30_000, 10**9])
+def test_mixing_follows_the_schedule_without_shuffling_texts(spark, no_broadcasts, tokens):
+    nameless = [(None, *row[1:]) for row in corpus()[:40] if len(row[1]) > 20]
+    docs = documents(spark, [*corpus(), *nameless, (1, "", "en", "web"), (2, None, "en", "web")])
+    recipe, length = replace(RECIPE, tokens=tokens), F.length("text")
+    mixed = mix(docs, recipe, length)
+    assert "hashpartitioning" not in plan_of(mixed)
+    assert bag(mixed.select("doc_id", length)) == bag(mixing_schedule(docs, recipe, length), "doc_id n_tokens")
+
+
 def test_an_empty_table_and_an_empty_recipe(spark):
     assert mixing_schedule(documents(spark, []), RECIPE).isEmpty()
     assert sorted(column(mix(documents(spark, ["a", None, "b c"]), Recipe()), "text")) == ["a", "b c"]
