@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkhouse.operators.joins import Lookup
 from chalkhouse.tables.scratch import materialize, materialize_and_measure, release
 
 
@@ -24,7 +25,8 @@ def chain_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     scope = list(scope)
     links = materialize(links)
     known = links.select(*scope, F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
-    walks = links.join(known, [*scope, "parent"], "left").select(
+    targets = _targets(links, known, [*scope, "parent"])
+    walks = targets.attach_to(links).select(
         *scope,
         "node",
         F.col("parent").alias("ahead"),
@@ -36,27 +38,31 @@ def chain_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     while True:
         earlier = stored
         stored, figures = materialize_and_measure(walks, open=F.count_if(F.col("root").isNull()))
-        release(earlier)
+        release(earlier, targets.rows)
         if not figures["open"]:
             return stored.select(*scope, "node", "root", "has_cycle")
-        walks = stored.where(F.col("root").isNotNull()).unionByName(_doubled(stored, scope))
+        open_walks = stored.where(F.col("root").isNull())
+        onward = stored.select(
+            *scope, F.col("node").alias("ahead"), F.struct("ahead", "least", "root", "has_cycle").alias("onward")
+        )
+        targets = _targets(open_walks, onward, [*scope, "ahead"])
+        doubled = _doubled(targets.attach_to(open_walks, "inner"), scope)
+        walks = stored.where(F.col("root").isNotNull()).unionByName(doubled)
+
+
+def _targets(pointers: DataFrame, nodes: DataFrame, keys: list[str]) -> Lookup:
+    """The nodes that are pointed at. A large family points at one, so they are broadcast or their join is salted."""
+    return Lookup(nodes.join(pointers.select(*keys).distinct(), keys, "semi"), keys)
 
 
 def _doubled(walks: DataFrame, scope: list[str]) -> DataFrame:
-    """The open walks, each extended by the walk of the node ahead of it."""
-    onward = walks.select(
-        *scope, F.col("node").alias("ahead"), F.struct("ahead", "least", "root", "has_cycle").alias("onward")
-    )
+    """Each walk extended by the ``onward`` walk of the node ahead of it."""
     closes_cycle = F.col("least") == F.col("onward.least")
-    return (
-        walks.where(F.col("root").isNull())
-        .join(onward, [*scope, "ahead"])
-        .select(
-            *scope,
-            "node",
-            F.col("onward.ahead").alias("ahead"),
-            F.least("least", "onward.least").alias("least"),
-            F.coalesce("onward.root", F.when(closes_cycle, F.col("least"))).alias("root"),
-            (F.col("onward.has_cycle") | closes_cycle).alias("has_cycle"),
-        )
+    return walks.select(
+        *scope,
+        "node",
+        F.col("onward.ahead").alias("ahead"),
+        F.least("least", "onward.least").alias("least"),
+        F.coalesce("onward.root", F.when(closes_cycle, F.col("least"))).alias("root"),
+        (F.col("onward.has_cycle") | closes_cycle).alias("has_cycle"),
     )

@@ -116,6 +116,12 @@ def test_chain_roots_of_long_chains_and_cycles(spark):
     assert bag(roots) == Counter((name, node, *root(graphs[name], node)) for name, node, _ in links)
 
 
+def test_chain_roots_of_a_large_family_without_broadcasts(spark, no_broadcasts):
+    parents = {0: None, 1: 0, **dict.fromkeys(range(2, 400), 1), **dict.fromkeys(range(400, 800))}
+    roots = chain_roots(frame(spark, "node bigint, parent bigint", parents.items()), [])
+    assert bag(roots) == Counter((node, 0 if node < 400 else node, False) for node in parents)
+
+
 @pytest.mark.parametrize(
     "weights",
     [
