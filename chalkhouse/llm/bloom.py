@@ -1,34 +1,58 @@
-"""A Bloom filter of the hashes that may occur more than once.
+"""Bloom filters that spare most rows a shuffle.
 
-Each hash sets a few bits of one 64-bit word. Tasks note which bits were set and which were set
-again, and those notes merge in any order. A repeated hash has set all of its bits again, so it is
-never missed.
+A key sets one bit in each of the four lanes of one 64-bit word.
+
+To find repeated keys, a first filter gets a word per row and is cut into segments, one per task, so
+it can be of any size. Tasks note which bits were set and which were set again, and those notes merge
+in any order. A repeated key has set a bit again in every lane, so it is never missed. Only such words
+are folded into the filter that is broadcast, whose size follows the repeated keys and not the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.llm.batches import Columns, map_partitions, packed, run_starts, unpacked, with_computed
+from chalkhouse.tables.scratch import materialize_and_measure, release
+
+LANES = 4
+LANE_BITS = 16
+ALL_WORDS = 2**48
+
+SEGMENT_WORDS = 2**21
+KEYS_PER_SLOT = 2
+MAX_FILTER_BYTES = 128 * 2**20
+
+ENTRY_SCHEMA = "word long, bits long"
+NOTE_SCHEMA = "segment int, words binary, seen binary, again binary"
 
-ROWS_PER_WORD = 4
-BITS_PER_HASH = 5
-SEGMENT_WORDS = 2**12
 
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.unhex(F.lpad(F.hex(F.xxhash64(*keys)), 16, "0")).alias("hash")
 
-def _places(digests: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bits of each SHA-256 digest."""
-    parts = unpacked(digests, "<u8")[0].reshape(-1, 4)
-    bits = np.zeros(len(parts), np.uint64)
-    for probe in range(BITS_PER_HASH):
-        bits |= np.uint64(1) << ((parts[:, 1] >> (6 * probe)) & 63)
-    return (parts[:, 0] % n_words).astype(np.int64), bits
+
+def _places(hashes: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the bits of each hash."""
+    rest = unpacked(hashes, np.uint64)[0]
+    bits = np.zeros(len(rest), np.uint64)
+    for lane in range(LANES):
+        rest, bit = np.divmod(rest, LANE_BITS)
+        bits |= np.uint64(1) << (lane * LANE_BITS + bit)
+    return (rest % n_words).astype(np.int64), bits
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        words, bits = _places(batch["hash"], ALL_WORDS)
+        yield words, bits.view(np.int64)
 
 
 def _merged(words: np.ndarray, seen: np.ndarray, again: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,56 +65,72 @@ def _merged(words: np.ndarray, seen: np.ndarray, again: np.ndarray) -> tuple[np.
     return words[starts], np.bitwise_or.reduceat(seen, starts), again
 
 
-def _notes(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _notes(n_segments: int, segment_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        words, bits = _places(batch["digest"], n_words)
+        words, bits = _places(batch["hash"], n_segments * segment_words)
         notes = _merged(words, bits, np.zeros_like(bits))
-        segments = notes[0] // SEGMENT_WORDS
+        segments = notes[0] // segment_words
         starts = run_starts(segments)
         yield segments[starts], *(packed(part, np.append(starts, len(segments))) for part in notes)
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Merge all notes of some segments as they stream by."""
-    state: dict[int, np.ndarray] = {}
+def _repeated_entries(segment_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Merge the notes of a segment as they stream by, and give the words that were set again in every lane."""
+    segments = defaultdict(partial(np.zeros, (2, segment_words), np.uint64))
     for batch in batches:
         notes = unpacked(batch["words"], np.int64)[0], *(unpacked(batch[n], np.uint64)[0] for n in ("seen", "again"))
         words, seen, again = _merged(*notes)
-        starts = run_starts(words // SEGMENT_WORDS)
+        starts = run_starts(words // segment_words)
         for own in map(slice, starts, [*starts[1:], None]):
-            segment = int(words[own.start] // SEGMENT_WORDS)
-            all_seen, all_again = state.setdefault(segment, np.zeros((2, SEGMENT_WORDS), np.uint64))
-            places = words[own] % SEGMENT_WORDS
+            all_seen, all_again = segments[int(words[own.start]) // segment_words]
+            places = words[own] % segment_words
             all_again[places] |= again[own] | (all_seen[places] & seen[own])
             all_seen[places] |= seen[own]
-    for segment, (_, all_again) in state.items():
-        yield [segment], packed(all_again)
+    for segment, (_, all_again) in segments.items():
+        places = np.flatnonzero(all_again.view(np.uint16).reshape(-1, LANES).all(axis=1))
+        yield segment * segment_words + places, all_again[places].view(np.int64)
 
 
-class RepeatFilter:
-    """Built in one pass over the SHA-256 ``digest`` column of ``hashed``.
+class BloomFilter:
+    """A broadcast filter over the columns ``keys``, made by ``of_keys`` or ``of_repeats``.
 
-    It takes two bytes per row, and then suspects about one in 200 unique rows. It never takes more than
-    ``max_bytes``: with more rows it suspects more of them, but still misses none.
+    It takes four bytes per key that it holds, and then suspects about one in a thousand other rows. It never
+    takes more than ``max_bytes``: with more keys it suspects more rows, but still misses none.
     """
 
-    def __init__(self, hashed: DataFrame, max_bytes: int) -> None:
-        n_words = max(1, min(hashed.count() // ROWS_PER_WORD, max_bytes // 8))
-        notes = map_partitions(
-            hashed.select("digest"), partial(_notes, n_words), "segment long, words binary, seen binary, again binary"
-        )
-        merged = map_partitions(notes.repartition("segment"), _segments, "segment long, again binary").toArrow()
-        again = np.zeros((n_words // SEGMENT_WORDS + 1, SEGMENT_WORDS), np.uint64)
-        again[merged["segment"].to_numpy()] = unpacked(merged["again"], np.uint64)[0].reshape(-1, SEGMENT_WORDS)
-        self._again = hashed.sparkSession.sparkContext.broadcast(again.ravel()[:n_words])
-
-    def split(self, hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose ``digest`` is certainly unique, and the suspects. Neither needs a shuffle."""
-        again = self._again
-
-        def probe(digests: pa.Array) -> Columns:
-            words, bits = _places(digests, len(again.value))
-            return [again.value[words] & bits == bits]
-
-        probed = with_computed(hashed, F.col("digest"), probe, "suspect boolean")
+    def __init__(self, entries: DataFrame, keys: Sequence[str], n_words: int, max_bytes: int) -> None:
+        stored, figures = materialize_and_measure(entries, entries=F.count("*"))
+        slots = np.zeros(max(1, min(figures["entries"] // KEYS_PER_SLOT, max_bytes // 8)), np.int64)
+        slot = (F.col("word") % len(slots)).cast("int").alias("slot")
+        for folded in stored.groupBy(slot).agg(F.bit_or("bits").alias("bits")).toArrow().to_batches():
+            slots[folded["slot"].to_numpy()] = folded["bits"].to_numpy()
+        release(stored)
+        self._keys, self._n_words = keys, n_words
+        self._slots = entries.sparkSession.sparkContext.broadcast(slots.view(np.uint64))
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+        """A filter of all keys of ``rows``."""
+        return cls(map_partitions(rows.select(_hash_of(keys)), _entries, ENTRY_SCHEMA), keys, ALL_WORDS, max_bytes)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+        """A filter of the keys that may occur more than once in the stored table ``rows``."""
+        n_rows = rows.count() or 1
+        n_segments = max(math.ceil(n_rows / SEGMENT_WORDS), rows.sparkSession.sparkContext.defaultParallelism)
+        segment_words = math.ceil(n_rows / n_segments)
+        notes = map_partitions(rows.select(_hash_of(keys)), partial(_notes, n_segments, segment_words), NOTE_SCHEMA)
+        by_segment = notes.repartitionById(n_segments, "segment")
+        entries = map_partitions(by_segment, partial(_repeated_entries, segment_words), ENTRY_SCHEMA)
+        return cls(entries, keys, n_segments * segment_words, max_bytes)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is certainly not in the filter, and the suspects. Neither needs a shuffle."""
+        slots, n_words = self._slots, self._n_words
+
+        def probe(hashes: pa.Array) -> Columns:
+            words, bits = _places(hashes, n_words)
+            return [slots.value[words % len(slots.value)] & bits == bits]
+
+        probed = with_computed(rows, _hash_of(self._keys), probe, "suspect boolean")
         return probed.where(~F.col("suspect")).drop("suspect"), probed.where("suspect").drop("suspect")

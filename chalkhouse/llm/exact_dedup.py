@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.llm.batches import id_of, text_of
-from chalkhouse.llm.bloom import RepeatFilter
+from chalkhouse.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from chalkhouse.llm.selection import attach_decisions
+from chalkhouse.llm.words import WHITE_SPACE
 from chalkhouse.operators.joins import Lookup
+from chalkhouse.operators.unions import stacked
 from chalkhouse.tables.scratch import materialize, release
 
-WHITE_SPACE = " \t\n\v\f\r"
-MAX_FILTER_BYTES = 128 * 2**20
-
 
 def _hashed(docs: DataFrame, *carried: Column) -> DataFrame:
     bare = reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, text_of())
@@ -37,8 +37,14 @@ def _precedence() -> Column:
 
 
 def _groups(suspects: DataFrame) -> Lookup:
-    groups = suspects.groupBy("digest").agg(F.min(_precedence()).alias("first"), F.count("*").alias("group_size"))
-    return Lookup(groups.where(F.col("group_size") > 1), ["digest"])
+    """Each repeated ``digest`` with its ``first`` precedence, and whether several rows are ``tied`` for that."""
+    ranks = suspects.groupBy("digest", _precedence().alias("precedence")).count()
+    groups = ranks.groupBy("digest").agg(
+        F.min("precedence").alias("first"),
+        (F.min_by("count", "precedence") > 1).alias("tied"),
+        F.sum("count").alias("group_size"),
+    )
+    return Lookup(groups.where(F.col("group_size") > 1), ["digest"], ties=F.count_if("tied"))
 
 
 def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -48,8 +54,8 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     ``group_size`` and get the same result. Other columns are ignored, and an empty table gives no rows.
     """
     hashed = materialize(_hashed(docs))
-    unique, suspects = RepeatFilter(hashed, max_filter_bytes).split(hashed)
-    rows = unique.unionByName(_groups(suspects).attach_to(suspects), allowMissingColumns=True)
+    unique, suspects = BloomFilter.of_repeats(hashed, ["digest"], max_filter_bytes).split(hashed)
+    rows = stacked(unique, _groups(suspects).attach_to(suspects, count_on=hashed))
     first = F.coalesce("first", _precedence())
     return rows.select(
         "doc_id",
@@ -66,10 +72,12 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
     Texts are hashed again instead of being joined by id, so that unique ones are never shuffled.
     """
     hashed = materialize(_hashed(docs))
-    repeats = RepeatFilter(hashed, max_filter_bytes)
-    groups = _groups(repeats.split(hashed)[1])
-    unique, suspects = repeats.split(_hashed(docs, F.struct("*").alias("row")))
-    grouped = groups.attach_to(suspects, count_on=hashed)
+    _, suspects = BloomFilter.of_repeats(hashed, ["digest"], max_filter_bytes).split(hashed)
+    groups = _groups(suspects)
+    grouped = attach_decisions(_hashed(docs, F.struct("*").alias("row")), groups, "left", count_on=hashed)
     release(hashed)
-    firsts = grouped.where(F.coalesce("first", _precedence()) == _precedence()).dropDuplicates(["digest"])
-    return unique.select("row.*").union(firsts.select("row.*"))
+    firsts = grouped.where(F.coalesce("first", _precedence()) == _precedence())
+    if groups.figures["ties"]:
+        is_tied = F.col("tied").eqNullSafe(True)
+        firsts = stacked(firsts.where(~is_tied), firsts.where(is_tied).dropDuplicates(["digest"]))
+    return firsts.select("row.*")

@@ -1,21 +1,34 @@
-"""Applying decisions that were taken on ids to the documents themselves."""
+"""Applying decisions that were taken on ids or hashes to the documents themselves."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkhouse.llm.batches import id_of
+from chalkhouse.llm.bloom import BloomFilter
 from chalkhouse.operators.joins import Lookup
+from chalkhouse.operators.unions import stacked
 
 
-def join_by_id(docs: DataFrame, decisions: DataFrame, how: str, **more_keys: Column) -> DataFrame:
-    """Join ``docs``, each wrapped in a struct ``row`` so that no names clash, with at most one decision per key.
+def attach_decisions(docs: DataFrame, decisions: Lookup, how: str, count_on: DataFrame) -> DataFrame:
+    """The inner or left join of ``docs`` with decisions about some of them.
 
-    A null ``doc_id`` matches null. The texts are shuffled only if the decisions measure too much to broadcast.
+    Few decisions are broadcast. If they measure too much for that, a Bloom filter of their keys is broadcast
+    instead, and only the texts that it suspects are shuffled. Hot keys are counted on ``count_on``.
     """
-    key = F.struct(id_of(), *(value.alias(name) for name, value in more_keys.items()))
-    wrapped = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    keyed = decisions.withColumn("key", F.struct("doc_id", *more_keys)).drop("doc_id", *more_keys)
-    lookup = Lookup(keyed, ["key"])
-    return wrapped.join(F.broadcast(lookup.rows) if lookup.fits_broadcast else lookup.rows.hint("merge"), "key", how)
+    if decisions.fits_broadcast:
+        return decisions.attach_to(docs, how)
+    cleared, suspects = BloomFilter.of_keys(decisions.rows, decisions.keys).split(docs)
+    joined = decisions.attach_to(suspects, how, count_on)
+    return joined if how == "inner" else stacked(joined, cleared)
+
+
+def join_by_id(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join ``docs``, each wrapped in a struct ``row`` so that no names clash, with at most one decision per id.
+
+    A null ``doc_id`` matches null.
+    """
+    key = F.struct(id_of()).alias("key")
+    wrapped = docs.select(key, F.struct("*").alias("row"))
+    return attach_decisions(wrapped, Lookup(decisions.select(key, "*").drop("doc_id"), ["key"]), how, wrapped)

@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from chalkhouse.llm.bloom import RepeatFilter
+from chalkhouse.llm.bloom import BloomFilter
 from chalkhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tests.helpers import bag, column
+from tests.helpers import bag, column, plan_of
 from tests.llm.corpus import documents, odd_rows
 
 TEXTS = ["a b", "ab", "a\tb", "A b", "a b", "😀 x", "😀\nx", *["hot"] * 150, *map(str, range(200))]
+TEXTS += [f"{number} " for number in range(0, 200, 2)]
 ROWS = [*odd_rows(), (None, "a\nb", None, None)]
 ROWS += [(number, text, "en", "web") for number, text in enumerate(TEXTS, 100)]
 
@@ -43,10 +44,17 @@ def test_dropping_keeps_one_whole_row_per_group_without_broadcasts(spark, no_bro
     assert bag(kept) <= bag(docs)
 
 
-def test_the_filter_suspects_all_repeats_and_few_other_rows(spark):
+def test_dropping_few_copies_shuffles_no_text(spark):
+    kept = drop_exact_duplicates(documents(spark, ["a b", "ab", "a  b", "c"]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert sorted(column(kept, "doc_id")) == [2, 3]
+
+
+@pytest.mark.parametrize("filter_bytes", [2**20, 3000], ids=["roomy", "under_half_a_bit_per_row"])
+def test_the_filter_suspects_all_repeats_and_few_other_rows(spark, filter_bytes):
     numbers = spark.range(0, 60_000, numPartitions=3).union(spark.range(0, 60_000, 60, numPartitions=2))
     hashed = numbers.withColumn("digest", F.unhex(F.sha2(F.col("id").cast("string"), 256)))
-    suspects = column(RepeatFilter(hashed, 2**20).split(hashed)[1], "id")
+    suspects = column(BloomFilter.of_repeats(hashed, ["digest"], filter_bytes).split(hashed)[1], "id")
     assert sum(number % 60 == 0 for number in suspects) == 2000
     assert len(suspects) < 2000 + 0.01 * 60_000
 
