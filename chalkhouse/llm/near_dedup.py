@@ -104,6 +104,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, for
     """
     named = near_duplicates(docs, width, percent, forest).where(F.col("doc_id").isNotNull())
     by_id = named.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
-    marked = join_by_id(docs, by_id.where(~F.col("kept") | (F.col("rows") > 1)), "left")
-    once = marked.where("kept").groupBy("key").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
-    return marked.where(F.col("kept").isNull()).select("row.*").union(once.select("row.*"))
+    with passing_tables() as store:
+        touched = store(by_id.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
+        untouched = join_by_id(docs, touched, "left").where(F.col("kept").isNull())
+        repeated = join_by_id(docs, touched.where("kept"), "inner")
+    once = repeated.groupBy("key").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return untouched.select("row.*").union(once.select("row.*"))
