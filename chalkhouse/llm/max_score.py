@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 from chalkhouse.llm.batches import Columns, bounds_of, map_groups
 
 SHARD_COMPONENTS = 2**20
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 2**14
+MIN_BLOCK_QUERIES = 2**8
+MAX_TASKS = 2**17
+
+# Postings that cover most rows take less room as one weight per row, and then need no search.
+ALL_ROWS = slice(None)
 
 # The first threshold comes from fully scoring the vectors that lead after this share of the terms.
 LEADING_TERMS = 1 / 3
@@ -51,13 +56,20 @@ class InvertedIndex:
         self._rows, self._weights = np.split(rows[postings], cuts), np.split(weights[postings], cuts)
         self._highest = np.array([own.max(initial=0) for own in self._weights])
         self._lowest = np.array([own.min(initial=0) for own in self._weights])
+        for term, own_rows in enumerate(self._rows):
+            if 2 * len(own_rows) > len(ids):
+                by_row = np.zeros(len(ids), np.int64)
+                by_row[own_rows] = self._weights[term]
+                self._rows[term], self._weights[term] = ALL_ROWS, by_row
 
     def _traverse(self, scores: np.ndarray, query: np.ndarray, terms: np.ndarray) -> None:
         for term in terms:
-            np.add.at(scores, self._rows[term], query[term] * self._weights[term])
+            scores[self._rows[term]] += query[term] * self._weights[term]
 
     def _probe(self, term: int, rows: np.ndarray) -> np.ndarray:
         """The weights of a term in some rows, found by binary search in its postings."""
+        if self._rows[term] is ALL_ROWS:
+            return self._weights[term][rows]
         places = self._rows[term].searchsorted(rows)
         return self._weights[term].take(places, mode="clip") * (self._rows[term].take(places, mode="clip") == rows)
 
@@ -114,6 +126,12 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
 
 
+def _size(rows: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and of their components and ids."""
+    n_rows, n_components = rows.agg(F.count("*"), F.sum(F.size("vector") + 1)).first()
+    return n_rows, n_components or 0
+
+
 def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """Put each row into one of its own side's groups, and copy it for each group of the other side."""
     grouped = rows.withColumn(own, F.pmod(F.hash("id", "vector"), F.lit(n_own)))
@@ -141,14 +159,21 @@ def top_k(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     queries, vectors = _usable(queries, "query_id"), _usable(vectors, "vec_id")
-    n_shards = math.ceil((vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 1) / shard_components)
-    n_blocks = math.ceil((queries.count() or 1) / block_queries)
+    (n_queries, query_components), (_, components) = _size(queries), _size(vectors)
+    n_shards = math.ceil(max(1, components / shard_components))
+    # Each block needs a copy of all vectors. So blocks are as large as memory allows, unless cores would be idle.
+    for_all_cores = min(vectors.sparkSession.sparkContext.defaultParallelism / n_shards, n_queries / MIN_BLOCK_QUERIES)
+    n_blocks = math.ceil(max(1, n_queries / block_queries, query_components / shard_components, for_all_cores))
     asked = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     tiles = _dealt(asked.withColumn("is_query", F.lit(True)), "block", n_blocks, "shard", n_shards).unionByName(
         _dealt(vectors.withColumn("is_query", F.lit(False)), "shard", n_shards, "block", n_blocks)
     )
+    # A tile is little data but much work, so tiles are dealt out in turn instead of being merged by size.
+    n_tasks = min(n_shards * n_blocks, MAX_TASKS)
+    task = ((F.col("shard").cast("long") * n_blocks + F.col("block")) % n_tasks).cast("int")
+    tiles = tiles.withColumn("task", task).repartitionById(n_tasks, "task")
     found = map_groups(
-        tiles, ["shard", "block"], partial(_search, k, skip_own_id), "query_id long, vec_id long, score long"
+        tiles, ["task", "shard", "block"], partial(_search, k, skip_own_id), "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
