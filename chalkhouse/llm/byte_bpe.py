@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 
 from chalkhouse.llm.batches import Columns, bounds_of, joined, packed, text_of, unpacked, with_computed
 from chalkhouse.llm.perfect_hash import PerfectHash
-from chalkhouse.llm.pieces import TEXT_BYTES_AT_ONCE, TOKEN_TYPE, PieceEncoder
+from chalkhouse.llm.pieces import TOKEN_TYPE, PieceEncoder
 
 # The pre-tokens of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
+# Room for the ids of about half a million words. Rarer ones seldom meet the same worker again.
+KNOWN_WORD_BYTES = 16 * 2**20
+
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the adjacent parts whose union has the lowest rank, leftmost first, until no union has one.
@@ -74,7 +77,7 @@ class Vocabulary:
     @cached_property
     def encode(self) -> PieceEncoder:
         """Turns texts into packed ids. It is made in each worker, which keeps it from task to task."""
-        return PieceEncoder(self._encode_by_lookup)
+        return PieceEncoder(self._encode_by_lookup, KNOWN_WORD_BYTES)
 
     def _encode_by_lookup(self, texts: pa.Array) -> pa.Array:
         split = pa.array(map(SPLIT_PATTERN.findall, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.binary()))
@@ -120,7 +123,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, also_decode: bool = False) -
         return ids, np.diff(unpacked(ids, TOKEN_TYPE)[1]), *([shared.value.decode(ids)] if also_decode else [])
 
     schema = "token_ids binary, n_tokens long" + (", decoded binary" if also_decode else "")
-    return with_computed(docs, text_of(), convert, schema, TEXT_BYTES_AT_ONCE)
+    return with_computed(docs, text_of(), convert, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
