@@ -10,6 +10,7 @@ Aggregates are stored before they are joined back. Only then can Spark split the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -23,9 +24,10 @@ from chalkhouse.llm.batches import Columns, map_groups
 from chalkhouse.llm.components import connected_components, smallest_reachable
 from chalkhouse.tables.scratch import materialize, passing_tables, release
 
-# A block holds about this many shingles. A document counts as at least MIN_LOAD, which bounds their number.
+# A block holds up to about this many shingles. A document counts as at least MIN_LOAD, which bounds their number.
 BLOCK_LOAD = 2**19
 MIN_LOAD = 2**9
+MAX_SHRINKING = 8
 SHINGLES_AT_ONCE = 2**11
 
 TILE = ("family", "low", "high")
@@ -61,22 +63,34 @@ def _families(contenders: DataFrame, store: Store) -> DataFrame:
     return connected_components(uses.join(hubs, "shingle").where(F.col("a") != F.col("b")).select("a", "b").distinct())
 
 
-def _tiles(contenders: DataFrame, families: DataFrame, block_load: int, store: Store) -> DataFrame:
+def _block_load(shapes: DataFrame, full_load: int) -> float:
+    """Full blocks need the fewest copies. They shrink only if there would be fewer full tiles than tasks."""
+    pairs = F.col("outer_load").cast("double") * (F.col("outer_load") / 2 + F.col("core_load"))
+    n_tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_tile_per_task = math.sqrt((shapes.agg(F.sum(pairs)).first()[0] or 0) / n_tasks)
+    return min(full_load, max(full_load / MAX_SHRINKING, one_tile_per_task))
+
+
+def _tiles(contenders: DataFrame, families: DataFrame, full_load: int, store: Store) -> DataFrame:
     """Copy each set into the tiles (``family``, ``low``, ``high``) that pair its ``block`` with another.
 
     The first blocks hold the outsiders, and the later ones the family's largest component.
     """
     load = F.sum(F.greatest(F.size("shingles"), F.lit(MIN_LOAD))).alias("load")
     loads = contenders.groupBy("component").agg(load).join(families.toDF("component", "family"), "component")
-    shapes = loads.groupBy("family").agg(
-        F.max(F.struct("load", "component"))["component"].alias("core"),
-        F.ceil(F.max("load") / block_load).alias("core_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("outer_blocks"),
+    shapes = store(
+        loads.groupBy("family").agg(
+            F.max(F.struct("load", "component"))["component"].alias("core"),
+            F.max("load").alias("core_load"),
+            (F.sum("load") - F.max("load")).alias("outer_load"),
+        )
     )
-    in_core, draw, outer = F.col("component") == F.col("core"), F.xxhash64("member"), F.col("outer_blocks")
-    block = F.when(in_core, outer + F.pmod(draw, F.col("core_blocks"))).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + F.col("core_blocks")) - 1)
-    sets = contenders.join(store(loads.join(store(shapes), "family")), "component")
+    block_load = _block_load(shapes, full_load)
+    n_outer, n_core = (F.ceil(F.col(part) / block_load) for part in ("outer_load", "core_load"))
+    in_core, draw = F.col("component") == F.col("core"), F.xxhash64("member")
+    block = F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
+    partners = F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_outer + n_core) - 1)
+    sets = contenders.join(store(loads.join(shapes, "family")), "component")
     paired = sets.select("*", block.alias("block"), F.explode(partners).alias("partner"))
     ends = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return paired.select("family", *ends, "block", "component", "size", "shingles")

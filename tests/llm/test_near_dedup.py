@@ -110,3 +110,9 @@ def test_small_tiles_miss_no_link(spark):
     expected = components_of([(a, b) for a, b in links_of(sets) if a != b])
     assert len(set(expected.values())) > 1
     assert dict(tuples(merged_components(members, 80, block_load=8 * MIN_LOAD))) == expected
+
+
+def test_sets_larger_than_a_block_still_meet(spark):
+    rows = [(member, member, list(range(first, first + 3000)), 3000) for member, first in enumerate((0, 300, 700))]
+    members = frame(spark, "member bigint, component bigint, shingles array<bigint>, size bigint", rows)
+    assert dict(tuples(merged_components(members, 80, block_load=MIN_LOAD))) == {0: 0, 1: 0}
