@@ -29,26 +29,37 @@ UNSEEN_TAGS = frozenset(
 )
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Tags, ARIA roles and words in class names and ids that mark page furniture.
+# Tags, ARIA roles and words in an element's names that mark page furniture.
+NAME_ATTRIBUTES = ("class", "id", "itemprop")
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo recommended related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar trending widget""".split()
+    """ad ads adsbygoogle adslot advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr login masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply respond
+    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 
+# Whole headings and labels that announce furniture, in English, German, French and Spanish.
+FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*(?:advertisement|(?:reader )?comments?|leave a (?:comment|reply)|related (?:articles|posts)"
+    r"|anzeige|kommentare|publicité|commentaires|publicidad|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+MAX_CAPTION_NODES = 8
+
 # Words that make a header the article's own, and class names that describe an element instead of naming it.
 ARTICLE_WORDS = frozenset("article content entry post story".split())
-DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+DESCRIBING_NAME = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|comments[-_](?:closed|open)(?!\S))")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 CODE_TAGS = frozenset(("code", "pre"))
 ARTICLE_TAGS = frozenset(("article", "main"))
-CONTAINER_TAGS = ARTICLE_TAGS | frozenset("body center div form section td".split())
+BOX_TAGS = frozenset(("div", "section"))
+CONTAINER_TAGS = ARTICLE_TAGS | BOX_TAGS | frozenset("body center form td".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("blockquote dl ol p pre ul".split())
 
 # Any other container needs this share of the largest density sum, which a stray line doesn't reach.
 MIN_SHARE_OF_LARGEST = 0.2
@@ -74,7 +85,7 @@ def _is_unseen(node: Node) -> bool:
 def _name_words(node: Node) -> set[str]:
     if not node.attributes:
         return set()
-    names = " ".join(node.attributes.get(key) or "" for key in ("class", "id"))
+    names = " ".join(node.attributes.get(key) or "" for key in NAME_ATTRIBUTES)
     return {word.lower() for word in NAME_WORD.findall(DESCRIBING_NAME.sub("", names))}
 
 
@@ -128,10 +139,23 @@ class _Page:
     def _wraps_article(self, node: Node) -> bool:
         """Layouts put whole pages into a form, or into an element with a name like ``sidebar-layout``."""
         own = node.index
-        is_weighty = node.tag == "article" or 2 * self.chars[own] > self.chars[0]
+        is_named = node.tag == "article" or not _name_words(node).isdisjoint(ARTICLE_WORDS)
+        is_weighty = is_named or 2 * self.chars[own] > self.chars[0]
         is_whole_page = node.tag == "form" and self.chars[own] == self.chars[0]
         return self.has_main[own] or is_whole_page or (self.has_title[own] and is_weighty)
 
+    def _marks_parent(self, node: Node) -> bool:
+        """A heading like "3 comments" that opens its box, or the link to the home page that fills a site's name."""
+        own, parent = node.index, node.parent
+        if node.tag == "a" and parent.tag == "h1":
+            return node.attributes.get("href") == "/" and self.chars[own] == self.chars[parent.index]
+        if node.tag not in HEADING_TAGS or parent.tag not in BOX_TAGS or node.end - own > MAX_CAPTION_NODES:
+            return False
+        if self.has_title[parent.index] or self.has_main[parent.index]:
+            return False
+        is_caption = FURNITURE_CAPTION.fullmatch("".join(inner.text for inner in self._walk(node)))
+        return bool(is_caption) and not any(self.chars[before] for before in range(own - 1, parent.index, -1))
+
     def _drop_furniture(self) -> None:
         in_article, in_code = self._lies_in(ARTICLE_TAGS), self._lies_in(CODE_TAGS)
         for node in self._walk(self.root):
@@ -140,9 +164,12 @@ class _Page:
             words = _name_words(node)
             is_header = node.tag == "header" or "header" in words
             is_page_header = is_header and not in_article[node.index] and words.isdisjoint(ARTICLE_WORDS)
-            if node.attributes.get("role") in FURNITURE_ROLES or node.tag in FURNITURE_TAGS - {"form"}:
+            is_labelled = FURNITURE_CAPTION.fullmatch(node.attributes.get("aria-label") or "")
+            if self._marks_parent(node):
+                self.dropped[node.parent.index] = True
+            elif node.attributes.get("role") in FURNITURE_ROLES or node.tag in FURNITURE_TAGS - {"form"}:
                 self.dropped[node.index] = True
-            elif node.tag == "form" or is_page_header or not words.isdisjoint(FURNITURE_WORDS):
+            elif node.tag == "form" or is_page_header or is_labelled or not words.isdisjoint(FURNITURE_WORDS):
                 self.dropped[node.index] = not self._wraps_article(node)
 
     def _measure_densities(self) -> None:
@@ -186,10 +213,21 @@ class _Page:
         # Sections and wrappers split an article among containers. If the markup says where it ends, that holds.
         return next((node for node in self._path(core) if node.tag == "article"), core)
 
+    def _first_title(self, top: Node) -> Node | None:
+        return next((node for node in self._walk(top) if node.tag == "h1"), None)
+
+    def _beside_core(self, title: Node, core: Node, on_path: set[Node]) -> Iterator[Node]:
+        """The lead between a title and the core below it, and the sections next to a core that is one."""
+        for node in self._walk(self.root, lambda node: node is not core):
+            is_lead = node.tag in PROSE_TAGS and node.end <= core.index
+            is_section = node.tag == core.tag == "section" and node.parent is core.parent
+            if is_section or (is_lead and (node.parent in on_path or node.parent is title.parent)):
+                yield node
+
     def article(self) -> Iterator[Node]:
-        """The nodes of the article, in page order."""
-        title = next((node for node in self._walk(self.root) if node.tag == "h1"), None)
-        core = self._core(title)
+        """The nodes of the article, in page order. Nothing joins the core from above the article's title."""
+        core = self._core(self._first_title(self.root))
+        title = self._first_title(core) or self._first_title(self.root)
         on_path = set(self._path(core))
         threshold = min(self.density[node.index] for node in on_path)
         dense = self._walk(self.root, lambda node: self.density[node.index] >= threshold)
@@ -197,7 +235,9 @@ class _Page:
         alike = (node for node in dense if node.tag == core.tag and node not in on_path and self._build(node) == build)
         parts = [core, *(node for node in alike if self.density_sum[node.index] >= least_sum)]
         if title and next(node for node in self._path(title) if node.tag in CONTAINER_TAGS) in on_path:
-            parts.append(title)
+            if title.end <= core.index:
+                parts += self._beside_core(title, core, on_path)
+            parts = [title, *(part for part in parts if part is core or part.end > title.index)]
 
         covered = 0
         for part in sorted(parts, key=lambda node: node.index):

@@ -47,6 +47,41 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><div>{PARAGRAPHS}</div><div><h3>Comments</h3>{f'<div><p>{NOISE}</div>' * 200}</div></div>",
+        f"<article>{PARAGRAPHS}<section>\n<h2><b>3</b> Kommentare</h2><article>{NOISE}</article></section></article>",
+        f'<article>{PARAGRAPHS}<section aria-label="Comments">{NOISE}</section><p itemprop="comment">{NOISE}</article>',
+        f'<main>{PARAGRAPHS}<ins class="adsbygoogle">Buy now</ins><div id="disqus_thread">{NOISE}</div></main>',
+        f"<div><p>{NOISE}</p><button>OK</button></div><div>{PARAGRAPHS}</div>",
+        f'<h1><a href="/">Site</a></h1><ul>{LINKS}</ul><div>{PARAGRAPHS.replace("h1", "h2")}</div>',
+        f"<h1>Site</h1><ul>{LINKS}</ul><div>{PARAGRAPHS}</div>",
+    ],
+    ids="headed_thread nested_thread labelled embedded notice_above_title linked_site_name two_titles".split(),
+)
+def test_furniture_without_a_plain_class_name_goes(page):
+    assert main_text(page) == ARTICLE
+
+
+@pytest.mark.parametrize("names", ["comments-open", "post sponsored"])
+def test_a_class_name_that_describes_the_article_does_not_drop_it(names):
+    assert main_text(f'<div class="{names}">{PARAGRAPHS}</div><div id="comments">{f"<p>{NOISE}" * 9}') == ARTICLE
+
+
+def test_a_lead_and_short_sections_stay_beside_a_long_body():
+    body, opening = f"<p>{TWO}</p>" * 12, ["Title", ONE, *[TWO] * 12]
+    with_lead = f"<p>Welcome</p><div><h1>Title</h1><p>{ONE}</p><ul>{LINKS}</ul><div>{body}</div></div><p>Imprint"
+    in_sections = f"<main><h1>Title</h1><section>{ONE}</section><section>{body}</section><section>End</section></main>"
+    assert main_text(with_lead).split("\n\n") == opening
+    assert main_text(in_sections).split("\n\n") == [*opening, "End"]
+
+
+def test_an_article_may_speak_of_comments():
+    page = f"<article>{PARAGRAPHS}<div><h2>Comments on tea</h2>Good.</div><div>So:<h2>Comments</h2>None.</div>"
+    assert main_text(page) == f"{ARTICLE}\n\nComments on tea\n\nGood.\n\nSo:\n\nComments\n\nNone."
+
+
 def test_inline_markup_references_and_white_space():
     page = '<article><p> Fish&nbsp;&amp;\n <b>ch</b>ips<br>&lt;3 &#x1F600; <a href="/">see</a>.<ul><li>a<li>b</ul>'
     assert main_text(page) == "Fish & chips <3 😀 see.\n\na\n\nb"
