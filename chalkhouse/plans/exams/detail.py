@@ -16,7 +16,7 @@ from chalkhouse.sources import feeds
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.scratch import materialize, release
-from chalkhouse.tables.warehouse import Warehouse
+from chalkhouse.tables.warehouse import Warehouse, in_write_order
 
 ANSWER_DETAIL = "wide/exam_answer_detail"
 
@@ -166,6 +166,8 @@ DIMENSIONS = (COURSE, CHAPTER, MAJOR, PAPER, QUESTION)
 
 ANSWER_COLUMNS = """userid paperviewid chapterid sitecourseid questionid majorid useranswer istrue lasttime
     opertype spendtime score user_question_answer""".split()
+# Answers that agree in these have the same catalog texts, which take little room if they are stored side by side.
+CATALOG_KEYS = ("chapterid", "paperviewid", "questionid", "sitecourseid", "majorid")
 DETAIL_COLUMNS = (
     *ANSWER_COLUMNS,
     *(name for dimension in DIMENSIONS for name in dimension.detail_columns),
@@ -196,8 +198,7 @@ def _own_columns(answers: DataFrame) -> DataFrame:
     return answers.withColumnRenamed("question_answer", "user_question_answer").select(*ANSWER_COLUMNS, *DAY_AND_TENANT)
 
 
-def _joined(answers: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str]) -> DataFrame:
-    own = _own_columns(answers)
+def _joined(own: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str]) -> DataFrame:
     joined = attach_all(own, lookups, "inner")
     unpacked = (name if name in own.columns else f"{name}.*" for name in joined.columns)
     return joined.selectExpr(*unpacked).selectExpr(*columns)
@@ -212,7 +213,7 @@ def answer_detail(
     every point and question of its chapter instead, the legacy form that inflates all counts.
     """
     lookups = _lookups(source.spark, lambda dimension: dimension.build(source, days), columns, whole_chapter)
-    return _joined(source.records(feeds.ANSWER, days), lookups, columns)
+    return _joined(_own_columns(source.records(feeds.ANSWER, days)), lookups, columns)
 
 
 def match_counts(source: RecordSource, days: Days, dimension: Dimension, columns: Sequence[str] = ()) -> Lookup:
@@ -252,18 +253,25 @@ def write_dimensions(
 def write_answer_detail(warehouse: Warehouse, days: Days = ALL_DAYS, whole_chapter: bool = False) -> None:
     """Write the answer detail table for ``days`` from the loaded answers and the dimension tables.
 
-    The answers are stored by day and tenant. With dimensions that can be broadcast, the wide rows are
-    therefore written where they are made. If those of all days together are too large for that, each
-    range of days that fits is a job of its own.
+    The answers are shared out and sorted while they are still narrow. With dimensions that can be broadcast,
+    the wide rows are therefore written as they are made. If those of all days together are too large for
+    that, each range of days that fits is a job of its own.
     """
     spark = warehouse.spark
     lookups = _lookups(spark, lambda dimension: warehouse.read(dimension.table, days), DETAIL_COLUMNS, whole_chapter)
 
+    def is_shuffled(part: Days) -> bool:
+        return not all(lookup.of_days(part).fits_broadcast for lookup in lookups)
+
+    def detail_of(part: Days) -> DataFrame:
+        answers = _own_columns(warehouse.records(feeds.ANSWER, part))
+        arranged = answers if is_shuffled(part) else in_write_order(answers, CATALOG_KEYS)
+        return _joined(arranged, [lookup.of_days(part) for lookup in lookups], DETAIL_COLUMNS)
+
     def write(part: Days) -> None:
-        own_lookups = [lookup.of_days(part) for lookup in lookups]
-        detail = _joined(warehouse.records(feeds.ANSWER, part), own_lookups, DETAIL_COLUMNS)
-        was_shuffled = not all(lookup.fits_broadcast for lookup in own_lookups)
-        warehouse.replace_days(ANSWER_DETAIL, detail, part, lambda: warehouse.days_of(feeds.ANSWER), was_shuffled)
+        warehouse.replace_days(
+            ANSWER_DETAIL, detail_of(part), part, lambda: warehouse.days_of(feeds.ANSWER), is_shuffled(part), detail_of
+        )
 
     for_each(spark, write, broadcast_ranges(lookups, days))
     release(*(lookup.rows for lookup in lookups))

@@ -5,7 +5,7 @@ Such a tenant's ``dn`` is stored as a hash, and its true name in ``full_dn``. Fo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FULL_NAME = "full_dn"
@@ -14,13 +14,16 @@ FULL_NAME = "full_dn"
 _IS_ODD = "octet_length(dn) > 80 OR contains(dn, chr(0)) OR startswith(dn, '~') OR dn = '__HIVE_DEFAULT_PARTITION__'"
 
 
+def folder_name() -> Column:
+    """The stored form of a row's ``dn``."""
+    return F.expr(f"IF({_IS_ODD}, '~' || sha2(dn, 256), dn)")
+
+
 def with_folder_names(rows: DataFrame) -> DataFrame:
     """The rows as they are stored."""
     if "dn" not in rows.columns:
         return rows
-    return rows.withColumns(
-        {"dn": F.expr(f"IF({_IS_ODD}, '~' || sha2(dn, 256), dn)"), FULL_NAME: F.expr(f"IF({_IS_ODD}, dn, NULL)")}
-    )
+    return rows.withColumns({"dn": folder_name(), FULL_NAME: F.expr(f"IF({_IS_ODD}, dn, NULL)")})
 
 
 def with_true_names(stored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Callable, Collection, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.records import accepted, rejected
 from chalkhouse.tables.deliveries import DeliveryLog, Entry, FilledPartitions
 from chalkhouse.tables.files import Location
-from chalkhouse.tables.tenants import with_folder_names, with_true_names
+from chalkhouse.tables.tenants import folder_name, with_folder_names, with_true_names
 
 LAYERS = ("clean", "wide", "reports")
 QUARANTINE = "quarantine"
@@ -23,6 +24,10 @@ QUARANTINE = "quarantine"
 # A table is partitioned by those of these columns that it has.
 PARTITION_COLUMNS = (*DAY_AND_TENANT, "increment")
 
+# How many rows one task widens and writes, and how many such tasks a core gets if there are rows enough.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 32_000, 250_000
+TASKS_PER_CORE = 3
+
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -34,6 +39,20 @@ def partitions_of(schema: StructType) -> list[str]:
     return [name for name in PARTITION_COLUMNS if name in schema.names]
 
 
+def in_write_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows in tasks of even, bounded size, sorted as a write by day and tenant needs them and then by ``keys``.
+
+    Broadcast joins keep this order. So the rows can be widened afterwards, and the write streams them to
+    its files instead of sorting them again. The tasks of a day and tenant share each key's rows, so a key
+    that is frequent, or that brings many matches or long texts, holds up none of them.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, ceil(count / MAX_TASK_ROWS), min(ceil(count / MIN_TASK_ROWS), TASKS_PER_CORE * cores))
+    even = rows.repartitionByRange(tasks, *DAY_AND_TENANT, F.hash(*rows.columns))
+    # Spark drops a sort that only feeds a join, but keeps one whose rows are observed.
+    return even.sortWithinPartitions("dt", folder_name(), *keys).observe("in_write_order", F.count("*"))
+
+
 class Warehouse:
     """Tables named ``layer/name``, in the layers ``clean``, ``wide`` and ``reports``.
 
@@ -132,12 +151,14 @@ class Warehouse:
         days: Days,
         input_days: Callable[[], Collection[str]] | None = None,
         regroup: bool = True,
+        rows_of: Callable[[Days], DataFrame] | None = None,
     ) -> None:
         """Store what a job computed for ``days``.
 
         Each of them that the job's input holds is replaced as a whole, so a tenant that has no rows any
         more leaves it. ``input_days`` is asked only if the new rows left some partition standing;
-        without it, the input holds all of ``days``.
+        without it, the input holds all of ``days``. Such a day is written once more, from ``rows_of`` if
+        that is cheaper than picking it out of ``rows``.
         """
         rows, path = days.restrict(rows), self.path(table)
         earlier = {
@@ -147,8 +168,8 @@ class Warehouse:
         self.replace_partitions(table, rows, regroup)
         stale = {day for day, files in earlier.items() if any(file.exists() for file in files)}
         for day in stale.intersection(input_days()) if stale and input_days else stale:
-            own_rows = with_folder_names(Days.one(day).restrict(rows).drop("dt"))
-            self._write(own_rows, f"{path}/dt={day}", ["dn"], "static", regroup)
+            own_rows = rows_of(Days.one(day)) if rows_of else Days.one(day).restrict(rows)
+            self._write(with_folder_names(own_rows.drop("dt")), f"{path}/dt={day}", ["dn"], "static", regroup)
 
     def store_delivery(self, feed: Feed, entry: Entry, parsed: DataFrame, filled: FilledPartitions | None) -> None:
         """Store the records among ``parsed`` rows in the feed's clean table, and the others in quarantine.

@@ -8,7 +8,7 @@ import pytest
 from chalkhouse import Kind, Landing, Warehouse, build_session
 from chalkhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from chalkhouse.session import session_setting
-from tests.helpers import write_landing
+from tests.helpers import plan_of, write_landing
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +37,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, str]:
+    """By path, the plan of the rows that a warehouse last wrote there, with the sort that their partitions need."""
+    plans, write = {}, Warehouse._write
+
+    def write_and_note(self, rows, path, partitions, *arguments, **named):
+        plans[path] = plan_of(rows.sortWithinPartitions(*partitions) if partitions else rows)
+        write(self, rows, path, partitions, *arguments, **named)
+
+    monkeypatch.setattr(Warehouse, "_write", write_and_note)
+    return plans
+
+
 @pytest.fixture
 def deliver(spark, tmp_path_factory):
     """Makes a new landing folder from the rows of some raw tables."""

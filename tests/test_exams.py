@@ -23,6 +23,7 @@ from chalkhouse.plans.exams.detail import (
 from chalkhouse.plans.loads.clean import load_feed
 from chalkhouse.session import session_setting
 from chalkhouse.sources.feeds import ANSWER
+from chalkhouse.tables.warehouse import in_write_order
 from tests.helpers import DAY, NEXT_DAY, bag, data_files, entry, exam_catalog, frame, plan_of, sql_result, tuples
 
 
@@ -105,6 +106,25 @@ def test_a_rerun_leaves_no_stale_rows_at_any_broadcast_limit(spark, deliver, war
     assert sorted(tuples(warehouse.read(ANSWER_DETAIL), "dt dn")) == [(DAY, "north"), (NEXT_DAY, "north")]
 
 
+def test_wide_rows_are_neither_sorted_nor_shuffled(deliver, warehouse, write_plans):
+    tenants = ["north", "~odd", "~other"]
+    catalog = [row for tenant in tenants for row in exam_catalog(dn=tenant)]
+    landing = deliver(catalog_log=catalog, exam_answers=[entry(userid=n, dn=tenants[n % 3]) for n in range(9)])
+    load_feed(landing, warehouse, ANSWER)
+    write_dimensions(landing, warehouse)
+    write_answer_detail(warehouse)
+    after_joins, join, _ = write_plans[warehouse.path(ANSWER_DETAIL)].rpartition("BroadcastHashJoin")
+    assert join and "Sort" not in after_joins and "Exchange" not in after_joins
+    assert sorted(tuples(warehouse.read(ANSWER_DETAIL), "userid dn")) == [(n, tenants[n % 3]) for n in range(9)]
+
+
+def test_the_answers_to_one_question_are_shared_among_tasks(spark):
+    answers = spark.range(100_000).selectExpr("id", "0 AS questionid", f"'{DAY}' AS dt", "'north' AS dn")
+    tasks = in_write_order(answers, ["questionid"]).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tuples(tasks)]
+    assert sum(sizes) == 100_000 and max(sizes) < 50_000
+
+
 def test_the_fanout_audit_counts_the_rows_of_both_real_joins(spark, sample_tables):
     landing, day, keys = Landing(spark, sample_tables / "sf0.001"), Days.one(DAY), ["paperviewid", "pointid", "dn"]
     audit = tuples(chapter_fanout(landing, day), [*keys, "detail_rows", "legacy_rows"])
