@@ -17,17 +17,19 @@ def _joined_in_order(order: str) -> Column:
 def sorted_id_list(rows: DataFrame, keys: Sequence[str], id_column: str, name: str, copies: Column) -> DataFrame:
     """Per group all its ids, each row's ``copies`` times, sorted as text and joined by commas.
 
-    No task sorts a whole group. Repeats are counted before the first shuffle. The ids that share
-    their leading characters are then sorted and joined on their own, and the last step only strings
+    No task sorts a whole group. One shuffle brings together the ids that share their leading
+    characters, which are counted, sorted and joined where they then lie. The last step only strings
     these finished pieces together, of which there are about a thousand at most. The list itself is
     one value, which Spark limits to 2 GB.
     """
-    counted = rows.groupBy(*keys, id_column).agg(F.sum(copies).alias("repeats"))
     id_text = F.col(id_column).cast("string")
+    section = F.substring(id_text, 1, LEADING_CHARACTERS).alias("section")
+    placed = rows.select(*keys, section, id_column, copies.alias("repeats")).repartition(*keys, "section")
+    counted = placed.groupBy(*keys, "section", id_column).agg(F.sum("repeats").alias("repeats"))
     repeated = counted.select(
         *keys,
         id_text.alias("id_text"),
-        F.substring(id_text, 1, LEADING_CHARACTERS).alias("section"),
+        "section",
         F.concat(id_text, F.repeat(F.concat(F.lit(","), id_text), F.col("repeats").cast("int") - 1)).alias("piece"),
     )
     sections = repeated.groupBy(*keys, "section").agg(_joined_in_order("id_text").alias("piece"))

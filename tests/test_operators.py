@@ -68,6 +68,11 @@ def test_id_lists_are_sorted_as_text_and_whole(spark):
     assert lists == {None: ",".join(sorted(map(str, ids))), "one": "7"}
 
 
+def test_id_lists_shuffle_the_ids_once_and_the_finished_pieces_once(spark):
+    rows = spark.range(0, 1000, numPartitions=4).selectExpr("id % 2 AS key", "id % 50 AS id")
+    assert plan_of(sorted_id_list(rows, ["key"], "id", "ids", F.lit(2))).count("Exchange") == 2
+
+
 def test_span_coverage_within_and_across_blocks(spark):
     chance, spans, expected = Random(4), [], set()
     for key, unit in enumerate([1, 1, 2**13, 2**15, 2**16, 10**12]):
