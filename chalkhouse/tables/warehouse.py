@@ -28,6 +28,9 @@ PARTITION_COLUMNS = (*DAY_AND_TENANT, "increment")
 MIN_TASK_ROWS, MAX_TASK_ROWS = 32_000, 250_000
 TASKS_PER_CORE = 3
 
+# Parquet notes the least and greatest value of a text only among so many leading columns of a table.
+INDEXED_COLUMNS = 16
+
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -53,6 +56,13 @@ def in_write_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return even.sortWithinPartitions("dt", folder_name(), *keys).observe("in_write_order", F.count("*"))
 
 
+def _lean_statistics(rows: DataFrame) -> dict[str, str]:
+    """Write options that spare a wide table from comparing each of its descriptive texts in every row."""
+    texts = (name for name, kind in rows.dtypes[INDEXED_COLUMNS:] if kind == "string")
+    options = ("parquet.size.statistics.enabled", *(f"parquet.column.statistics.enabled#{name}" for name in texts))
+    return dict.fromkeys(options, "false")
+
+
 class Warehouse:
     """Tables named ``layer/name``, in the layers ``clean``, ``wide`` and ``reports``.
 
@@ -215,7 +225,7 @@ class Warehouse:
 
     def _write(self, rows: DataFrame, path: str, partitions: Sequence[str], mode: str, regroup: bool) -> None:
         arranged = rows.hint("rebalance", *partitions) if regroup else rows
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer = arranged.write.mode("overwrite").options(partitionOverwriteMode=mode, **_lean_statistics(rows))
         writer.parquet(path, partitionBy=list(partitions) or None, compression=self.compression)
 
     def _schema_file(self, table: str) -> Location:

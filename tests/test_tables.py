@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from chalkhouse.tables.database import DatabaseTable, session_database
 from chalkhouse.tables.files import OwnFolder
 from chalkhouse.tables.snapshots import COPIES_SETTING, SnapshotTable
 from chalkhouse.tables.versioned import VersionedTable
-from tests.helpers import bag, data_files, frame, tuples
+from tests.helpers import bag, column, data_files, frame, tuples
 
 PARTITIONED = "n int, dt string, dn string"
 KEYED = "key string, total bigint"
@@ -172,3 +173,14 @@ def test_a_database_change_is_all_or_nothing(spark):
         with pytest.raises(Exception, match="does not exist"):
             database.execute("DELETE FROM totals", "DELETE FROM no_such_table")
         assert tuples(table.read()) == [("a", 1)]
+
+
+def test_trailing_texts_of_a_wide_table_have_no_statistics_and_can_be_searched(spark, warehouse):
+    texts = [f"nullif(string(id), '1') AS text_{number}" for number in range(40)]
+    rows = spark.range(3).selectExpr(*texts, "id", "'20190721' AS dt", "'north' AS dn")
+    warehouse.replace_partitions("wide/texts", rows)
+    (file,) = data_files(warehouse.path("wide/texts"))
+    group = pq.read_metadata(file).row_group(0)
+    assert [group.column(number).is_stats_set for number in (0, 39, 40)] == [True, False, True]
+    for condition, found in {"= '2'": [2], "< '2'": [0], "IS NULL": [1]}.items():
+        assert column(warehouse.read("wide/texts").where(f"text_39 {condition}"), "id") == found
