@@ -61,8 +61,11 @@ def is_local(spark: SparkSession) -> bool:
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` with some other ``settings``, which jobs running in ``spark`` don't see."""
     side = spark.newSession()
-    for key, value in (dict(spark.conf.getAll) | dict(settings)).items() - side.conf.getAll.items():
-        side.conf.set(key, value)
+    differing = (dict(spark.conf.getAll) | dict(settings)).items() - side.conf.getAll.items()
+    # A builder can give a running session core settings, such as another shared folder, that ``set`` would refuse.
+    with session_setting(side, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        for key, value in differing:
+            side.conf.set(key, value)
     return side
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chalkhouse import Days
-from chalkhouse.session import session_setting
+from chalkhouse.session import build_session, session_setting, side_session
 from chalkhouse.tables import database as databases
 from chalkhouse.tables import scratch, versioned
 from chalkhouse.tables.database import DatabaseTable, session_database
@@ -184,3 +184,13 @@ def test_trailing_texts_of_a_wide_table_have_no_statistics_and_can_be_searched(s
     assert [group.column(number).is_stats_set for number in (0, 39, 40)] == [True, False, True]
     for condition, found in {"= '2'": [2], "< '2'": [0], "IS NULL": [1]}.items():
         assert column(warehouse.read("wide/texts").where(f"text_39 {condition}"), "id") == found
+
+
+def test_a_side_session_keeps_a_shared_folder_that_was_set_later(spark, tmp_path):
+    setting = scratch.SHARED_FOLDER_SETTING
+    usual = spark.conf.get(setting)
+    try:
+        side = side_session(build_session("tests", settings={setting: str(tmp_path)}), {})
+    finally:
+        build_session("tests", settings={setting: usual})
+    assert side.conf.get(setting) == str(tmp_path)
