@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from chalkhouse import Days, Landing, Warehouse
@@ -12,6 +13,7 @@ from chalkhouse.cli import main
 from chalkhouse.cross_check import sql_of
 from chalkhouse.plans.daily import run
 from chalkhouse.plans.daily.catalog import publish_catalog
+from chalkhouse.plans.exams.detail import ANSWER_DETAIL
 from chalkhouse.plans.loads.clean import load_feed
 from chalkhouse.plans.members.pay_history import history_table
 from chalkhouse.plans.sales.detail import SALE_DETAIL
@@ -54,6 +56,13 @@ def test_a_resumed_run_does_only_the_open_stages(landing, resumed):
     assert sorted(tuples(run.run_figures(warehouse))) == sorted(expected)
 
 
+def test_a_run_stores_the_answers_of_a_chapter_side_by_side(resumed):
+    files = data_files(resumed[0].path(ANSWER_DETAIL))
+    chapters = [pq.ParquetFile(file).read(["chapterid"])["chapterid"].to_pylist() for file in files]
+    assert any(len(set(ids)) > 1 for ids in chapters)
+    assert all(ids == sorted(ids) for ids in chapters)
+
+
 @pytest.fixture
 def idle_stages(monkeypatch):
     for stages in (run.EXAM_STAGES, run.MEMBER_STAGES, run.SALE_STAGES, run.TEXT_STAGES):
