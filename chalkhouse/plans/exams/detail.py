@@ -16,7 +16,7 @@ from chalkhouse.sources import feeds
 from chalkhouse.sources.feeds import Feed
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.scratch import materialize, release
-from chalkhouse.tables.warehouse import Warehouse, in_write_order
+from chalkhouse.tables.warehouse import Warehouse, clean_table, in_write_order
 
 ANSWER_DETAIL = "wide/exam_answer_detail"
 
@@ -263,10 +263,14 @@ def write_answer_detail(warehouse: Warehouse, days: Days = ALL_DAYS, whole_chapt
     def is_shuffled(part: Days) -> bool:
         return not all(lookup.of_days(part).fits_broadcast for lookup in lookups)
 
+    def answers_of(part: Days) -> DataFrame:
+        if is_shuffled(part):
+            return _own_columns(warehouse.records(feeds.ANSWER, part))
+        answers = warehouse.in_even_splits(clean_table(feeds.ANSWER), part).records(feeds.ANSWER, part)
+        return in_write_order(_own_columns(answers), CATALOG_KEYS)
+
     def detail_of(part: Days) -> DataFrame:
-        answers = _own_columns(warehouse.records(feeds.ANSWER, part))
-        arranged = answers if is_shuffled(part) else in_write_order(answers, CATALOG_KEYS)
-        return _joined(arranged, [lookup.of_days(part) for lookup in lookups], DETAIL_COLUMNS)
+        return _joined(answers_of(part), [lookup.of_days(part) for lookup in lookups], DETAIL_COLUMNS)
 
     def write(part: Days) -> None:
         warehouse.replace_days(

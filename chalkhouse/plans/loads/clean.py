@@ -19,7 +19,7 @@ from chalkhouse.sources.landing import Landing
 from chalkhouse.sources.records import accepted, parse
 from chalkhouse.tables.bucketed import BUCKETED_LAYER, BucketedTable
 from chalkhouse.tables.deliveries import DeliveryLog, Entry, FilledPartitions
-from chalkhouse.tables.warehouse import Warehouse, clean_table
+from chalkhouse.tables.warehouse import UNSORTED_WRITES, Warehouse, clean_table, needs_regrouping
 
 TRIAL_LAYER = "trial"
 
@@ -77,14 +77,14 @@ def load_delivery(
             into.replace_partitions(accepted(rows), filled)
             warehouse.store_rejects(feed, entry, rows, BUCKETED_LAYER)
     else:
-        warehouse.store_delivery(feed, entry, parsed, filled)
+        warehouse.store_delivery(feed, entry, parsed, filled, needs_regrouping(feed, delivery.raw))
     log.note_stored(entry, filled or ())
     return entry.number
 
 
 def load_feed(landing: Landing, warehouse: Warehouse, feed: Feed, days: Days = ALL_DAYS) -> None:
     """``load_delivery`` for one feed of a landing folder."""
-    load_delivery(landing.delivery(feed), warehouse, days)
+    load_delivery(landing.with_settings(UNSORTED_WRITES).delivery(feed), warehouse, days)
 
 
 def load_feeds(landing: Landing, warehouse: Warehouse, feeds: Sequence[Feed], days: Days = ALL_DAYS) -> None:

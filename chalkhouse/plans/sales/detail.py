@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -18,12 +19,12 @@ from chalkhouse.operators.hot_keys import hot_keys
 from chalkhouse.operators.joins import Lookup, broadcast_ranges, salted_join
 from chalkhouse.operators.unions import stacked
 from chalkhouse.plans.loads.clean import load_delivery
-from chalkhouse.session import for_each, side_session
+from chalkhouse.session import for_each
 from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_AMOUNTS, SALE_COURSE, Feed
 from chalkhouse.sources.landing import Landing
 from chalkhouse.sources.records import RecordSource
 from chalkhouse.tables.bucketed import BucketedTable
-from chalkhouse.tables.warehouse import Warehouse
+from chalkhouse.tables.warehouse import UNSORTED_WRITES, Warehouse
 
 SALE_DETAIL = "wide/sale_detail"
 ORDER_BUCKETS = 10
@@ -38,8 +39,14 @@ DETAIL_COLUMNS = [
     *DAY_AND_TENANT,
 ]
 
-# Joins the courses to some rows. The bare carts behind the rows are cheaper to count hot courses on.
-AttachCourses = Callable[[DataFrame, DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class AttachCourses:
+    """Joins the courses ``to`` some rows. The bare carts behind the rows are cheaper to count hot courses on."""
+
+    to: Callable[[DataFrame, DataFrame], DataFrame]
+    is_broadcast: bool = False
+
 
 # Takes the courses of some days, and cuts those days into ranges that are each joined in a job of their own.
 CourseJoin = Callable[[DataFrame, Days], dict[Days, AttachCourses]]
@@ -47,12 +54,12 @@ CourseJoin = Callable[[DataFrame, Days], dict[Days, AttachCourses]]
 
 def adaptive(courses: DataFrame, days: Days) -> dict[Days, AttachCourses]:
     """Leave the course join to Spark, which broadcasts a small catalog and else splits skewed partitions."""
-    return {days: lambda rows, _: rows.join(courses, COURSE_KEYS, "left")}
+    return {days: AttachCourses(lambda rows, _: rows.join(courses, COURSE_KEYS, "left"))}
 
 
 def salted(courses: DataFrame, days: Days) -> dict[Days, AttachCourses]:
     """Share each hot course's carts among many tasks. No task holds the whole catalog."""
-    return {days: lambda rows, carts: salted_join(rows, courses, COURSE_KEYS, count_on=carts)}
+    return {days: AttachCourses(lambda rows, carts: salted_join(rows, courses, COURSE_KEYS, count_on=carts))}
 
 
 def measured(courses: DataFrame, days: Days, may_salt: bool = True) -> dict[Days, AttachCourses]:
@@ -63,7 +70,7 @@ def measured(courses: DataFrame, days: Days, may_salt: bool = True) -> dict[Days
         lookup = catalog.of_days(part)
         if not (may_salt or lookup.fits_broadcast):
             raise ValueError(f"a day's catalog within {part} is too large to broadcast; use the salted join")
-        return lambda rows, carts: lookup.attach_to(rows, count_on=carts)
+        return AttachCourses(lambda rows, carts: lookup.attach_to(rows, count_on=carts), lookup.fits_broadcast)
 
     return {part: attach(part) for part in broadcast_ranges([catalog], days)}
 
@@ -96,6 +103,16 @@ def _with_payments(carts: DataFrame, payments: DataFrame) -> DataFrame:
     return stacked(carts.where(has_order).join(payments, ORDER_KEYS, "left"), carts.where(~has_order))
 
 
+def _course_joins(source: RecordSource, days: Days, join_courses: CourseJoin) -> dict[Days, AttachCourses]:
+    return join_courses(_course_side(source.records(SALE_COURSE, days)), days)
+
+
+def _detail(source: RecordSource, days: Days, attach: AttachCourses, regroup: bool = False) -> DataFrame:
+    carts = _cart_side(source.records(CART, days))
+    rows = _with_payments(carts, _payment_side(source.records(COURSE_PAY, days)))
+    return attach.to(rows.hint("rebalance", *DAY_AND_TENANT) if regroup else rows, carts).select(*DETAIL_COLUMNS)
+
+
 def sale_detail(
     source: RecordSource, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive
 ) -> dict[Days, DataFrame]:
@@ -103,22 +120,22 @@ def sale_detail(
 
     The payments are joined first, so that their shuffle moves narrow rows.
     """
-
-    def detail(part: Days, attach_courses: AttachCourses) -> DataFrame:
-        carts = _cart_side(source.records(CART, part))
-        rows = _with_payments(carts, _payment_side(source.records(COURSE_PAY, part)))
-        return attach_courses(rows, carts).select(*DETAIL_COLUMNS)
-
-    parts = join_courses(_course_side(source.records(SALE_COURSE, days)), days)
-    return {part: detail(part, attach_courses) for part, attach_courses in parts.items()}
+    return {part: _detail(source, part, attach) for part, attach in _course_joins(source, days, join_courses).items()}
 
 
 def write_sale_detail(warehouse: Warehouse, days: Days = ALL_DAYS, join_courses: CourseJoin = adaptive) -> None:
-    """Build the sale detail table for ``days`` from the loaded courses, carts and payments."""
-    parts = sale_detail(warehouse, days, join_courses)
+    """Build the sale detail table for ``days`` from the loaded courses, carts and payments.
+
+    Where the courses are known to be broadcast, the rows are gathered by day and tenant before they
+    get the courses' texts. The wide rows are then written as they are made.
+    """
+    warehouse = warehouse.with_settings(UNSORTED_WRITES)
+    parts = _course_joins(warehouse, days, join_courses)
 
     def write(part: Days) -> None:
-        warehouse.replace_days(SALE_DETAIL, parts[part], part, lambda: warehouse.days_of(CART))
+        attach = parts[part]
+        rows = _detail(warehouse, part, attach, regroup=attach.is_broadcast)
+        warehouse.replace_days(SALE_DETAIL, rows, part, lambda: warehouse.days_of(CART), not attach.is_broadcast)
 
     for_each(warehouse.spark, write, parts)
 
@@ -237,8 +254,7 @@ def bucketed_sale_detail(
 
 def joining_by_bucket(warehouse: Warehouse) -> Warehouse:
     """The warehouse in a session that uses buckets of order ids for joins that also match day and tenant."""
-    spark = side_session(warehouse.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
-    return Warehouse(spark, warehouse.folder, warehouse.compression)
+    return warehouse.with_settings({"spark.sql.requireAllClusterKeysForCoPartition": "false"})
 
 
 def write_bucketed_sale_detail(

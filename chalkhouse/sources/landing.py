@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Mapping
 from functools import cached_property
 
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chalkhouse.days import ALL_DAYS, Days
 from chalkhouse.operators.joins import Lookup
+from chalkhouse.session import side_session
 from chalkhouse.sources.deliveries import Delivery, Kind, listed_deliveries
 from chalkhouse.sources.feeds import CATALOG_LOG, LINE_FEEDS, Feed
 from chalkhouse.sources.records import accepted, parse
@@ -40,6 +43,12 @@ class Landing:
         """A short name for this folder, under which its rejects and its progress are filed."""
         return Location(self.spark, self.folder).short_name
 
+    def with_settings(self, settings: Mapping[str, str]) -> Landing:
+        """The same folder, read in a session with some other ``settings``."""
+        side = copy.copy(self)
+        side.spark = side_session(self.spark, settings)
+        return side
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

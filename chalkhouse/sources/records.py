@@ -27,12 +27,16 @@ class RecordSource(Protocol):
         """The days of a dated feed that the source holds, in order."""
 
 
+def is_placed(feed: Feed) -> str:
+    """SQL for whether a row of field texts names a partition of the feed's table."""
+    return f"dn <> '' AND {is_day('dt')}" if "dt" in feed.partitions else "dn <> ''"
+
+
 def field_fault(feed: Feed) -> str:
     """SQL for the reason why a row of field texts is no record of the feed; null if it is one."""
     fault = "NULL"
     if feed.partitions:
-        is_placed = f"dn <> '' AND {is_day('dt')}" if "dt" in feed.partitions else "dn <> ''"
-        fault = f"IF({is_placed}, NULL, 'bad_dt_dn')"
+        fault = f"IF({is_placed(feed)}, NULL, 'bad_dt_dn')"
     if feed.int_fields:
         fault = f"IF({are_ints([f'`{name}`' for name in feed.int_fields])}, {fault}, 'bad_int')"
     return fault

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import threading
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkhouse.days import ALL_DAYS, DAY_AND_TENANT, Days
+from chalkhouse.session import side_session
 from chalkhouse.sources.feeds import Feed
-from chalkhouse.sources.records import accepted, rejected
+from chalkhouse.sources.records import accepted, is_placed, rejected
 from chalkhouse.tables.deliveries import DeliveryLog, Entry, FilledPartitions
 from chalkhouse.tables.files import Location
 from chalkhouse.tables.tenants import folder_name, with_folder_names, with_true_names
@@ -27,6 +29,17 @@ PARTITION_COLUMNS = (*DAY_AND_TENANT, "increment")
 # How many rows one task widens and writes, and how many such tasks a core gets if there are rows enough.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 32_000, 250_000
 TASKS_PER_CORE = 3
+MIN_SPLIT_BYTES = 2**19
+
+# In a session with this setting, a task writes to so many partitions at once instead of sorting its rows first.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+UNSORTED_WRITES = {_OPEN_FILES_SETTING: "32"}
+
+# A load regroups its rows rather than write files that hold fewer on average.
+MIN_FILE_ROWS = 10_000
+
+# They bound what a load buffers for each open file, and let later jobs share a file among many tasks.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": str(2 * MIN_TASK_ROWS), "parquet.block.size": str(8 * 2**20)}
 
 # Parquet notes the least and greatest value of a text only among so many leading columns of a table.
 INDEXED_COLUMNS = 16
@@ -42,16 +55,38 @@ def partitions_of(schema: StructType) -> list[str]:
     return [name for name in PARTITION_COLUMNS if name in schema.names]
 
 
+def needs_regrouping(feed: Feed, raw: DataFrame) -> bool:
+    """Whether the tasks that read ``raw`` would write too many or too small files if each stored its own rows.
+
+    Only the day and tenant columns are read. Lines show neither before they are parsed, so they are always regrouped.
+    """
+    open_files = int(raw.sparkSession.conf.get(_OPEN_FILES_SETTING))
+    if not open_files or "line" in raw.columns:
+        return True
+    places = raw.groupBy(F.spark_partition_id().alias("task"), *feed.partitions).count().where(is_placed(feed))
+    tasks = places.groupBy("task").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+    rows, files, most_files = tasks.agg(F.sum("rows"), F.sum("files"), F.max("files")).first()
+    return not rows or most_files >= open_files or rows < files * MIN_FILE_ROWS
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, ceil(rows / MAX_TASK_ROWS), min(ceil(rows / MIN_TASK_ROWS), TASKS_PER_CORE * cores))
+
+
 def in_write_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows in tasks of even, bounded size, sorted as a write by day and tenant needs them and then by ``keys``.
 
     Broadcast joins keep this order. So the rows can be widened afterwards, and the write streams them to
-    its files instead of sorting them again. The tasks of a day and tenant share each key's rows, so a key
-    that is frequent, or that brings many matches or long texts, holds up none of them.
+    its files instead of sorting them again. Tasks are not cut by key, so a frequent key is shared among them.
+
+    The rows are shuffled only if a task would read twice its share, which ``Warehouse.in_even_splits`` avoids.
     """
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, ceil(count / MAX_TASK_ROWS), min(ceil(count / MIN_TASK_ROWS), TASKS_PER_CORE * cores))
-    even = rows.repartitionByRange(tasks, *DAY_AND_TENANT, F.hash(*rows.columns))
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    count, largest = (figure or 0 for figure in sizes.agg(F.sum("count"), F.max("count")).first())
+    tasks = _task_count(rows.sparkSession, count)
+    is_even = largest * tasks < 2 * count
+    even = rows if is_even else rows.repartitionByRange(tasks, *DAY_AND_TENANT, F.hash(*rows.columns))
     # Spark drops a sort that only feeds a join, but keeps one whose rows are observed.
     return even.sortWithinPartitions("dt", folder_name(), *keys).observe("in_write_order", F.count("*"))
 
@@ -76,6 +111,18 @@ class Warehouse:
         self.compression = compression
         self._schema_lock = threading.Lock()
 
+    def with_settings(self, settings: Mapping[str, str]) -> Warehouse:
+        """The same warehouse, read in a session with some other ``settings``."""
+        side = copy.copy(self)
+        side.spark = side_session(self.spark, settings)
+        return side
+
+    def in_even_splits(self, table: str, days: Days = ALL_DAYS) -> Warehouse:
+        """The warehouse in a session that reads a table's ``days`` in tasks of the size for ``in_write_order``."""
+        folders = (Location(self.spark, f"{self.path(table)}/dt={day}") for day in self.stored_days(table, days))
+        split = sum(folder.size() for folder in folders) // _task_count(self.spark, self.read(table, days).count())
+        return self.with_settings({"spark.sql.files.maxPartitionBytes": str(max(split, MIN_SPLIT_BYTES))})
+
     def path(self, table: str) -> str:
         layer, name = table.split("/")
         return f"{self.folder}/layer={layer}/name={name}"
@@ -181,7 +228,9 @@ class Warehouse:
             own_rows = rows_of(Days.one(day)) if rows_of else Days.one(day).restrict(rows)
             self._write(with_folder_names(own_rows.drop("dt")), f"{path}/dt={day}", ["dn"], "static", regroup)
 
-    def store_delivery(self, feed: Feed, entry: Entry, parsed: DataFrame, filled: FilledPartitions | None) -> None:
+    def store_delivery(
+        self, feed: Feed, entry: Entry, parsed: DataFrame, filled: FilledPartitions | None, regroup: bool = True
+    ) -> None:
         """Store the records among ``parsed`` rows in the feed's clean table, and the others in quarantine.
 
         Layers and tables are named like partitions. So one write fills both, and the feed is neither
@@ -189,7 +238,7 @@ class Warehouse:
         rejects replace the earlier ones of the same delivery.
         """
         stored = with_folder_names(parsed)
-        self._write_lots(feed, self._lot("clean", feed, entry), stored, filled)
+        self._write_lots(feed, self._lot("clean", feed, entry), stored, filled, regroup)
         self.keep_schema(clean_table(feed), accepted(stored).schema)
 
     def store_rejects(self, feed: Feed, entry: Entry, parsed: DataFrame, layer: str = "clean") -> None:
@@ -204,7 +253,9 @@ class Warehouse:
     def _lot(layer: str, feed: Feed, entry: Entry) -> str:
         return f"{layer}.{feed.name}.{entry.source}.{entry.number}"
 
-    def _write_lots(self, feed: Feed, lot: str, parsed: DataFrame, filled: FilledPartitions | None) -> None:
+    def _write_lots(
+        self, feed: Feed, lot: str, parsed: DataFrame, filled: FilledPartitions | None, regroup: bool
+    ) -> None:
         lot_folder, is_record = self.path(f"{QUARANTINE}/{lot}"), F.col("reason").isNull()
         earlier_rejects = self._samples([lot_folder])
         placement = {
@@ -213,8 +264,9 @@ class Warehouse:
             **{name: F.when(is_record, F.col(name)) for name in partitions_of(parsed.schema)},
         }
         placed = parsed.withColumns({**placement, "line": F.when(~is_record, F.col("line"))})
-        arranged = placed.hint("rebalance", *placement)
-        self._write(filled.watch(arranged) if filled else arranged, self.folder, list(placement), "dynamic", False)
+        arranged = placed.hint("rebalance", *placement) if regroup else placed
+        watched = filled.watch(arranged) if filled else arranged
+        self._write(watched, self.folder, list(placement), "dynamic", False, **_SMALL_ROW_GROUPS)
         if any(file.exists() for file in earlier_rejects):
             self._write(rejected(parsed), lot_folder, [], "static", regroup=True)
 
@@ -223,9 +275,12 @@ class Warehouse:
         files = (Location(self.spark, partition).any_data_file() for partition in partitions)
         return [Location(self.spark, file) for file in files if file]
 
-    def _write(self, rows: DataFrame, path: str, partitions: Sequence[str], mode: str, regroup: bool) -> None:
+    def _write(
+        self, rows: DataFrame, path: str, partitions: Sequence[str], mode: str, regroup: bool, **options: str
+    ) -> None:
         arranged = rows.hint("rebalance", *partitions) if regroup else rows
-        writer = arranged.write.mode("overwrite").options(partitionOverwriteMode=mode, **_lean_statistics(rows))
+        options |= _lean_statistics(rows)
+        writer = arranged.write.mode("overwrite").options(partitionOverwriteMode=mode, **options)
         writer.parquet(path, partitionBy=list(partitions) or None, compression=self.compression)
 
     def _schema_file(self, table: str) -> Location:

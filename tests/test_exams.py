@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,27 @@ def test_wide_rows_are_neither_sorted_nor_shuffled(deliver, warehouse, write_pla
     assert sorted(tuples(warehouse.read(ANSWER_DETAIL), "userid dn")) == [(n, tenants[n % 3]) for n in range(9)]
 
 
+def test_loaded_answers_are_shared_among_tasks_without_a_shuffle(spark, tmp_path, deliver, warehouse, write_plans):
+    landing = Landing(spark, tmp_path / "landing")
+    fields = "string(id) AS userid", "md5(string(id)) AS useranswer", f"'{DAY}' AS dt", "'north' AS dn"
+    spark.range(1_000_000, numPartitions=1).selectExpr(*fields).write.parquet(landing.feed_path(ANSWER))
+    load_feed(landing, warehouse, ANSWER)
+    write_dimensions(deliver(catalog_log=exam_catalog()), warehouse)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+        write_answer_detail(warehouse)
+    assert "partitioning" not in write_plans[warehouse.path(ANSWER_DETAIL)]
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(warehouse.path(ANSWER_DETAIL))]
+    assert sum(sizes) == warehouse.read(ANSWER_DETAIL).select("userid").distinct().count() == 1_000_000
+    assert max(sizes) <= 250_000
+
+
+def test_answers_that_lie_in_one_task_are_shared_out(spark):
+    answers = spark.range(100_000, numPartitions=1).selectExpr("id", f"'{DAY}' AS dt", "'north' AS dn")
+    sizes = [size for _, size in tuples(in_write_order(answers, ["id"]).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 100_000 and max(sizes) < 50_000
+
+
 def test_the_answers_to_one_question_are_shared_among_tasks(spark):
     answers = spark.range(100_000).selectExpr("id", "0 AS questionid", f"'{DAY}' AS dt", "'north' AS dn")
     tasks = in_write_order(answers, ["questionid"]).groupBy(F.spark_partition_id()).count()

@@ -176,3 +176,22 @@ def test_text_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_pat
         lines = numbered_lines(spark, str(tmp_path))
         assert column(lines.orderBy("line_id"), "line") == texts
         assert lines.agg(F.count_distinct("line_id")).first()[0] == len(texts)
+
+
+@pytest.mark.parametrize(
+    ("carts", "tenants", "is_shuffled"),
+    [(25_000, 2, False), (100, 2, True), (400_000, 40, True)],
+    ids=["full_files", "small_files", "many_files"],
+)
+def test_a_load_shuffles_only_to_avoid_small_or_many_files(
+    spark, tmp_path, warehouse, write_plans, carts, tenants, is_shuffled
+):
+    landing = Landing(spark, tmp_path / "landing")
+    fields = "string(id) AS orderid", f"IF(id < 50, string(id), '{DAY}') AS dt", f"string(id % {tenants}) AS dn"
+    spark.range(carts, numPartitions=1).selectExpr(*fields).write.parquet(landing.feed_path(CART))
+    load_feed(landing, warehouse, CART)
+    assert ("REBALANCE" in write_plans[warehouse.folder]) == is_shuffled
+    assert len(data_files(warehouse.path(clean_table(CART)))) == tenants
+    assert bag(warehouse.records(CART), "orderid dn") == {(str(n), str(n % tenants)): 1 for n in range(50, carts)}
+    assert bag(warehouse.rejects(), "reason") == {("bad_dt_dn",): 50}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

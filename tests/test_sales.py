@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chalkhouse import Days, Kind
 from chalkhouse.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from chalkhouse.operators.unions import stacked
+from chalkhouse.plans.loads.clean import load_feeds
 from chalkhouse.plans.sales import detail
 from chalkhouse.plans.sales.price_history import price_periods
 from chalkhouse.plans.sales.queries import sale_bucketed_append_job
 from chalkhouse.session import session_setting
-from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE
+from chalkhouse.sources.feeds import CART, COURSE_PAY, SALE_COURSE, SALE_FEEDS
 from tests.helpers import DAY, NEXT_DAY, assert_matches_sql, bag, data_files, entry, line, plan_of, tuples
 
 
@@ -68,6 +70,22 @@ def test_a_small_catalog_of_many_days_spares_the_shuffle_by_course(spark, delive
         detail.sale_detail(landing, join_courses=detail.broadcast)
 
 
+def test_broadcast_course_texts_are_never_shuffled(shop, warehouse, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    load_feeds(shop, warehouse, SALE_FEEDS)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    detail.write_sale_detail(warehouse, join_courses=detail.measured)
+    after_join, join, _ = plans[warehouse.path(detail.SALE_DETAIL)].partition("BroadcastHashJoin [courseid")
+    assert join and "Exchange" not in after_join
+    assert len(data_files(warehouse.path(detail.SALE_DETAIL))) == 3
+    assert_matches_sql(warehouse.read(detail.SALE_DETAIL), shop.folder, "sale_detail")
+
+
 def test_salting_never_broadcasts_the_catalog(shop):
     plan = plan_of(whole_detail(shop, detail.salted))
     assert "SortMergeJoin [courseid" in plan
