@@ -15,7 +15,8 @@ from pyspark.errors import StreamingQueryException
 
 from chalkhouse import Landing
 from chalkhouse.plans.traffic.regions import Regions
-from chalkhouse.sources.messages import PAGE_TOPIC, QUIZ_TOPIC, REGISTER_TOPIC
+from chalkhouse.session import session_setting
+from chalkhouse.sources.messages import PAGE_TOPIC, QUIZ_TOPIC, REGISTER_TOPIC, quiz_answers, well_formed
 from chalkhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka
 from chalkhouse.streaming import handover, intake, pages, provinces, quiz, registrations, videos
 from chalkhouse.streaming.consumer import Consumer
@@ -317,6 +318,53 @@ def test_a_backlog_comes_in_small_batches_three_seconds_apart(new_consumer):
     assert all(before[0].began // 3000 < after[0].began // 3000 for before, after in pairwise(batches))
 
 
+def test_a_limited_job_commits_no_more_state_partitions_than_a_batch_fills(spark, landing, new_consumer):
+    consumer = new_consumer(QUIZ_TOPIC)
+    for first in (0, 200):
+        arrive(consumer, TABLES[QUIZ_TOPIC][first : first + 200], first)
+    limited = Consumer(consumer.topic.limited(per_partition=70), consumer.folder)
+    with session_setting(spark, "spark.chalkhouse.messagesPerTask", "150"):
+        [flow] = quiz.quiz_job(limited)
+    query = flow.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numShufflePartitions for progress in query.recentProgress] == [2, 2]
+    assert limited.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    at_once = quiz.learner_progress(well_formed(quiz_answers(landing.topic(QUIZ_TOPIC).read())))
+    for table in (quiz.MASTERY, quiz.QUESTION_HISTORY):
+        stored = limited.results(table).read().drop("updatetime")
+        assert bag(stored) == bag(at_once.select(stored.columns))
+
+
+def test_a_high_limit_leaves_a_stream_all_its_tasks(new_consumer):
+    messages = new_consumer(QUIZ_TOPIC).topic.limited(per_partition=1_000_000).stream()
+    assert messages.sparkSession.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_subfolders_of_a_limited_topic_get_no_task_each(spark, tmp_path):
+    context, folders = spark.sparkContext, 2 * spark.sparkContext.defaultParallelism + 33
+    for number in range(folders):
+        (tmp_path / str(number)).mkdir()
+        write_raw(tmp_path / str(number) / "messages.parquet", QUIZ_TOPIC, ["a"], number)
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        FolderTopic(spark, QUIZ_TOPIC, str(tmp_path)).limited(per_partition=5).stream()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(tmp_path)) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < folders
+
+
+def test_the_ledger_stays_in_one_part(new_consumer):
+    consumer = new_consumer(QUIZ_TOPIC)
+    for first, size in ((0, 3), (3, 9), (12, 1)):
+        arrive(consumer, ["a"] * size, first)
+    drain(intake.audit_job([consumer]))
+    ledger = consumer.table(intake.LEDGER)
+    assert sorted(tuples(ledger.read())) == [(0, 0, 13, 5, 3, 3), (1, 1, 11, 4, 2, 3), (2, 2, 12, 4, 2, 3)]
+    assert len(ledger.folders()) == 1
+
+
 def test_a_replay_sends_every_line_under_a_new_offset(spark, tmp_path):
     topic = FolderTopic(spark, "lines", str(tmp_path / "lines"))
     for _ in range(2):
